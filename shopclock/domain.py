@@ -13,5 +13,8 @@ MEDIAN_AND_P95 = (0.5, 0.95)
 MINUTES_PER_DAY = 24 * 60
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
+# In a feed of changes, the column that is 1 for a row that enters a table and -1 for one that leaves.
+WEIGHT = "weight"
+
 # One schedule text per weekday; a null day has no hours.
 HOURS_TYPE = "struct<" + ", ".join(f"{day}: string" for day in WEEKDAYS) + ">"

@@ -1 +1 @@
-"""Row-level expressions: schedules, JSON text, UTC calendar fields and place names."""
+"""Column expressions for schedules, JSON text, UTC dates, typed names and coordinates."""

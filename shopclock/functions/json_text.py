@@ -1,59 +1,80 @@
-"""Strict reading of JSON lines with ``from_json``. Functions take and return Spark SQL text."""
+"""Strict reading of JSON lines, built on ``from_json``."""
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'damaged')"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from shopclock.functions.evaluation import once
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
+
+# The tokens of JSON text. The captured part of each is what remains of it in an outline.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _KEY = rf'"({_STRING_BODY})"(?=\s*+:)'
 _STRING = f'"{_STRING_BODY}"'
 _DECIMAL = r"-?+\d++([.eE])[-+\deE]*+"
 _INTEGER = r"-?+(\d)\d*+"
 
+# How a value of each JSON type begins when it is read from an outline as text.
+_MARKS = {
+    "string": "^$",
+    "integer": r"^\d",
+    "decimal": "^[.eE]",
+    "boolean": "^[tf]",
+    "array": r"^\[",
+    "object": r"^\{",
+}
+
 
-def is_blank(line: str) -> str:
+def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces and tabs."""
-    return f"(trim(LEADING ' \t' FROM {line}) = '')"
+    return line.rlike(r"^[ \t]*+\z")
 
 
-def parse_object(line: str, data_type: str) -> str:
-    """The line as a struct or map, or null unless it is one valid object whose values fit the type.
+def parse_object(line: Column, struct_type: str) -> Column:
+    """The line as a struct, or null unless it is one valid object whose values fit the type.
 
     ``from_json`` ignores whatever follows the first value. The line is therefore read inside an
     envelope, whose last key is reached only if the line holds exactly one value.
     """
-    envelope = f"""concat('{{"envelope":{{"line":', {line}, ',"end of line":null}}}}')"""
-    parsed = f"from_json({envelope}, 'envelope map<string, {data_type}>, damaged string', {_STRICT})"
-    is_intact = "parsed.damaged IS NULL AND map_keys(parsed.envelope) = array('line', 'end of line')"
-    return f"transform(array({parsed}), parsed -> IF({is_intact}, parsed.envelope['line'], NULL))[0]"
+    envelope = F.concat(F.lit('{"envelope":{"line":'), line, F.lit(',"end of line":null}}'))
 
+    def unwrap(parsed: Column) -> Column:
+        content = parsed["envelope"]
+        is_intact = F.isnull(parsed["damaged"]) & (F.map_keys(content) == F.lit(["line", "end of line"]))
+        return F.when(is_intact, content["line"])
 
-def outline(json: str) -> str:
-    """Valid JSON with its keys kept and each string or number reduced to a mark of its type.
+    schema = f"envelope map<string, {struct_type}>, damaged string"
+    return once(F.from_json(envelope, schema, _STRICT), unwrap)
 
-    Read as text, ``1`` and ``"1"`` look the same. Their marks differ, and :func:`type_of_mark`
-    names them.
+
+def outline(json: Column) -> Column:
+    """Valid JSON with its keys kept and each string or number reduced to a *mark* of its type.
+
+    Read as text, ``1`` and ``"1"`` look the same, but their marks differ.
     """
-    return f"""regexp_replace({json}, r'{_KEY}|{_STRING}|{_DECIMAL}|{_INTEGER}', '"$1$2$3"')"""
+    return F.regexp_replace(json, f"{_KEY}|{_STRING}|{_DECIMAL}|{_INTEGER}", '"$1$2$3"')
+
 
+def has_type(mark: Column, *json_types: str) -> Column:
+    """Whether a value of an :func:`outline`, read as text, stands for one of the JSON types."""
+    return mark.rlike("|".join(_MARKS[json_type] for json_type in json_types))
 
-def type_of_mark(mark: str) -> str:
+
+def type_name(mark: Column) -> Column:
     """The JSON type behind a value of an :func:`outline` that was read as text."""
-    return f"""CASE
-        WHEN {mark} IS NULL THEN 'null'
-        WHEN {mark} = '' THEN 'string'
-        WHEN {mark} IN ('true', 'false') THEN 'boolean'
-        WHEN {mark} IN ('.', 'e', 'E') THEN 'decimal'
-        WHEN startswith({mark}, '[') THEN 'array'
-        WHEN startswith({mark}, '{{') THEN 'object'
-        ELSE 'integer'
-    END"""
-
-
-def last_entries(parsed_map: str) -> str:
+    return F.coalesce(*(F.when(has_type(mark, name), name) for name in _MARKS), F.lit("null"))
+
+
+def last_entries(parsed_map: Column) -> Column:
     """The entries of a map from ``from_json``, keeping only the last value of a repeated key."""
-    keys, entries = f"map_keys({parsed_map})", f"map_entries({parsed_map})"
-    comes_again = f"array_contains(slice({keys}, i + 2, size({keys})), item.key)"
-    has_repeats = f"size(array_distinct({keys})) < size({keys})"
-    return f"IF({has_repeats}, filter({entries}, (item, i) -> NOT {comes_again}), {entries})"
+    keys, entries = F.map_keys(parsed_map), F.map_entries(parsed_map)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)

@@ -4,14 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def folded(name: str) -> Column:
+def folded(name: Column) -> Column:
     """A spelling-neutral form: Unicode NFC, lower case, single inner spaces and no outer ones."""
-
     # Spark has no Unicode normalisation of its own.
     compose = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
     return F.regexp_replace(F.trim(F.lower(compose(name))), " +", " ")
 
 
-def category_list(categories: str = "categories") -> Column:
+def category_list(categories: Column) -> Column:
     """The distinct, non-empty entries of a comma-separated list, without their outer spaces."""
-    return F.expr(f"array_remove(array_distinct(split(trim({categories}), ' *, *')), '')")
+    return F.array_remove(F.array_distinct(F.split(F.trim(categories), " *, *")), "")

@@ -3,41 +3,27 @@
 A time is ``H:M`` with one or two ASCII digits each; colons after it are ignored, and nothing is
 trimmed. It is held as a *clock*: the integer ``100 * H + M``. Clocks order by hour and then minute
 and keep mistyped times such as ``7:75`` apart from ``8:15``, which minutes of the day would not.
+A *span* is the struct of clocks ``(opens, closes)``.
 
-The functions take and return Spark SQL text. They nest freely, also inside lambdas, and a whole
-week's expression reaches Spark in one call instead of hundreds. Unreadable text gives null or
-false and never an error.
+Unreadable text gives null or false, never an error.
 """
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from shopclock.domain import MINUTES_PER_DAY, WEEKDAYS
 
 _TIME = "[0-9][0-9]?:[0-9][0-9]?:*"
+_REAL_TIME = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:*"
 
+_HAS_OPENING = rf"^{_TIME}(-|\z)"
+_HAS_CLOSING = rf"^[^-]*-{_TIME}(-|\z)"
+_IS_WHOLE = rf"^{_TIME}-{_TIME}-*\z"
+_IS_SOUND = rf"^{_REAL_TIME}-{_REAL_TIME}-*\z"
 
-def _matches(text: str, pattern: str) -> str:
-    return f"({text} RLIKE r'^{pattern}')"
-
-
-def _first_piece(text: str, separator: str) -> str:
-    return f"substring_index({text}, '{separator}', 1)"
-
-
-def _second_piece(text: str, separator: str) -> str:
-    return f"substring_index(substring_index({text}, '{separator}', 2), '{separator}', -1)"
-
-
-def _clock(time: str) -> str:
-    return f"(try_cast({_first_piece(time, ':')} AS int) * 100 + try_cast({_second_piece(time, ':')} AS int))"
-
-
-def _has_opening(schedule: str) -> str:
-    return _matches(schedule, rf"{_TIME}(-|\z)")
-
-
-def _has_closing(schedule: str) -> str:
-    return _matches(schedule, rf"[^-]*-{_TIME}(-|\z)")
+_DAY_COLUMNS = tuple(f"hours.{day}" for day in WEEKDAYS)
 
 
 def parse_clock(time: str) -> int | None:
@@ -48,116 +34,122 @@ def parse_clock(time: str) -> int | None:
     return int(hour) * 100 + int(minute)
 
 
-def clock_literal(time: str) -> str:
-    """:func:`parse_clock` as a SQL literal."""
-    clock = parse_clock(time)
-    return "int(NULL)" if clock is None else str(clock)
-
-
-def opening(schedule: str) -> str:
+def opening(schedule: Column) -> Column:
     """The clock before the first dash, whether or not the rest is readable."""
-    return f"IF({_has_opening(schedule)}, {_clock(_first_piece(schedule, '-'))}, NULL)"
+    return F.when(schedule.rlike(_HAS_OPENING), _clock(_first_piece(schedule, "-")))
 
 
-def closing(schedule: str) -> str:
+def closing(schedule: Column) -> Column:
     """The clock in the second dash-separated piece, whether or not the rest is readable."""
-    return f"IF({_has_closing(schedule)}, {_clock(_second_piece(schedule, '-'))}, NULL)"
+    return F.when(schedule.rlike(_HAS_CLOSING), _clock(_second_piece(schedule, "-")))
 
 
-def is_whole(schedule: str) -> str:
+def is_whole(schedule: Column) -> Column:
     """Whether the text is exactly two times, apart from final dashes."""
-    return _matches(schedule, rf"{_TIME}-{_TIME}-*\z")
+    return schedule.rlike(_IS_WHOLE)
 
 
-def span(schedule: str) -> str:
-    """The clocks ``(opens, closes)`` of a whole schedule, else null."""
+def span_of(schedule: Column) -> Column:
+    """The span of a whole schedule, else null."""
     opens, closes = _clock(_first_piece(schedule, "-")), _clock(_second_piece(schedule, "-"))
-    return f"IF({is_whole(schedule)}, named_struct('opens', {opens}, 'closes', {closes}), NULL)"
+    return F.when(is_whole(schedule), F.struct(opens.alias("opens"), closes.alias("closes")))
 
 
-def week(hours: str = "hours") -> str:
-    """The seven schedule texts as an array, Monday first."""
-    return "array(" + ", ".join(f"{hours}.{day}" for day in WEEKDAYS) + ")"
+def sound_span_of(schedule: Column) -> Column:
+    """The span of a whole schedule whose hours go up to 23 and minutes up to 59, else null."""
+    return F.when(schedule.rlike(_IS_SOUND), span_of(schedule))
 
 
-def week_spans(hours: str = "hours") -> str:
-    """The seven spans as an array, Monday first."""
-    return f"transform({week(hours)}, day_text -> {span('day_text')})"
+def fault(schedule: Column) -> Column:
+    """The first thing wrong with a schedule, or null if it is sound or absent."""
+    return (
+        F.when(schedule.isNull() | schedule.rlike(_IS_SOUND), None)
+        .when(schedule.rlike(r"^-*\z"), "empty")
+        .when(~schedule.rlike(r"^[^-]*-[^-]+-*\z"), "piece_count")
+        .when(~schedule.rlike(_HAS_OPENING), "bad_opening")
+        .when(~schedule.rlike(_HAS_CLOSING), "bad_closing")
+        .otherwise("out_of_range")
+    )
 
 
-def has_any_day(hours: str = "hours") -> str:
-    """Whether some day has a schedule; any text counts, even empty or unreadable."""
-    return "(" + " OR ".join(f"{hours}.{day} IS NOT NULL" for day in WEEKDAYS) + ")"
+def week() -> Column:
+    """The seven schedules of the column ``hours`` as an array, Monday first."""
+    return F.array(*_DAY_COLUMNS)
 
 
-def is_open_at(day_span: str, clock: str) -> str:
+def has_any_day() -> Column:
+    """Whether some day of ``hours`` has a schedule; any text counts, even empty or unreadable."""
+    return F.isnotnull(F.coalesce(*_DAY_COLUMNS))
+
+
+def is_open_at(span: Column, clock: Column | int | None) -> Column:
     """Whether a day's span covers ``clock`` on that same day; never null.
 
     The opening is included and the closing is not. A closing before the opening is on the next
     day, so the span lasts until midnight. Equal times are never open.
     """
-    opens, closes = f"{day_span}.opens", f"{day_span}.closes"
-    return f"coalesce({opens} <= {clock} AND ({closes} > {clock} OR {closes} < {opens}), false)"
-
-
-def is_open_some_day(time: str, hours: str = "hours") -> str:
-    """Whether the business is open at ``time`` on at least one weekday."""
-    return f"exists({week_spans(hours)}, day_span -> {is_open_at('day_span', clock_literal(time))})"
+    opens, closes = span["opens"], span["closes"]
+    return F.coalesce((opens <= clock) & ((closes > clock) | (closes < opens)), F.lit(False))
 
 
-def is_in_range(day_span: str) -> str:
-    """Whether both ends of a span are real times of day."""
-    ends = (f"{day_span}.opens", f"{day_span}.closes")
-    return "(" + " AND ".join(f"{end} < 2400 AND {end} % 100 < 60" for end in ends) + ")"
+def is_open_some_day(time: str) -> Column:
+    """Whether ``hours`` is open at ``time`` on at least one weekday."""
+    return F.exists(F.transform(week(), span_of), lambda span: is_open_at(span, parse_clock(time)))
 
 
-def minutes(clock: str) -> str:
+def minutes(clock: Column) -> Column:
     """``60 * H + M``."""
-    return f"int({clock} DIV 100 * 60 + {clock} % 100)"
+    return clock - _hour(clock) * 40
 
 
-def clock_of_minute(minute: str) -> str:
+def clock_of_minute(minute: Column) -> Column:
     """The clock of a minute of the day."""
-    return f"int({minute} DIV 60 * 100 + {minute} % 60)"
+    return minute + (minute / 60).cast("int") * 40
 
 
-def closing_minute(day_span: str) -> str:
-    """The closing in minutes from the start of the opening day: ``18:0-2:0`` closes at 1560."""
-    opens, closes = minutes(f"{day_span}.opens"), minutes(f"{day_span}.closes")
-    return f"({closes} + IF({closes} < {opens}, {MINUTES_PER_DAY}, 0))"
+def minute_range(span: Column) -> tuple[Column, Column]:
+    """Both ends in minutes from the start of the opening day: ``18:0-2:0`` runs from 1080 to 1560."""
+    start, stop = minutes(span["opens"]), minutes(span["closes"])
+    return start, F.when(stop < start, stop + MINUTES_PER_DAY).otherwise(stop)
 
 
-def same_day_minutes(day_span: str) -> tuple[str, str]:
+def same_day_range(span: Column) -> tuple[Column, Column]:
     """The range ``[start, stop)`` of the minutes of the day at which :func:`is_open_at` holds."""
+    midnight = F.lit(MINUTES_PER_DAY)
 
-    def first_minute_from(clock: str) -> str:
-        return f"int(least({clock} DIV 100 * 60 + least({clock} % 100, 60), {MINUTES_PER_DAY}))"
+    def first_minute_from(clock: Column) -> Column:
+        return F.least(_hour(clock) * 60 + F.least(clock % 100, F.lit(60)), midnight)
 
-    opens, closes = f"{day_span}.opens", f"{day_span}.closes"
-    return first_minute_from(opens), f"IF({closes} < {opens}, {MINUTES_PER_DAY}, {first_minute_from(closes)})"
+    opens, closes = span["opens"], span["closes"]
+    return first_minute_from(opens), F.when(closes < opens, midnight).otherwise(first_minute_from(closes))
 
 
-def padded(clock: str) -> str:
+def padded(clock: Column) -> Column:
     """The clock as ``HH:MM``."""
-    return f"concat(lpad(string({clock} DIV 100), 2, '0'), ':', lpad(string({clock} % 100), 2, '0'))"
+    return F.overlay(F.lpad(clock.cast("string"), 4, "0"), F.lit(":"), 3, 0)
 
 
-def weekday_name(day: str) -> str:
+def padded_span(span: Column) -> Column:
+    """The span as ``HH:MM-HH:MM``."""
+    return F.concat(padded(span["opens"]), F.lit("-"), padded(span["closes"]))
+
+
+def weekday_name(day: Column) -> Column:
     """The name of day 0 (Monday) to 6 (Sunday)."""
-    return "elt(" + ", ".join([f"{day} + 1", *(f"'{name}'" for name in WEEKDAYS)]) + ")"
+    return F.get(F.lit(list(WEEKDAYS)), day)
 
 
-def fault(schedule: str) -> str:
-    """The first thing wrong with a schedule, or null if it is sound or absent."""
-    real_time = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:*"
-    is_sound = _matches(schedule, rf"{real_time}-{real_time}-*\z")
-    is_empty = _matches(schedule, r"-*\z")
-    has_two_pieces = _matches(schedule, r"[^-]*-[^-]+-*\z")
-    return f"""CASE
-        WHEN {schedule} IS NULL OR {is_sound} THEN NULL
-        WHEN {is_empty} THEN 'empty'
-        WHEN NOT {has_two_pieces} THEN 'piece_count'
-        WHEN NOT {_has_opening(schedule)} THEN 'bad_opening'
-        WHEN NOT {_has_closing(schedule)} THEN 'bad_closing'
-        ELSE 'out_of_range'
-    END"""
+def _first_piece(text: Column, separator: str) -> Column:
+    return F.substring_index(text, separator, 1)
+
+
+def _second_piece(text: Column, separator: str) -> Column:
+    return F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+
+
+def _clock(time: Column) -> Column:
+    return _first_piece(time, ":").try_cast("int") * 100 + _second_piece(time, ":").try_cast("int")
+
+
+def _hour(clock: Column) -> Column:
+    return (clock / 100).cast("int")

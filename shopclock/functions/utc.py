@@ -1,34 +1,38 @@
-"""Calendar fields in UTC, whatever the session's time zone. Functions take and return Spark SQL text."""
+"""Calendar fields in UTC, whatever the session's time zone."""
 
-_MICROS_PER_MINUTE = 60 * 1_000_000
-_MICROS_PER_DAY = 24 * 60 * _MICROS_PER_MINUTE
-_MICROS_PER_WEEK = 7 * _MICROS_PER_DAY
-_FIRST_MONDAY = 4 * _MICROS_PER_DAY
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shopclock.domain import MINUTES_PER_DAY
 
+_MICROS_PER_MINUTE = 60 * 1_000_000
+_MICROS_PER_DAY = MINUTES_PER_DAY * _MICROS_PER_MINUTE
 
-def _micros_since_monday(timestamp: str) -> str:
-    return f"pmod(unix_micros({timestamp}) - {_FIRST_MONDAY}, {_MICROS_PER_WEEK})"
+# 1970 began on a Thursday.
+_FIRST_MONDAY = "4 days"
 
 
-def year(timestamp: str) -> str:
-    """The calendar year."""
-    micros = f"unix_micros({timestamp})"
-    days = f"({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}"
-    return f"year(date_from_unix_date(int({days})))"
+def date_of(timestamp: Column) -> Column:
+    """The calendar day."""
+    midnight = F.unix_micros(timestamp) - _micros_of_day(timestamp)
+    return F.date_from_unix_date((midnight / _MICROS_PER_DAY).cast("int"))
 
 
-def minute_of_week(timestamp: str) -> str:
-    """0 for Monday 00:00 up to 10079 for Sunday 23:59."""
-    return f"int({_micros_since_monday(timestamp)} DIV {_MICROS_PER_MINUTE})"
+def minute_of_day(timestamp: Column) -> Column:
+    """0 for 00:00 up to 1439 for 23:59."""
+    return (_micros_of_day(timestamp) / _MICROS_PER_MINUTE).cast("int")
 
 
-def week_start(timestamp: str, weeks_back: str = "0") -> str:
-    """Monday 00:00 of the timestamp's week, or of an earlier week."""
-    monday = f"unix_micros({timestamp}) - {_micros_since_monday(timestamp)}"
-    return f"timestamp_micros({monday} - {weeks_back} * {_MICROS_PER_WEEK})"
+def weekly_windows(timestamp: Column, weeks: int = 1) -> Column:
+    """The windows that start on a Monday at 00:00, last ``weeks`` and hold the timestamp."""
+    return F.window(timestamp, f"{weeks} weeks", "1 week", _FIRST_MONDAY)
 
 
-def parse(text: str) -> str:
+def parse(text: Column) -> Column:
     """A real date and time written exactly like ``2021-03-04 18:05:09``, else null."""
-    layout = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-    return f"IF({text} RLIKE r'{layout}', try_cast(concat({text}, 'Z') AS timestamp_ltz), NULL)"
+    has_layout = text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    return F.when(has_layout, F.concat(text, F.lit("Z")).try_cast("timestamp_ltz"))
+
+
+def _micros_of_day(timestamp: Column) -> Column:
+    return F.pmod(F.unix_micros(timestamp), F.lit(_MICROS_PER_DAY))

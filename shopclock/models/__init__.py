@@ -1 +1 @@
-"""Models fitted to listings and reviews."""
+"""Models fitted to listings and reviews. They take DataFrames and return DataFrames."""

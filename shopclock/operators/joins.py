@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
 # A group with more rows than this is cut into slices that are joined by different tasks.
 ROWS_PER_SLICE_SETTING = "spark.shopclock.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 50_000
+DEFAULT_ROWS_PER_SLICE = 10_000
 
 # Bounds the broadcast list of sliced groups. A group that misses the list is joined in one piece,
 # and holds less than 1 / MAX_SLICED_GROUPS of the rows.
@@ -19,16 +19,25 @@ MAX_SLICED_GROUPS = 10_000
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_keys = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def rows_per_slice(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``, where they may occur any number of times."""
+    return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def _slice_count(summary: DataFrame, size: str) -> str:
-    return f"int(greatest(ceil({size} / {rows_per_slice(summary.sparkSession)}), 1))"
+def join_group_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, spread_by: str = "business_id"
+) -> DataFrame:
+    """Join each row to the one row that ``summary`` has for its group, without a straggler task.
+
+    ``size`` is the column of ``summary`` that tells roughly how many rows the group has. Only
+    crowded groups are salted, so the many small ones cost no more than in a plain join.
+    """
+    sliced = assign_slices(rows, summary, keys, size, spread_by)
+    return join_null_safe(sliced, copy_to_slices(summary, size), [*keys, SLICE]).drop(SLICE)
 
 
 def assign_slices(
@@ -36,35 +45,23 @@ def assign_slices(
 ) -> DataFrame:
     """Give each row a slice of its group, by a hash of ``spread_by``. Small groups have only slice 0."""
     crowded = (
-        summary.selectExpr(*keys, f"{_slice_count(summary, size)} AS _slices")
+        summary.select(*keys, _slice_count(summary, size).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_SLICED_GROUPS)
     )
     return (
         join_null_safe(rows, F.broadcast(crowded), keys, "left")
-        .selectExpr("*", f"int(pmod(xxhash64({spread_by}), coalesce(_slices, 1))) AS {SLICE}")
+        .withColumn(SLICE, F.pmod(F.xxhash64(spread_by), F.coalesce("_slices", F.lit(1))))
         .drop("_slices")
     )
 
 
 def copy_to_slices(summary: DataFrame, size: str) -> DataFrame:
     """Repeat each group's row for every slice that :func:`assign_slices` may have used."""
-    return summary.selectExpr("*", f"explode(sequence(0, {_slice_count(summary, size)} - 1)) AS {SLICE}")
+    return summary.withColumn(SLICE, F.explode(F.sequence(F.lit(0), _slice_count(summary, size) - 1)))
 
 
-def join_group_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    spread_by: str = "business_id",
-    how: str = "inner",
-) -> DataFrame:
-    """Attach to each row the one row that ``summary`` has for its group, without a straggler task.
-
-    ``size`` is the column of ``summary`` that tells roughly how many rows the group has. Only
-    crowded groups are salted, so the many small ones cost no more than in a plain join.
-    """
-    sliced = assign_slices(rows, summary, keys, size, spread_by)
-    return join_null_safe(sliced, copy_to_slices(summary, size), [*keys, SLICE], how).drop(SLICE)
+def _slice_count(summary: DataFrame, size: str) -> Column:
+    rows_per_slice = int(summary.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    return F.greatest(F.ceil(F.col(size) / rows_per_slice), F.lit(1))

@@ -1,13 +1,12 @@
-"""Choose listings, and lay their weeks out as one row per day."""
+"""Choose listings, and move their weeks between columns and rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopclock.domain import WEEKDAYS
 from shopclock.functions import schedule
-from shopclock.functions.names import category_list
 
 
 def in_business(businesses: DataFrame) -> DataFrame:
@@ -25,33 +24,35 @@ def closed_on(listings: DataFrame, weekday: str) -> DataFrame:
     """Listings without a schedule for ``weekday``. Any text, even empty, is a schedule."""
     if weekday not in WEEKDAYS:
         raise ValueError(f"weekday must be one of {', '.join(WEEKDAYS)}, not {weekday!r}")
-    return listings.where(f"hours.{weekday} IS NULL")
-
-
-def by_category(listings: DataFrame) -> DataFrame:
-    """Each listing once per ``category`` that it names."""
-    return listings.withColumn("category", F.explode(category_list()))
+    return listings.where(F.isnull(f"hours.{weekday}"))
 
 
 def by_day(listings: DataFrame) -> DataFrame:
-    """Each listing seven times, with ``day`` (0 is Monday) and that day's ``schedule`` text or null."""
-    return listings.selectExpr("*", f"posexplode({schedule.week()}) AS (day, schedule)")
+    """Each listing seven times, with ``day`` (0 is Monday), ``weekday`` and that day's ``schedule``."""
+    days = listings.select("*", F.posexplode(schedule.week()).alias("day", "schedule"))
+    return days.withColumn("weekday", schedule.weekday_name(F.col("day")))
 
 
 def spans_by_day(listings: DataFrame, *, whole_only: bool = False) -> DataFrame:
     """Like :func:`by_day`, with the parsed ``span``. ``whole_only`` drops the days where it is null."""
-    days = by_day(listings)
+    days, text = by_day(listings), F.col("schedule")
     if whole_only:
-        days = days.where(schedule.is_whole("schedule"))
-    return days.selectExpr("*", f"{schedule.span('schedule')} AS span")
+        days = days.where(schedule.is_whole(text))
+    return days.withColumn("span", schedule.span_of(text))
 
 
-def sums_by_weekday(amount: str) -> list[Column]:
+def sums_by_weekday(amount: Column | int) -> list[Column]:
     """Aggregates ``monday`` to ``sunday`` that add up ``amount`` over the rows of that ``day``."""
-    return [F.expr(f"sum(IF(day = {day}, {amount}, 0)) AS {name}") for day, name in enumerate(WEEKDAYS)]
+    day = F.col("day")
+    return [F.sum(F.when(day == i, amount).otherwise(0)).alias(name) for i, name in enumerate(WEEKDAYS)]
+
+
+def one_row_each(values: Mapping[str, Column | str], name: str, value: str) -> Column:
+    """A generator of one row per entry, with the entry's key in the column ``name``."""
+    entries = (F.named_struct(F.lit(name), F.lit(key), F.lit(value), item) for key, item in values.items())
+    return F.inline(F.array(*entries))
 
 
-def weekday_rows(rows: DataFrame, keep: Sequence[str], value: str) -> DataFrame:
-    """Turn the columns ``monday`` to ``sunday`` into seven rows of ``weekday`` and ``value``."""
-    days = ", ".join(f"struct('{day}' AS weekday, {day} AS {value})" for day in WEEKDAYS)
-    return rows.selectExpr(*keep, f"inline(array({days}))")
+def weekday_rows(value: str) -> Column:
+    """A generator that turns the columns ``monday`` to ``sunday`` into rows of ``weekday`` and ``value``."""
+    return one_row_each({day: day for day in WEEKDAYS}, "weekday", value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopclock.domain import LATE_TIME
@@ -11,17 +11,21 @@ from shopclock.operators.listings import spans_by_day, sums_by_weekday
 
 
 def count_open_at(
-    listings: DataFrame, keys: Sequence[str], time: str = LATE_TIME, weight: str = "1"
+    listings: DataFrame, keys: Sequence[str], time: str = LATE_TIME, weight: Column | int = 1
 ) -> DataFrame:
     """Per group, its ``business_count`` and how many are open at ``time`` on ``monday`` to ``sunday``.
 
     A group where nobody is open keeps a row of zeros. Nobody is open at a time that is not ``H:M``.
+    Each listing counts ``weight`` times; -1 takes back a listing that was counted earlier.
     """
-    is_open = schedule.is_open_at("span", schedule.clock_literal(time))
-    business_count = F.expr(f"sum(IF(day = 0, {weight}, 0)) AS business_count")
-    open_counts = sums_by_weekday("_open")
-    days = spans_by_day(listings).selectExpr("*", f"IF({is_open}, {weight}, 0) AS _open")
-    return days.groupBy(*keys).agg(business_count, *open_counts)
+    is_open = schedule.is_open_at(F.col("span"), schedule.parse_clock(time))
+    business_count = F.sum(F.when(F.col("day") == 0, weight)).alias("business_count")
+    return (
+        spans_by_day(listings)
+        .withColumn("_open", F.when(is_open, weight).otherwise(0))
+        .groupBy(*keys)
+        .agg(business_count, *sums_by_weekday(F.col("_open")))
+    )
 
 
 def overlap_counts(intervals: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
@@ -31,17 +35,18 @@ def overlap_counts(intervals: DataFrame, keys: Sequence[str], horizon: int) -> D
     at its first open minute, or at 0 if it has an interval that starts there, even an empty one.
     Starts and stops are netted per minute before the shuffle, so a group has at most ``horizon`` rows.
     """
-    ends = "inline(array(struct(start AS minute, 1 AS change), struct(stop AS minute, -1 AS change)))"
-    timeline = Window.partitionBy(*keys).orderBy("minute")
+    ends = F.stack(F.lit(2), "start", F.lit(1), "stop", F.lit(-1)).alias("start", "change")
+    timeline = Window.partitionBy(*keys).orderBy("start")
     return (
-        intervals.selectExpr(*keys, ends)
-        .groupBy(*keys, "minute")
-        .agg(F.expr("sum(change) AS change"))
-        .where(f"minute < {horizon} AND (change <> 0 OR minute = 0)")
+        intervals.select(*keys, ends)
+        .where(F.col("start") < horizon)
+        .groupBy(*keys, "start")
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0 OR start = 0")
         .select(
             *keys,
-            F.col("minute").alias("start"),
-            F.lead("minute", default=horizon).over(timeline).alias("stop"),
+            "start",
+            F.lead("start", default=horizon).over(timeline).alias("stop"),
             F.sum("change").over(timeline).alias("open_count"),
         )
     )

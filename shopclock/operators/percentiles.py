@@ -1,22 +1,23 @@
-"""Exact nearest-rank percentiles, computed from histograms.
+"""Exact nearest-rank percentiles: of ``n`` values the ``ceil(p * n)``-th smallest, never interpolated.
 
-The percentile ``p`` of ``n`` values is the ``ceil(p * n)``-th smallest; nothing is interpolated.
-Values are counted before the shuffle, so a task sees one row per distinct value of a group however
-many listings the group has: at most 10,000 for times. Histograms also add up, which lets rollups
-and incremental refreshes reuse them.
+Nothing here holds or sorts a group's rows. Values are counted before the shuffle, so a task sees
+only the distinct values of a group, however many listings it has: at most 10,000 for times.
+
+:func:`time_percentiles` keeps those counts inside Spark's ``percentile_disc``. :func:`time_histogram`
+makes them rows instead, which rollups can add up and incremental jobs can store and correct.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopclock.domain import MEDIAN_AND_P95, WEEKDAYS
 from shopclock.functions import schedule
-from shopclock.operators.listings import by_day, sums_by_weekday
+from shopclock.operators.listings import by_day, one_row_each, sums_by_weekday
 
-# What to measure: for each kind of time, a function from a schedule's SQL text to the time's.
-TimeKinds = Mapping[str, Callable[[str], str]]
+# What to measure: for each kind of time, how to get it from a schedule as a small integer.
+TimeKinds = Mapping[str, Callable[[Column], Column]]
 
 OPENING: TimeKinds = {"opening": schedule.opening}
 CLOSING: TimeKinds = {"closing": schedule.closing}
@@ -30,48 +31,54 @@ def checked_percentiles(percentiles: Sequence[float]) -> list[float]:
     return list(dict.fromkeys(float(p) for p in percentiles))
 
 
-def nearest_ranks(
-    histogram: DataFrame,
+def nearest_rank(column: str, percentiles: Sequence[float] = MEDIAN_AND_P95) -> Column:
+    """The aggregate array of percentiles of an integer column with few distinct values."""
+    fractions = ", ".join(f"{p!r}D" for p in checked_percentiles(percentiles))
+    return F.expr(f"CAST(percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY {column}) AS array<int>)")
+
+
+def time_percentiles(
+    listings: DataFrame,
     keys: Sequence[str],
-    value: str,
-    counts: Sequence[str],
+    kinds: TimeKinds = OPENING_AND_CLOSING,
     percentiles: Sequence[float] = MEDIAN_AND_P95,
+    show: Callable[[Column], Column] = schedule.padded,
 ) -> DataFrame:
-    """Percentiles of ``value`` per group, under each of the histogram's ``counts`` columns.
+    """Percentiles of the times of a batch or a stream of listings, by default as ``HH:MM``.
 
-    Each count column becomes an array with one entry per percentile, null where the group has no
-    values. ``value_count`` is the number of values under the fullest column.
+    One row per ``kind``, group and ``p``. A weekday on which the group has no time is null.
     """
-    percentiles = checked_percentiles(percentiles)
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    frame = f"{group} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    running, picks = [], []
-    for count in counts:
-        counted = f"sum(IF({value} IS NULL, 0, {count}))"
-        running.append(f"{counted} OVER ({frame} CURRENT ROW) AS {count}_reached")
-        running.append(f"{counted} OVER ({frame} UNBOUNDED FOLLOWING) AS {count}_total")
-        ranked = (f"min(IF({count}_reached >= {p!r}D * {count}_total, {value}, NULL))" for p in percentiles)
-        picks.append(F.expr(f"array({', '.join(ranked)}) AS {count}"))
-    # A group without values under a column must not pick the values counted under the others.
-    totals = {f"{count}_total": F.expr(f"nullif({count}_total, 0)") for count in counts}
+    return one_row_per_percentile(ranked_times(listings, keys, kinds, percentiles), keys, percentiles, show)
+
+
+def ranked_times(
+    listings: DataFrame, keys: Sequence[str], kinds: TimeKinds, percentiles: Sequence[float] = MEDIAN_AND_P95
+) -> DataFrame:
+    """Per group and ``kind``, the ``business_count`` and for each weekday an array of percentiles."""
+    weeks = {kind: F.transform(schedule.week(), time) for kind, time in kinds.items()}
+    days = (nearest_rank(f"times[{i}]", percentiles).alias(day) for i, day in enumerate(WEEKDAYS))
     return (
-        histogram.selectExpr(*keys, value, *running)
-        .withColumns(totals)
-        .groupBy(*keys)
-        .agg(F.expr(f"max(greatest(0L, {', '.join(totals)})) AS value_count"), *picks)
+        listings.select(*keys, one_row_each(weeks, "kind", "times"))
+        .groupBy(*keys, "kind")
+        .agg(F.count("*").alias("business_count"), *days)
     )
 
 
-def value_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[float] = MEDIAN_AND_P95
+def one_row_per_percentile(
+    ranked: DataFrame,
+    keys: Sequence[str],
+    percentiles: Sequence[float] = MEDIAN_AND_P95,
+    show: Callable[[Column], Column] = schedule.padded,
 ) -> DataFrame:
-    """Per group, ``value_count`` and the array ``ranked`` of the percentiles of any sortable column."""
-    histogram = rows.groupBy(*keys, value).agg(F.expr("count(*) AS ranked"))
-    return nearest_ranks(histogram, keys, value, ["ranked"], percentiles)
+    """Spread the arrays of percentiles in ``monday`` to ``sunday`` over one row per ``p``."""
+    position = F.col("_position")
+    each_percentile = F.posexplode(F.lit(checked_percentiles(percentiles))).alias("_position", "p")
+    days = (show(F.get(day, position)).alias(day) for day in WEEKDAYS)
+    return ranked.select("*", each_percentile).select("kind", *keys, "p", *days)
 
 
 def time_histogram(
-    listings: DataFrame, keys: Sequence[str], kinds: TimeKinds = OPENING_AND_CLOSING, weight: str = "1"
+    listings: DataFrame, keys: Sequence[str], kinds: TimeKinds = OPENING_AND_CLOSING, weight: Column | int = 1
 ) -> DataFrame:
     """Per group, ``kind`` and ``time``, how many listings have that time on ``monday`` to ``sunday``.
 
@@ -79,36 +86,46 @@ def time_histogram(
     rows that weekdays as keys would. Days without a time count under a null time, which keeps every
     group present.
     """
-    times = ", ".join(f"struct('{kind}' AS kind, {time('schedule')} AS time)" for kind, time in kinds.items())
+    times = {kind: time(F.col("schedule")) for kind, time in kinds.items()}
     return (
         by_day(listings)
-        .selectExpr("*", f"inline(array({times}))")
+        .select("*", one_row_each(times, "kind", "time"))
         .groupBy(*keys, "kind", "time")
         .agg(*sums_by_weekday(weight))
     )
 
 
-def weekday_percentiles(
+def rank_histogram(
     histogram: DataFrame,
     keys: Sequence[str],
+    value: str,
+    counts: Sequence[str],
     percentiles: Sequence[float] = MEDIAN_AND_P95,
-    show: Callable[[str], str] = schedule.padded,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """From a :func:`time_histogram`, one row per ``kind``, group and ``p``, with a time per weekday."""
+    """Percentiles of ``value`` per group, under each of the histogram's ``counts`` columns.
+
+    Each count column becomes an array with one entry per percentile, which is null where the group
+    has no values, and ``<column>_total`` tells how many values there were. ``also`` adds aggregates.
+    """
     percentiles = checked_percentiles(percentiles)
-    each_percentile = f"posexplode(array({', '.join(f'{p!r}D' for p in percentiles)})) AS (i, p)"
-    return (
-        nearest_ranks(histogram, [*keys, "kind"], "time", WEEKDAYS, percentiles)
-        .selectExpr("*", each_percentile)
-        .selectExpr("kind", *keys, "p", *(f"{show(f'{day}[i]')} AS {day}" for day in WEEKDAYS))
-    )
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running, picks = {}, []
+    for count in counts:
+        counted = F.sum(F.nvl2(value, count, F.lit(0)))
+        running[f"{count}_reached"] = counted.over(so_far)
+        running[f"{count}_total"] = counted.over(whole_group)
+        reached, total = F.col(f"{count}_reached"), F.nullifzero(f"{count}_total")
+        smallest = (F.min(F.when(reached >= total * p, histogram[value])) for p in percentiles)
+        picks += [F.array(*smallest).alias(count), F.max(f"{count}_total").alias(f"{count}_total")]
+    return histogram.withColumns(running).groupBy(*keys).agg(*picks, *also)
 
 
-def time_percentiles(
-    listings: DataFrame,
-    keys: Sequence[str],
-    kinds: TimeKinds = OPENING_AND_CLOSING,
-    percentiles: Sequence[float] = MEDIAN_AND_P95,
+def value_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[float] = MEDIAN_AND_P95
 ) -> DataFrame:
-    """Percentiles of the listings' times as ``HH:MM``: one row per ``kind``, group and ``p``."""
-    return weekday_percentiles(time_histogram(listings, keys, kinds), keys, percentiles)
+    """Per group, the array ``ranked`` of percentiles of any sortable column, and ``ranked_total``."""
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("ranked"))
+    return rank_histogram(histogram, keys, value, ["ranked"], percentiles)

@@ -11,10 +11,15 @@ from shopclock.operators.joins import join_group_summary
 MAX_TOP_ROWS = 1000
 
 
+def best_business(score: Column) -> Column:
+    """The aggregate ``business_id`` with the largest ``score``. A null score doesn't compete."""
+    return F.min_by("business_id", F.when(score.isNotNull(), F.struct(-score, "business_id")))
+
+
 def best_per_group(scored: DataFrame, keys: Sequence[str], score: str, *aggregates: Column) -> DataFrame:
     """Per group, the ``business_id`` with the largest ``score``, that score, and any further aggregates."""
-    winner = F.expr(f"min_by(business_id, struct(-{score}, business_id)) AS business_id")
-    return scored.groupBy(*keys).agg(winner, F.expr(f"max({score}) AS {score}"), *aggregates)
+    winner = best_business(F.col(score)).alias("business_id")
+    return scored.groupBy(*keys).agg(winner, F.max(score).alias(score), *aggregates)
 
 
 def top_per_group(scored: DataFrame, keys: Sequence[str], score: str, count: int) -> DataFrame:
@@ -26,7 +31,7 @@ def top_per_group(scored: DataFrame, keys: Sequence[str], score: str, count: int
         raise ValueError(f"count must be 1 to {MAX_TOP_ROWS}; use rank_in_group for longer lists")
     best_first = Window.partitionBy(*keys).orderBy(F.desc(score), "business_id")
     position = F.row_number().over(best_first).alias("position")
-    return scored.select(*keys, position, "business_id", score).where(f"position <= {count}")
+    return scored.select(*keys, position, "business_id", score).where(F.col("position") <= count)
 
 
 def rank_in_group(scored: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -37,13 +42,14 @@ def rank_in_group(scored: DataFrame, keys: Sequence[str], score: str) -> DataFra
     """
     best_first = Window.partitionBy(*keys).orderBy(F.desc(score))
     whole_group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tied = F.col("_tied")
     levels = (
         scored.groupBy(*keys, score)
-        .agg(F.expr("count(*) AS _tied"))
+        .agg(F.count("*").alias("_tied"))
         .select(
             "*",
-            (F.sum("_tied").over(best_first) - F.col("_tied") + 1).alias("rank"),
-            F.expr(f"sum({score} * _tied)").over(whole_group).alias("group_total"),
+            (F.sum(tied).over(best_first) - tied + 1).alias("rank"),
+            F.sum(F.col(score) * tied).over(whole_group).alias("group_total"),
         )
     )
     return join_group_summary(scored, levels, [*keys, score], size="_tied").drop("_tied")
@@ -51,8 +57,5 @@ def rank_in_group(scored: DataFrame, keys: Sequence[str], score: str) -> DataFra
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes last by ``order``. Each task forwards one row per key."""
-    columns = rows.columns
-    values = ", ".join(column for column in columns if column not in keys)
-    latest = F.expr(f"max_by(struct({values}), struct({', '.join(order)})) AS _latest")
-    in_order = (column if column in keys else f"_latest.{column}" for column in columns)
-    return rows.groupBy(*keys).agg(latest).selectExpr(*in_order)
+    last_first = Window.partitionBy(*keys).orderBy(*(F.desc(column) for column in order))
+    return rows.withColumn("_position", F.row_number().over(last_first)).where("_position = 1").drop("_position")

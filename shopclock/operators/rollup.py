@@ -14,13 +14,10 @@ def roll_up_places(per_area: DataFrame, amounts: Sequence[str], within: Sequence
     Place columns that a level doesn't group by are null; ``level`` tells them from null places.
     The input is already aggregated per area, so the fourfold expansion applies to few rows.
     """
-    levels = [[*AREA[:depth], *within] for depth in range(len(AREA), -1, -1)]
-    finest_first = " ".join(f"WHEN grouping({place}) = 0 THEN '{place}'" for place in reversed(AREA))
+    groupings = [[*AREA[:depth], *within] for depth in range(len(AREA), -1, -1)]
+    level = F.coalesce(*(F.when(F.grouping(place) == 0, place) for place in reversed(AREA)), F.lit("all"))
     return (
-        per_area.groupingSets(levels, *AREA, *within)
-        .agg(
-            F.expr(f"CASE {finest_first} ELSE 'all' END AS level"),
-            *(F.expr(f"sum({amount}) AS {amount}") for amount in amounts),
-        )
-        .selectExpr("level", *AREA, *within, *amounts)
+        per_area.groupingSets(groupings, *AREA, *within)
+        .agg(level.alias("level"), *(F.sum(amount).alias(amount) for amount in amounts))
+        .select("level", *AREA, *within, *amounts)
     )

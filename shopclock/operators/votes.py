@@ -5,6 +5,8 @@ then sends one row per task through the shuffle, and one row into the join.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from shopclock.operators.ranking import best_per_group
 
 def vote_sum(kind: str = "cool") -> Column:
     """The aggregate ``<kind>_count``. Null and negative votes add nothing."""
-    return F.expr(f"sum(greatest({kind}, 0)) AS {kind}_count")
+    return F.sum(F.greatest(kind, F.lit(0))).alias(f"{kind}_count")
 
 
 def vote_totals(reviews: DataFrame, kinds: Sequence[str] = ("cool",), per: Sequence[str] = ()) -> DataFrame:
     """The vote counts of each business that has a vote, optionally split by the columns ``per``."""
-    voted = reviews.where(" OR ".join(f"{kind} > 0" for kind in kinds))
+    voted = reviews.where(reduce(or_, (F.col(kind) > 0 for kind in kinds)))
     return voted.groupBy("business_id", *per).agg(*(vote_sum(kind) for kind in kinds))
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopclock.domain import AREA, CITY, LATE_TIME, MINUTES_PER_DAY
+from shopclock.domain import AREA, CITY, LATE_TIME
 from shopclock.functions import schedule, utc
+from shopclock.operators.ranking import best_business
 from shopclock.operators.votes import vote_sum, with_votes_or_zero
 from shopclock.plans.inputs import read_open_listings
 from shopclock.sources.tables import read_table
@@ -12,46 +13,46 @@ from shopclock.sources.tables import read_table
 
 def area_scorecard(spark: SparkSession, data_dir: str, time: str = LATE_TIME) -> DataFrame:
     """One row per postal area with its size, Sunday closures, late opening and cool votes."""
-    listings = read_open_listings(spark, data_dir).selectExpr(
-        "business_id", *AREA, "hours.sunday IS NULL AS skips_sunday", f"{schedule.is_open_some_day(time)} AS is_late"
+    listings = read_open_listings(spark, data_dir).withColumns(
+        {"skips_sunday": F.isnull("hours.sunday"), "is_late": schedule.is_open_some_day(time)}
     )
     return (
         with_votes_or_zero(listings, read_table(spark, data_dir, "reviews"))
         .groupBy(*AREA)
         .agg(
-            F.expr("count(*) AS business_count"),
-            F.expr("count_if(skips_sunday) AS no_sunday"),
-            F.expr("count_if(is_late) AS open_late"),
-            F.expr("count_if(is_late) / count(*) AS late_share"),
-            F.expr("sum(cool_count) AS area_cool"),
-            F.expr("min(IF(cool_count > 0, struct(-cool_count, business_id), NULL)).business_id AS coolest_id"),
+            F.count("*").alias("business_count"),
+            F.count_if("skips_sunday").alias("no_sunday"),
+            F.count_if("is_late").alias("open_late"),
+            (F.count_if("is_late") / F.count("*")).alias("late_share"),
+            F.sum("cool_count").alias("area_cool"),
+            best_business(F.nullifzero("cool_count")).alias("coolest_id"),
         )
     )
 
 
 def late_vs_early_reviews(spark: SparkSession, data_dir: str, time: str = LATE_TIME) -> DataFrame:
     """Per city, the stars and cool votes of businesses open at 21:00 on some day, beside the others'."""
+    stars = F.when(F.col("stars").between(1, 5), F.col("stars"))
     per_business = (
         read_table(spark, data_dir, "reviews")
-        .selectExpr("business_id", "cool", "IF(stars BETWEEN 1 AND 5, stars, NULL) AS stars")
         .groupBy("business_id")
         .agg(
-            F.expr("count(*) AS reviews"),
-            F.expr("count(stars) AS ratings"),
-            F.expr("sum(stars) AS star_sum"),
+            F.count("*").alias("reviews"),
+            F.count(stars).alias("ratings"),
+            F.sum(stars).alias("star_sum"),
             vote_sum(),
         )
     )
     return (
         read_open_listings(spark, data_dir)
-        .selectExpr("business_id", *CITY, f"{schedule.is_open_some_day(time)} AS open_late")
+        .withColumn("open_late", schedule.is_open_some_day(time))
         .join(per_business, "business_id", "left")
         .groupBy(*CITY, "open_late")
         .agg(
-            F.expr("count(*) AS business_count"),
-            F.expr("coalesce(sum(reviews), 0) AS review_rows"),
-            F.expr("try_divide(sum(star_sum), sum(ratings)) AS mean_stars"),
-            F.expr("try_divide(sum(cool_count), sum(reviews)) AS cool_per_review"),
+            F.count("*").alias("business_count"),
+            F.zeroifnull(F.sum("reviews")).alias("review_rows"),
+            F.try_divide(F.sum("star_sum"), F.sum("ratings")).alias("mean_stars"),
+            F.try_divide(F.sum("cool_count"), F.sum("reviews")).alias("cool_per_review"),
         )
     )
 
@@ -62,25 +63,28 @@ def reviews_during_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Reviews are counted per business and minute of the week first, so even the most reviewed
     business brings at most 10,080 rows to the join.
     """
+    written = F.col("date")
     per_minute = (
         read_table(spark, data_dir, "reviews")
         .where("date IS NOT NULL")
-        .groupBy("business_id", F.expr(f"{utc.minute_of_week('date')} AS minute"))
-        .agg(F.expr("count(*) AS reviews"))
+        .withColumns({"day": F.weekday(utc.date_of(written)), "minute": utc.minute_of_day(written)})
+        .groupBy("business_id", "day", "minute")
+        .agg(F.count("*").alias("reviews"))
     )
-    weeks = read_open_listings(spark, data_dir).selectExpr(
+    weeks = read_open_listings(spark, data_dir).select(
         "business_id",
         *CITY,
-        f"{schedule.week_spans()} AS spans",
-        f"transform({schedule.week()}, text -> text IS NULL) AS is_closed",
+        F.transform(schedule.week(), schedule.span_of).alias("spans"),
+        F.transform(schedule.week(), lambda text: text.isNull()).alias("is_closed"),
     )
-    day, clock = f"int(minute DIV {MINUTES_PER_DAY})", schedule.clock_of_minute(f"(minute % {MINUTES_PER_DAY})")
+    reviews = F.col("reviews")
+    was_open = schedule.is_open_at(F.get("spans", "day"), schedule.clock_of_minute(F.col("minute")))
     return (
         weeks.join(per_minute, "business_id")
         .groupBy(*CITY)
         .agg(
-            F.expr("sum(reviews) AS review_rows"),
-            F.expr(f"sum(IF({schedule.is_open_at(f'spans[{day}]', clock)}, reviews, 0)) AS while_open"),
-            F.expr(f"sum(IF(is_closed[{day}], reviews, 0)) AS on_closed_day"),
+            F.sum(reviews).alias("review_rows"),
+            F.sum(F.when(was_open, reviews).otherwise(0)).alias("while_open"),
+            F.sum(F.when(F.get("is_closed", "day"), reviews).otherwise(0)).alias("on_closed_day"),
         )
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME, VOTE_KINDS
 from shopclock.functions import schedule, utc
+from shopclock.functions.names import category_list
 from shopclock.operators.joins import join_group_summary
-from shopclock.operators.listings import by_category, by_day, closed_on, spans_by_day
+from shopclock.operators.listings import by_day, closed_on, spans_by_day
 from shopclock.operators.percentiles import value_percentiles
 from shopclock.operators.ranking import best_per_group, latest_per_key, rank_in_group, top_per_group
 from shopclock.operators.votes import vote_sum, vote_totals, with_votes_or_zero
@@ -19,7 +20,7 @@ def business_vote_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "reviews")
         .groupBy("business_id")
-        .agg(F.expr("count(*) AS review_rows"), *(vote_sum(kind) for kind in VOTE_KINDS))
+        .agg(F.count("*").alias("review_rows"), *(vote_sum(kind) for kind in VOTE_KINDS))
     )
 
 
@@ -31,37 +32,34 @@ def coolest_per_city(spark: SparkSession, data_dir: str, count: int = 3) -> Data
 def coolest_ties(spark: SparkSession, data_dir: str, closed_day: str = "sunday") -> DataFrame:
     """The businesses that tie for first place in the coolest-business report; ``chosen`` marks its pick."""
     competitors = closed_on(read_cool_listings(spark, data_dir), closed_day)
-    scored = competitors.selectExpr("business_id", *AREA, "cool_count")
-    levels = scored.groupBy(*AREA, "cool_count").agg(F.expr("count(*) AS tied"), F.expr("min(business_id) AS pick"))
+    scored = competitors.select("business_id", *AREA, "cool_count")
+    levels = scored.groupBy(*AREA, "cool_count").agg(F.count("*").alias("tied"), F.min("business_id").alias("pick"))
     shared_tops = latest_per_key(levels, AREA, order=["cool_count"]).where("tied > 1")
-    return join_group_summary(scored, shared_tops, [*AREA, "cool_count"], size="tied").selectExpr(
-        "business_id", *AREA, "cool_count", "tied", "business_id = pick AS chosen"
-    )
+    chosen = (F.col("business_id") == F.col("pick")).alias("chosen")
+    tied = join_group_summary(scored, shared_tops, [*AREA, "cool_count"], size="tied")
+    return tied.select("business_id", *AREA, "cool_count", "tied", chosen)
 
 
 def coolest_by_closed_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every weekday, each postal area's coolest business among those without hours that day."""
     closed = by_day(read_cool_listings(spark, data_dir)).where("schedule IS NULL")
-    named = closed.selectExpr("*", f"{schedule.weekday_name('day')} AS weekday")
-    return best_per_group(named, [*AREA, "weekday"], "cool_count")
+    return best_per_group(closed, [*AREA, "weekday"], "cool_count")
 
 
 def coolest_open_late(spark: SparkSession, data_dir: str, time: str = LATE_TIME) -> DataFrame:
     """For every weekday, each city's coolest business among those still open at 21:00."""
     days = spans_by_day(read_cool_listings(spark, data_dir))
-    late = days.where(schedule.is_open_at("span", schedule.clock_literal(time)))
-    named = late.selectExpr("*", f"{schedule.weekday_name('day')} AS weekday")
-    return best_per_group(named, [*CITY, "weekday"], "cool_count")
+    late = days.where(schedule.is_open_at(F.col("span"), schedule.parse_clock(time)))
+    return best_per_group(late, [*CITY, "weekday"], "cool_count")
 
 
 def top_business_by_vote_kind(spark: SparkSession, data_dir: str, closed_day: str = "sunday") -> DataFrame:
     """Each postal area's top business without Sunday hours, by cool, by useful and by funny votes."""
     totals = vote_totals(read_table(spark, data_dir, "reviews"), VOTE_KINDS)
-    kinds = ", ".join(f"struct('{kind}' AS vote_kind, {kind}_count AS vote_count)" for kind in VOTE_KINDS)
     scored = (
         closed_on(read_open_listings(spark, data_dir), closed_day)
-        .join(totals, "business_id")
-        .selectExpr("business_id", *AREA, f"inline(array({kinds}))")
+        .join(totals.toDF("business_id", *VOTE_KINDS), "business_id")
+        .unpivot(["business_id", *AREA], VOTE_KINDS, "vote_kind", "vote_count")
         .where("vote_count > 0")
     )
     return best_per_group(scored, [*AREA, "vote_kind"], "vote_count")
@@ -69,32 +67,42 @@ def top_business_by_vote_kind(spark: SparkSession, data_dir: str, closed_day: st
 
 def coolest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coolest business of each category in each city, and how many competed."""
-    scored = by_category(read_cool_listings(spark, data_dir))
-    return best_per_group(scored, [*CITY, "category"], "cool_count", F.expr("count(*) AS competitors"))
+    category = F.explode(category_list(F.col("categories")))
+    scored = read_cool_listings(spark, data_dir).withColumn("category", category)
+    return best_per_group(scored, [*CITY, "category"], "cool_count", F.count("*").alias("competitors"))
 
 
 def coolest_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's coolest business by the votes on each UTC year's reviews, and whether it kept the title."""
-    dated = read_table(spark, data_dir, "reviews").where("date IS NOT NULL")
-    yearly = vote_totals(dated.selectExpr("*", f"{utc.year('date')} AS review_year"), per=["review_year"])
-    scored = read_open_listings(spark, data_dir).join(yearly, "business_id")
-    by_year = Window.partitionBy(*CITY).orderBy("review_year")
-    last_years_winner = F.first("business_id").over(by_year.rangeBetween(-1, -1))
-    winners = best_per_group(scored, [*CITY, "review_year"], "cool_count")
-    return winners.withColumn("kept_title", last_years_winner.eqNullSafe(F.col("business_id")))
+    dated = (
+        read_table(spark, data_dir, "reviews")
+        .where("date IS NOT NULL")
+        .withColumn("review_year", F.year(utc.date_of(F.col("date"))))
+    )
+    scored = read_open_listings(spark, data_dir).join(vote_totals(dated, per=["review_year"]), "business_id")
+    year_before = Window.partitionBy(*CITY).orderBy("review_year").rangeBetween(-1, -1)
+    kept_title = F.equal_null(F.first("business_id").over(year_before), "business_id")
+    return best_per_group(scored, [*CITY, "review_year"], "cool_count").withColumn("kept_title", kept_title)
 
 
 def cool_rank_and_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open business's rank by cool votes in its city, and its share of the city's cool votes."""
-    listings = read_open_listings(spark, data_dir).selectExpr("business_id", *CITY)
+    listings = read_open_listings(spark, data_dir).select("business_id", *CITY)
     scored = with_votes_or_zero(listings, read_table(spark, data_dir, "reviews"))
-    return rank_in_group(scored, CITY, "cool_count").selectExpr(
-        "business_id", *CITY, "cool_count", "rank AS city_rank", "try_divide(cool_count, group_total) AS cool_share"
+    return rank_in_group(scored, CITY, "cool_count").select(
+        "business_id",
+        *CITY,
+        "cool_count",
+        F.col("rank").alias("city_rank"),
+        F.try_divide("cool_count", "group_total").alias("cool_share"),
     )
 
 
 def cool_total_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it takes to stand out in a city: the median and 95th percentile of its businesses' cool votes."""
-    return value_percentiles(read_cool_listings(spark, data_dir), CITY, "cool_count").selectExpr(
-        *CITY, "value_count AS business_count", "ranked[0] AS cool_p50", "ranked[1] AS cool_p95"
+    return value_percentiles(read_cool_listings(spark, data_dir), CITY, "cool_count").select(
+        *CITY,
+        F.col("ranked_total").alias("business_count"),
+        F.get("ranked", 0).alias("cool_p50"),
+        F.get("ranked", 1).alias("cool_p95"),
     )

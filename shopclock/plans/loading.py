@@ -1,16 +1,22 @@
 """Read the raw export, and load it into typed Parquet tables for repeated analysis."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopclock.domain import AREA, HOURS_TYPE
+from shopclock.domain import AREA
 from shopclock.functions import json_text, utc
 from shopclock.operators.ranking import latest_per_key
-from shopclock.runtime import new_run_folder, run_together
+from shopclock.runtime import cached, new_run_folder
 from shopclock.sinks.parquet_tables import replace_table
-from shopclock.sources.exports import EXPORT_HOURS_TYPE, read_businesses, read_reviews, unpack_export
+from shopclock.sources.exports import (
+    EXPORT_HOURS_TYPE,
+    as_listings,
+    read_businesses,
+    read_reviews,
+    unpack_export,
+)
 from shopclock.sources.json_lines import RecordFormat, accepted, parse_lines, rejected
 from shopclock.sources.tables import read_table
 
@@ -54,7 +60,7 @@ FULL_REVIEW_FORMAT = RecordFormat(
 def read_businesses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ``business.json`` as the reports read it: typed rows with a column per weekday."""
     path = unpack_export(spark, data_dir, "business", new_run_folder(spark, "export"))
-    return read_businesses(spark, path).selectExpr("business_id AS id", "is_open", *AREA, "hours.*")
+    return read_businesses(spark, path).select(F.col("business_id").alias("id"), "is_open", *AREA, "hours.*")
 
 
 def read_reviews_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +77,8 @@ def load_business_table(spark: SparkSession, data_dir: str, output_dir: str | No
     """
 
     def to_rows(records: DataFrame) -> DataFrame:
-        return records.selectExpr(
-            "* EXCEPT (line_id, is_open, categories, hours, attributes)",
-            "is_open <> 0 AS is_open",
-            "categories",
-            f"CAST(hours AS {HOURS_TYPE}) AS hours",
-            f"map_from_entries({json_text.last_entries('attributes')}) AS attributes",
-        )
+        attributes = F.map_from_entries(json_text.last_entries(F.col("attributes")))
+        return as_listings(records).withColumn("attributes", attributes)
 
     folder = output_dir or new_run_folder(spark, "load_businesses")
     stored = _load(
@@ -98,8 +99,8 @@ def load_review_table(spark: SparkSession, data_dir: str, output_dir: str | None
     """
 
     def to_rows(records: DataFrame) -> DataFrame:
-        dated = records.selectExpr("* EXCEPT (line_id, date)", f"{utc.parse('date')} AS date")
-        return dated.selectExpr("*", f"{utc.year('date')} AS review_year")
+        date = F.col("date")
+        return records.withColumn("date", utc.parse(date)).withColumn("review_year", F.year(utc.date_of(date)))
 
     folder = output_dir or new_run_folder(spark, "load_reviews")
     return _load(
@@ -121,11 +122,7 @@ def _load(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the table and its rejects, so that loading the same export again changes nothing."""
-    parsed = parse_lines(lines, record_format)
-    latest = latest_per_key(accepted(parsed, "line_id"), record_format.required, ["line_id"])
-    writes = [
-        partial(replace_table, to_rows(latest), table_path, partition_by),
-        partial(replace_table, rejected(parsed), rejects_path),
-    ]
-    stored, _ = run_together(lines.sparkSession, writes)
-    return stored
+    with cached(parse_lines(lines, record_format)) as parsed:
+        latest = latest_per_key(accepted(parsed, "line_id"), record_format.required, ["line_id"])
+        replace_table(rejected(parsed), rejects_path)
+        return replace_table(to_rows(latest.drop("line_id")), table_path, partition_by)

@@ -1,6 +1,6 @@
 """When businesses are open: per business, and counted per place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME, MINUTES_PER_DAY, MINUTES_PER_WEEK, WEEKDAYS
@@ -14,17 +14,18 @@ from shopclock.sources.tables import read_table
 
 def schedule_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business with hours and weekday, with its times as ``HH:MM`` and as minutes."""
+    text, opens, closes = F.col("schedule"), F.col("opens"), F.col("closes")
     return (
         by_day(read_table(spark, data_dir, "businesses").where("hours IS NOT NULL"))
-        .selectExpr("*", f"{schedule.opening('schedule')} AS opens", f"{schedule.closing('schedule')} AS closes")
-        .selectExpr(
+        .withColumns({"opens": schedule.opening(text), "closes": schedule.closing(text)})
+        .select(
             "business_id",
-            f"{schedule.weekday_name('day')} AS weekday",
+            "weekday",
             "schedule",
-            f"{schedule.padded('opens')} AS opening",
-            f"{schedule.padded('closes')} AS closing",
-            f"{schedule.minutes('opens')} AS open_min",
-            f"{schedule.minutes('closes')} AS close_min",
+            schedule.padded(opens).alias("opening"),
+            schedule.padded(closes).alias("closing"),
+            schedule.minutes(opens).alias("open_min"),
+            schedule.minutes(closes).alias("close_min"),
         )
     )
 
@@ -34,12 +35,13 @@ def business_open_flags(spark: SparkSession, data_dir: str, time: str = LATE_TIM
 
     A time that is not ``H:M`` makes every day false.
     """
-    clock = schedule.clock_literal(time)
-    flags = (f"{schedule.is_open_at(f'spans[{day}]', clock)} AS {name}" for day, name in enumerate(WEEKDAYS))
+    spans = F.transform(schedule.week(), schedule.span_of)
+    flags = F.transform(spans, lambda span: schedule.is_open_at(span, schedule.parse_clock(time)))
+    days = (F.get("flags", i).alias(day) for i, day in enumerate(WEEKDAYS))
     return (
         read_open_listings(spark, data_dir)
-        .selectExpr("*", f"{schedule.week_spans()} AS spans")
-        .selectExpr("business_id", f"{schedule.has_any_day()} AS has_hours", *flags)
+        .withColumn("flags", flags)
+        .select("business_id", schedule.has_any_day().alias("has_hours"), *days)
     )
 
 
@@ -55,18 +57,23 @@ def open_after_midnight(spark: SparkSession, data_dir: str, time: str = "01:00")
     Unlike the standing report, this credits the previous evening's hours, reads equal times as 24
     hours, and ignores schedules with impossible times.
     """
-    clock = schedule.clock_literal(time)
-    runs_overnight = "span.closes <= span.opens"
-    credit = f"""IF({schedule.is_in_range('span')}, struct(
-        span.opens <= {clock} AND ({clock} < span.closes OR {runs_overnight}) AS same_day,
-        {runs_overnight} AND {clock} < span.closes AS next_day), NULL)"""
+    clock = schedule.parse_clock(time)
+
+    def covers(span: Column) -> Column:
+        opens, closes = span["opens"], span["closes"]
+        runs_overnight, closes_later = closes <= opens, closes > clock
+        return F.struct(
+            ((opens <= clock) & (closes_later | runs_overnight)).alias("same_day"),
+            (runs_overnight & closes_later).alias("next_day"),
+        )
+
     counts = (
-        F.expr(f"count_if(credits[{day}].same_day OR credits[{(day - 1) % 7}].next_day) AS {name}")
-        for day, name in enumerate(WEEKDAYS)
+        F.count_if(F.get("week.same_day", i) | F.get("week.next_day", (i - 1) % 7)).alias(day)
+        for i, day in enumerate(WEEKDAYS)
     )
     return (
         read_open_listings(spark, data_dir)
-        .selectExpr(*CITY, f"transform({schedule.week_spans()}, span -> {credit}) AS credits")
+        .withColumn("week", F.transform(F.transform(schedule.week(), schedule.sound_span_of), covers))
         .groupBy(*CITY)
         .agg(*counts)
     )
@@ -74,35 +81,36 @@ def open_after_midnight(spark: SparkSession, data_dir: str, time: str = "01:00")
 
 def open_by_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses of each city are open at every full hour of each weekday."""
-    start, stop = schedule.same_day_minutes("span")
-    hourly = ", ".join(f"count_if(start <= {minute} AND {minute} < stop)" for minute in range(0, MINUTES_PER_DAY, 60))
+    start, stop = schedule.same_day_range(F.col("span"))
+    full_hours = range(0, MINUTES_PER_DAY, 60)
+    hourly = F.array(*(F.expr(f"count_if(start <= {minute} AND stop > {minute})") for minute in full_hours))
     return (
         spans_by_day(read_open_listings(spark, data_dir))
-        .selectExpr(*CITY, "day", f"{start} AS start", f"{stop} AS stop")
+        .withColumns({"start": start, "stop": stop})
         .groupBy(*CITY, "day")
-        .agg(F.expr(f"array({hourly}) AS hourly"))
-        .selectExpr(*CITY, "day", "posexplode(hourly) AS (hour_of_day, open_count)")
+        .agg(hourly.alias("hourly"))
+        .select(*CITY, "day", F.posexplode("hourly").alias("hour_of_day", "open_count"))
         .groupBy(*CITY, "hour_of_day")
-        .agg(*sums_by_weekday("open_count"))
+        .agg(*sums_by_weekday(F.col("open_count")))
     )
 
 
 def peak_open_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest minute of each weekday at which the most businesses of a city are open."""
-    start, stop = schedule.same_day_minutes("span")
+    start, stop = schedule.same_day_range(F.col("span"))
     spans = spans_by_day(read_open_listings(spark, data_dir), whole_only=True)
-    intervals = spans.selectExpr(*CITY, "day", f"{start} AS start", f"{stop} AS stop")
+    intervals = spans.withColumns({"start": start, "stop": stop})
+    peak = F.min_by("start", F.struct(F.negative("open_count"), "start"))
     return (
         overlap_counts(intervals, [*CITY, "day"], MINUTES_PER_DAY)
         .where("open_count > 0")
         .groupBy(*CITY, "day")
-        .agg(F.expr("min_by(start, struct(-open_count, start)) AS peak"), F.expr("max(open_count) AS open_count"))
-        .selectExpr(
-            *CITY,
-            f"{schedule.weekday_name('day')} AS weekday",
-            f"{schedule.padded(schedule.clock_of_minute('peak'))} AS peak_time",
-            "open_count",
+        .agg(
+            schedule.weekday_name(F.col("day")).alias("weekday"),
+            schedule.padded(schedule.clock_of_minute(peak)).alias("peak_time"),
+            F.max("open_count").alias("open_count"),
         )
+        .drop("day")
     )
 
 
@@ -111,21 +119,18 @@ def area_closed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Overnight hours run into the next day, and Sunday's into Monday.
     """
-
-    def minute_of_week(minute_of_day: str) -> str:
-        return f"IF({schedule.is_in_range('span')}, day * {MINUTES_PER_DAY} + {minute_of_day}, 0)"
-
+    midnight = F.col("day") * MINUTES_PER_DAY
+    start, stop = (F.coalesce(midnight + end, F.lit(0)) for end in schedule.minute_range(F.col("span")))
+    within_week = F.struct("start", F.least("stop", F.lit(MINUTES_PER_WEEK)).alias("stop"))
     # The wrapped part is usually empty. It still anchors every area's timeline at minute 0.
-    within_week = f"struct(start, least(stop, {MINUTES_PER_WEEK}) AS stop)"
-    wrapped = f"struct(0 AS start, greatest(stop - {MINUTES_PER_WEEK}, 0) AS stop)"
+    overhang = F.greatest(F.col("stop") - MINUTES_PER_WEEK, F.lit(0))
+    wrapped = F.struct(F.lit(0).alias("start"), overhang.alias("stop"))
+    parts = F.when(F.col("weekday") == "sunday", F.array(within_week, wrapped)).otherwise(F.array(within_week))
     intervals = (
-        spans_by_day(read_open_listings(spark, data_dir))
-        .selectExpr(
-            "*",
-            f"{minute_of_week(schedule.minutes('span.opens'))} AS start",
-            f"{minute_of_week(schedule.closing_minute('span'))} AS stop",
-        )
-        .selectExpr(*AREA, f"inline(IF(day = 6, array({within_week}, {wrapped}), array({within_week})))")
+        by_day(read_open_listings(spark, data_dir))
+        .withColumn("span", schedule.sound_span_of(F.col("schedule")))
+        .withColumns({"start": start, "stop": stop})
+        .select(*AREA, F.inline(parts))
     )
-    runs = overlap_counts(intervals, AREA, MINUTES_PER_WEEK)
-    return runs.where("open_count = 0").selectExpr(*AREA, "start AS gap_start", "stop AS gap_end")
+    gaps = overlap_counts(intervals, AREA, MINUTES_PER_WEEK).where("open_count = 0")
+    return gaps.select(*AREA, F.col("start").alias("gap_start"), F.col("stop").alias("gap_end"))

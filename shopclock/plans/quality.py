@@ -1,154 +1,23 @@
-"""Checks that show what the reports lose or distort because of dirty input."""
-
-import logging
-from functools import reduce
+"""Checks that show what the reports lose or distort because of dirty listings and reviews."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopclock.domain import CITY, WEEKDAYS
-from shopclock.functions import json_text, schedule
+from shopclock.functions import schedule
 from shopclock.functions.names import folded
 from shopclock.operators.listings import by_day, in_business
 from shopclock.operators.votes import vote_sum
-from shopclock.runtime import new_run_folder
-from shopclock.sinks.csv_reports import write_csv
-from shopclock.sinks.parquet_tables import replace_table
-from shopclock.sources.exports import BUSINESS_FORMAT, REVIEW_FORMAT, SOURCES
-from shopclock.sources.json_lines import parse_lines, rejected
 from shopclock.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
-_FORMATS = {"business": BUSINESS_FORMAT, "review": REVIEW_FORMAT}
-
-
-def _lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return read_table(spark, data_dir, f"{source}_lines").selectExpr(f"'{source}' AS source", "*")
-
-
-def _parsed_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return parse_lines(_lines(spark, data_dir, source), _FORMATS[source])
-
-
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every line of the export that the readers reject, with its position and the reason.
-
-    The lines are stored in ``quarantine.parquet``. Their number per source and reason is logged and
-    written as ``quarantine-counts.csv``.
-    """
-    bad_lines = reduce(DataFrame.union, (rejected(_parsed_lines(spark, data_dir, s)) for s in SOURCES))
-    folder = output_dir or new_run_folder(spark, "quarantine")
-    stored = replace_table(
-        bad_lines.selectExpr("source", "line_id", "reason", "field", "line"), f"{folder}/quarantine.parquet"
-    )
-    counts = stored.groupBy("source", "reason").agg(F.expr("count(*) AS line_count"))
-    for source, reason, line_count in write_csv(counts, f"{folder}/quarantine-counts.csv").read(spark).collect():
-        logger.info("rejected %d %s lines: %s", line_count, source, reason)
-    return stored
-
-
-def report_input_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of the export drop out at each stage on the way to the coolest-business report.
-
-    Every line gets the first outcome that applies, so a source's counts add up to its lines.
-    """
-    unusable = "WHEN reason = 'blank' THEN 'blank' WHEN reason IS NOT NULL THEN 'rejected'"
-    stages = {
-        "business": f"""CASE {unusable}
-            WHEN record.hours IS NULL THEN 'no_hours'
-            WHEN coalesce(record.is_open, 0) = 0 THEN 'not_open'
-            WHEN record.hours.Sunday IS NOT NULL THEN 'has_sunday'
-            ELSE 'candidate' END""",
-        "review": f"CASE {unusable} WHEN coalesce(record.cool, 0) <= 0 THEN 'not_cool' ELSE 'cool' END",
-    }
-    outcomes = {
-        "business": ("blank", "rejected", "no_hours", "not_open", "has_sunday", "candidate"),
-        "review": ("blank", "rejected", "not_cool", "no_candidate", "counted"),
-    }
-    staged = (
-        _parsed_lines(spark, data_dir, source).selectExpr("source", f"{stage} AS stage", "record.business_id")
-        for source, stage in stages.items()
-    )
-    # Counting per business first leaves the window at most a handful of rows per id.
-    per_business = (
-        reduce(DataFrame.union, staged)
-        .groupBy("source", "stage", F.expr("IF(stage IN ('candidate', 'cool'), business_id, NULL) AS id"))
-        .agg(F.expr("count(*) AS lines"))
-    )
-    has_candidate = "id IS NOT NULL AND bool_or(stage = 'candidate') OVER (PARTITION BY id)"
-    outcome = f"IF(stage = 'cool', IF({has_candidate}, 'counted', 'no_candidate'), stage) AS outcome"
-    totals = ", ".join(
-        f"""struct('{source}' AS source, '{name}' AS outcome,
-            coalesce(sum(lines) FILTER (WHERE source = '{source}' AND outcome = '{name}'), 0) AS line_count)"""
-        for source, names in outcomes.items()
-        for name in names
-    )
-    return (
-        per_business.selectExpr("source", outcome, "lines")
-        .selectExpr(f"array({totals}) AS totals")
-        .selectExpr("inline(totals)")
-    )
-
-
-def duplicate_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business ids on several lines of the export; ``distinct_lines`` above 1 means conflicting versions.
-
-    Lines are compared by their SHA-256 digest, so the shuffle carries 32 bytes instead of the line.
-    """
-    record = json_text.parse_object("line", "struct<business_id: variant>")
-    return (
-        read_table(spark, data_dir, "business_lines")
-        .selectExpr("*", f"explode(array({record}.business_id)) AS id")
-        .where("schema_of_variant(id) = 'STRING'")
-        .groupBy(F.expr("string(id) AS business_id"))
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT unhex(sha2(line, 256))) AS distinct_lines"),
-            F.expr("min(line_id) AS first_line_id"),
-            F.expr("max(line_id) AS last_line_id"),
-        )
-        .where("line_count > 1")
-    )
-
-
-def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys the export has at its top two levels, with which JSON types, on how many lines.
-
-    Lines that differ only in their values share an outline. Outlines are counted first, and only
-    the distinct ones are taken apart into keys.
-    """
-
-    def with_entries(rows: DataFrame, json: str) -> DataFrame:
-        parsed = rows.selectExpr("*", f"from_json({json}, 'map<string, string>') AS _object")
-        return parsed.selectExpr("* EXCEPT (_object)", f"{json_text.last_entries('_object')} AS entries")
-
-    outlines = (
-        reduce(DataFrame.union, (_lines(spark, data_dir, source) for source in SOURCES))
-        .where(f"{json_text.parse_object('line', 'struct<>')} IS NOT NULL")
-        .groupBy("source", F.expr(f"{json_text.outline('line')} AS outline"))
-        .agg(F.expr("count(*) AS lines"))
-    )
-    top_keys = with_entries(outlines, "outline").selectExpr("source", "lines", "inline(entries) AS (name, mark)")
-    itself = "array(struct(string(NULL) AS parent, name AS field, mark))"
-    children = "transform(entries, child -> struct(name AS parent, child.key AS field, child.value AS mark))"
-    return (
-        with_entries(top_keys, "IF(startswith(mark, '{'), mark, '{}')")
-        .selectExpr("source", "lines", f"inline(concat({itself}, {children}))")
-        .groupBy("source", "parent", "field", F.expr(f"{json_text.type_of_mark('mark')} AS json_type"))
-        .agg(F.expr("sum(lines) AS line_count"))
-    )
-
 
 def malformed_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's schedule that is unreadable or out of range, with the reason."""
-    days = by_day(read_table(spark, data_dir, "businesses").where("hours IS NOT NULL"))
-    return days.selectExpr(
-        "business_id",
-        f"{schedule.weekday_name('day')} AS weekday",
-        "schedule",
-        f"{schedule.fault('schedule')} AS reason",
-    ).where("reason IS NOT NULL")
+    return (
+        by_day(read_table(spark, data_dir, "businesses").where("hours IS NOT NULL"))
+        .select("business_id", "weekday", "schedule", schedule.fault(F.col("schedule")).alias("reason"))
+        .where("reason IS NOT NULL")
+    )
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +25,7 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reviewed = (
         read_table(spark, data_dir, "reviews")
         .groupBy("business_id")
-        .agg(F.expr("count(*) AS review_rows"), vote_sum())
+        .agg(F.count("*").alias("review_rows"), vote_sum())
     )
     return reviewed.join(read_table(spark, data_dir, "businesses"), "business_id", "left_anti")
 
@@ -170,13 +39,13 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "businesses")
         .where("trim(city) <> ''")
         .groupBy(*CITY)
-        .agg(F.expr("count(*) AS business_count"))
-        .withColumn("folded", folded("city"))
+        .agg(F.count("*").alias("business_count"))
+        .withColumn("folded", folded(F.col("city")))
     )
     family = Window.partitionBy("state", "folded")
-    usual = F.expr("min_by(city, struct(-business_count, city))").over(family)
+    usual = F.min_by("city", F.struct(F.negative("business_count"), "city"))
     return (
-        spellings.withColumns({"usual_city": usual, "spellings": F.count("*").over(family)})
+        spellings.withColumns({"usual_city": usual.over(family), "spellings": F.count("*").over(family)})
         .where("spellings > 1")
         .drop("folded", "spellings")
     )
@@ -184,14 +53,14 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hours_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many open businesses lack hours, have an empty week, or skip each weekday."""
-    closed_days = (f"count_if(hours IS NOT NULL AND hours.{day} IS NULL) AS closed_{day}" for day in WEEKDAYS)
+    states_hours = F.isnotnull("hours")
     return (
         in_business(read_table(spark, data_dir, "businesses"))
         .groupBy(*CITY)
         .agg(
-            F.expr("count(*) AS business_count"),
-            F.expr("count_if(hours IS NULL) AS no_hours"),
-            F.expr(f"count_if(hours IS NOT NULL AND NOT {schedule.has_any_day()}) AS empty_week"),
-            *map(F.expr, closed_days),
+            F.count("*").alias("business_count"),
+            F.count_if(~states_hours).alias("no_hours"),
+            F.count_if(states_hours & ~schedule.has_any_day()).alias("empty_week"),
+            *(F.count_if(states_hours & F.isnull(f"hours.{day}")).alias(f"closed_{day}") for day in WEEKDAYS),
         )
     )

@@ -4,18 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME, MEDIAN_AND_P95, WEEKDAYS
 from shopclock.functions import schedule
 from shopclock.operators.listings import closed_on, open_listings, weekday_rows
 from shopclock.operators.open_counts import count_open_at
-from shopclock.operators.percentiles import (
-    OPENING_AND_CLOSING,
-    checked_percentiles,
-    time_histogram,
-    time_percentiles,
-    weekday_percentiles,
-)
+from shopclock.operators.percentiles import OPENING_AND_CLOSING, checked_percentiles, time_percentiles
 from shopclock.operators.votes import most_voted
 from shopclock.plans.inputs import read_open_listings
 from shopclock.runtime import cached, new_run_folder, run_together, runs_on_one_machine
@@ -57,7 +52,7 @@ def run_reports(
         competitors = closed_on(listings, closed_day).select("business_id", *AREA).distinct()
         reports = {
             **_percentile_reports(times, list(OPENING_AND_CLOSING), percentiles),
-            _open_past_name(time): count_open_at(listings, CITY, time).drop("business_count"),
+            open_past_name(time): count_open_at(listings, CITY, time).drop("business_count"),
             _coolest_name(closed_day): most_voted(competitors, reviews, AREA),
         }
         return _write_reports(spark, reports, output_dir)
@@ -73,8 +68,8 @@ def all_reports_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     run_together(spark, [partial(unpack_export, spark, data_dir, source, export_dir) for source in SOURCES])
 
     def labelled(name: str, report: CsvReport) -> DataFrame:
-        columns = (f"string({c}) AS {c}" if c in WEEKDAYS else c for c in report.schema.names)
-        return report.read(spark).selectExpr(f"'{name}' AS report", *columns)
+        columns = (F.col(c).cast("string") if c in WEEKDAYS else c for c in report.schema.names)
+        return report.read(spark).select(F.lit(name).alias("report"), *columns)
 
     reports = run_reports(spark, export_dir, output_dir or f"{folder}/reports")
     return reduce(_union, (labelled(name, report) for name, report in reports.items()))
@@ -113,7 +108,7 @@ def open_past_report(
     """How many businesses of each city are still open at 21:00, written as ``openpast-2100.csv``."""
     counts = count_open_at(read_open_listings(spark, data_dir), keys, time).drop("business_count")
     folder = output_dir or new_run_folder(spark, "open_past")
-    return write_csv(counts, f"{folder}/{_open_past_name(time)}.csv").read(spark)
+    return write_csv(counts, f"{folder}/{open_past_name(time)}.csv").read(spark)
 
 
 def coolest_closed_report(
@@ -136,15 +131,15 @@ def unified_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     partitioned by ``report``, so reading one report touches no file of the others.
     """
     listings = read_open_listings(spark, data_dir)
-    times = weekday_percentiles(time_histogram(listings, AREA), AREA, show=schedule.minutes)
-    counts = weekday_rows(count_open_at(listings, CITY), CITY, "value")
+    times = time_percentiles(listings, AREA, show=schedule.minutes)
+    counts = count_open_at(listings, CITY)
     winners = most_voted(closed_on(listings, "sunday"), read_table(spark, data_dir, "reviews"), AREA)
     reports = [
-        weekday_rows(times, ["kind AS report", *AREA, "p"], "value"),
-        counts.selectExpr("'open_past_2100' AS report", "*"),
-        winners.selectExpr("'coolest' AS report", *AREA, "business_id", "cool_count AS value"),
+        times.select(F.col("kind").alias("report"), *AREA, "p", weekday_rows("value")),
+        counts.select(F.lit("open_past_2100").alias("report"), *CITY, weekday_rows("value")),
+        winners.withColumn("report", F.lit("coolest")).withColumnRenamed("cool_count", "value"),
     ]
-    table = reduce(_union, reports).selectExpr("report", *AREA, "p", "weekday", "business_id", "value")
+    table = reduce(_union, reports).select("report", *AREA, "p", "weekday", "business_id", "value")
     folder = output_dir or new_run_folder(spark, "unified_reports")
     return replace_table(table, f"{folder}/reports.parquet", partition_by=["report"])
 
@@ -158,7 +153,7 @@ def _time_report(
         reports = _percentile_reports(times, [kind], percentiles)
         written = _write_reports(spark, reports, output_dir or new_run_folder(spark, f"{kind}_times"))
     parts = (
-        report.read(spark).selectExpr(*AREA, f"{p!r}D AS p", *WEEKDAYS)
+        report.read(spark).select(*AREA, F.lit(p).alias("p"), *WEEKDAYS)
         for p, report in zip(percentiles, written.values(), strict=True)
     )
     return reduce(DataFrame.union, parts)
@@ -168,7 +163,7 @@ def _percentile_reports(
     times: DataFrame, kinds: Sequence[str], percentiles: Sequence[float]
 ) -> dict[str, DataFrame]:
     return {
-        f"{kind}-{p}": times.where(f"kind = '{kind}' AND p = {p!r}D").drop("kind", "p")
+        f"{kind}-{p}": times.where((times["kind"] == kind) & (times["p"] == p)).drop("kind", "p")
         for kind in kinds
         for p in checked_percentiles(percentiles)
     }
@@ -181,7 +176,8 @@ def _write_reports(
     return dict(zip(reports, run_together(spark, writes), strict=True))
 
 
-def _open_past_name(time: str) -> str:
+def open_past_name(time: str) -> str:
+    """The name under which the counts for a cut-off time are stored."""
     clock = schedule.parse_clock(time)
     if clock is None:
         raise ValueError(f"the cut-off time must be H:M, not {time!r}")

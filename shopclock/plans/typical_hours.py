@@ -1,19 +1,22 @@
 """What hours are usual in a place, a category or a chain, and who departs from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, LATE_TIME, WEEKDAYS
 from shopclock.functions import schedule
+from shopclock.functions.evaluation import once
+from shopclock.functions.names import category_list
 from shopclock.operators.joins import join_group_summary
-from shopclock.operators.listings import by_category, by_day, spans_by_day, sums_by_weekday, weekday_rows
+from shopclock.operators.listings import by_day, one_row_each, spans_by_day, sums_by_weekday, weekday_rows
 from shopclock.operators.percentiles import (
     OPENING,
     OPENING_AND_CLOSING,
-    nearest_ranks,
+    nearest_rank,
+    rank_histogram,
+    ranked_times,
     time_histogram,
-    value_percentiles,
-    weekday_percentiles,
+    time_percentiles,
 )
 from shopclock.operators.rollup import roll_up_places
 from shopclock.plans.inputs import read_open_listings
@@ -28,72 +31,76 @@ def time_percentiles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_area = time_histogram(read_open_listings(spark, data_dir), AREA)
     # One shuffle by place serves both the ranking and the pairing of openings with closings.
     per_place = roll_up_places(per_area, WEEKDAYS, within=["kind", "time"]).repartition(*place)
-    ranked = nearest_ranks(per_place, [*place, "kind"], "time", WEEKDAYS)
-    picks = {
-        f"{kind}_{name}": f"max(IF(kind = '{kind}', times[{i}], NULL))"
+    times = (
+        schedule.padded(_of_kind(kind, F.get("times", i))).alias(f"{kind}_{name}")
         for kind in OPENING_AND_CLOSING
         for i, name in enumerate(("p50", "p95"))
-    }
+    )
     return (
-        weekday_rows(ranked, [*place, "kind"], "times")
+        rank_histogram(per_place, [*place, "kind"], "time", WEEKDAYS)
+        .select(*place, "kind", weekday_rows("times"))
         .groupBy(*place, "weekday")
-        .agg(*(F.expr(f"{schedule.padded(pick)} AS {name}") for name, pick in picks.items()))
+        .agg(*times)
     )
 
 
 def closing_percentiles_overnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing-time percentiles per postal area, in minutes, with closings after midnight ranked as late."""
-    histogram = (
-        spans_by_day(read_open_listings(spark, data_dir))
-        .selectExpr("*", "'closing' AS kind", f"{schedule.closing_minute('span')} AS time")
-        .groupBy(*AREA, "kind", "time")
-        .agg(*sums_by_weekday("1"))
-    )
-    return weekday_percentiles(histogram, AREA, show=lambda minute: minute).drop("kind")
+
+    def closing_minute(text: Column) -> Column:
+        return once(schedule.span_of(text), lambda span: schedule.minute_range(span)[1])
+
+    listings = read_open_listings(spark, data_dir)
+    return time_percentiles(listings, AREA, {"closing": closing_minute}, show=lambda time: time).drop("kind")
 
 
 def weekly_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile of the minutes that businesses are open per week, by postal area."""
-    length = f"{schedule.closing_minute('span')} - {schedule.minutes('span.opens')}"
-    counted = f"IF({schedule.is_in_range('span')}, {length}, 0)"
-    weekly = f"aggregate({schedule.week_spans()}, 0, (total, span) -> total + {counted})"
-    listings = read_open_listings(spark, data_dir).selectExpr(*AREA, f"nullif({weekly}, 0) AS weekly_minutes")
+
+    def add_length(total: Column, span: Column) -> Column:
+        start, stop = schedule.minute_range(span)
+        return total + F.zeroifnull(stop - start)
+
+    weekly = F.aggregate(F.transform(schedule.week(), schedule.sound_span_of), F.lit(0), add_length)
+    ranked = nearest_rank("weekly_minutes")
     return (
-        value_percentiles(listings, AREA, "weekly_minutes")
-        .where("value_count > 0")
-        .selectExpr(*AREA, "value_count AS business_count", "ranked[0] AS minutes_p50", "ranked[1] AS minutes_p95")
+        read_open_listings(spark, data_dir)
+        .withColumn("weekly_minutes", F.nullifzero(weekly))
+        .groupBy(*AREA)
+        .agg(
+            F.count("weekly_minutes").alias("business_count"),
+            ranked[0].alias("minutes_p50"),
+            ranked[1].alias("minutes_p95"),
+        )
+        .where("business_count > 0")
     )
 
 
 def category_hours_summary(spark: SparkSession, data_dir: str, time: str = LATE_TIME) -> DataFrame:
     """Per category and weekday, the median opening and closing time and the number open at 21:00."""
-    is_late = schedule.is_open_at("span", schedule.clock_literal(time))
-    # Being open late is a third kind of value, present or null, so one histogram holds everything.
-    measures = f"""inline(array(
-        struct('opening' AS kind, span.opens AS value),
-        struct('closing' AS kind, span.closes AS value),
-        struct('late' AS kind, IF({is_late}, 1, NULL) AS value)))"""
-    listings = by_category(read_open_listings(spark, data_dir))
-    histogram = (
+    listings = read_open_listings(spark, data_dir).withColumn("categories", category_list(F.col("categories")))
+    span_counts = (
         spans_by_day(listings, whole_only=True)
-        .selectExpr("category", "day", measures)
-        .groupBy("category", "day", "kind", "value")
-        .agg(F.expr("count(*) AS ranked"))
-        .repartition("category", "day")
+        .select(F.explode_outer("categories").alias("category"), "day", "span")
+        .where("category IS NOT NULL")
+        .groupBy("category", "day", "span")
+        .agg(F.count("*").alias("listings"))
     )
-
-    def of_kind(kind: str, column: str) -> str:
-        return f"max(IF(kind = '{kind}', {column}, NULL))"
-
+    # Being open late is a third kind of value, present or null, so one histogram holds everything.
+    span = F.col("span")
+    is_late = schedule.is_open_at(span, schedule.parse_clock(time))
+    measures = {"opening": span["opens"], "closing": span["closes"], "late": F.when(is_late, 1)}
+    histogram = span_counts.repartition("category", "day").select("*", one_row_each(measures, "kind", "value"))
+    median, total = F.get("listings", 0), F.col("listings_total")
     return (
-        nearest_ranks(histogram, ["category", "day", "kind"], "value", ["ranked"], [0.5])
+        rank_histogram(histogram, ["category", "day", "kind"], "value", ["listings"], [0.5])
         .groupBy("category", "day")
         .agg(
-            F.expr(f"{schedule.weekday_name('day')} AS weekday"),
-            F.expr(f"{of_kind('opening', 'value_count')} AS business_count"),
-            F.expr(f"{of_kind('late', 'value_count')} AS open_late"),
-            F.expr(f"{schedule.padded(of_kind('opening', 'ranked[0]'))} AS median_opening"),
-            F.expr(f"{schedule.padded(of_kind('closing', 'ranked[0]'))} AS median_closing"),
+            schedule.weekday_name(F.col("day")).alias("weekday"),
+            _of_kind("opening", total).alias("business_count"),
+            _of_kind("late", total).alias("open_late"),
+            schedule.padded(_of_kind("opening", median)).alias("median_opening"),
+            schedule.padded(_of_kind("closing", median)).alias("median_closing"),
         )
         .drop("day")
     )
@@ -101,20 +108,18 @@ def category_hours_summary(spark: SparkSession, data_dir: str, time: str = LATE_
 
 def latest_openers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that open at or after their area's 95th percentile, and later than its median."""
-    listings = read_open_listings(spark, data_dir).selectExpr("business_id", *AREA, "hours")
-    ranked = nearest_ranks(time_histogram(listings, AREA, OPENING), AREA, "time", WEEKDAYS)
-    usual = ranked.selectExpr(*AREA, "value_count", f"array({', '.join(WEEKDAYS)}) AS usual")
+    listings = read_open_listings(spark, data_dir).select("business_id", *AREA, "hours")
+    areas = ranked_times(listings, AREA, OPENING).select(*AREA, "business_count", F.array(*WEEKDAYS).alias("usual"))
+    usual = F.get("usual", "day")
     return (
-        by_day(join_group_summary(listings, usual, AREA, size="value_count"))
-        .selectExpr("*", f"{schedule.opening('schedule')} AS opens", "usual[day][0] AS p50", "usual[day][1] AS p95")
-        .where("opens >= greatest(p95, p50 + 1)")
-        .selectExpr(
+        by_day(join_group_summary(listings, areas, AREA, size="business_count"))
+        .withColumns({"opening": schedule.opening(F.col("schedule")), "area_p50": usual[0], "area_p95": usual[1]})
+        .where("opening >= greatest(area_p95, area_p50 + 1)")
+        .select(
             "business_id",
-            f"{schedule.weekday_name('day')} AS weekday",
+            "weekday",
             *AREA,
-            f"{schedule.padded('opens')} AS opening",
-            f"{schedule.padded('p50')} AS area_p50",
-            f"{schedule.padded('p95')} AS area_p95",
+            *(schedule.padded(F.col(time)).alias(time) for time in ("opening", "area_p50", "area_p95")),
         )
     )
 
@@ -125,29 +130,40 @@ def chain_hours_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     Businesses with the same name form a chain. Chains that agree all week, which includes every
     lone business, are dropped before the branches are looked up.
     """
-
-    def as_text(span: str) -> str:
-        return f"concat({schedule.padded(f'{span}.opens')}, '-', {schedule.padded(f'{span}.closes')})"
-
-    branches = read_open_listings(spark, data_dir).where("name IS NOT NULL").select("business_id", "name", "hours")
-    span_counts = spans_by_day(branches, whole_only=True).groupBy("name", "span").agg(*sums_by_weekday("1"))
-    week = ", ".join(f"struct(min_by(span, struct(-{day}, span)) AS span, sum({day}) AS branches)" for day in WEEKDAYS)
-    disagrees = " OR ".join(f"max({day}) < sum({day})" for day in WEEKDAYS)
+    named = read_open_listings(spark, data_dir).where("name IS NOT NULL")
+    branches = named.select("business_id", "name", "hours")
+    days = (
+        F.struct(
+            F.min_by("span", F.struct(F.negative(day), "span")).alias("span"),
+            F.sum(day).alias("branches"),
+            (F.max(day) < F.sum(day)).alias("varies"),
+        )
+        for day in WEEKDAYS
+    )
     chains = (
-        span_counts.groupBy("name")
-        .agg(F.expr(f"array({week}) AS usual"), F.expr(f"{disagrees} AS disagrees"))
-        .where("disagrees")
-        .selectExpr("name", "usual", "array_max(usual.branches) AS chain_size")
+        spans_by_day(branches, whole_only=True)
+        .groupBy("name", "span")
+        .agg(*sums_by_weekday(1))
+        .groupBy("name")
+        .agg(F.array(*days).alias("usual"))
+        .where(F.array_contains("usual.varies", True))
+        .withColumn("chain_size", F.array_max("usual.branches"))
     )
+    span, usual = F.col("span"), F.get("usual", "day")
     return (
         spans_by_day(join_group_summary(branches, chains, ["name"], size="chain_size"))
-        .where("span <> usual[day].span")
-        .selectExpr(
+        .where(span != usual["span"])
+        .select(
             "business_id",
-            f"{schedule.weekday_name('day')} AS weekday",
+            "weekday",
             "name",
-            f"{as_text('span')} AS schedule",
-            f"{as_text('usual[day].span')} AS usual_schedule",
-            "usual[day].branches AS branches",
+            schedule.padded_span(span).alias("schedule"),
+            schedule.padded_span(usual["span"]).alias("usual_schedule"),
+            usual["branches"].alias("branches"),
         )
     )
+
+
+def _of_kind(kind: str, value: Column) -> Column:
+    """The aggregate that picks ``value`` from the group's one row of that ``kind``."""
+    return F.max(F.when(F.col("kind") == kind, value))

@@ -1,8 +1,8 @@
-"""What jobs need from the cluster: the shared folder, lineage cuts, caching and parallel actions."""
+"""What jobs need from the cluster: a session, the shared folder, lineage cuts and caching."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Recording the Python call site of every column expression takes longer than running a small job.
+SESSION_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 Result = TypeVar("Result")
 
 
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Any other session works too; cluster settings come from ``spark-submit``."""
+    return SparkSession.builder.appName("shopclock").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -39,6 +47,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shopclock/{job}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, so that later steps survive the loss of any executor."""
     spark = rows.sparkSession
@@ -49,9 +61,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside the block."""
+    """Compute ``rows`` once, and keep them for the actions inside the block."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

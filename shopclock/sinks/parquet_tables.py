@@ -1,13 +1,41 @@
-"""Parquet tables that each run writes as a whole."""
+"""Plain Parquet tables: written as a whole by each run, or extended by each batch of a stream."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shopclock.sinks.folders import finished_folders
+
+
+def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` in place of earlier or half-written output, and mark the folder as finished.
+
+    Both hold whatever the session prefers: no old partition outlives the table, and ``_SUCCESS`` is written.
+    """
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=list(partition_by) or None)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows in the folders, of which there may be none."""
+    if not paths:
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of the earlier table at ``path``, and return the stored rows."""
-    # Whatever the session prefers, partitions that the new rows lack must not outlive the old table.
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    write_folder(rows, path, partition_by)
+    return read_folders(rows.sparkSession, [path], rows.schema).select(*rows.columns)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch to the table at ``path``. Adding the same batch again replaces it."""
+    write_folder(rows, f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches that :func:`append_batch` has written to the end."""
+    return read_folders(spark, [f"{path}/{name}" for name in finished_folders(spark, path)], schema)

@@ -1,6 +1,7 @@
 """The raw export: the JSON-lines files ``business.json`` and ``review.json``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopclock.domain import HOURS_TYPE, WEEKDAYS
 from shopclock.sources.json_lines import RecordFormat, accepted, parse_lines
@@ -40,14 +41,12 @@ def read_businesses(spark: SparkSession, path: str) -> DataFrame:
     Columns: business_id, is_open (boolean), state, city, postal_code, hours.
     """
     records = accepted(parse_lines(read_lines(spark, path), BUSINESS_FORMAT))
-    return records.where("hours IS NOT NULL").selectExpr(
-        "business_id",
-        "is_open <> 0 AS is_open",
-        "state",
-        "city",
-        "postal_code",
-        f"CAST(hours AS {HOURS_TYPE}) AS hours",
-    )
+    return as_listings(records.where("hours IS NOT NULL"))
+
+
+def as_listings(records: DataFrame) -> DataFrame:
+    """Business records of the export with ``is_open`` as a boolean and the days in lower case."""
+    return records.withColumns({"is_open": F.col("is_open") != 0, "hours": F.col("hours").cast(HOURS_TYPE)})
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shopclock.functions import json_text
+from shopclock.functions.evaluation import once, pinned
 
 
 @dataclass(frozen=True)
@@ -28,43 +30,32 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     """Judge the column ``line`` of a batch or a stream.
 
     Adds ``record``, and for a line that is not accepted its ``reason`` (``blank``,
-    ``not_json_object``, ``wrong_type`` or ``missing_key``) and the ``field`` at fault.
+    ``not_json_object``, ``wrong_type`` or ``missing_key``) and the ``field`` at fault. Only such
+    lines keep their text, so that the result is cheap to cache.
 
-    Nearly all lines fit the schema and are parsed once. Only the others are read again as text, to
-    tell broken JSON from a mistyped value and to save the values that are sound.
+    Nearly all lines fit the schema and are parsed once. Only the others are read again, to tell
+    broken JSON from a mistyped value and to save the values that are sound.
     """
-    fields = record_format.fields
-    typed, as_text = _struct_type(fields), _struct_type(dict.fromkeys(fields, "string"))
-    marks = f"from_json({json_text.outline('line')}, '{as_text}')"
-    saved = ", ".join(f"{_value_if_typed(key, data_type)} AS {key}" for key, data_type in fields.items())
-    parsed = _with_column_once(lines, "_typed", json_text.parse_object("line", typed))
-    parsed = _with_column_once(
-        parsed, "_texts", f"IF(_typed IS NULL, {json_text.parse_object('line', as_text)}, NULL)"
+    line = F.col("line")
+    reading = F.coalesce(_read_well_typed(line, record_format), _read_leniently(line, record_format))
+    record, mistyped = F.col("_reading.record"), F.col("_reading.mistyped")
+    missing = _first_key_where({key: record.isNotNull() & record[key].isNull() for key in record_format.required})
+    reason = (
+        F.when(record.isNull(), F.when(json_text.is_blank(line), "blank").otherwise("not_json_object"))
+        .when(mistyped.isNotNull(), "wrong_type")
+        .when(missing.isNotNull(), "missing_key")
     )
-    parsed = _with_column_once(
-        parsed,
-        "record",
-        f"IF(_texts IS NULL, _typed, transform(array({marks}), _marks -> struct({saved}))[0])",
-    )
-
-    mistyped = {key: f"_texts.{key} IS NOT NULL AND record.{key} IS NULL" for key in record_format.strict}
-    missing = {key: f"record.{key} IS NULL" for key in record_format.required}
-    faults = [
-        ("record IS NULL", f"IF({json_text.is_blank('line')}, 'blank', 'not_json_object')", "string(NULL)"),
-        *((test, "'wrong_type'", f"'{key}'") for key, test in mistyped.items()),
-        *((test, "'missing_key'", f"'{key}'") for key, test in missing.items()),
-    ]
-    return parsed.selectExpr(
-        *lines.columns,
-        "record",
-        "CASE " + " ".join(f"WHEN {test} THEN {reason}" for test, reason, _ in faults) + " END AS reason",
-        "CASE " + " ".join(f"WHEN {test} THEN {field}" for test, _, field in faults) + " END AS field",
+    return (
+        lines.withColumn("_reading", pinned(reading))
+        .withColumns({"record": record, "reason": reason, "field": F.coalesce(mistyped, missing)})
+        .withColumn("line", F.when(F.isnotnull("reason"), line))
+        .drop("_reading")
     )
 
 
 def accepted(parsed: DataFrame, *keep: str) -> DataFrame:
     """The records of the accepted lines, one column per field, after the columns in ``keep``."""
-    return parsed.where("reason IS NULL").selectExpr(*keep, "record.*")
+    return parsed.where("reason IS NULL").select(*keep, "record.*")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -72,23 +63,48 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason <> 'blank'").drop("record")
 
 
-def _struct_type(fields: Mapping[str, str]) -> str:
-    return "struct<" + ", ".join(f"{key}: {data_type}" for key, data_type in fields.items()) + ">"
+def _read_well_typed(line: Column, record_format: RecordFormat) -> Column:
+    parsed = json_text.parse_object(line, _struct_type(record_format.fields))
+    return once(parsed, lambda record: F.when(record.isNotNull(), _reading(record, {})))
+
+
+def _read_leniently(line: Column, record_format: RecordFormat) -> Column:
+    as_text = _struct_type(dict.fromkeys(record_format.fields, "string"))
+
+    def convert(texts: Column, marks: Column) -> Column:
+        values = {
+            key: _value_if_typed(texts[key], marks[key], data_type)
+            for key, data_type in record_format.fields.items()
+        }
+        is_mistyped = {key: F.isnotnull(texts[key]) & F.isnull(values[key]) for key in record_format.strict}
+        return _reading(F.struct(*(value.alias(key) for key, value in values.items())), is_mistyped)
+
+    def convert_if_valid(texts: Column) -> Column:
+        outlined = F.from_json(json_text.outline(line), as_text)
+        return F.when(texts.isNotNull(), once(outlined, lambda marks: convert(texts, marks)))
 
+    return once(json_text.parse_object(line, as_text), convert_if_valid)
 
-def _with_column_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    # Spark copies a projected expression into every filter that uses it, but never a generated one.
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+def _reading(record: Column, is_mistyped: Mapping[str, Column]) -> Column:
+    return F.struct(record.alias("record"), _first_key_where(is_mistyped).alias("mistyped"))
+
+
+def _first_key_where(tests: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(test, key) for key, test in tests.items()), F.lit(None).cast("string"))
+
+
+def _struct_type(fields: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"{key}: {data_type}" for key, data_type in fields.items()) + ">"
 
 
-def _value_if_typed(key: str, data_type: str) -> str:
-    text, json_type = f"_texts.{key}", json_text.type_of_mark(f"_marks.{key}")
+def _value_if_typed(text: Column, mark: Column, data_type: str) -> Column:
     if data_type == "string":
         return text
     if data_type == "bigint":
-        return f"IF({json_type} = 'integer', try_cast({text} AS bigint), NULL)"
+        return F.when(json_text.has_type(mark, "integer"), text.try_cast(data_type))
     if data_type == "double":
-        return f"IF({json_type} IN ('integer', 'decimal'), try_cast({text} AS double), NULL)"
+        return F.when(json_text.has_type(mark, "integer", "decimal"), text.try_cast(data_type))
     if data_type.startswith(("struct<", "map<")):
-        return f"IF({json_type} = 'object', from_json({text}, '{data_type}'), NULL)"
-    raise ValueError(f"unsupported type for key {key}: {data_type}")
+        return F.when(json_text.has_type(mark, "object"), F.from_json(text, data_type))
+    raise ValueError(f"unsupported field type: {data_type}")

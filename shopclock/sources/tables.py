@@ -29,7 +29,9 @@ SCHEMAS = {
     "review_lines": _LINES,
 }
 
-BATCH_BYTES_PER_CORE = 512 * 1024**2
+# A stream works off a backlog in batches of about this size, by default a few tasks per core.
+BYTES_PER_BATCH_SETTING = "spark.shopclock.bytesPerBatch"
+DEFAULT_BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,14 +39,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """One table as a stream of its files, present and future.
-
-    A backlog is worked off in batches of about ``bytes_per_batch``, by default a few tasks per core.
-    """
-    limit = bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table as a stream of its files, present and future."""
+    default_limit = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get(BYTES_PER_BATCH_SETTING, str(default_limit))
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", limit)
     # A plain path must be a folder; a pattern may match a single file too.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

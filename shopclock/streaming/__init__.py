@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored results current as files arrive."""
+"""Structured Streaming jobs that keep stored results current as files arrive in the input tables.
+
+Each job works off the files that it has not seen, and returns the stored result. Run again with the
+same ``output_dir``, it resumes without losing or recounting rows. With an ``interval`` it keeps running.
+"""
