@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from shopclock.catalog import all_jobs
+from shopclock.plans.importing import import_export
 from shopclock.plans.reports import run_reports
 from shopclock.runtime import build_session
 
@@ -14,6 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopclock", description="Opening-hours and review analytics.")
     commands = parser.add_subparsers(required=True, metavar="job")
     _add_command(commands, "reports", run_reports)
+    _add_command(commands, "import", import_export)
     for name, job in all_jobs().items():
         command = _add_command(commands, name, job)
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
@@ -32,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(*(report.path for report in result.values()), sep="\n")
     elif save_path:
         result.write.parquet(save_path)
-    else:
+    elif result is not None:
         result.show(truncate=40)
 
 

@@ -12,8 +12,8 @@ _STRICT = {
 }
 
 # The tokens of JSON text. The captured part of each is what remains of it in an outline.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_KEY = rf'"({_STRING_BODY})"(?=\s*+:)'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_KEY = rf'"(?<!: ?")({_STRING_BODY})"(?=\s*+:)'
 _STRING = f'"{_STRING_BODY}"'
 _DECIMAL = r"-?+\d++([.eE])[-+\deE]*+"
 _INTEGER = r"-?+(\d)\d*+"

@@ -9,11 +9,13 @@ Unreadable text gives null or false, never an error.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopclock.domain import MINUTES_PER_DAY, WEEKDAYS
+from shopclock.functions.evaluation import once
 
 _TIME = "[0-9][0-9]?:[0-9][0-9]?:*"
 _REAL_TIME = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:*"
@@ -49,21 +51,20 @@ def is_whole(schedule: Column) -> Column:
     return schedule.rlike(_IS_WHOLE)
 
 
-def span_of(schedule: Column) -> Column:
-    """The span of a whole schedule, else null."""
-    opens, closes = _clock(_first_piece(schedule, "-")), _clock(_second_piece(schedule, "-"))
-    return F.when(is_whole(schedule), F.struct(opens.alias("opens"), closes.alias("closes")))
+def is_sound(schedule: Column) -> Column:
+    """Whether the schedule is whole, with hours up to 23 and minutes up to 59."""
+    return schedule.rlike(_IS_SOUND)
 
 
-def sound_span_of(schedule: Column) -> Column:
-    """The span of a whole schedule whose hours go up to 23 and minutes up to 59, else null."""
-    return F.when(schedule.rlike(_IS_SOUND), span_of(schedule))
+def span_of(schedule: Column) -> Column:
+    """The span of a whole schedule, else null."""
+    return F.when(is_whole(schedule), _span(schedule))
 
 
 def fault(schedule: Column) -> Column:
     """The first thing wrong with a schedule, or null if it is sound or absent."""
     return (
-        F.when(schedule.isNull() | schedule.rlike(_IS_SOUND), None)
+        F.when(schedule.isNull() | is_sound(schedule), None)
         .when(schedule.rlike(r"^-*\z"), "empty")
         .when(~schedule.rlike(r"^[^-]*-[^-]+-*\z"), "piece_count")
         .when(~schedule.rlike(_HAS_OPENING), "bad_opening")
@@ -77,6 +78,26 @@ def week() -> Column:
     return F.array(*_DAY_COLUMNS)
 
 
+def map_week(read: Callable[[Column], Column]) -> Column:
+    """The array of ``read(schedule)`` for the seven days, null on days without hours.
+
+    Most days share their schedule, and each distinct one is read only once.
+    """
+
+    def look_up_days(texts: Column, values: Column) -> Column:
+        return F.transform(week(), lambda text: F.element_at(values, F.array_position(texts, text).cast("int")))
+
+    def read_distinct(texts: Column) -> Column:
+        return once(F.transform(texts, read), lambda values: look_up_days(texts, values))
+
+    return once(F.array_distinct(week()), read_distinct)
+
+
+def map_sound_spans(use: Callable[[Column], Column]) -> Column:
+    """The array of ``use(span)`` for the seven days, null on days without a sound schedule."""
+    return map_week(lambda text: F.when(is_sound(text), once(_span(text), use)))
+
+
 def has_any_day() -> Column:
     """Whether some day of ``hours`` has a schedule; any text counts, even empty or unreadable."""
     return F.isnotnull(F.coalesce(*_DAY_COLUMNS))
@@ -92,9 +113,18 @@ def is_open_at(span: Column, clock: Column | int | None) -> Column:
     return F.coalesce((opens <= clock) & ((closes > clock) | (closes < opens)), F.lit(False))
 
 
+def schedules_open_at(time: str) -> Column:
+    """The distinct schedules of ``hours`` that are open at ``time``."""
+
+    def is_open(text: Column) -> Column:
+        return is_whole(text) & once(_span(text), lambda span: is_open_at(span, parse_clock(time)))
+
+    return F.filter(F.array_distinct(week()), is_open)
+
+
 def is_open_some_day(time: str) -> Column:
     """Whether ``hours`` is open at ``time`` on at least one weekday."""
-    return F.exists(F.transform(week(), span_of), lambda span: is_open_at(span, parse_clock(time)))
+    return F.size(schedules_open_at(time)) > 0
 
 
 def minutes(clock: Column) -> Column:
@@ -113,8 +143,20 @@ def minute_range(span: Column) -> tuple[Column, Column]:
     return start, F.when(stop < start, stop + MINUTES_PER_DAY).otherwise(stop)
 
 
+def weekly_minutes() -> Column:
+    """The summed lengths of the sound schedules of ``hours``. Equal times have no length."""
+
+    def length(span: Column) -> Column:
+        return F.pmod(minutes(span["closes"]) - minutes(span["opens"]), F.lit(MINUTES_PER_DAY))
+
+    return F.aggregate(map_sound_spans(length), F.lit(0), lambda total, day: total + F.zeroifnull(day))
+
+
 def same_day_range(span: Column) -> tuple[Column, Column]:
-    """The range ``[start, stop)`` of the minutes of the day at which :func:`is_open_at` holds."""
+    """The range ``[start, stop)`` of the minutes of the day at which :func:`is_open_at` holds.
+
+    It is empty, never null, if there are none.
+    """
     midnight = F.lit(MINUTES_PER_DAY)
 
     def first_minute_from(clock: Column) -> Column:
@@ -151,5 +193,10 @@ def _clock(time: Column) -> Column:
     return _first_piece(time, ":").try_cast("int") * 100 + _second_piece(time, ":").try_cast("int")
 
 
+def _span(schedule: Column) -> Column:
+    opens, closes = _clock(_first_piece(schedule, "-")), _clock(_second_piece(schedule, "-"))
+    return F.struct(opens.alias("opens"), closes.alias("closes"))
+
+
 def _hour(clock: Column) -> Column:
     return (clock / 100).cast("int")

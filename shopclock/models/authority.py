@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopclock.models.review_graph import BUSINESS, OTHER_SIDE, USER, gather, review_graph
-from shopclock.runtime import checkpoint, run_together
+from shopclock.runtime import checkpoint
 
 STEPS = 20
 DAMPING = 0.85
@@ -26,7 +26,6 @@ def authority_scores(reviews: DataFrame, votes: str, steps: int = STEPS, damping
     next_score = (1 - damping + damping * F.sum(weight * F.col("share"))).alias("score")
 
     with review_graph(reviews.where(F.col(votes) > 0), F.sum(votes).alias("weight")) as graph:
-        node_count = sum(run_together(reviews.sparkSession, [graph.nodes(side).count for side in OTHER_SIDE]))
         side = USER if steps % 2 else BUSINESS
         nodes = graph.nodes(side, strength, F.lit(1.0).alias("score"))
         for steps_left in reversed(range(steps)):
@@ -35,4 +34,4 @@ def authority_scores(reviews: DataFrame, votes: str, steps: int = STEPS, damping
             nodes = gather(sent, side, strength, next_score)
             if steps_left % STEPS_PER_CHECKPOINT == 0:
                 nodes = checkpoint(nodes)
-    return nodes.select(BUSINESS, "degree", (score / node_count).alias("score"))
+    return graph.with_ids(nodes).select("business_id", "degree", (score / graph.node_count).alias("score"))

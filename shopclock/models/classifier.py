@@ -22,11 +22,6 @@ def trait(name: str, value: Column | str) -> Column:
     return F.concat_ws("=", F.lit(name), value)
 
 
-def words(text: Column | str) -> Column:
-    """The lower-case words of a text, none if it is null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]++"), 0)
-
-
 def magnitude(number: Column, steps_per_doubling: int = 1) -> Column:
     """The number's step on a logarithmic scale, null unless it is positive."""
     return F.floor(F.log2(number) * steps_per_doubling)
@@ -40,21 +35,24 @@ def split_of(label: Column, is_held_out: Column) -> Column:
 def classify(examples: DataFrame, key: str) -> DataFrame:
     """Each example's ``key``, ``label`` and ``split``, with the ``probability`` that the label is true.
 
-    The model sees the array ``traits``, and learns only from the rows whose split is ``train``.
-    If these don't show both labels, every row gets their smoothed share of true ones.
+    The model sees the array ``traits``, and learns from all rows whose split is ``train``. Rows that
+    look alike are counted first and go through the passes as one. If training doesn't show both
+    labels, every row gets the smoothed share of true ones.
     """
-    is_training = F.col("split") == "train"
-    examples = checkpoint(examples.select(key, "label", "split", "traits"))
-    rows, true_rows = examples.where(is_training).agg(F.count("*"), F.count_if("label")).first()
-    if not 0 < true_rows < rows:
-        return examples.drop("traits").withColumn("probability", F.lit((true_rows + 1) / (rows + 2)))
-
-    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True).transform(examples)
-    regression = LogisticRegression(
-        family="binomial", standardization=False, regParam=PENALTY / rows, maxIter=MAX_PASSES, tol=1e-4
-    )
-    model = regression.fit(hashed.where(is_training).withColumn("label", F.col("label").cast("double")))
-    return hashed.select(key, "label", "split", _probability(model).alias("probability"))
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True)
+    alike = examples.where("split = 'train'").groupBy("traits", "label").count()
+    training = checkpoint(hashing.transform(alike).select("features", F.col("label").cast("int"), "count"))
+    totals = F.sum("count"), F.sum(F.col("label") * F.col("count"))
+    rows, true_rows = training.agg(*map(F.zeroifnull, totals)).first()
+
+    if 0 < true_rows < rows:
+        regression = LogisticRegression(
+            weightCol="count", standardization=False, regParam=PENALTY / rows, maxIter=MAX_PASSES, tol=1e-4
+        )
+        probability = _probability(regression.fit(training))
+    else:
+        probability = F.lit((true_rows + 1) / (rows + 2))
+    return hashing.transform(examples).select(key, "label", "split", probability.alias("probability"))
 
 
 def _probability(model: LogisticRegressionModel) -> Column:

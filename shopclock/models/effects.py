@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopclock.models.review_graph import BUSINESS, USER, ReviewGraph, gather, review_graph
-from shopclock.runtime import checkpoint
+from shopclock.runtime import checkpoint_as_table
 
 PENALTY = 5.0
 TOLERANCE = 1e-7
 MAX_STEPS = 500
 
-_SEARCH_STATE = ("degree", "review_count", "diagonal", "margin", "effect", "residual", "direction", "moved")
-
 
 def business_effects(
     reviews: DataFrame, value: str, penalty: float = PENALTY, tolerance: float = TOLERANCE
@@ -31,9 +29,9 @@ def business_effects(
         raise ValueError(f"the penalty must be positive, not {penalty}")
     known = reviews.where(F.isnotnull(value))
     with review_graph(known, F.count("*").alias("weight"), F.sum(value).alias("total")) as graph:
-        mean = graph.edges.agg(F.sum("total") / F.sum("weight")).first()[0]
+        mean = graph.edges[USER].agg(F.sum("total") / F.sum("weight")).first()[0]
         solved = _solve(graph, _equations(graph, mean, penalty), penalty, tolerance)
-    return solved.select(BUSINESS, "review_count", (F.col("effect") + mean).alias("level"))
+    return graph.with_ids(solved).select("business_id", "review_count", (F.col("effect") + mean).alias("level"))
 
 
 def _equations(graph: ReviewGraph, mean: float, penalty: float) -> DataFrame:
@@ -59,10 +57,10 @@ def _solve(graph: ReviewGraph, equations: DataFrame, penalty: float, tolerance:
     """
     residual, product = F.col("residual"), F.col("product")
     guess = residual / F.col("diagonal")
-    state = checkpoint(equations).withColumns(dict.fromkeys(("effect", "direction", "moved"), F.lit(0.0)))
+    state = checkpoint_as_table(equations).withColumns(dict.fromkeys(("effect", "direction", "moved"), F.lit(0.0)))
     last_norm, step = math.inf, 1.0
     for _ in range(MAX_STEPS):
-        state = checkpoint(_with_product(graph, state.withColumn("guess", guess), penalty))
+        state = checkpoint_as_table(_with_product(graph, state.withColumn("guess", guess), penalty))
         norm, curvature, error = state.agg(
             F.sum(residual * guess), F.sum(product * guess), F.max(F.abs(residual) / F.col("margin"))
         ).first()
@@ -87,11 +85,6 @@ def _with_product(graph: ReviewGraph, state: DataFrame, penalty: float) -> DataF
     weight, guess = F.col("weight"), F.col("guess")
     absorbed = (F.sum(weight * guess) / (F.sum(weight) + penalty)).alias("absorbed")
     users = gather(graph.send(state.select(BUSINESS, "degree", "guess"), BUSINESS), USER, absorbed)
-    returned = graph.send(users, USER).select(BUSINESS, (-weight * F.col("absorbed")).alias("product"))
-    # The state rides along in the shuffle that sums the products, which saves a join.
-    return (
-        state.withColumn("product", (F.col("review_count") + penalty) * guess)
-        .unionByName(returned, allowMissingColumns=True)
-        .groupBy(BUSINESS)
-        .agg(*(F.sum(column).alias(column) for column in (*_SEARCH_STATE, "product")))
-    )
+    returned = graph.send(users, USER).groupBy(BUSINESS).agg(F.sum(weight * F.col("absorbed")).alias("back"))
+    product = (F.col("review_count") + penalty) * guess - F.col("back")
+    return state.join(returned, BUSINESS).withColumn("product", product).drop("guess", "back")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopclock.functions import schedule
-from shopclock.functions.evaluation import pinned
+from shopclock.functions.evaluation import once, pinned
 from shopclock.operators.joins import join_group_summary
 from shopclock.runtime import checkpoint
 
@@ -22,7 +22,7 @@ def cluster_weeks(listings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     the mean pattern of the cluster. Businesses share few patterns, so k-means runs on the distinct
     ones, weighted by how many businesses have them.
     """
-    days = F.transform(F.transform(schedule.week(), schedule.span_of), _open_hours_as_bits)
+    days = F.transform(schedule.map_week(lambda text: once(schedule.span_of(text), _hour_bits)), F.zeroifnull)
     weeks = listings.select("business_id", pinned(days).alias("days")).where(F.array_max("days") > 0)
     hours = F.sequence(F.lit(0), F.lit(23))
     pattern = F.flatten(F.transform("days", lambda day: F.transform(hours, lambda hour: F.getbit(day, hour))))
@@ -30,12 +30,7 @@ def cluster_weeks(listings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         weeks.groupBy("days").agg(F.count("*").alias("businesses"), array_to_vector(pattern).alias("features"))
     )
 
-    if patterns.count():
-        k_means = KMeans(k=clusters, seed=SEED, weightCol="businesses", predictionCol="cluster_id")
-        assigned = k_means.fit(patterns).transform(patterns)
-    else:
-        assigned = patterns.withColumn("cluster_id", F.lit(0))
-
+    assigned = _with_clusters(patterns, clusters)
     mean = Summarizer.mean(F.col("features"), F.col("businesses").cast("double"))
     means = assigned.groupBy("cluster_id").agg(vector_to_array(mean).alias("mean"))
     offsets = F.zip_with(vector_to_array(F.col("features")), "mean", lambda own, usual: own - usual)
@@ -46,7 +41,18 @@ def cluster_weeks(listings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     )
 
 
-def _open_hours_as_bits(span: Column) -> Column:
+def _with_clusters(patterns: DataFrame, clusters: int) -> DataFrame:
+    count = patterns.count()
+    if min(count, clusters) < 2:
+        return patterns.withColumn("cluster_id", F.lit(0))
+    k_means = KMeans(k=min(count, clusters), seed=SEED, weightCol="businesses", predictionCol="cluster_id")
+    if count < 10 * clusters:
+        # Spark's k-means fails if it draws fewer than k starting points, so give it more draws.
+        k_means.setInitSteps(clusters)
+    return k_means.fit(patterns).transform(patterns)
+
+
+def _hour_bits(span: Column) -> Column:
     """An integer whose bit ``h`` tells whether the span is open at ``h`` o'clock."""
     first, after_last = (F.pow(2.0, F.ceil(minute / 60)) for minute in schedule.same_day_range(span))
     return F.greatest(after_last - first, F.lit(0)).cast("int")

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopclock.operators.joins import SLICE, assign_slices, copy_to_slices
+from shopclock.operators.joins import SLICE, copy_to_slices, join_group_summary, slice_count
 from shopclock.runtime import cached, checkpoint, run_together, shuffle_partitions
 
-USER, BUSINESS = "user_id", "business_id"
+# The two sides. Each names a column of node numbers, which stand in for the long ids in ``<side>_id``.
+USER, BUSINESS = "user", "business"
 OTHER_SIDE = {USER: BUSINESS, BUSINESS: USER}
 
 # A small graph gets fewer partitions than the session asks for, as every step pays for each.
@@ -25,17 +26,22 @@ class ReviewGraph:
     The edges of a much-reviewed business or a prolific author are spread over several partitions.
     """
 
-    edges: DataFrame
-    edges_by_side: Mapping[str, DataFrame]
+    edges: Mapping[str, DataFrame]
+    business_ids: DataFrame
+    node_count: int
 
     def nodes(self, side: str, *totals: Column) -> DataFrame:
         """The nodes of one side, with their ``degree`` and the ``totals`` over their edges."""
-        return gather(self.edges, side, *totals)
+        return gather(self.edges[side], side, *totals)
 
     def send(self, nodes: DataFrame, side: str) -> DataFrame:
         """Every edge with the columns of its node on one side; ``nodes`` must have their ``degree``."""
         copies = copy_to_slices(nodes, "degree").drop("degree")
-        return self.edges_by_side[side].join(copies, [side, SLICE]).drop(side, SLICE)
+        return self.edges[side].join(copies, [side, SLICE]).drop(side, SLICE)
+
+    def with_ids(self, businesses: DataFrame) -> DataFrame:
+        """The business nodes with their ``business_id``."""
+        return businesses.join(self.business_ids, BUSINESS)
 
 
 def gather(edges: DataFrame, side: str, *totals: Column) -> DataFrame:
@@ -47,16 +53,29 @@ def gather(edges: DataFrame, side: str, *totals: Column) -> DataFrame:
 def review_graph(reviews: DataFrame, *edge_totals: Column) -> Iterator[ReviewGraph]:
     """The graph with one edge per user and business in ``reviews``, which carries the ``edge_totals``."""
     spark = reviews.sparkSession
-    linked = reviews.where(f"{USER} IS NOT NULL AND {BUSINESS} IS NOT NULL")
-    edges = checkpoint(linked.groupBy(USER, BUSINESS).agg(*edge_totals))
-    partitions = min(edges.count() // MIN_EDGES_PER_PARTITION + 1, shuffle_partitions(spark))
+    linked = reviews.where("user_id IS NOT NULL AND business_id IS NOT NULL")
+    pairs = checkpoint(linked.groupBy("user_id", "business_id").agg(*edge_totals))
+    users, businesses = run_together(spark, [partial(_numbered_nodes, pairs, side) for side in OTHER_SIDE])
+    node_count, edge_ends = users.union(businesses).agg(F.count("*"), F.sum("user_degree")).first()
+    partitions = min((edge_ends or 0) // 2 // MIN_EDGES_PER_PARTITION + 1, shuffle_partitions(spark))
+
+    edges = join_group_summary(pairs, users, ["user_id"], size="user_degree", spread_by="business_id")
+    edges = join_group_summary(edges, businesses, ["business_id"], size="business_degree", spread_by=USER)
+    edges = checkpoint(edges.drop("user_id", "business_id"))
 
     with ExitStack() as caches:
 
         def keep_by(side: str) -> DataFrame:
-            sliced = assign_slices(edges, gather(edges, side), [side], "degree", spread_by=OTHER_SIDE[side])
+            own_slice = F.pmod(F.xxhash64(OTHER_SIDE[side]), slice_count(edges, f"{side}_degree"))
+            sliced = edges.withColumn(SLICE, own_slice).drop("user_degree", "business_degree")
             placed = sliced.repartition(partitions, side, SLICE).sortWithinPartitions(side, SLICE)
             return caches.enter_context(cached(placed))
 
         kept = run_together(spark, [partial(keep_by, side) for side in OTHER_SIDE])
-        yield ReviewGraph(edges, dict(zip(OTHER_SIDE, kept, strict=True)))
+        yield ReviewGraph(dict(zip(OTHER_SIDE, kept, strict=True)), businesses.drop("business_degree"), node_count)
+
+
+def _numbered_nodes(pairs: DataFrame, side: str) -> DataFrame:
+    """A side's ids with their degrees and numbers. The checkpoint fixes the numbers for good."""
+    nodes = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
+    return checkpoint(nodes.withColumn(side, F.monotonically_increasing_id()))

@@ -45,7 +45,7 @@ def assign_slices(
 ) -> DataFrame:
     """Give each row a slice of its group, by a hash of ``spread_by``. Small groups have only slice 0."""
     crowded = (
-        summary.select(*keys, _slice_count(summary, size).alias("_slices"))
+        summary.select(*keys, slice_count(summary, size).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_SLICED_GROUPS)
@@ -59,9 +59,10 @@ def assign_slices(
 
 def copy_to_slices(summary: DataFrame, size: str) -> DataFrame:
     """Repeat each group's row for every slice that :func:`assign_slices` may have used."""
-    return summary.withColumn(SLICE, F.explode(F.sequence(F.lit(0), _slice_count(summary, size) - 1)))
+    return summary.withColumn(SLICE, F.explode(F.sequence(F.lit(0), slice_count(summary, size) - 1)))
 
 
-def _slice_count(summary: DataFrame, size: str) -> Column:
-    rows_per_slice = int(summary.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+def slice_count(rows: DataFrame, size: str) -> Column:
+    """Into how many slices a group is cut whose number of rows is in the column ``size``."""
+    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     return F.greatest(F.ceil(F.col(size) / rows_per_slice), F.lit(1))

@@ -27,24 +27,33 @@ def closed_on(listings: DataFrame, weekday: str) -> DataFrame:
     return listings.where(F.isnull(f"hours.{weekday}"))
 
 
-def by_day(listings: DataFrame) -> DataFrame:
-    """Each listing seven times, with ``day`` (0 is Monday), ``weekday`` and that day's ``schedule``."""
-    days = listings.select("*", F.posexplode(schedule.week()).alias("day", "schedule"))
+def by_day(listings: DataFrame, week: Column | str | None = None, value: str = "schedule") -> DataFrame:
+    """Each listing seven times, with ``day`` (0 is Monday), ``weekday`` and that day's ``schedule``.
+
+    Given another array of seven entries as ``week``, the day's entry comes in the column ``value``.
+    """
+    days = listings.select("*", F.posexplode(schedule.week() if week is None else week).alias("day", value))
     return days.withColumn("weekday", schedule.weekday_name(F.col("day")))
 
 
-def spans_by_day(listings: DataFrame, *, whole_only: bool = False) -> DataFrame:
-    """Like :func:`by_day`, with the parsed ``span``. ``whole_only`` drops the days where it is null."""
-    days, text = by_day(listings), F.col("schedule")
-    if whole_only:
-        days = days.where(schedule.is_whole(text))
-    return days.withColumn("span", schedule.span_of(text))
+def by_schedule(listings: DataFrame) -> DataFrame:
+    """Each listing once per distinct ``schedule`` of its week, null included, with the parsed ``span``.
+
+    Most weeks have two or three, so aggregates over these rows parse and shuffle about a third of
+    what they would over :func:`by_day`.
+    """
+    distinct = listings.withColumn("schedule", F.explode(F.array_distinct(schedule.week())))
+    return distinct.withColumn("span", schedule.span_of(F.col("schedule")))
+
+
+def applies_on(weekday: str) -> Column:
+    """Whether a row of :func:`by_schedule` stands for that weekday."""
+    return F.equal_null(f"hours.{weekday}", "schedule")
 
 
-def sums_by_weekday(amount: Column | int) -> list[Column]:
-    """Aggregates ``monday`` to ``sunday`` that add up ``amount`` over the rows of that ``day``."""
-    day = F.col("day")
-    return [F.sum(F.when(day == i, amount).otherwise(0)).alias(name) for i, name in enumerate(WEEKDAYS)]
+def sums_by_weekday(amount: Column | int = 1) -> list[Column]:
+    """Aggregates ``monday`` to ``sunday`` that add up ``amount`` over the rows of :func:`by_schedule`."""
+    return [F.sum(F.when(applies_on(day), amount).otherwise(0)).alias(day) for day in WEEKDAYS]
 
 
 def one_row_each(values: Mapping[str, Column | str], name: str, value: str) -> Column:
@@ -53,6 +62,6 @@ def one_row_each(values: Mapping[str, Column | str], name: str, value: str) -> C
     return F.inline(F.array(*entries))
 
 
-def weekday_rows(value: str) -> Column:
-    """A generator that turns the columns ``monday`` to ``sunday`` into rows of ``weekday`` and ``value``."""
-    return one_row_each({day: day for day in WEEKDAYS}, "weekday", value)
+def weekday_rows(rows: DataFrame, value: str) -> DataFrame:
+    """Turn the columns ``monday`` to ``sunday`` into seven rows of ``weekday`` and ``value``."""
+    return by_day(rows, F.array(*WEEKDAYS), value).drop("day", *WEEKDAYS)

@@ -1,13 +1,14 @@
-"""Count the listings that are open: at one time of day, or at every minute."""
+"""Count the listings that are open: at one time of day, through the whole day, or not at all."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopclock.domain import LATE_TIME
+from shopclock.domain import LATE_TIME, MINUTES_PER_DAY, MINUTES_PER_WEEK, WEEKDAYS
 from shopclock.functions import schedule
-from shopclock.operators.listings import spans_by_day, sums_by_weekday
+from shopclock.operators.listings import applies_on, by_schedule, sums_by_weekday
+from shopclock.operators.ranking import finest_first
 
 
 def count_open_at(
@@ -19,34 +20,72 @@ def count_open_at(
     Each listing counts ``weight`` times; -1 takes back a listing that was counted earlier.
     """
     is_open = schedule.is_open_at(F.col("span"), schedule.parse_clock(time))
-    business_count = F.sum(F.when(F.col("day") == 0, weight)).alias("business_count")
+    business_count = F.sum(F.when(applies_on("monday"), weight)).alias("business_count")
     return (
-        spans_by_day(listings)
+        by_schedule(listings)
         .withColumn("_open", F.when(is_open, weight).otherwise(0))
         .groupBy(*keys)
         .agg(business_count, *sums_by_weekday(F.col("_open")))
     )
 
 
-def overlap_counts(intervals: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """Cut each group's timeline into runs ``[start, stop)`` with a constant ``open_count``.
+def open_through_the_day(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each group's day into runs of minutes ``[start, stop)`` over which its open counts stay the same.
 
-    ``intervals`` holds minute ranges ``[start, stop)`` within ``[0, horizon]``. A group's runs begin
-    at its first open minute, or at 0 if it has an interval that starts there, even an empty one.
-    Starts and stops are netted per minute before the shuffle, so a group has at most ``horizon`` rows.
+    ``monday`` to ``sunday`` are what :func:`count_open_at` gives for any minute of the run. Openings
+    and closings are netted per minute before the shuffle, so a group has at most 1,440 rows.
     """
-    ends = F.stack(F.lit(2), "start", F.lit(1), "stop", F.lit(-1)).alias("start", "change")
-    timeline = Window.partitionBy(*keys).orderBy("start")
+    opens, closes = schedule.same_day_range(F.col("span"))
+    midnight = F.lit(0), F.lit(0)
+    events = F.stack(F.lit(3), *midnight, opens, F.lit(1), closes, F.lit(-1)).alias("start", "change")
+    timeline = Window.partitionBy(*finest_first(keys)).orderBy("start")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        intervals.select(*keys, ends)
-        .where(F.col("start") < horizon)
+        by_schedule(listings)
+        .select("*", events)
+        .where(F.col("start") < MINUTES_PER_DAY)
         .groupBy(*keys, "start")
-        .agg(F.sum("change").alias("change"))
-        .where("change <> 0 OR start = 0")
+        .agg(*sums_by_weekday(F.col("change")))
         .select(
             *keys,
             "start",
-            F.lead("start", default=horizon).over(timeline).alias("stop"),
-            F.sum("change").over(timeline).alias("open_count"),
+            F.lead("start", default=MINUTES_PER_DAY).over(timeline).alias("stop"),
+            *(F.sum(day).over(so_far).alias(day) for day in WEEKDAYS),
         )
     )
+
+
+def closed_stretches(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ranges ``[gap_start, gap_end)`` of minutes of the week that no sound schedule covers.
+
+    Overnight hours run into the next day, and Sunday's into Monday. Of the schedules that open in
+    the same minute only the longest is shuffled, so a group has at most 1,440 rows.
+    """
+    opens, closes = schedule.minute_range(F.col("span"))
+    covers_something = schedule.is_sound(F.col("schedule")) & (opens < closes)
+    longest = (
+        by_schedule(listings)
+        .withColumns({"opens": opens, "closes": F.when(covers_something, closes)})
+        .groupBy(*keys, "opens")
+        .agg(*(F.max(F.when(applies_on(day), F.col("closes"))).alias(day) for day in WEEKDAYS))
+        .repartition(*keys)
+    )
+
+    def interval(start: Column, stop: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    midnights = zip(WEEKDAYS, range(0, MINUTES_PER_WEEK, MINUTES_PER_DAY), strict=True)
+    days = (interval(F.col("opens") + midnight, F.col(day) + midnight) for day, midnight in midnights)
+    # Sunday's overhang is usually empty. It still anchors every group's week at minute 0.
+    overhang = interval(F.lit(0), F.greatest(F.col("sunday") - MINUTES_PER_DAY, F.lit(0)))
+    week = Window.partitionBy(*finest_first(keys)).orderBy("start")
+    return (
+        longest.select(*keys, F.inline(F.array(overhang, *days)))
+        .where("stop IS NOT NULL")
+        .select(
+            *keys,
+            F.max("stop").over(week.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("gap_start"),
+            F.lead("start", default=MINUTES_PER_WEEK).over(week).alias("gap_end"),
+        )
+        .where("gap_start < gap_end")
+    )

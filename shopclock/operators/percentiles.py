@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shopclock.domain import MEDIAN_AND_P95, WEEKDAYS
 from shopclock.functions import schedule
-from shopclock.operators.listings import by_day, one_row_each, sums_by_weekday
+from shopclock.operators.listings import by_schedule, one_row_each, sums_by_weekday
+from shopclock.operators.ranking import finest_first
 
 # What to measure: for each kind of time, how to get it from a schedule as a small integer.
 TimeKinds = Mapping[str, Callable[[Column], Column]]
@@ -55,11 +56,11 @@ def ranked_times(
     listings: DataFrame, keys: Sequence[str], kinds: TimeKinds, percentiles: Sequence[float] = MEDIAN_AND_P95
 ) -> DataFrame:
     """Per group and ``kind``, the ``business_count`` and for each weekday an array of percentiles."""
-    weeks = {kind: F.transform(schedule.week(), time) for kind, time in kinds.items()}
+    weeks = {kind: schedule.map_week(time) for kind, time in kinds.items()}
     days = (nearest_rank(f"times[{i}]", percentiles).alias(day) for i, day in enumerate(WEEKDAYS))
     return (
         listings.select(*keys, one_row_each(weeks, "kind", "times"))
-        .groupBy(*keys, "kind")
+        .groupBy(*finest_first(keys), "kind")
         .agg(F.count("*").alias("business_count"), *days)
     )
 
@@ -82,13 +83,11 @@ def time_histogram(
 ) -> DataFrame:
     """Per group, ``kind`` and ``time``, how many listings have that time on ``monday`` to ``sunday``.
 
-    Most listings keep the same times all week, so weekdays as columns shuffle about a third of the
-    rows that weekdays as keys would. Days without a time count under a null time, which keeps every
-    group present.
+    Days without a time count under a null time, which keeps every group present.
     """
     times = {kind: time(F.col("schedule")) for kind, time in kinds.items()}
     return (
-        by_day(listings)
+        by_schedule(listings)
         .select("*", one_row_each(times, "kind", "time"))
         .groupBy(*keys, "kind", "time")
         .agg(*sums_by_weekday(weight))
@@ -109,7 +108,7 @@ def rank_histogram(
     has no values, and ``<column>_total`` tells how many values there were. ``also`` adds aggregates.
     """
     percentiles = checked_percentiles(percentiles)
-    in_order = Window.partitionBy(*keys).orderBy(value)
+    in_order = Window.partitionBy(*finest_first(keys)).orderBy(value)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running, picks = {}, []

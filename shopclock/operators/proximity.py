@@ -15,7 +15,7 @@ from shopclock.functions import geo
 from shopclock.functions.evaluation import pinned
 from shopclock.operators.components import connected_components
 from shopclock.operators.joins import join_group_summary
-from shopclock.runtime import checkpoint
+from shopclock.runtime import checkpoint, checkpoint_as_table
 
 PROBES_PER_PATCH = 32
 
@@ -83,15 +83,15 @@ def _linked_cells(members: DataFrame, cells: DataFrame, grid: geo.Grid, probes:
     )
     patches, side, links = cells, grid.metres, []
     while True:
-        judged = checkpoint(_judge(pairs, patches, grid.metres))
-        links.append(judged.where("is_linked").select(*_CELL_PAIR).distinct())
-        doubtful = judged.where("NOT is_linked").drop("is_linked")
+        compared = checkpoint(_compare(pairs, patches, grid.metres))
+        links.append(compared.where("is_linked").select(*_CELL_PAIR).distinct())
+        doubtful = compared.where("NOT is_linked").drop("is_linked")
         if doubtful.isEmpty() or side < _RESOLUTION:
             return reduce(DataFrame.union, links).toDF("one", "other")
 
-        doubtful = doubtful.join(links[-1], _CELL_PAIR, "left_anti")
+        doubtful = checkpoint_as_table(doubtful.join(links[-1], _CELL_PAIR, "left_anti"))
         side /= 4
-        members = checkpoint(_cut_patches(members, patches, doubtful, side))
+        members = checkpoint_as_table(_cut_patches(members, patches, doubtful, side))
         patches = checkpoint(_patches(members, probes, F.first("parent").alias("parent")))
         pairs = doubtful
         for end in ("one", "other"):
@@ -99,7 +99,7 @@ def _linked_cells(members: DataFrame, cells: DataFrame, grid: geo.Grid, probes:
             pairs = pairs.join(parts, end).drop(end).withColumnRenamed("patch", end)
 
 
-def _judge(pairs: DataFrame, patches: DataFrame, metres: float) -> DataFrame:
+def _compare(pairs: DataFrame, patches: DataFrame, metres: float) -> DataFrame:
     """Drop the pairs of patches that are surely out of reach; of the others, ``is_linked`` marks the sure."""
     described = pairs
     for end in ("other", "one"):

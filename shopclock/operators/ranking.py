@@ -11,6 +11,14 @@ from shopclock.operators.joins import join_group_summary
 MAX_TOP_ROWS = 1000
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that run from coarse to fine, in the order in which Spark sorts by them fastest.
+
+    Sorting compares the first key in place, and has to fetch both rows whenever that is equal.
+    """
+    return list(reversed(keys))
+
+
 def best_business(score: Column) -> Column:
     """The aggregate ``business_id`` with the largest ``score``. A null score doesn't compete."""
     return F.min_by("business_id", F.when(score.isNotNull(), F.struct(-score, "business_id")))

@@ -25,7 +25,7 @@ from shopclock.plans.stored_listings import (
     open_listing_changes,
     open_listing_table,
 )
-from shopclock.runtime import new_run_folder, run_together
+from shopclock.runtime import checkpoint, new_run_folder, run_together
 from shopclock.sinks.keyed_table import START, KeyedTable
 from shopclock.sinks.parquet_tables import replace_table
 from shopclock.sources.tables import SCHEMAS, read_table
@@ -151,7 +151,8 @@ def _merge_recounts(votes: KeyedTable, recounts: DataFrame, deliveries: int) ->
 
 def _set_aside_unknown_recounts(unknown: KeyedTable, recounts: DataFrame, reviews: DataFrame) -> None:
     for version, pending in deliveries_after(recounts, unknown.version(), 1):
-        strangers = pending.groupBy("review_id").count().join(reviews, "review_id", "left_anti")
+        known = matching(reviews, pending, ["review_id"])
+        strangers = checkpoint(pending.groupBy("review_id").count().join(known, "review_id", "left_anti"))
         rows = join_group_summary(pending.distinct(), strangers, ["review_id"], "count", spread_by="update_id")
         unknown.commit(version, rows)
 
@@ -159,7 +160,7 @@ def _set_aside_unknown_recounts(unknown: KeyedTable, recounts: DataFrame, review
 def _catch_up_percentiles(percentiles: KeyedTable, listings: KeyedTable) -> None:
     changes = open_listing_changes(listings, since=percentiles.version())
     touched = matching(percentiles.read().where(F.col("p") == MEDIAN_AND_P95[0]), changes, AREA)
-    keys = [*AREA, "kind"]
+    keys = ["kind", *AREA]
     histogram = (
         touched.select(*keys, F.inline("histogram"))
         .unionByName(time_histogram(changes, AREA, weight=F.col(WEIGHT)))

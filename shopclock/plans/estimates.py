@@ -3,53 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopclock.domain import CITY, MEDIAN_AND_P95, WEEKDAYS
-from shopclock.functions import schedule
+from shopclock.domain import CITY
 from shopclock.operators.heavy_hitters import heavy_hitters
-from shopclock.operators.listings import one_row_each, weekday_rows
-from shopclock.operators.percentiles import OPENING_AND_CLOSING
 from shopclock.operators.votes import vote_sum
 from shopclock.plans.inputs import read_open_listings
 from shopclock.sources.tables import read_table
 
-# An estimated percentile is off by at most one in this many of the group's values.
-RANK_ACCURACY = 1000
-
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
-def approx_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and 95th-percentile opening and closing minute per state and weekday, to 0.1% of rank."""
-    weeks = {
-        kind: F.transform(F.transform(schedule.week(), time), schedule.minutes)
-        for kind, time in OPENING_AND_CLOSING.items()
-    }
-    days = (
-        F.struct(
-            F.count(F.get("times", i)).alias("time_count"),
-            F.percentile_approx(F.get("times", i), MEDIAN_AND_P95, RANK_ACCURACY).alias("ranked"),
-        ).alias(day)
-        for i, day in enumerate(WEEKDAYS)
-    )
-    return (
-        read_open_listings(spark, data_dir)
-        .select("state", one_row_each(weeks, "kind", "times"))
-        .groupBy("state", "kind")
-        .agg(*days)
-        .select("state", "kind", weekday_rows("day"))
-        .where("day.time_count > 0")
-        .select(
-            "state",
-            "weekday",
-            "kind",
-            "day.time_count",
-            F.get("day.ranked", 0).alias("minutes_p50"),
-            F.get("day.ranked", 1).alias("minutes_p95"),
-        )
-    )
-
-
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the exact cool votes and about how many different people wrote the cool reviews.
 

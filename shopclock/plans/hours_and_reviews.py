@@ -74,7 +74,7 @@ def reviews_during_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = read_open_listings(spark, data_dir).select(
         "business_id",
         *CITY,
-        F.transform(schedule.week(), schedule.span_of).alias("spans"),
+        schedule.map_week(schedule.span_of).alias("spans"),
         F.transform(schedule.week(), lambda text: text.isNull()).alias("is_closed"),
     )
     reviews = F.col("reviews")

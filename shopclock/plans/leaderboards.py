@@ -1,13 +1,13 @@
 """Who has the most votes. Repeated review rows each count, and ties go to the smallest business id."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME, VOTE_KINDS
 from shopclock.functions import schedule, utc
 from shopclock.functions.names import category_list
 from shopclock.operators.joins import join_group_summary
-from shopclock.operators.listings import by_day, closed_on, spans_by_day
+from shopclock.operators.listings import by_day, closed_on
 from shopclock.operators.percentiles import value_percentiles
 from shopclock.operators.ranking import best_per_group, latest_per_key, rank_in_group, top_per_group
 from shopclock.operators.votes import vote_sum, vote_totals, with_votes_or_zero
@@ -40,6 +40,25 @@ def coolest_ties(spark: SparkSession, data_dir: str, closed_day: str = "sunday")
     return tied.select("business_id", *AREA, "cool_count", "tied", chosen)
 
 
+def coolest_margins(spark: SparkSession, data_dir: str, closed_day: str = "sunday") -> DataFrame:
+    """How safe each winner of the coolest-business report is: its runner-up, if any, and its ``lead`` in votes."""
+    competitors = closed_on(read_cool_listings(spark, data_dir), closed_day)
+
+    def placed(position: int, column: str) -> Column:
+        return F.max(F.when(F.col("position") == position, F.col(column)))
+
+    return (
+        top_per_group(competitors, AREA, "cool_count", 2)
+        .groupBy(*AREA)
+        .agg(
+            placed(1, "business_id").alias("business_id"),
+            placed(1, "cool_count").alias("cool_count"),
+            placed(2, "business_id").alias("runner_up_id"),
+            (placed(1, "cool_count") - F.zeroifnull(placed(2, "cool_count"))).alias("lead"),
+        )
+    )
+
+
 def coolest_by_closed_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every weekday, each postal area's coolest business among those without hours that day."""
     closed = by_day(read_cool_listings(spark, data_dir)).where("schedule IS NULL")
@@ -48,8 +67,8 @@ def coolest_by_closed_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coolest_open_late(spark: SparkSession, data_dir: str, time: str = LATE_TIME) -> DataFrame:
     """For every weekday, each city's coolest business among those still open at 21:00."""
-    days = spans_by_day(read_cool_listings(spark, data_dir))
-    late = days.where(schedule.is_open_at(F.col("span"), schedule.parse_clock(time)))
+    listings = read_cool_listings(spark, data_dir).withColumn("open_then", schedule.schedules_open_at(time))
+    late = by_day(listings).where(F.coalesce(F.array_contains("open_then", F.col("schedule")), F.lit(False)))
     return best_per_group(late, [*CITY, "weekday"], "cool_count")
 
 

@@ -1,93 +1,42 @@
-"""Read the raw export, and load it into typed Parquet tables for repeated analysis."""
-
-from collections.abc import Callable, Sequence
+"""Read the archived export, and load it into typed Parquet tables for repeated analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA
-from shopclock.functions import json_text, utc
-from shopclock.operators.ranking import latest_per_key
+from shopclock.functions import utc
 from shopclock.runtime import cached, new_run_folder
-from shopclock.sinks.parquet_tables import replace_table
-from shopclock.sources.exports import (
-    EXPORT_HOURS_TYPE,
-    as_listings,
-    read_businesses,
-    read_reviews,
-    unpack_export,
-)
-from shopclock.sources.json_lines import RecordFormat, accepted, parse_lines, rejected
+from shopclock.sinks.parquet_tables import replace_table, write_folder
+from shopclock.sources import exports
+from shopclock.sources.json_lines import parse_lines, rejected
 from shopclock.sources.tables import read_table
 
-FULL_BUSINESS_FORMAT = RecordFormat(
-    fields={
-        "business_id": "string",
-        "name": "string",
-        "address": "string",
-        "city": "string",
-        "state": "string",
-        "postal_code": "string",
-        "latitude": "double",
-        "longitude": "double",
-        "stars": "double",
-        "review_count": "bigint",
-        "is_open": "bigint",
-        "categories": "string",
-        "hours": EXPORT_HOURS_TYPE,
-        "attributes": "map<string, string>",
-    },
-    strict=("is_open", "hours"),
-    required=("business_id",),
-)
-FULL_REVIEW_FORMAT = RecordFormat(
-    fields={
-        "review_id": "string",
-        "user_id": "string",
-        "business_id": "string",
-        "stars": "double",
-        "useful": "bigint",
-        "funny": "bigint",
-        "cool": "bigint",
-        "text": "string",
-        "date": "string",
-    },
-    strict=("cool",),
-    required=("review_id",),
-)
-
 
 def read_businesses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ``business.json`` as the reports read it: typed rows with a column per weekday."""
-    path = unpack_export(spark, data_dir, "business", new_run_folder(spark, "export"))
-    return read_businesses(spark, path).select(F.col("business_id").alias("id"), "is_open", *AREA, "hours.*")
+    path = exports.unpack_export(spark, data_dir, "business", new_run_folder(spark, "export"))
+    businesses = exports.read_businesses(spark, path)
+    return businesses.select(F.col("business_id").alias("id"), "is_open", *AREA, "hours.*")
 
 
 def read_reviews_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ``review.json`` as the reports read it: id, business and cool votes."""
-    path = unpack_export(spark, data_dir, "review", new_run_folder(spark, "export"))
-    return read_reviews(spark, path).withColumnRenamed("review_id", "id")
+    path = exports.unpack_export(spark, data_dir, "review", new_run_folder(spark, "export"))
+    return exports.read_reviews(spark, path).withColumnRenamed("review_id", "id")
 
 
 def load_business_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last accepted line of each business as a row of ``loaded_businesses.parquet``.
 
     The table also keeps the attributes, as a map, so that new kinds need no schema change; they are
-    left out of the returned rows. Bad lines go to ``rejected_business_lines.parquet``.
+    left out of the returned rows. Bad lines go to ``rejected_business_lines.parquet``. A load
+    replaces both, so loading the same export again changes nothing.
     """
-
-    def to_rows(records: DataFrame) -> DataFrame:
-        attributes = F.map_from_entries(json_text.last_entries(F.col("attributes")))
-        return as_listings(records).withColumn("attributes", attributes)
-
     folder = output_dir or new_run_folder(spark, "load_businesses")
-    stored = _load(
-        read_table(spark, data_dir, "business_lines"),
-        FULL_BUSINESS_FORMAT,
-        to_rows,
-        table_path=f"{folder}/loaded_businesses.parquet",
-        rejects_path=f"{folder}/rejected_business_lines.parquet",
-    )
+    lines = read_table(spark, data_dir, "business_lines")
+    with cached(parse_lines(lines, exports.FULL_BUSINESS_FORMAT)) as parsed:
+        write_folder(rejected(parsed), f"{folder}/rejected_business_lines.parquet")
+        stored = replace_table(exports.latest_businesses(parsed), f"{folder}/loaded_businesses.parquet")
     return stored.drop("attributes")
 
 
@@ -95,34 +44,11 @@ def load_review_table(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the last accepted line of each review in ``loaded_reviews.parquet``, partitioned by year.
 
     Reviews without a readable date are kept, under a null year. Bad lines go to
-    ``rejected_review_lines.parquet``.
+    ``rejected_review_lines.parquet``. A load replaces both, so loading the same export again changes nothing.
     """
-
-    def to_rows(records: DataFrame) -> DataFrame:
-        date = F.col("date")
-        return records.withColumn("date", utc.parse(date)).withColumn("review_year", F.year(utc.date_of(date)))
-
     folder = output_dir or new_run_folder(spark, "load_reviews")
-    return _load(
-        read_table(spark, data_dir, "review_lines"),
-        FULL_REVIEW_FORMAT,
-        to_rows,
-        table_path=f"{folder}/loaded_reviews.parquet",
-        rejects_path=f"{folder}/rejected_review_lines.parquet",
-        partition_by=["review_year"],
-    )
-
-
-def _load(
-    lines: DataFrame,
-    record_format: RecordFormat,
-    to_rows: Callable[[DataFrame], DataFrame],
-    table_path: str,
-    rejects_path: str,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Replace the table and its rejects, so that loading the same export again changes nothing."""
-    with cached(parse_lines(lines, record_format)) as parsed:
-        latest = latest_per_key(accepted(parsed, "line_id"), record_format.required, ["line_id"])
-        replace_table(rejected(parsed), rejects_path)
-        return replace_table(to_rows(latest.drop("line_id")), table_path, partition_by)
+    lines = read_table(spark, data_dir, "review_lines")
+    with cached(parse_lines(lines, exports.FULL_REVIEW_FORMAT)) as parsed:
+        write_folder(rejected(parsed), f"{folder}/rejected_review_lines.parquet")
+        reviews = exports.latest_reviews(parsed).withColumn("review_year", F.year(utc.date_of(F.col("date"))))
+        return replace_table(reviews, f"{folder}/loaded_reviews.parquet", partition_by=["review_year"])

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopclock.domain import AREA, CITY, LATE_TIME, MINUTES_PER_DAY, MINUTES_PER_WEEK, WEEKDAYS
+from shopclock.domain import AREA, CITY, LATE_TIME, WEEKDAYS
 from shopclock.functions import schedule
-from shopclock.operators.listings import by_day, spans_by_day, sums_by_weekday
-from shopclock.operators.open_counts import count_open_at, overlap_counts
+from shopclock.operators.listings import by_day, weekday_rows
+from shopclock.operators.open_counts import closed_stretches, count_open_at, open_through_the_day
 from shopclock.operators.rollup import roll_up_places
 from shopclock.plans.inputs import read_open_listings
 from shopclock.sources.tables import read_table
@@ -35,12 +35,13 @@ def business_open_flags(spark: SparkSession, data_dir: str, time: str = LATE_TIM
 
     A time that is not ``H:M`` makes every day false.
     """
-    spans = F.transform(schedule.week(), schedule.span_of)
-    flags = F.transform(spans, lambda span: schedule.is_open_at(span, schedule.parse_clock(time)))
-    days = (F.get("flags", i).alias(day) for i, day in enumerate(WEEKDAYS))
+    days = (
+        F.coalesce(F.array_contains("open_then", F.col(f"hours.{day}")), F.lit(False)).alias(day)
+        for day in WEEKDAYS
+    )
     return (
         read_open_listings(spark, data_dir)
-        .withColumn("flags", flags)
+        .withColumn("open_then", schedule.schedules_open_at(time))
         .select("business_id", schedule.has_any_day().alias("has_hours"), *days)
     )
 
@@ -68,12 +69,12 @@ def open_after_midnight(spark: SparkSession, data_dir: str, time: str = "01:00")
         )
 
     counts = (
-        F.count_if(F.get("week.same_day", i) | F.get("week.next_day", (i - 1) % 7)).alias(day)
+        F.count_if(F.get("week", i)["same_day"] | F.get("week", (i - 1) % 7)["next_day"]).alias(day)
         for i, day in enumerate(WEEKDAYS)
     )
     return (
         read_open_listings(spark, data_dir)
-        .withColumn("week", F.transform(F.transform(schedule.week(), schedule.sound_span_of), covers))
+        .withColumn("week", schedule.map_sound_spans(covers))
         .groupBy(*CITY)
         .agg(*counts)
     )
@@ -81,56 +82,26 @@ def open_after_midnight(spark: SparkSession, data_dir: str, time: str = "01:00")
 
 def open_by_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses of each city are open at every full hour of each weekday."""
-    start, stop = schedule.same_day_range(F.col("span"))
-    full_hours = range(0, MINUTES_PER_DAY, 60)
-    hourly = F.array(*(F.expr(f"count_if(start <= {minute} AND stop > {minute})") for minute in full_hours))
+    first_hour, after_last_hour = (F.ceil(F.col(end) / 60).cast("int") for end in ("start", "stop"))
     return (
-        spans_by_day(read_open_listings(spark, data_dir))
-        .withColumns({"start": start, "stop": stop})
-        .groupBy(*CITY, "day")
-        .agg(hourly.alias("hourly"))
-        .select(*CITY, "day", F.posexplode("hourly").alias("hour_of_day", "open_count"))
-        .groupBy(*CITY, "hour_of_day")
-        .agg(*sums_by_weekday(F.col("open_count")))
+        open_through_the_day(read_open_listings(spark, data_dir), CITY)
+        .where(first_hour < after_last_hour)
+        .select(*CITY, F.explode(F.sequence(first_hour, after_last_hour - 1)).alias("hour_of_day"), *WEEKDAYS)
     )
 
 
 def peak_open_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest minute of each weekday at which the most businesses of a city are open."""
-    start, stop = schedule.same_day_range(F.col("span"))
-    spans = spans_by_day(read_open_listings(spark, data_dir), whole_only=True)
-    intervals = spans.withColumns({"start": start, "stop": stop})
-    peak = F.min_by("start", F.struct(F.negative("open_count"), "start"))
+    fullest = (F.min(F.struct(F.negative(day).alias("negated"), "start")).alias(day) for day in WEEKDAYS)
+    peaks = open_through_the_day(read_open_listings(spark, data_dir), CITY).groupBy("city", "state").agg(*fullest)
+    peak_time = schedule.padded(schedule.clock_of_minute(F.col("peak.start")))
     return (
-        overlap_counts(intervals, [*CITY, "day"], MINUTES_PER_DAY)
+        weekday_rows(peaks, "peak")
+        .select(*CITY, "weekday", peak_time.alias("peak_time"), F.negative("peak.negated").alias("open_count"))
         .where("open_count > 0")
-        .groupBy(*CITY, "day")
-        .agg(
-            schedule.weekday_name(F.col("day")).alias("weekday"),
-            schedule.padded(schedule.clock_of_minute(peak)).alias("peak_time"),
-            F.max("open_count").alias("open_count"),
-        )
-        .drop("day")
     )
 
 
 def area_closed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of the week, in minutes from Monday 00:00, when nothing in a postal area is open.
-
-    Overnight hours run into the next day, and Sunday's into Monday.
-    """
-    midnight = F.col("day") * MINUTES_PER_DAY
-    start, stop = (F.coalesce(midnight + end, F.lit(0)) for end in schedule.minute_range(F.col("span")))
-    within_week = F.struct("start", F.least("stop", F.lit(MINUTES_PER_WEEK)).alias("stop"))
-    # The wrapped part is usually empty. It still anchors every area's timeline at minute 0.
-    overhang = F.greatest(F.col("stop") - MINUTES_PER_WEEK, F.lit(0))
-    wrapped = F.struct(F.lit(0).alias("start"), overhang.alias("stop"))
-    parts = F.when(F.col("weekday") == "sunday", F.array(within_week, wrapped)).otherwise(F.array(within_week))
-    intervals = (
-        by_day(read_open_listings(spark, data_dir))
-        .withColumn("span", schedule.sound_span_of(F.col("schedule")))
-        .withColumns({"start": start, "stop": stop})
-        .select(*AREA, F.inline(parts))
-    )
-    gaps = overlap_counts(intervals, AREA, MINUTES_PER_WEEK).where("open_count = 0")
-    return gaps.select(*AREA, F.col("start").alias("gap_start"), F.col("stop").alias("gap_end"))
+    """The stretches of the week, in minutes from Monday 00:00, when nothing in a postal area is open."""
+    return closed_stretches(read_open_listings(spark, data_dir), AREA)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from shopclock.domain import LATE_TIME
 from shopclock.functions import schedule, utc
+from shopclock.functions.evaluation import pinned
 from shopclock.functions.names import category_list
-from shopclock.models.classifier import classify, magnitude, split_of, trait, words
+from shopclock.models.classifier import classify, magnitude, split_of, trait
 from shopclock.operators.joins import join_group_summary
 from shopclock.runtime import checkpoint
 from shopclock.sources.tables import read_table
 
 FIRST_TEST_YEAR = 2024
 
-# A track record starts with so many made-up cool and plain reviews, so that a short one says little.
+# A track record starts from so many cool and plain reviews, so that a short one says little.
 _PRIOR_COOL, _PRIOR_PLAIN = 2, 6
 
 
@@ -26,9 +27,8 @@ def predict_late_opening(spark: SparkSession, data_dir: str, time: str = LATE_TI
 
     This fills in for the businesses without a readable schedule, which the reports lose.
     """
-    businesses = read_table(spark, data_dir, "businesses")
     label = F.when(F.exists(schedule.week(), schedule.is_whole), schedule.is_open_some_day(time))
-    return _classify_businesses(businesses, label, trait("is_open", "is_open"))
+    return _classify_businesses(read_table(spark, data_dir, "businesses"), label, trait("is_open", "is_open"))
 
 
 def predict_closed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,44 +43,44 @@ def predict_closed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_cool_reviews(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
-    """Predict which reviews get a cool vote, from their text, their stars and two track records.
+    """Predict which reviews get a cool vote, from their length, their stars and two track records.
 
-    The records, of the author and of the business, count training reviews other than the review itself.
+    The records, of the author and of the business, count training reviews other than the review
+    itself. Texts are measured as they are read, and never shuffled.
     """
     label = F.col("cool") > 0
     is_recent = F.year(utc.date_of(F.col("date"))) >= first_test_year
     reviews = checkpoint(
         read_table(spark, data_dir, "reviews")
-        .withColumns({"label": label, "split": split_of(label, is_recent)})
-        .select("review_id", "user_id", "business_id", "stars", "text", "label", "split")
+        .withColumns({"label": label, "split": split_of(label, is_recent), "length": F.octet_length("text")})
+        .select("review_id", "user_id", "business_id", "stars", "length", "label", "split")
         .distinct()
     )
+    examples = reviews
+    for owner in ("user_id", "business_id"):
+        examples = _with_track_record(examples, reviews, owner)
     traits = F.array(
         trait("stars", "stars"),
-        trait("length", magnitude(F.length("text"), 2)),
+        trait("length", magnitude(F.col("length"), 2)),
         trait("author", "user_id_record"),
         trait("business", "business_id_record"),
     )
-    examples = reviews
-    for owner in ("user_id", "business_id"):
-        examples = _with_track_record(examples, reviews, owner)
-    return classify(examples.withColumn("traits", F.concat(traits, words("text"))), "review_id")
+    return classify(checkpoint(examples).withColumn("traits", traits), "review_id")
 
 
 def _classify_businesses(businesses: DataFrame, label: Column, *further_traits: Column) -> DataFrame:
     attributes = businesses.schema["attributes"].dataType.names
-    traits = F.concat(
-        F.array(
-            trait("stars", "stars"),
-            trait("reviews", magnitude(F.col("review_count"))),
-            *(trait(name, _unquoted(f"attributes.{name}")) for name in attributes),
-            *further_traits,
-        ),
-        F.transform(category_list(F.lower(F.coalesce("categories", F.lit("")))), lambda name: trait("category", name)),
-        words("name"),
+    single_traits = F.array(
+        trait("stars", "stars"),
+        trait("reviews", magnitude(F.col("review_count"))),
+        *(trait(name, _unquoted(f"attributes.{name}")) for name in attributes),
+        *further_traits,
     )
+    categories, name = (F.coalesce(text, F.lit("")) for text in ("categories", "name"))
+    traits = F.concat(single_traits, category_list(F.lower(categories)), F.split(name, " "))
     split = split_of(F.col("label"), F.col("business_id").rlike("^[0-9]"))
-    return classify(businesses.withColumn("label", label).withColumns({"split": split, "traits": traits}), "business_id")
+    labelled = businesses.withColumn("label", pinned(label))
+    return classify(labelled.withColumns({"split": split, "traits": traits}), "business_id")
 
 
 def _unquoted(attribute: str) -> Column:
@@ -89,15 +89,15 @@ def _unquoted(attribute: str) -> Column:
 
 
 def _with_track_record(examples: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
-    """Add ``<owner>_record``: the odds, on a logarithmic scale, that the owner's other reviews are cool."""
-    is_training = F.col("split") == "train"
-    is_cool, is_plain = (is_training & F.col("label")).cast("int"), (is_training & ~F.col("label")).cast("int")
+    """Replace ``owner`` by ``<owner>_record``: the magnitude of the odds that its other reviews are cool."""
+    is_training, label = F.col("split") == "train", F.col("label")
+    is_cool, is_plain = (is_training & label).cast("int"), (is_training & ~label).cast("int")
     records = reviews.groupBy(owner).agg(
         F.count("*").alias("_reviews"), F.sum(is_cool).alias("_cool"), F.sum(is_plain).alias("_plain")
     )
     odds = (F.col("_cool") - is_cool + _PRIOR_COOL) / (F.col("_plain") - is_plain + _PRIOR_PLAIN)
     return (
-        join_group_summary(examples, records, [owner], size="_reviews", spread_by="review_id")
+        join_group_summary(examples, checkpoint(records), [owner], size="_reviews", spread_by="review_id")
         .withColumn(f"{owner}_record", F.when(F.isnotnull(owner), magnitude(odds, 4)))
-        .drop("_reviews", "_cool", "_plain")
+        .drop(owner, "_reviews", "_cool", "_plain")
     )

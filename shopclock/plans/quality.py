@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopclock.domain import CITY, WEEKDAYS
+from shopclock.domain import CITY, LATE_TIME, WEEKDAYS
 from shopclock.functions import schedule
 from shopclock.functions.names import folded
+from shopclock.operators.joins import join_null_safe
 from shopclock.operators.listings import by_day, in_business
+from shopclock.operators.open_counts import count_open_at
 from shopclock.operators.votes import vote_sum
+from shopclock.plans.inputs import read_open_listings
 from shopclock.sources.tables import read_table
 
 
@@ -51,6 +54,20 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_past_by_usual_city(spark: SparkSession, data_dir: str, time: str = LATE_TIME) -> DataFrame:
+    """The counts of businesses open at 21:00, with all spellings of a city added up under its usual one.
+
+    ``spellings`` tells how many rows of the standing report went into a row.
+    """
+    per_spelling = count_open_at(read_open_listings(spark, data_dir), CITY, time)
+    usual = city_spelling_variants(spark, data_dir).drop("business_count")
+    return (
+        join_null_safe(per_spelling, usual, CITY, "left")
+        .groupBy("state", F.coalesce("usual_city", "city").alias("city"))
+        .agg(F.count("*").alias("spellings"), *(F.sum(day).alias(day) for day in WEEKDAYS))
+    )
+
+
 def hours_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many open businesses lack hours, have an empty week, or skip each weekday."""
     states_hours = F.isnotnull("hours")

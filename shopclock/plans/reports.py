@@ -135,8 +135,8 @@ def unified_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts = count_open_at(listings, CITY)
     winners = most_voted(closed_on(listings, "sunday"), read_table(spark, data_dir, "reviews"), AREA)
     reports = [
-        times.select(F.col("kind").alias("report"), *AREA, "p", weekday_rows("value")),
-        counts.select(F.lit("open_past_2100").alias("report"), *CITY, weekday_rows("value")),
+        weekday_rows(times, "value").withColumnRenamed("kind", "report"),
+        weekday_rows(counts, "value").withColumn("report", F.lit("open_past_2100")),
         winners.withColumn("report", F.lit("coolest")).withColumnRenamed("cool_count", "value"),
     ]
     table = reduce(_union, reports).select("report", *AREA, "p", "weekday", "business_id", "value")

@@ -8,7 +8,7 @@ from shopclock.functions import schedule
 from shopclock.functions.evaluation import once
 from shopclock.functions.names import category_list
 from shopclock.operators.joins import join_group_summary
-from shopclock.operators.listings import by_day, one_row_each, spans_by_day, sums_by_weekday, weekday_rows
+from shopclock.operators.listings import by_day, by_schedule, one_row_each, sums_by_weekday, weekday_rows
 from shopclock.operators.percentiles import (
     OPENING,
     OPENING_AND_CLOSING,
@@ -18,8 +18,10 @@ from shopclock.operators.percentiles import (
     time_histogram,
     time_percentiles,
 )
+from shopclock.operators.ranking import finest_first
 from shopclock.operators.rollup import roll_up_places
 from shopclock.plans.inputs import read_open_listings
+from shopclock.runtime import checkpoint
 
 
 def time_percentiles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +33,36 @@ def time_percentiles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_area = time_histogram(read_open_listings(spark, data_dir), AREA)
     # One shuffle by place serves both the ranking and the pairing of openings with closings.
     per_place = roll_up_places(per_area, WEEKDAYS, within=["kind", "time"]).repartition(*place)
-    times = (
-        schedule.padded(_of_kind(kind, F.get("times", i))).alias(f"{kind}_{name}")
-        for kind in OPENING_AND_CLOSING
-        for i, name in enumerate(("p50", "p95"))
+    weeks = (
+        rank_histogram(per_place, ["kind", *place], "time", WEEKDAYS)
+        .groupBy(*place)
+        .agg(
+            *(
+                F.array(*(_of_kind(kind, F.get(day, i)) for day in WEEKDAYS)).alias(f"{kind}_{name}")
+                for kind in OPENING_AND_CLOSING
+                for i, name in enumerate(("p50", "p95"))
+            )
+        )
     )
-    return (
-        rank_histogram(per_place, [*place, "kind"], "time", WEEKDAYS)
-        .select(*place, "kind", weekday_rows("times"))
-        .groupBy(*place, "weekday")
-        .agg(*times)
+    times = (schedule.padded(F.get(time, "day")).alias(time) for time in weeks.columns[len(place) :])
+    return by_day(weeks, F.lit(list(WEEKDAYS))).select(*place, "weekday", *times)
+
+
+def state_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick overview: the median and 95th-percentile opening and closing minute per state and weekday.
+
+    The figures are exact. Times have so few values that counting them is cheaper than a quantile sketch.
+    """
+    in_minutes = time_histogram(read_open_listings(spark, data_dir), ["state"]).withColumn(
+        "time", schedule.minutes(F.col("time"))
+    )
+    keys = ["state", "weekday", "kind"]
+    histogram = weekday_rows(in_minutes, "ranked").where("time IS NOT NULL AND ranked > 0")
+    return rank_histogram(histogram, keys, "time", ["ranked"]).select(
+        *keys,
+        F.col("ranked_total").alias("time_count"),
+        F.get("ranked", 0).alias("minutes_p50"),
+        F.get("ranked", 1).alias("minutes_p95"),
     )
 
 
@@ -56,23 +78,18 @@ def closing_percentiles_overnight(spark: SparkSession, data_dir: str) -> DataFra
 
 def weekly_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile of the minutes that businesses are open per week, by postal area."""
-
-    def add_length(total: Column, span: Column) -> Column:
-        start, stop = schedule.minute_range(span)
-        return total + F.zeroifnull(stop - start)
-
-    weekly = F.aggregate(F.transform(schedule.week(), schedule.sound_span_of), F.lit(0), add_length)
-    ranked = nearest_rank("weekly_minutes")
     return (
         read_open_listings(spark, data_dir)
-        .withColumn("weekly_minutes", F.nullifzero(weekly))
-        .groupBy(*AREA)
-        .agg(
-            F.count("weekly_minutes").alias("business_count"),
-            ranked[0].alias("minutes_p50"),
-            ranked[1].alias("minutes_p95"),
-        )
+        .withColumn("weekly_minutes", once(schedule.weekly_minutes(), F.nullifzero))
+        .groupBy(*finest_first(AREA))
+        .agg(F.count("weekly_minutes").alias("business_count"), nearest_rank("weekly_minutes").alias("ranked"))
         .where("business_count > 0")
+        .select(
+            *AREA,
+            "business_count",
+            F.get("ranked", 0).alias("minutes_p50"),
+            F.get("ranked", 1).alias("minutes_p95"),
+        )
     )
 
 
@@ -80,47 +97,53 @@ def category_hours_summary(spark: SparkSession, data_dir: str, time: str = LATE_
     """Per category and weekday, the median opening and closing time and the number open at 21:00."""
     listings = read_open_listings(spark, data_dir).withColumn("categories", category_list(F.col("categories")))
     span_counts = (
-        spans_by_day(listings, whole_only=True)
-        .select(F.explode_outer("categories").alias("category"), "day", "span")
+        by_schedule(listings)
+        .where(schedule.is_whole(F.col("schedule")))
+        .withColumn("category", F.explode_outer("categories"))
         .where("category IS NOT NULL")
-        .groupBy("category", "day", "span")
-        .agg(F.count("*").alias("listings"))
+        .groupBy("category", "span")
+        .agg(*sums_by_weekday())
     )
     # Being open late is a third kind of value, present or null, so one histogram holds everything.
     span = F.col("span")
     is_late = schedule.is_open_at(span, schedule.parse_clock(time))
     measures = {"opening": span["opens"], "closing": span["closes"], "late": F.when(is_late, 1)}
-    histogram = span_counts.repartition("category", "day").select("*", one_row_each(measures, "kind", "value"))
+    keys = ["kind", "weekday", "category"]
+    histogram = (
+        weekday_rows(span_counts, "listings")
+        .where("listings > 0")
+        .select("*", one_row_each(measures, "kind", "value"))
+        .groupBy(*keys, "value")
+        .agg(F.sum("listings").alias("listings"))
+    )
     median, total = F.get("listings", 0), F.col("listings_total")
     return (
-        rank_histogram(histogram, ["category", "day", "kind"], "value", ["listings"], [0.5])
-        .groupBy("category", "day")
+        rank_histogram(histogram.repartition("category", "weekday"), keys, "value", ["listings"], [0.5])
+        .groupBy("category", "weekday")
         .agg(
-            schedule.weekday_name(F.col("day")).alias("weekday"),
             _of_kind("opening", total).alias("business_count"),
             _of_kind("late", total).alias("open_late"),
             schedule.padded(_of_kind("opening", median)).alias("median_opening"),
             schedule.padded(_of_kind("closing", median)).alias("median_closing"),
         )
-        .drop("day")
     )
 
 
 def latest_openers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that open at or after their area's 95th percentile, and later than its median."""
-    listings = read_open_listings(spark, data_dir).select("business_id", *AREA, "hours")
+    listings = read_open_listings(spark, data_dir)
     areas = ranked_times(listings, AREA, OPENING).select(*AREA, "business_count", F.array(*WEEKDAYS).alias("usual"))
-    usual = F.get("usual", "day")
+    openings = listings.select("business_id", *AREA, schedule.map_week(schedule.opening).alias("openings"))
+    week = F.arrays_zip("openings", "usual")
+    times = {
+        "opening": F.col("today.openings"),
+        "area_p50": F.get("today.usual", 0),
+        "area_p95": F.get("today.usual", 1),
+    }
     return (
-        by_day(join_group_summary(listings, areas, AREA, size="business_count"))
-        .withColumns({"opening": schedule.opening(F.col("schedule")), "area_p50": usual[0], "area_p95": usual[1]})
-        .where("opening >= greatest(area_p95, area_p50 + 1)")
-        .select(
-            "business_id",
-            "weekday",
-            *AREA,
-            *(schedule.padded(F.col(time)).alias(time) for time in ("opening", "area_p50", "area_p95")),
-        )
+        by_day(join_group_summary(openings, areas, AREA, size="business_count"), week, "today")
+        .where((times["opening"] >= times["area_p95"]) & (times["opening"] > times["area_p50"]))
+        .select("business_id", "weekday", *AREA, *(schedule.padded(time).alias(name) for name, time in times.items()))
     )
 
 
@@ -141,9 +164,10 @@ def chain_hours_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
         for day in WEEKDAYS
     )
     chains = (
-        spans_by_day(branches, whole_only=True)
+        by_schedule(branches)
+        .where(schedule.is_whole(F.col("schedule")))
         .groupBy("name", "span")
-        .agg(*sums_by_weekday(1))
+        .agg(*sums_by_weekday())
         .groupBy("name")
         .agg(F.array(*days).alias("usual"))
         .where(F.array_contains("usual.varies", True))
@@ -151,7 +175,8 @@ def chain_hours_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     span, usual = F.col("span"), F.get("usual", "day")
     return (
-        spans_by_day(join_group_summary(branches, chains, ["name"], size="chain_size"))
+        by_day(join_group_summary(branches, checkpoint(chains), ["name"], size="chain_size"))
+        .withColumn("span", schedule.span_of(F.col("schedule")))
         .where(span != usual["span"])
         .select(
             "business_id",

@@ -12,15 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Recording the Python call site of every column expression takes longer than running a small job.
-SESSION_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+SESSION_DEFAULTS = {
+    # Checkpoints that no DataFrame needs any more should not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes longer than a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans. Compile each once, without a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Spark's default keeps all streaming state on the heap, which suits only what fits one machine.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Result = TypeVar("Result")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Any other session works too; cluster settings come from ``spark-submit``."""
-    return SparkSession.builder.appName("shopclock").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("shopclock")
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if not runs_on_one_machine(spark) and spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, STATE_STORE_ON_DISK)
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -59,6 +74,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for loops whose steps join a result with itself.
+
+    A plain checkpoint keeps the optimizer's size estimate. Each such join squares it, until planning
+    is all arithmetic on huge numbers. A table has a true size.
+    """
+    path = new_run_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once, and keep them for the actions inside the block."""

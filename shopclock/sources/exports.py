@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import HOURS_TYPE, WEEKDAYS
+from shopclock.functions import json_text, utc
+from shopclock.operators.ranking import latest_per_key
 from shopclock.sources.json_lines import RecordFormat, accepted, parse_lines
 from shopclock.sources.tables import read_table
 
@@ -29,6 +31,43 @@ REVIEW_FORMAT = RecordFormat(
     strict=("cool",),
 )
 
+# All the keys, for storing the export as tables.
+FULL_BUSINESS_FORMAT = RecordFormat(
+    fields={
+        "business_id": "string",
+        "name": "string",
+        "address": "string",
+        "city": "string",
+        "state": "string",
+        "postal_code": "string",
+        "latitude": "double",
+        "longitude": "double",
+        "stars": "double",
+        "review_count": "bigint",
+        "is_open": "bigint",
+        "categories": "string",
+        "hours": EXPORT_HOURS_TYPE,
+        "attributes": "map<string, string>",
+    },
+    strict=("is_open", "hours"),
+    required=("business_id",),
+)
+FULL_REVIEW_FORMAT = RecordFormat(
+    fields={
+        "review_id": "string",
+        "user_id": "string",
+        "business_id": "string",
+        "stars": "double",
+        "useful": "bigint",
+        "funny": "bigint",
+        "cool": "bigint",
+        "text": "string",
+        "date": "string",
+    },
+    strict=("cool",),
+    required=("review_id",),
+)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` of a text file or a folder of them. A lone carriage return ends no line."""
@@ -41,12 +80,7 @@ def read_businesses(spark: SparkSession, path: str) -> DataFrame:
     Columns: business_id, is_open (boolean), state, city, postal_code, hours.
     """
     records = accepted(parse_lines(read_lines(spark, path), BUSINESS_FORMAT))
-    return as_listings(records.where("hours IS NOT NULL"))
-
-
-def as_listings(records: DataFrame) -> DataFrame:
-    """Business records of the export with ``is_open`` as a boolean and the days in lower case."""
-    return records.withColumns({"is_open": F.col("is_open") != 0, "hours": F.col("hours").cast(HOURS_TYPE)})
+    return _as_listings(records.where("hours IS NOT NULL"))
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -54,8 +88,25 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return accepted(parse_lines(read_lines(spark, path), REVIEW_FORMAT))
 
 
+def latest_businesses(parsed: DataFrame) -> DataFrame:
+    """Each business as its last accepted line states it, from numbered lines parsed in the full format."""
+    latest = latest_per_key(accepted(parsed, "line_id"), ["business_id"], ["line_id"]).drop("line_id")
+    attributes = F.map_from_entries(json_text.last_entries(F.col("attributes")))
+    return _as_listings(latest).withColumn("attributes", attributes)
+
+
+def latest_reviews(parsed: DataFrame) -> DataFrame:
+    """Each review as its last accepted line states it, from numbered lines parsed in the full format."""
+    latest = latest_per_key(accepted(parsed, "line_id"), ["review_id"], ["line_id"]).drop("line_id")
+    return latest.withColumn("date", utc.parse(F.col("date")))
+
+
 def unpack_export(spark: SparkSession, data_dir: str, source: str, export_dir: str) -> str:
     """Write the lines archived in the table ``<source>_lines`` back out as ``<source>.json``."""
     path = f"{export_dir}/{source}.json"
     read_table(spark, data_dir, f"{source}_lines").select("line").write.text(path)
     return path
+
+
+def _as_listings(records: DataFrame) -> DataFrame:
+    return records.withColumns({"is_open": F.col("is_open") != 0, "hours": F.col("hours").cast(HOURS_TYPE)})

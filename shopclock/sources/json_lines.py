@@ -27,7 +27,7 @@ class RecordFormat:
 
 
 def parse_lines(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """Judge the column ``line`` of a batch or a stream.
+    """Parse the column ``line`` of a batch or a stream.
 
     Adds ``record``, and for a line that is not accepted its ``reason`` (``blank``,
     ``not_json_object``, ``wrong_type`` or ``missing_key``) and the ``field`` at fault. Only such

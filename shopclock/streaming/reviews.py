@@ -108,18 +108,10 @@ def stream_city_cool_windows(
     sums = [F.sum(amount).alias(amount) for amount in ("review_rows", "cool_count")]
 
     def store(reviews: DataFrame, batch_id: int) -> None:
-        per_business = (
-            reviews.groupBy("business_id", utc.weekly_windows(F.col("date"))["start"].alias("week"))
-            .agg(F.count("*").alias("review_rows"), vote_sum())
-        )
-        per_window = (
-            listings.join(per_business, "business_id")
-            .groupBy(*CITY, "week")
-            .agg(*sums)
-            .groupBy(*CITY, utc.weekly_windows(F.col("week"), weeks)["start"].alias("window_start"))
-            .agg(*sums)
-        )
-        with cached(per_window) as gains:
+        week = utc.weekly_windows(F.col("date"))["start"].alias("week")
+        per_business = reviews.groupBy("business_id", week).agg(F.count("*").alias("review_rows"), vote_sum())
+        with cached(listings.join(per_business, "business_id").groupBy(*CITY, "week").agg(*sums)) as per_city:
+            gains = per_city.withColumn("window_start", utc.weekly_windows(F.col("week"), weeks)["start"]).drop("week")
             windows.commit(batch_id, windows.lookup(gains).unionByName(gains).groupBy(*windows.keys).agg(*sums))
 
     dated = stream_table(spark, data_dir, "reviews").where("date IS NOT NULL")

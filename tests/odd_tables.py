@@ -157,7 +157,8 @@ def _lines(random: Random, records: list[dict]) -> list[dict]:
         escaped = random.random() < 0.5
         entries = [f'"{key}": {json.dumps(value, ensure_ascii=escaped)}' for key, value in record.items()]
         for _ in range(random.choice([0, 0, 1, 3])):
-            entries.append(random.choice([f'"{key}"' for key in record] * 2 + ODD_KEYS) + ":" + random.choice(ODD_VALUES))
+            key = random.choice([json.dumps(key) for key in record] * 2 + ODD_KEYS)
+            entries.append(f"{key}:{random.choice(ODD_VALUES)}")
         line = "{" + ",".join(random.sample(entries, len(entries) - (random.random() < 0.2))) + "}"
         lines.append(line[: random.randrange(len(line))] if random.random() < 0.1 else line)
     return numbered(_with_copies(random, lines))

@@ -1,7 +1,6 @@
 """The estimates stay within their stated errors of the exact figures."""
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -9,8 +8,6 @@ import pytest
 
 from shopclock.operators import heavy_hitters
 from shopclock.plans import estimates
-from shopclock.plans.inputs import read_open_listings
-from shopclock.plans.open_hours import schedule_minutes
 from tests.compare import rows_of, run_sql
 from tests.tables import read_rows
 
@@ -20,24 +17,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_time_percentiles(spark, data_dir):
-    times = defaultdict(list)
-    days = schedule_minutes(spark, data_dir).join(read_open_listings(spark, data_dir), "business_id")
-    for state, weekday, *minutes in days.select("state", "weekday", "open_min", "close_min").collect():
-        for kind, minute in zip(("opening", "closing"), minutes):
-            if minute is not None:
-                times[state, weekday, kind].append(minute)
-
-    result = rows_of(estimates.approx_time_percentiles(spark, data_dir))
-    assert {row[:3]: row[3] for row in result} == {key: len(values) for key, values in times.items()}
-    for *key, count, median, p95 in result:
-        ranked, slack = sorted(times[tuple(key)]), math.ceil(count / estimates.RANK_ACCURACY)
-        for p, estimate in ((0.5, median), (0.95, p95)):
-            index = math.ceil(p * count) - 1
-            assert estimate in ranked[max(index - slack, 0) : index + slack + 1]
-        assert median <= p95
-
-
 def test_distinct_authors(spark, data_dir):
     sql = """
         SELECT state, city, sum(cool)::BIGINT, count(DISTINCT user_id)

@@ -26,8 +26,8 @@ JSON_TYPES = {
 
 
 def bad_lines(data_dir: str, source: str) -> list[tuple]:
-    judged = ((line_id, plain.fault(source, line), line) for line_id, line in plain.lines_of(data_dir, source))
-    return [(source, line_id, *fault, line) for line_id, fault, line in judged if fault and fault[0] != "blank"]
+    checked = ((line_id, plain.fault(source, line), line) for line_id, line in plain.lines_of(data_dir, source))
+    return [(source, line_id, *fault, line) for line_id, fault, line in checked if fault and fault[0] != "blank"]
 
 
 def last_records(data_dir: str, source: str) -> tuple[list[dict], list[tuple]]:

@@ -1,10 +1,15 @@
 """What holds for every job, and the command line that starts them."""
 
+import json
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from shopclock import cli, runtime
 from shopclock.catalog import all_jobs
 from shopclock.plans.export_checks import report_input_funnel
+from shopclock.plans.leaderboards import coolest_per_city
+from shopclock.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tables import business, review, write_tables
 
@@ -41,6 +46,21 @@ def test_the_reports_command_names_what_it_wrote(spark, tmp_path, capsys):
     assert cli.build_parser().parse_args(["reports", "export"]).output_dir == "/tmp"
 
 
+def test_an_imported_export_feeds_the_other_jobs(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    listing = {"business_id": "a", "is_open": 1, "city": "C", "hours": {}, "attributes": {"WiFi": "free"}}
+    (tmp_path / "business.json").write_text(json.dumps(listing))
+    recounted = ({"review_id": "1", "business_id": "a", "cool": cool} for cool in range(500, 6, -1))
+    (tmp_path / "review.json").write_text("\n".join(map(json.dumps, recounted)))
+    data_dir = f"{tmp_path}/tables"
+    cli.main(["import", str(tmp_path), data_dir])
+
+    assert_rows(coolest_per_city(spark, data_dir), [(None, "C", 1, "a", 7)])
+    assert_rows(read_table(spark, data_dir, "businesses").select("attributes.wifi"), [("free",)])
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(["import", str(tmp_path), data_dir])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     folder = spark.conf.get(runtime.SHARED_FOLDER_SETTING)
     assert runtime.checkpoint(spark.range(3)).count() == 3

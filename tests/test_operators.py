@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopclock.domain import AREA, CITY
 from shopclock.operators import joins
 from shopclock.operators.listings import closed_on, in_business, open_listings
-from shopclock.operators.open_counts import count_open_at, overlap_counts
+from shopclock.operators.open_counts import closed_stretches, count_open_at, open_through_the_day
 from shopclock.operators.percentiles import OPENING, nearest_rank, time_percentiles, value_percentiles
 from shopclock.operators.ranking import rank_in_group, top_per_group
 from shopclock.operators.votes import most_voted
@@ -57,9 +57,22 @@ def test_counting_who_is_open(spark, late):
     assert_rows(count_open_at(rows, CITY), [("S", "C", 4, 1, *[0] * 6), ("S", "D", 1, *[0] * 7)])
 
 
-def test_overlap_counts(spark):
-    intervals = spark.createDataFrame([("k", 2, 6), ("k", 4, 10), ("k", 6, 8)], "key string, start int, stop int")
-    assert_rows(overlap_counts(intervals, ["key"], 10), [("k", 2, 4, 1), ("k", 4, 8, 2), ("k", 8, 10, 1)])
+def test_counting_through_the_day(spark):
+    rows = listings(spark, business("a", "1:0-3:0"), business("b", "2:0-0:30"))
+    runs = open_through_the_day(rows, CITY).select("start", "stop", "monday", "tuesday")
+    assert_rows(runs, [(0, 60, 0, 0), (60, 120, 1, 0), (120, 180, 2, 0), (180, 1440, 1, 0)])
+
+
+def test_closed_stretches(spark):
+    rows = listings(
+        spark,
+        business("wraps", hours={"sunday": "23:0-1:0"}),
+        business("adjoins", "1:0-2:0"),
+        business("overnight", "10:0-0:30"),
+        business("inside", "11:0-12:0"),
+        business("never", "0:0-0:0", city="D"),
+    )
+    assert_rows(closed_stretches(rows, ["city"]), [("C", 120, 600), ("C", 1470, 10_020), ("D", 0, 10_080)])
 
 
 def test_time_percentiles(spark):

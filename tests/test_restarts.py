@@ -1,5 +1,6 @@
 """Merging and streaming jobs reach the same result however their input is split and wherever they stop."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from shopclock.plans import changes
+from shopclock.runtime import STATE_STORE_ON_DISK, STATE_STORE_SETTING
 from shopclock.sinks import keyed_table, parquet_tables
 from shopclock.sinks.keyed_table import KeyedTable
 from shopclock.sources.tables import SCHEMAS
@@ -81,10 +83,13 @@ def test_a_stopped_ingest_stores_each_line_once(spark, odd_dir, tmp_path):
     assert_rows(stored.union(quarantined), not_blank)
 
 
-def test_a_copy_in_a_later_run_is_not_counted_again(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, {STATE_STORE_SETTING: STATE_STORE_ON_DISK}])
+def test_a_backdated_file_is_read_but_its_copies_are_not_counted_again(spark, tmp_path, configure, settings):
+    configure(settings)
     data_dir = write_tables(tmp_path, reviews=[review("1", "a", 2), review("1", "a", 2)])
     assert_rows(reviews.stream_cool_totals(spark, data_dir, data_dir), [("a", 1, 2, None)])
     add_file(data_dir, "reviews", [review("1", "a", 2), review("2", "a", 5)])
+    os.utime(tmp_path / "reviews.parquet" / "part-1.parquet", (1e9, 1e9))
     assert_rows(reviews.stream_cool_totals(spark, data_dir, data_dir), [("a", 2, 7, None)])
 
 
