@@ -129,12 +129,12 @@ def is_open_some_day(time: str) -> Column:
 
 def minutes(clock: Column) -> Column:
     """``60 * H + M``."""
-    return clock - _hour(clock) * 40
+    return _hour(clock) * 60 + clock % 100
 
 
 def clock_of_minute(minute: Column) -> Column:
     """The clock of a minute of the day."""
-    return minute + (minute / 60).cast("int") * 40
+    return (minute / 60).cast("int") * 100 + minute % 60
 
 
 def minute_range(span: Column) -> tuple[Column, Column]:

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopclock.runtime import shuffle_partitions
+
 SLICE = "_slice"
 
 # A group with more rows than this is cut into slices that are joined by different tasks.
 ROWS_PER_SLICE_SETTING = "spark.shopclock.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 10_000
+DEFAULT_ROWS_PER_SLICE = 1000
+
+# So many slices per shuffle partition spread even the largest group evenly.
+MAX_SLICES_PER_PARTITION = 32
 
 # Bounds the broadcast list of sliced groups. A group that misses the list is joined in one piece,
 # and holds less than 1 / MAX_SLICED_GROUPS of the rows.
@@ -35,6 +40,9 @@ def join_group_summary(
 
     ``size`` is the column of ``summary`` that tells roughly how many rows the group has. Only
     crowded groups are salted, so the many small ones cost no more than in a plain join.
+
+    To drop some groups, filter the result rather than ``summary``: a crowded group that the summary
+    lacks would not be salted. Spark still applies such a filter before the join.
     """
     sliced = assign_slices(rows, summary, keys, size, spread_by)
     return join_null_safe(sliced, copy_to_slices(summary, size), [*keys, SLICE]).drop(SLICE)
@@ -65,4 +73,5 @@ def copy_to_slices(summary: DataFrame, size: str) -> DataFrame:
 def slice_count(rows: DataFrame, size: str) -> Column:
     """Into how many slices a group is cut whose number of rows is in the column ``size``."""
     rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    return F.greatest(F.ceil(F.col(size) / rows_per_slice), F.lit(1))
+    most = MAX_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.least(F.greatest(F.ceil(F.col(size) / rows_per_slice), F.lit(1)), F.lit(most))

@@ -51,9 +51,7 @@ def chained_groups(
             F.col("patch").alias("cell"), "size", "first_key", F.coalesce("component", "patch").alias("group")
         )
     )
-    groups = labelled.groupBy("group").agg(
-        F.min("first_key").alias("group_id"), F.sum("size").alias("group_size")
-    )
+    groups = labelled.groupBy("group").agg(F.min("first_key").alias("group_id"), F.sum("size").alias("group_size"))
     in_group = join_group_summary(located, labelled, ["cell"], size="size", spread_by=key)
     named = join_group_summary(in_group, groups, ["group"], size="group_size", spread_by=key)
     return named.select(key, "group_id", "group_size")
@@ -119,8 +117,8 @@ def _compare(pairs: DataFrame, patches: DataFrame, metres: float) -> DataFrame:
 
 def _cut_patches(members: DataFrame, patches: DataFrame, doubtful: DataFrame, side: float) -> DataFrame:
     """The members of the doubtful patches, each moved to a cube of that side within its ``parent``."""
-    in_doubt = doubtful.select(F.explode(F.array("one", "other")).alias("patch")).distinct()
-    sizes = patches.select("patch", "size").join(in_doubt, "patch")
+    doubts = doubtful.select(F.explode(F.array("one", "other")).alias("patch")).groupBy("patch").count()
+    sizes = patches.select("patch", "size").join(doubts, "patch", "left")
     cube = F.array("cell", *(F.floor(F.col(f"position.{axis}") / side) for axis in geo.AXES))
-    remaining = join_group_summary(members, sizes, ["patch"], size="size", spread_by="_spread")
+    remaining = join_group_summary(members, sizes, ["patch"], size="size", spread_by="_spread").where("count > 0")
     return remaining.select("cell", "position", "_spread", F.col("patch").alias("parent"), cube.alias("patch"))

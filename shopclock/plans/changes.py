@@ -151,10 +151,10 @@ def _merge_recounts(votes: KeyedTable, recounts: DataFrame, deliveries: int) ->
 
 def _set_aside_unknown_recounts(unknown: KeyedTable, recounts: DataFrame, reviews: DataFrame) -> None:
     for version, pending in deliveries_after(recounts, unknown.version(), 1):
-        known = matching(reviews, pending, ["review_id"])
-        strangers = checkpoint(pending.groupBy("review_id").count().join(known, "review_id", "left_anti"))
-        rows = join_group_summary(pending.distinct(), strangers, ["review_id"], "count", spread_by="update_id")
-        unknown.commit(version, rows)
+        known = matching(reviews, pending, ["review_id"]).select("review_id", F.lit(True).alias("is_known"))
+        recounted = checkpoint(pending.groupBy("review_id").count().join(known, "review_id", "left"))
+        rows = join_group_summary(pending.distinct(), recounted, ["review_id"], "count", spread_by="update_id")
+        unknown.commit(version, rows.where("is_known IS NULL"))
 
 
 def _catch_up_percentiles(percentiles: KeyedTable, listings: KeyedTable) -> None:

@@ -9,7 +9,7 @@ from shopclock.functions.names import category_list
 from shopclock.operators.joins import join_group_summary
 from shopclock.operators.listings import by_day, closed_on
 from shopclock.operators.percentiles import value_percentiles
-from shopclock.operators.ranking import best_per_group, latest_per_key, rank_in_group, top_per_group
+from shopclock.operators.ranking import best_per_group, rank_in_group, top_per_group
 from shopclock.operators.votes import vote_sum, vote_totals, with_votes_or_zero
 from shopclock.plans.inputs import read_cool_listings, read_open_listings
 from shopclock.sources.tables import read_table
@@ -34,10 +34,13 @@ def coolest_ties(spark: SparkSession, data_dir: str, closed_day: str = "sunday")
     competitors = closed_on(read_cool_listings(spark, data_dir), closed_day)
     scored = competitors.select("business_id", *AREA, "cool_count")
     levels = scored.groupBy(*AREA, "cool_count").agg(F.count("*").alias("tied"), F.min("business_id").alias("pick"))
-    shared_tops = latest_per_key(levels, AREA, order=["cool_count"]).where("tied > 1")
-    chosen = (F.col("business_id") == F.col("pick")).alias("chosen")
-    tied = join_group_summary(scored, shared_tops, [*AREA, "cool_count"], size="tied")
-    return tied.select("business_id", *AREA, "cool_count", "tied", chosen)
+    best_first = Window.partitionBy(*AREA).orderBy(F.desc("cool_count"))
+    with_top = levels.withColumn("is_top", F.row_number().over(best_first) == 1)
+    return (
+        join_group_summary(scored, with_top, [*AREA, "cool_count"], size="tied")
+        .where("is_top AND tied > 1")
+        .select("business_id", *AREA, "cool_count", "tied", (F.col("business_id") == F.col("pick")).alias("chosen"))
+    )
 
 
 def coolest_margins(spark: SparkSession, data_dir: str, closed_day: str = "sunday") -> DataFrame:

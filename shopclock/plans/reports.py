@@ -39,9 +39,8 @@ def run_reports(
     and coolestBusinessNotOpenOnSunday. Each replaces its own earlier output and nothing else in
     ``output_dir``. Bad lines and unreadable schedules never stop the job. Returns the reports by name.
     """
-    if output_dir == DEFAULT_OUTPUT_DIR and not runs_on_one_machine(spark):
-        if is_on_local_disk(spark, output_dir):
-            raise ValueError(f"{output_dir} is local to each machine; name a shared output folder")
+    if output_dir == DEFAULT_OUTPUT_DIR and not runs_on_one_machine(spark) and is_on_local_disk(spark, output_dir):
+        raise ValueError(f"{output_dir} is local to each machine; name a shared output folder")
 
     reviews = read_reviews(spark, f"{input_dir}/review.json")
     with (
@@ -159,9 +158,7 @@ def _time_report(
     return reduce(DataFrame.union, parts)
 
 
-def _percentile_reports(
-    times: DataFrame, kinds: Sequence[str], percentiles: Sequence[float]
-) -> dict[str, DataFrame]:
+def _percentile_reports(times: DataFrame, kinds: Sequence[str], percentiles: Sequence[float]) -> dict[str, DataFrame]:
     return {
         f"{kind}-{p}": times.where((times["kind"] == kind) & (times["p"] == p)).drop("kind", "p")
         for kind in kinds
@@ -169,9 +166,7 @@ def _percentile_reports(
     }
 
 
-def _write_reports(
-    spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str
-) -> dict[str, CsvReport]:
+def _write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> dict[str, CsvReport]:
     writes = [partial(write_csv, rows, f"{output_dir}/{name}.csv") for name, rows in reports.items()]
     return dict(zip(reports, run_together(spark, writes), strict=True))
 

@@ -150,32 +150,26 @@ def latest_openers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def chain_hours_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branches whose hours on some weekday differ from the most frequent hours of their chain.
 
-    Businesses with the same name form a chain. Chains that agree all week, which includes every
-    lone business, are dropped before the branches are looked up.
+    Businesses with the same name form a chain. Most are alone, and are dropped before any hours are read.
     """
-    named = read_open_listings(spark, data_dir).where("name IS NOT NULL")
-    branches = named.select("business_id", "name", "hours")
+    named = read_open_listings(spark, data_dir).where("name IS NOT NULL").select("business_id", "name", "hours")
+    sizes = named.groupBy("name").agg(F.count("*").alias("chain_size")).where("chain_size > 1")
+    branches = checkpoint(join_group_summary(named, sizes, ["name"], size="chain_size"))
     days = (
-        F.struct(
-            F.min_by("span", F.struct(F.negative(day), "span")).alias("span"),
-            F.sum(day).alias("branches"),
-            (F.max(day) < F.sum(day)).alias("varies"),
-        )
+        F.struct(F.min_by("span", F.struct(F.negative(day), "span")).alias("span"), F.sum(day).alias("branches"))
         for day in WEEKDAYS
     )
     chains = (
         by_schedule(branches)
         .where(schedule.is_whole(F.col("schedule")))
-        .groupBy("name", "span")
+        .groupBy("name", "chain_size", "span")
         .agg(*sums_by_weekday())
-        .groupBy("name")
+        .groupBy("name", "chain_size")
         .agg(F.array(*days).alias("usual"))
-        .where(F.array_contains("usual.varies", True))
-        .withColumn("chain_size", F.array_max("usual.branches"))
     )
     span, usual = F.col("span"), F.get("usual", "day")
     return (
-        by_day(join_group_summary(branches, checkpoint(chains), ["name"], size="chain_size"))
+        by_day(join_group_summary(branches, chains, ["name"], size="chain_size"))
         .withColumn("span", schedule.span_of(F.col("schedule")))
         .where(span != usual["span"])
         .select(
