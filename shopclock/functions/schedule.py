@@ -85,7 +85,7 @@ def map_week(read: Callable[[Column], Column]) -> Column:
     """
 
     def look_up_days(texts: Column, values: Column) -> Column:
-        return F.transform(week(), lambda text: F.element_at(values, F.array_position(texts, text).cast("int")))
+        return F.transform(week(), lambda text: F.get(values, F.array_position(texts, text) - 1))
 
     def read_distinct(texts: Column) -> Column:
         return once(F.transform(texts, read), lambda values: look_up_days(texts, values))

@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopclock.functions.evaluation import pinned
 from shopclock.runtime import checkpoint
 
 # Hashing needs no vocabulary, takes traits never seen in training, and fixes the size of the model.
@@ -52,16 +53,16 @@ def classify(examples: DataFrame, key: str) -> DataFrame:
         probability = _probability(regression.fit(training))
     else:
         probability = F.lit((true_rows + 1) / (rows + 2))
-    return hashing.transform(examples).select(key, "label", "split", probability.alias("probability"))
+    present = hashing.transform(examples).withColumn("present", pinned(F.unwrap_udt("features")["indices"]))
+    return present.select(key, "label", "split", probability.alias("probability"))
 
 
 def _probability(model: LogisticRegressionModel) -> Column:
-    """The model as an expression of the sparse, binary ``features``.
+    """The model as an expression of ``present``, the numbers of a row's features.
 
     ``model.transform`` would ship the training summary, and with it the session, to the executors.
     That fails in a session that has ever used an ``Observation``.
     """
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    present = F.unwrap_udt("features")["indices"]
-    log_odds = F.aggregate(present, F.lit(model.intercept), lambda total, index: total + weights[index])
+    log_odds = F.aggregate("present", F.lit(model.intercept), lambda total, index: total + weights[index])
     return 1 / (1 + F.exp(-log_odds))

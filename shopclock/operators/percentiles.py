@@ -1,10 +1,8 @@
 """Exact nearest-rank percentiles: of ``n`` values the ``ceil(p * n)``-th smallest, never interpolated.
 
 Nothing here holds or sorts a group's rows. Values are counted before the shuffle, so a task sees
-only the distinct values of a group, however many listings it has: at most 10,000 for times.
-
-:func:`time_percentiles` keeps those counts inside Spark's ``percentile_disc``. :func:`time_histogram`
-makes them rows instead, which rollups can add up and incremental jobs can store and correct.
+only the distinct values of a group, however many listings it has: at most 10,000 for times. Such
+histograms also add up, which lets rollups reuse them and incremental jobs correct them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -32,12 +30,6 @@ def checked_percentiles(percentiles: Sequence[float]) -> list[float]:
     return list(dict.fromkeys(float(p) for p in percentiles))
 
 
-def nearest_rank(column: str, percentiles: Sequence[float] = MEDIAN_AND_P95) -> Column:
-    """The aggregate array of percentiles of an integer column with few distinct values."""
-    fractions = ", ".join(f"{p!r}D" for p in checked_percentiles(percentiles))
-    return F.expr(f"CAST(percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY {column}) AS array<int>)")
-
-
 def time_percentiles(
     listings: DataFrame,
     keys: Sequence[str],
@@ -45,37 +37,20 @@ def time_percentiles(
     percentiles: Sequence[float] = MEDIAN_AND_P95,
     show: Callable[[Column], Column] = schedule.padded,
 ) -> DataFrame:
-    """Percentiles of the times of a batch or a stream of listings, by default as ``HH:MM``.
+    """Percentiles of the listings' times, by default as ``HH:MM``: one row per ``kind``, group and ``p``.
 
-    One row per ``kind``, group and ``p``. A weekday on which the group has no time is null.
+    A weekday on which the group has no time is null.
     """
-    return one_row_per_percentile(ranked_times(listings, keys, kinds, percentiles), keys, percentiles, show)
-
-
-def ranked_times(
-    listings: DataFrame, keys: Sequence[str], kinds: TimeKinds, percentiles: Sequence[float] = MEDIAN_AND_P95
-) -> DataFrame:
-    """Per group and ``kind``, the ``business_count`` and for each weekday an array of percentiles."""
-    weeks = {kind: schedule.map_week(time) for kind, time in kinds.items()}
-    days = (nearest_rank(f"times[{i}]", percentiles).alias(day) for i, day in enumerate(WEEKDAYS))
-    return (
-        listings.select(*keys, one_row_each(weeks, "kind", "times"))
-        .groupBy(*finest_first(keys), "kind")
-        .agg(F.count("*").alias("business_count"), *days)
-    )
+    ranked = rank_histogram(time_histogram(listings, keys, kinds), ["kind", *keys], "time", WEEKDAYS, percentiles)
+    return one_row_per_percentile(ranked, ["kind", *keys], percentiles, show)
 
 
-def one_row_per_percentile(
-    ranked: DataFrame,
-    keys: Sequence[str],
-    percentiles: Sequence[float] = MEDIAN_AND_P95,
-    show: Callable[[Column], Column] = schedule.padded,
+def value_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[float] = MEDIAN_AND_P95
 ) -> DataFrame:
-    """Spread the arrays of percentiles in ``monday`` to ``sunday`` over one row per ``p``."""
-    position = F.col("_position")
-    each_percentile = F.posexplode(F.lit(checked_percentiles(percentiles))).alias("_position", "p")
-    days = (show(F.get(day, position)).alias(day) for day in WEEKDAYS)
-    return ranked.select("*", each_percentile).select("kind", *keys, "p", *days)
+    """Per group, the array ``ranked`` of percentiles of any sortable column, and ``ranked_total``."""
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("ranked"))
+    return rank_histogram(histogram, keys, value, ["ranked"], percentiles)
 
 
 def time_histogram(
@@ -107,24 +82,38 @@ def rank_histogram(
     Each count column becomes an array with one entry per percentile, which is null where the group
     has no values, and ``<column>_total`` tells how many values there were. ``also`` adds aggregates.
     """
-    percentiles = checked_percentiles(percentiles)
+    fractions = [F.lit(p) for p in checked_percentiles(percentiles)]
     in_order = Window.partitionBy(*finest_first(keys)).orderBy(value)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running, picks = {}, []
+    has_value, running, picks = F.isnotnull(value), {}, []
     for count in counts:
-        counted = F.sum(F.nvl2(value, count, F.lit(0)))
+        counted = F.sum(F.when(has_value, F.col(count)).otherwise(0))
         running[f"{count}_reached"] = counted.over(so_far)
         running[f"{count}_total"] = counted.over(whole_group)
-        reached, total = F.col(f"{count}_reached"), F.nullifzero(f"{count}_total")
-        smallest = (F.min(F.when(reached >= total * p, histogram[value])) for p in percentiles)
-        picks += [F.array(*smallest).alias(count), F.max(f"{count}_total").alias(f"{count}_total")]
+        reached, total = F.col(f"{count}_reached"), F.col(f"{count}_total")
+        candidate = F.when(F.col(count) > 0, F.col(value))
+        smallest = (F.min(F.when(reached >= total * p, candidate)) for p in fractions)
+        picks += [F.array(*smallest).alias(count), F.max(total).alias(f"{count}_total")]
     return histogram.withColumns(running).groupBy(*keys).agg(*picks, *also)
 
 
-def value_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[float] = MEDIAN_AND_P95
+def nearest_rank(column: str, percentiles: Sequence[float] = MEDIAN_AND_P95) -> Column:
+    """The percentiles of an integer column with few distinct values as one aggregate, which streams need.
+
+    Spark keeps the histogram inside the aggregate. For a whole week that is slower than :func:`rank_histogram`.
+    """
+    fractions = ", ".join(f"{p!r}D" for p in checked_percentiles(percentiles))
+    return F.expr(f"percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY {column})").cast("array<int>")
+
+
+def one_row_per_percentile(
+    ranked: DataFrame,
+    keep: Sequence[str],
+    percentiles: Sequence[float] = MEDIAN_AND_P95,
+    show: Callable[[Column], Column] = schedule.padded,
 ) -> DataFrame:
-    """Per group, the array ``ranked`` of percentiles of any sortable column, and ``ranked_total``."""
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("ranked"))
-    return rank_histogram(histogram, keys, value, ["ranked"], percentiles)
+    """Spread the arrays of percentiles in ``monday`` to ``sunday`` over one row per ``p``."""
+    each_percentile = F.posexplode(F.lit(checked_percentiles(percentiles))).alias("_position", "p")
+    days = (show(F.get(day, "_position")).alias(day) for day in WEEKDAYS)
+    return ranked.select("*", each_percentile).select(*keep, "p", *days)

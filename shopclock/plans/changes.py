@@ -117,8 +117,8 @@ def coolest_winner_changes(spark: SparkSession, data_dir: str, closed_day: str =
     copies = F.col("copies")
     votes = (
         read_table(spark, data_dir, "reviews")
-        .groupBy("review_id", "business_id", "cool")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("review_id")
+        .agg(F.count("*").alias("copies"), *(F.any_value(same).alias(same) for same in ("business_id", "cool")))
         .join(recounts.select("review_id", "update_id", F.col("cool").alias("recounted")), "review_id", "left")
         .withColumns({"old": copies * F.col("cool"), "new": copies * F.nvl2("update_id", "recounted", "cool")})
     )
@@ -170,5 +170,5 @@ def _catch_up_percentiles(percentiles: KeyedTable, listings: KeyedTable) -> None
     )
     times_in_use = F.collect_list(F.when(F.greatest(*WEEKDAYS) > 0, F.struct("time", *WEEKDAYS)))
     ranked = rank_histogram(histogram, keys, "time", WEEKDAYS, also=[times_in_use.alias("histogram")])
-    rows = one_row_per_percentile(ranked, [*AREA, "histogram"])
+    rows = one_row_per_percentile(ranked, [*keys, "histogram"])
     percentiles.commit(listings.version(), rows, removed=F.size("histogram") == 0)

@@ -11,9 +11,8 @@ from shopclock.functions.evaluation import once, pinned
 from shopclock.runtime import new_run_folder
 from shopclock.sinks.csv_reports import write_csv
 from shopclock.sinks.parquet_tables import replace_table
-from shopclock.sources.exports import BUSINESS_FORMAT, REVIEW_FORMAT, SOURCES
+from shopclock.sources.exports import BUSINESS_FORMAT, REVIEW_FORMAT, SOURCES, read_archived_lines
 from shopclock.sources.json_lines import parse_lines, rejected
-from shopclock.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -86,7 +85,7 @@ def duplicate_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     record = json_text.parse_object(F.col("line"), "struct<business_id: variant>")
     return (
-        read_table(spark, data_dir, "business_lines")
+        read_archived_lines(spark, data_dir, "business")
         .withColumn("id", pinned(record["business_id"]))
         .where(F.schema_of_variant("id") == "STRING")
         .groupBy(F.col("id").cast("string").alias("business_id"))
@@ -130,7 +129,7 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return read_table(spark, data_dir, f"{source}_lines").withColumn("source", F.lit(source))
+    return read_archived_lines(spark, data_dir, source).withColumn("source", F.lit(source))
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -9,7 +9,6 @@ from shopclock.runtime import cached, new_run_folder
 from shopclock.sinks.parquet_tables import replace_table, write_folder
 from shopclock.sources import exports
 from shopclock.sources.json_lines import parse_lines, rejected
-from shopclock.sources.tables import read_table
 
 
 def read_businesses_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def load_business_table(spark: SparkSession, data_dir: str, output_dir: str | No
     replaces both, so loading the same export again changes nothing.
     """
     folder = output_dir or new_run_folder(spark, "load_businesses")
-    lines = read_table(spark, data_dir, "business_lines")
+    lines = exports.read_archived_lines(spark, data_dir, "business")
     with cached(parse_lines(lines, exports.FULL_BUSINESS_FORMAT)) as parsed:
         write_folder(rejected(parsed), f"{folder}/rejected_business_lines.parquet")
         stored = replace_table(exports.latest_businesses(parsed), f"{folder}/loaded_businesses.parquet")
@@ -47,7 +46,7 @@ def load_review_table(spark: SparkSession, data_dir: str, output_dir: str | None
     ``rejected_review_lines.parquet``. A load replaces both, so loading the same export again changes nothing.
     """
     folder = output_dir or new_run_folder(spark, "load_reviews")
-    lines = read_table(spark, data_dir, "review_lines")
+    lines = exports.read_archived_lines(spark, data_dir, "review")
     with cached(parse_lines(lines, exports.FULL_REVIEW_FORMAT)) as parsed:
         write_folder(rejected(parsed), f"{folder}/rejected_review_lines.parquet")
         reviews = exports.latest_reviews(parsed).withColumn("review_year", F.year(utc.date_of(F.col("date"))))

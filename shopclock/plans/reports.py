@@ -17,7 +17,7 @@ from shopclock.runtime import cached, new_run_folder, run_together, runs_on_one_
 from shopclock.sinks.csv_reports import CsvReport, write_csv
 from shopclock.sinks.folders import is_on_local_disk
 from shopclock.sinks.parquet_tables import replace_table
-from shopclock.sources.exports import SOURCES, read_businesses, read_reviews, unpack_export
+from shopclock.sources.exports import SOURCES, read_businesses, read_cool_reviews, unpack_export
 from shopclock.sources.tables import read_table
 
 DEFAULT_OUTPUT_DIR = "/tmp"
@@ -42,7 +42,7 @@ def run_reports(
     if output_dir == DEFAULT_OUTPUT_DIR and not runs_on_one_machine(spark) and is_on_local_disk(spark, output_dir):
         raise ValueError(f"{output_dir} is local to each machine; name a shared output folder")
 
-    reviews = read_reviews(spark, f"{input_dir}/review.json")
+    reviews = read_cool_reviews(spark, f"{input_dir}/review.json")
     with (
         cached(open_listings(read_businesses(spark, f"{input_dir}/business.json"))) as listings,
         cached(time_percentiles(listings, AREA, OPENING_AND_CLOSING, percentiles)) as times,

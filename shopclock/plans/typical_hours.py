@@ -13,10 +13,9 @@ from shopclock.operators.percentiles import (
     OPENING,
     OPENING_AND_CLOSING,
     nearest_rank,
+    one_row_per_percentile,
     rank_histogram,
-    ranked_times,
     time_histogram,
-    time_percentiles,
 )
 from shopclock.operators.ranking import finest_first
 from shopclock.operators.rollup import roll_up_places
@@ -68,12 +67,10 @@ def state_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closing_percentiles_overnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing-time percentiles per postal area, in minutes, with closings after midnight ranked as late."""
-
-    def closing_minute(text: Column) -> Column:
-        return once(schedule.span_of(text), lambda span: schedule.minute_range(span)[1])
-
-    listings = read_open_listings(spark, data_dir)
-    return time_percentiles(listings, AREA, {"closing": closing_minute}, show=lambda time: time).drop("kind")
+    _, closes = schedule.minute_range(F.col("span"))
+    spans = by_schedule(read_open_listings(spark, data_dir))
+    histogram = spans.groupBy(*AREA, closes.alias("minute")).agg(*sums_by_weekday())
+    return one_row_per_percentile(rank_histogram(histogram, AREA, "minute", WEEKDAYS), AREA, show=lambda minute: minute)
 
 
 def weekly_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +129,9 @@ def category_hours_summary(spark: SparkSession, data_dir: str, time: str = LATE_
 def latest_openers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that open at or after their area's 95th percentile, and later than its median."""
     listings = read_open_listings(spark, data_dir)
-    areas = ranked_times(listings, AREA, OPENING).select(*AREA, "business_count", F.array(*WEEKDAYS).alias("usual"))
+    histogram = time_histogram(listings, AREA, OPENING)
+    ranked = rank_histogram(histogram, AREA, "time", WEEKDAYS, also=[F.sum("monday").alias("business_count")])
+    areas = checkpoint(ranked.select(*AREA, "business_count", F.array(*WEEKDAYS).alias("usual")))
     openings = listings.select("business_id", *AREA, schedule.map_week(schedule.opening).alias("openings"))
     week = F.arrays_zip("openings", "usual")
     times = {

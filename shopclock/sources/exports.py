@@ -88,6 +88,17 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return accepted(parse_lines(read_lines(spark, path), REVIEW_FORMAT))
 
 
+def read_cool_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`read_reviews` that have a cool vote.
+
+    Most reviews have none, and a search of the raw line rules them out far faster than parsing it.
+    A line that may spell the key with escapes is always parsed.
+    """
+    line = F.col("line")
+    promising = read_lines(spark, path).where(line.rlike(r'"cool"\s*:\s*[1-9]') | line.rlike(r"\\u006"))
+    return accepted(parse_lines(promising, REVIEW_FORMAT)).where("cool > 0")
+
+
 def latest_businesses(parsed: DataFrame) -> DataFrame:
     """Each business as its last accepted line states it, from numbered lines parsed in the full format."""
     latest = latest_per_key(accepted(parsed, "line_id"), ["business_id"], ["line_id"]).drop("line_id")
@@ -101,10 +112,22 @@ def latest_reviews(parsed: DataFrame) -> DataFrame:
     return latest.withColumn("date", utc.parse(F.col("date")))
 
 
+def read_archived_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The table ``<source>_lines``, ready for parsing on all cores.
+
+    A small table of a few files may have only one row group each, and so be read by as few tasks.
+    Parsing costs far more than a shuffle, so such a table is spread first. Larger ones stay in place.
+    """
+    lines, cores = read_table(spark, data_dir, f"{source}_lines"), spark.sparkContext.defaultParallelism
+    if len(lines.inputFiles()) < cores and lines.rdd.getNumPartitions() <= cores:
+        return lines.repartition(cores, "line_id")
+    return lines
+
+
 def unpack_export(spark: SparkSession, data_dir: str, source: str, export_dir: str) -> str:
     """Write the lines archived in the table ``<source>_lines`` back out as ``<source>.json``."""
     path = f"{export_dir}/{source}.json"
-    read_table(spark, data_dir, f"{source}_lines").select("line").write.text(path)
+    read_archived_lines(spark, data_dir, source).select("line").write.text(path)
     return path
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME, WEEKDAYS, WEIGHT
+from shopclock.functions import schedule
 from shopclock.operators.listings import open_listings
 from shopclock.operators.open_counts import count_open_at
-from shopclock.operators.percentiles import OPENING, time_percentiles
+from shopclock.operators.percentiles import nearest_rank, one_row_per_percentile
+from shopclock.operators.ranking import finest_first
 from shopclock.plans.reports import open_past_name
 from shopclock.plans.stored_listings import merge_listing_updates, open_listing_changes, open_listing_table
 from shopclock.runtime import cached, new_run_folder
@@ -60,8 +62,13 @@ def stream_opening_percentiles(
 
     An area's streaming state is a count per distinct time, so it stays small however the area grows.
     """
-    listings = open_listings(stream_table(spark, data_dir, "businesses"))
-    changed_areas = time_percentiles(listings, AREA, OPENING).drop("kind")
+    ranked = (
+        open_listings(stream_table(spark, data_dir, "businesses"))
+        .withColumn("openings", schedule.map_week(schedule.opening))
+        .groupBy(*finest_first(AREA))
+        .agg(*(nearest_rank(f"openings[{i}]").alias(day) for i, day in enumerate(WEEKDAYS)))
+    )
+    changed_areas = one_row_per_percentile(ranked, AREA)
     folder = output_dir or new_run_folder(spark, "opening_percentiles")
     table = KeyedTable(spark, f"{folder}/opening_percentiles", changed_areas.schema.toDDL(), [*AREA, "p"])
 

@@ -42,12 +42,13 @@ TIED_IDS = ["\uff21", "🌙", "🌙🌙", "🌙 "]
 TIED_BUSINESSES = [business(business_id, city=None, postal_code="") for business_id in TIED_IDS]
 TIED_REVIEWS = [review(f"tie {business_id}", business_id, cool=2) for business_id in TIED_IDS]
 
-BROKEN_LINES = [
+ODD_LINES = [
     *("", " \t ", "\u00a0", "null", "42", '"text"', "[]", '[{"cool":1}]', "not json", "{", "}", "{}", " {} "),
     *('{"cool":1', '{"cool":1,}', '{"cool":1} x', '{"cool":1}{"cool":2}', '{"cool":1},{"cool":2}', '{"cool":1}}'),
     *('{"cool":1},"x":{}', '{"cool":1}}}', "{'cool':1}", "{cool:1}", '{"x":NaN}', '{"x":01}', '{"x":"\\q"}'),
     *('{"x":"raw\ttab"}', '{"x":[1,}', '{"x":1 /* note */}', '{"hours":{"Monday":"9:0-17:0"}', '{"x":tru}'),
     *('{"hours":{"Monday":"9:0"x}}', '{"hours":{"Monday":"9:0","Monday":"8:0-9:0"},"is_open":1}', '{"cool":1}\r'),
+    *('{"co\\u006Fl":3}', '{"cool"\t:\r 4}', '{"cool":0,"cool":5}', '{"cool":0,"x":{"cool":6}}', '{"cool":-0}'),
 ]
 ODD_VALUES = [
     *("null", "true", "0", "-7", "1.5", "2.0", '"2"', '""', '"yes"', '"NaN"', "[]", "[1,2]", "{}", '{"a":{"b":1}}'),
@@ -152,7 +153,7 @@ def _review_record(random: Random, business_ids: list[str]) -> dict:
 
 def _lines(random: Random, records: list[dict]) -> list[dict]:
     """The records as lines: some cut off, some with a stray key or with a key repeated under an odd value."""
-    lines = list(BROKEN_LINES)
+    lines = list(ODD_LINES)
     for record in records:
         escaped = random.random() < 0.5
         entries = [f'"{key}": {json.dumps(value, ensure_ascii=escaped)}' for key, value in record.items()]

@@ -7,7 +7,7 @@ import pytest
 
 from shopclock.domain import AREA
 from shopclock.plans import export_checks, loading
-from shopclock.sources.exports import SOURCES, read_businesses
+from shopclock.sources.exports import SOURCES, read_businesses, read_cool_reviews, unpack_export
 from shopclock.sources.json_lines import RecordFormat, parse_lines
 from shopclock.streaming.reviews import stream_review_ingest
 from tests import plain_json as plain
@@ -57,6 +57,12 @@ def test_read_reviews(spark, data_dir):
     assert_rows(loading.read_reviews_json(spark, data_dir), expected)
 
 
+def test_searching_before_parsing_loses_no_cool_review(spark, data_dir, tmp_path):
+    records = [r for r in plain.accepted_records(data_dir, "review").values() if (r.get("cool") or 0) > 0]
+    expected = [(*plain.texts(r, "review_id", "business_id"), r["cool"]) for r in records]
+    assert_rows(read_cool_reviews(spark, unpack_export(spark, data_dir, "review", str(tmp_path))), expected)
+
+
 def test_all_weekdays_exist_even_if_no_line_names_them(spark, tmp_path):
     file = tmp_path / "business.json"
     file.write_text('{"business_id":"a","hours":{"Monday":"9:0-0:0"}}\r\n{"business_id":"b","hours":null}\r\n')

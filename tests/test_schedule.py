@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from shopclock.domain import HOURS_TYPE
 from shopclock.functions import schedule
 from tests.compare import assert_rows
 
@@ -57,6 +58,12 @@ def test_open_at(spark):
     assert_rows(rows.select("*", is_open), cases)
 
 
+def test_mapping_a_week_leaves_days_without_hours_null(spark):
+    week = spark.createDataFrame([(["a", "b", None, "a", "", None, "b"],)], f"hours {HOURS_TYPE}")
+    mapped = week.select(schedule.map_week(lambda text: F.array(text)))
+    assert_rows(mapped, [([["a"], ["b"], None, ["a"], [""], None, ["b"]],)])
+
+
 def test_minute_ranges_run_past_midnight(spark):
     cases = [("8:30-17:0", 510, 1020), ("18:0-2:0", 1080, 1560), ("9:0-0:0", 540, 1440), ("0:0-0:0", 0, 0)]
     rows, text = each_text(spark, cases)
