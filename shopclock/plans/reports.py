@@ -10,10 +10,17 @@ from shopclock.domain import AREA, CITY, LATE_TIME, MEDIAN_AND_P95, WEEKDAYS
 from shopclock.functions import schedule
 from shopclock.operators.listings import closed_on, open_listings, weekday_rows
 from shopclock.operators.open_counts import count_open_at
-from shopclock.operators.percentiles import OPENING_AND_CLOSING, checked_percentiles, time_percentiles
+from shopclock.operators.percentiles import (
+    CLOSING,
+    OPENING,
+    OPENING_AND_CLOSING,
+    TimeKinds,
+    checked_percentiles,
+    time_percentiles,
+)
 from shopclock.operators.votes import most_voted
 from shopclock.plans.inputs import read_open_listings
-from shopclock.runtime import cached, new_run_folder, run_together, runs_on_one_machine
+from shopclock.runtime import cached, checkpoint, new_run_folder, run_together, runs_on_one_machine
 from shopclock.sinks.csv_reports import CsvReport, write_csv
 from shopclock.sinks.folders import is_on_local_disk
 from shopclock.sinks.parquet_tables import replace_table
@@ -41,20 +48,19 @@ def run_reports(
     """
     if output_dir == DEFAULT_OUTPUT_DIR and not runs_on_one_machine(spark) and is_on_local_disk(spark, output_dir):
         raise ValueError(f"{output_dir} is local to each machine; name a shared output folder")
+    percentiles = checked_percentiles(percentiles)
 
+    listings = open_listings(read_businesses(spark, f"{input_dir}/business.json"))
     reviews = read_cool_reviews(spark, f"{input_dir}/review.json")
-    with (
-        cached(open_listings(read_businesses(spark, f"{input_dir}/business.json"))) as listings,
-        cached(time_percentiles(listings, AREA, OPENING_AND_CLOSING, percentiles)) as times,
-    ):
-        # An export may repeat a line any number of times; one copy is enough to compete.
-        competitors = closed_on(listings, closed_day).select("business_id", *AREA).distinct()
-        reports = {
-            **_percentile_reports(times, list(OPENING_AND_CLOSING), percentiles),
-            open_past_name(time): count_open_at(listings, CITY, time).drop("business_count"),
-            _coolest_name(closed_day): most_voted(competitors, reviews, AREA),
-        }
-        return _write_reports(spark, reports, output_dir)
+    # An export may repeat a line any number of times; one copy is enough to compete.
+    competitors = closed_on(listings, closed_day).select("business_id", *AREA).distinct()
+    other_reports = {
+        open_past_name(time): count_open_at(listings, CITY, time).drop("business_count"),
+        _coolest_name(closed_day): most_voted(competitors, reviews, AREA),
+    }
+    with cached(listings):
+        time_reports = _percentile_reports(listings, OPENING_AND_CLOSING, percentiles)
+        return _write_reports(spark, time_reports | other_reports, output_dir)
 
 
 def all_reports_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +87,7 @@ def opening_time_report(
     percentiles: Sequence[float] = MEDIAN_AND_P95,
 ) -> DataFrame:
     """Percentiles of the opening time per postal area and weekday, written as ``opening-<p>.csv``."""
-    return _time_report(spark, data_dir, output_dir, "opening", percentiles)
+    return _time_report(spark, data_dir, output_dir, OPENING, percentiles)
 
 
 def closing_time_report(
@@ -94,7 +100,7 @@ def closing_time_report(
 
     Times rank as the clock shows them, so a closing at 01:00 is earlier than one at 22:00.
     """
-    return _time_report(spark, data_dir, output_dir, "closing", percentiles)
+    return _time_report(spark, data_dir, output_dir, CLOSING, percentiles)
 
 
 def open_past_report(
@@ -144,13 +150,11 @@ def unified_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _time_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None, kind: str, percentiles: Sequence[float]
+    spark: SparkSession, data_dir: str, output_dir: str | None, kind: TimeKinds, percentiles: Sequence[float]
 ) -> DataFrame:
     percentiles = checked_percentiles(percentiles)
-    listings = read_open_listings(spark, data_dir)
-    with cached(time_percentiles(listings, AREA, {kind: OPENING_AND_CLOSING[kind]}, percentiles)) as times:
-        reports = _percentile_reports(times, [kind], percentiles)
-        written = _write_reports(spark, reports, output_dir or new_run_folder(spark, f"{kind}_times"))
+    reports = _percentile_reports(read_open_listings(spark, data_dir), kind, percentiles)
+    written = _write_reports(spark, reports, output_dir or new_run_folder(spark, "time_report"))
     parts = (
         report.read(spark).select(*AREA, F.lit(p).alias("p"), *WEEKDAYS)
         for p, report in zip(percentiles, written.values(), strict=True)
@@ -158,11 +162,13 @@ def _time_report(
     return reduce(DataFrame.union, parts)
 
 
-def _percentile_reports(times: DataFrame, kinds: Sequence[str], percentiles: Sequence[float]) -> dict[str, DataFrame]:
+def _percentile_reports(listings: DataFrame, kinds: TimeKinds, percentiles: Sequence[float]) -> dict[str, DataFrame]:
+    """A report per kind of time and percentile, by name, all from one pass over the listings."""
+    times = checkpoint(time_percentiles(listings, AREA, kinds, percentiles))
     return {
         f"{kind}-{p}": times.where((times["kind"] == kind) & (times["p"] == p)).drop("kind", "p")
         for kind in kinds
-        for p in checked_percentiles(percentiles)
+        for p in percentiles
     }
 
 

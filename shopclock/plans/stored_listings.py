@@ -30,7 +30,7 @@ def open_listing_table(spark: SparkSession, data_dir: str, path: str) -> KeyedTa
     A deleted listing stays in it, marked ``is_deleted``, so that a late older version cannot revive it.
     """
     starting = first_versions(spark, data_dir)
-    table = KeyedTable(spark, path, starting.schema.toDDL(), ["business_id"])
+    table = KeyedTable(spark, path, starting.schema, ["business_id"])
     table.commit(START, starting)
     return table
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shopclock.domain import WEIGHT
 from shopclock.operators.joins import join_null_safe, matching
@@ -40,23 +40,34 @@ class _Folder(NamedTuple):
 
 
 class KeyedTable:
-    """The table at ``path``, with the columns of the DDL text ``schema`` and one row per ``keys``."""
+    """The table at ``path``, with the columns of ``schema`` and one row per ``keys``."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        schema: StructType | str,
         keys: Sequence[str],
         commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._stored_schema = StructType.fromDDL(f"{schema}, {WEIGHT} int, _version bigint").toNullable()
+        columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        marked = [StructField(field.name, field.dataType, metadata={"key": field.name in keys}) for field in columns]
+        self._stored_schema = StructType(marked).add(WEIGHT, "integer").add("_version", "long")
         self._commits_per_snapshot = commits_per_snapshot
         self._written: list[_Folder] = []
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table that a job has written at ``path``, with the columns and keys that its files state."""
+        names = finished_folders(spark, path)
+        if not names:
+            raise FileNotFoundError(f"{path} has no finished commit")
+        *columns, _weight, _version = spark.read.parquet(f"{path}/{max(names, key=_Folder.named)}").schema
+        return cls(spark, path, StructType(columns), [field.name for field in columns if field.metadata["key"]])
+
     def version(self) -> int | None:
         """The version of the last finished commit, or None if there is none."""
         return max((folder.version for folder in self._folders()), default=None)

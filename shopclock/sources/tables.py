@@ -40,10 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table as a stream of its files, present and future."""
+    """One table as a stream of its files, present and future. Like a batch read, it fails if there is no table."""
+    schema = read_table(spark, data_dir, table).schema
     default_limit = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     limit = spark.conf.get(BYTES_PER_BATCH_SETTING, str(default_limit))
     # By default Spark would skip a new file that is dated over a week before the newest one.
-    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d")
     # A plain path must be a folder; a pattern may match a single file too.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -70,7 +70,7 @@ def stream_opening_percentiles(
     )
     changed_areas = one_row_per_percentile(ranked, AREA)
     folder = output_dir or new_run_folder(spark, "opening_percentiles")
-    table = KeyedTable(spark, f"{folder}/opening_percentiles", changed_areas.schema.toDDL(), [*AREA, "p"])
+    table = KeyedTable(spark, f"{folder}/opening_percentiles", changed_areas.schema, [*AREA, "p"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

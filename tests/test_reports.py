@@ -105,6 +105,24 @@ def test_the_job_on_an_export_equals_the_sql_of_its_reports(spark, data_dir, tmp
     assert_rows(reports.all_reports_job(spark, data_dir), expected)
 
 
+def test_a_small_report_is_one_file_however_many_partitions_the_session_has(spark, sample_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    reports.opening_time_report(spark, sample_dir, str(tmp_path))
+    assert len(list((tmp_path / "opening-0.5.csv").glob("part-*"))) == 1
+
+
+def test_all_reports_share_one_reading_of_the_businesses(spark, export_dir, monkeypatch):
+    write_reports = reports._write_reports
+
+    def spoil_the_file_then_write(*arguments):
+        Path(export_dir, "business.json").write_text(" " * len(BUSINESS_JSON))
+        return write_reports(*arguments)
+
+    monkeypatch.setattr(reports, "_write_reports", spoil_the_file_then_write)
+    written = reports.run_reports(spark, export_dir, export_dir)
+    assert [report.read(spark).count() for report in written.values()] == [1] * 6
+
+
 def test_csv_keeps_every_text(spark, tmp_path):
     texts = [*CITIES, "  both  ", ",", '","', "\\", '\\"', "\\N", "\0", "\n", "\r", "\r\n", "\ufeff", "x" * 50_000]
     rows = [(first, last) for first in texts for last in texts]

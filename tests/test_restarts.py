@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shopclock.plans import changes
 from shopclock.runtime import STATE_STORE_ON_DISK, STATE_STORE_SETTING
@@ -66,6 +67,7 @@ def test_a_stopped_job_resumes(spark, odd_dir, tmp_path, job, growing_table, las
     add_file(data_dir, growing_table, later_rows)
     with stop_after_writing(last_written):
         job(spark, data_dir, output_dir)
+    assert not KeyedTable.existing(spark, f"{output_dir}/{last_written}").read().isEmpty()
     assert_equals_sql(job(spark, data_dir, output_dir), job, data_dir)
 
 
@@ -93,6 +95,11 @@ def test_a_backdated_file_is_read_but_its_copies_are_not_counted_again(spark, tm
     assert_rows(reviews.stream_cool_totals(spark, data_dir, data_dir), [("a", 2, 7, None)])
 
 
+def test_a_stream_refuses_a_missing_table(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        reviews.stream_cool_totals(spark, str(tmp_path))
+
+
 def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path, reviews=[review("1", "a", 2)])
     with ThreadPoolExecutor() as pool:
@@ -151,5 +158,5 @@ def test_recounts_of_unknown_reviews_are_set_aside(spark, tmp_path):
 
     merged = changes.merge_vote_updates(spark, data_dir, data_dir)
     assert_rows(merged.select("review_id", "business_id", "cool"), [("known", "a", None)])
-    set_aside = KeyedTable(spark, f"{data_dir}/unknown_recounts", SCHEMAS["vote_updates"], ["update_id"])
+    set_aside = KeyedTable.existing(spark, f"{data_dir}/unknown_recounts")
     assert_rows(set_aside.read().select("update_id", "review_id", "cool"), [(2, "stray", 3), (3, "stray", 4)])
