@@ -1,90 +1,57 @@
-"""Split a figure of each review into an effect of the business and an effect of the author."""
+"""Split a figure of each review into an effect of the business and an effect of the author.
 
-import math
+The effects minimise the squared errors of ``mean + business effect + user effect``, plus a penalty
+times the squared effects. Given the business effects, a user's best effect is what they leave
+unexplained in that user's reviews, divided by the user's *mass*: their reviews plus the penalty.
+Putting that in leaves one linear equation per business. Refitting both sides in turn instead would
+need far more steps when a few users or businesses have most of the reviews.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopclock.models.linear_system import solve
 from shopclock.models.review_graph import BUSINESS, USER, ReviewGraph, gather, review_graph
-from shopclock.runtime import checkpoint_as_table
 
 PENALTY = 5.0
 TOLERANCE = 1e-7
-MAX_STEPS = 500
 
 
 def business_effects(
     reviews: DataFrame, value: str, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each business's ``review_count`` and ``level``: the overall mean of ``value`` plus its own effect.
-
-    The effects minimise the squared errors of ``mean + business effect + user effect``, plus
-    ``penalty`` times the squared effects. Each is within ``tolerance`` of that minimum.
-
-    Given the business effects, the user effects have a closed form. Putting it in leaves one linear
-    equation per business, solved by conjugate gradients. Refitting both sides in turn would need
-    far more steps when a few users or businesses have most of the reviews.
-    """
+    """Each business's ``review_count`` and ``level``: the mean of ``value`` plus its effect, to ``tolerance``."""
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive, not {penalty}")
     known = reviews.where(F.isnotnull(value))
     with review_graph(known, F.count("*").alias("weight"), F.sum(value).alias("total")) as graph:
         mean = graph.edges[USER].agg(F.sum("total") / F.sum("weight")).first()[0]
-        solved = _solve(graph, _equations(graph, mean, penalty), penalty, tolerance)
-    return graph.with_ids(solved).select("business_id", "review_count", (F.col("effect") + mean).alias("level"))
+        solved = solve(_equations(graph, mean, penalty), partial(_multiply, graph, penalty), tolerance)
+    return graph.with_ids(solved).select("business_id", "review_count", (F.col("solution") + mean).alias("level"))
 
 
 def _equations(graph: ReviewGraph, mean: float, penalty: float) -> DataFrame:
-    """Per business, the right-hand side as ``residual``, and the ``diagonal`` and ``margin`` (sum) of its row."""
     weight = F.col("weight")
-    excess, count = F.col("total") - weight * mean, F.sum(weight)
-    users = graph.nodes(USER, (count + penalty).alias("mass"), (F.sum(excess) / (count + penalty)).alias("bias"))
-    passed_on = weight / F.col("mass")
+    excess, mass = F.col("total") - weight * mean, F.sum(weight) + penalty
+    users = graph.nodes(USER, mass.alias("mass"), (F.sum(excess) / mass).alias("user_effect"))
+    absorbed = weight / F.col("mass")
     return gather(
         graph.send(users, USER),
         BUSINESS,
-        count.alias("review_count"),
-        (F.sum(weight * (1 - passed_on)) + penalty).alias("diagonal"),
-        ((F.sum(passed_on) + 1) * penalty).alias("margin"),
-        F.sum(excess - weight * F.col("bias")).alias("residual"),
+        F.sum(weight).alias("review_count"),
+        F.sum(excess - weight * F.col("user_effect")).alias("target"),
+        (F.sum(weight * (1 - absorbed)) + penalty).alias("diagonal"),
+        ((F.sum(absorbed) + 1) * penalty).alias("margin"),
     )
 
 
-def _solve(graph: ReviewGraph, equations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989): one job per step.
-
-    The matrix is diagonally dominant, so no effect is off by more than the largest residual / margin.
-    """
-    residual, product = F.col("residual"), F.col("product")
-    guess = residual / F.col("diagonal")
-    state = checkpoint_as_table(equations).withColumns(dict.fromkeys(("effect", "direction", "moved"), F.lit(0.0)))
-    last_norm, step = math.inf, 1.0
-    for _ in range(MAX_STEPS):
-        state = checkpoint_as_table(_with_product(graph, state.withColumn("guess", guess), penalty))
-        norm, curvature, error = state.agg(
-            F.sum(residual * guess), F.sum(product * guess), F.max(F.abs(residual) / F.col("margin"))
-        ).first()
-        if error is None or error <= tolerance:
-            return state
-        momentum, last_norm = norm / last_norm, norm
-        step = norm / (curvature - momentum * norm / step)
-        direction, moved = guess + F.col("direction") * momentum, product + F.col("moved") * momentum
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "moved": moved,
-                "effect": F.col("effect") + direction * step,
-                "residual": residual - moved * step,
-            }
-        )
-    raise RuntimeError(f"the effects did not settle to within {tolerance} in {MAX_STEPS} steps")
-
-
-def _with_product(graph: ReviewGraph, state: DataFrame, penalty: float) -> DataFrame:
-    """Add the ``product`` of the matrix with the column ``guess``: a trip to the users and back."""
-    weight, guess = F.col("weight"), F.col("guess")
-    absorbed = (F.sum(weight * guess) / (F.sum(weight) + penalty)).alias("absorbed")
-    users = gather(graph.send(state.select(BUSINESS, "degree", "guess"), BUSINESS), USER, absorbed)
-    returned = graph.send(users, USER).groupBy(BUSINESS).agg(F.sum(weight * F.col("absorbed")).alias("back"))
-    product = (F.col("review_count") + penalty) * guess - F.col("back")
-    return state.join(returned, BUSINESS).withColumn("product", product).drop("guess", "back")
+def _multiply(graph: ReviewGraph, penalty: float, businesses: DataFrame) -> DataFrame:
+    """The matrix is never built, as it pairs all businesses of a user. Its product is a trip there and back."""
+    weight, vector = F.col("weight"), F.col("vector")
+    absorbed = (F.sum(weight * vector) / (F.sum(weight) + penalty)).alias("absorbed")
+    users = gather(graph.send(businesses.select(BUSINESS, "degree", "vector"), BUSINESS), USER, absorbed)
+    returned = graph.send(users, USER).groupBy(BUSINESS).agg(F.sum(weight * F.col("absorbed")).alias("returned"))
+    product = (F.col("review_count") + penalty) * vector - F.col("returned")
+    return businesses.join(returned, BUSINESS).withColumn("product", product).drop("returned")

@@ -83,18 +83,15 @@ def _linked_cells(members: DataFrame, cells: DataFrame, grid: geo.Grid, probes:
     while True:
         compared = checkpoint(_compare(pairs, patches, grid.metres))
         links.append(compared.where("is_linked").select(*_CELL_PAIR).distinct())
-        doubtful = compared.where("NOT is_linked").drop("is_linked")
+        doubtful = compared.where("NOT is_linked").drop("is_linked").join(links[-1], _CELL_PAIR, "left_anti")
         if doubtful.isEmpty() or side < _RESOLUTION:
             return reduce(DataFrame.union, links).toDF("one", "other")
 
-        doubtful = checkpoint_as_table(doubtful.join(links[-1], _CELL_PAIR, "left_anti"))
+        doubtful = checkpoint_as_table(doubtful)
         side /= 4
         members = checkpoint_as_table(_cut_patches(members, patches, doubtful, side))
         patches = checkpoint(_patches(members, probes, F.first("parent").alias("parent")))
-        pairs = doubtful
-        for end in ("one", "other"):
-            parts = patches.select(F.col("parent").alias(end), "patch")
-            pairs = pairs.join(parts, end).drop(end).withColumnRenamed("patch", end)
+        pairs = _pairs_of_parts(doubtful, patches)
 
 
 def _compare(pairs: DataFrame, patches: DataFrame, metres: float) -> DataFrame:
@@ -122,3 +119,11 @@ def _cut_patches(members: DataFrame, patches: DataFrame, doubtful: DataFrame, si
     cube = F.array("cell", *(F.floor(F.col(f"position.{axis}") / side) for axis in geo.AXES))
     remaining = join_group_summary(members, sizes, ["patch"], size="size", spread_by="_spread").where("count > 0")
     return remaining.select("cell", "position", "_spread", F.col("patch").alias("parent"), cube.alias("patch"))
+
+
+def _pairs_of_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace both patches of each pair by their parts, of which a patch has a few dozen at most."""
+    for end in ("one", "other"):
+        parts_by_parent = parts.select(F.col("parent").alias(end), "patch")
+        pairs = pairs.join(parts_by_parent, end).drop(end).withColumnRenamed("patch", end)
+    return pairs

@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopclock.runtime import shuffle_partitions
+from shopclock.runtime import cached, shuffle_partitions
 
 
 def time_cuts(rows: DataFrame, time: str, count: int) -> list[int]:
@@ -22,12 +22,14 @@ def deliveries_after(updates: DataFrame, merged_until: int | None, count: int) -
     """Split the updates received after ``merged_until`` into up to ``count`` deliveries, oldest first.
 
     Yields each with the end of its span of ``received_at`` in microseconds, where a later run resumes.
+    A delivery is cached while it is in use. Spark then knows its true size, and looks a small one up
+    in a stored table without shuffling that table.
     """
-    received = F.unix_micros("received_at")
-    pending = updates if merged_until is None else updates.where(received > merged_until)
+    pending = updates if merged_until is None else updates.where(F.unix_micros("received_at") > merged_until)
     for cut in time_cuts(pending, "received_at", count):
         is_due = F.col("received_at") <= F.timestamp_micros(F.lit(cut))
-        yield cut, pending.where(is_due)
+        with cached(pending.where(is_due)) as delivery:
+            yield cut, delivery
         pending = updates.where(~is_due)
 
 

@@ -12,6 +12,7 @@ from shopclock.operators.percentiles import value_percentiles
 from shopclock.operators.ranking import best_per_group, rank_in_group, top_per_group
 from shopclock.operators.votes import vote_sum, vote_totals, with_votes_or_zero
 from shopclock.plans.inputs import read_cool_listings, read_open_listings
+from shopclock.runtime import checkpoint
 from shopclock.sources.tables import read_table
 
 
@@ -32,7 +33,7 @@ def coolest_per_city(spark: SparkSession, data_dir: str, count: int = 3) -> Data
 def coolest_ties(spark: SparkSession, data_dir: str, closed_day: str = "sunday") -> DataFrame:
     """The businesses that tie for first place in the coolest-business report; ``chosen`` marks its pick."""
     competitors = closed_on(read_cool_listings(spark, data_dir), closed_day)
-    scored = competitors.select("business_id", *AREA, "cool_count")
+    scored = checkpoint(competitors.select("business_id", *AREA, "cool_count"))
     levels = scored.groupBy(*AREA, "cool_count").agg(F.count("*").alias("tied"), F.min("business_id").alias("pick"))
     best_first = Window.partitionBy(*AREA).orderBy(F.desc("cool_count"))
     with_top = levels.withColumn("is_top", F.row_number().over(best_first) == 1)
@@ -110,7 +111,7 @@ def coolest_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def cool_rank_and_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open business's rank by cool votes in its city, and its share of the city's cool votes."""
     listings = read_open_listings(spark, data_dir).select("business_id", *CITY)
-    scored = with_votes_or_zero(listings, read_table(spark, data_dir, "reviews"))
+    scored = checkpoint(with_votes_or_zero(listings, read_table(spark, data_dir, "reviews")))
     return rank_in_group(scored, CITY, "cool_count").select(
         "business_id",
         *CITY,

@@ -66,7 +66,7 @@ class KeyedTable:
         if not names:
             raise FileNotFoundError(f"{path} has no finished commit")
         *columns, _weight, _version = spark.read.parquet(f"{path}/{max(names, key=_Folder.named)}").schema
-        return cls(spark, path, StructType(columns), [field.name for field in columns if field.metadata["key"]])
+        return cls(spark, path, StructType(columns), [field.name for field in columns if field.metadata.get("key")])
 
     def version(self) -> int | None:
         """The version of the last finished commit, or None if there is none."""

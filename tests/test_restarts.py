@@ -67,7 +67,8 @@ def test_a_stopped_job_resumes(spark, odd_dir, tmp_path, job, growing_table, las
     add_file(data_dir, growing_table, later_rows)
     with stop_after_writing(last_written):
         job(spark, data_dir, output_dir)
-    assert not KeyedTable.existing(spark, f"{output_dir}/{last_written}").read().isEmpty()
+    stopped = KeyedTable.existing(spark, f"{output_dir}/{last_written}")
+    assert stopped.read().groupBy(*stopped.keys).count().select("count").distinct().collect() == [(1,)]
     assert_equals_sql(job(spark, data_dir, output_dir), job, data_dir)
 
 
