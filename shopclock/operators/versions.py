@@ -12,6 +12,8 @@ from shopclock.runtime import cached, shuffle_partitions
 
 def time_cuts(rows: DataFrame, time: str, count: int) -> list[int]:
     """The last instants, in microseconds, of up to ``count`` spans of ``time`` with about equally many rows."""
+    if count < 1:
+        raise ValueError(f"need at least one span of {time}, not {count}")
     micros = F.unix_micros(time)
     shares = [part / count for part in range(1, count + 1)]
     cuts, last = rows.agg(F.percentile_approx(micros, shares), F.max(micros)).first()

@@ -5,8 +5,6 @@ of ``received_at``, and commit after each. Run again with the same ``output_dir`
 the last commit. The result is the same however the updates are split, repeated or delayed.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from shopclock.plans.stored_listings import (
     open_listing_changes,
     open_listing_table,
 )
-from shopclock.runtime import checkpoint, new_run_folder, run_together
+from shopclock.runtime import checkpoint, new_run_folder
 from shopclock.sinks.keyed_table import START, KeyedTable
 from shopclock.sinks.parquet_tables import replace_table
 from shopclock.sources.tables import SCHEMAS, read_table
@@ -70,8 +68,9 @@ def merge_vote_updates(
     votes.commit(START, starting.distinct())
 
     recounts = read_table(spark, data_dir, "vote_updates")
-    set_aside = partial(_set_aside_unknown_recounts, unknown, recounts, votes.read())
-    run_together(spark, [partial(_merge_recounts, votes, recounts, deliveries), set_aside])
+    _set_aside_unknown_recounts(unknown, recounts, votes)
+    for version, delivery in deliveries_after(recounts, votes.version(), deliveries):
+        _merge_recounts(votes, version, delivery)
     return votes.read().drop("update_id")
 
 
@@ -81,7 +80,7 @@ def refresh_time_percentiles(
     """Keep the opening and closing percentiles per postal area current in the table ``time_percentiles``.
 
     The stored rows also carry their area's histogram of times. A delivery corrects the histograms
-    by the listings that it changes, so no other listing is read again, even in the largest area.
+    by the listings that it changes, so no other listing is counted again, even in the largest area.
     """
     path = f"{output_dir or new_run_folder(spark, 'refresh_percentiles')}/time_percentiles"
     listings = open_listing_table(spark, data_dir, f"{path}_listings")
@@ -141,23 +140,25 @@ def coolest_winner_changes(spark: SparkSession, data_dir: str, closed_day: str =
     )
 
 
-def _merge_recounts(votes: KeyedTable, recounts: DataFrame, deliveries: int) -> None:
-    for version, delivery in deliveries_after(recounts, votes.version(), deliveries):
-        updates = delivery.withColumn("business_id", F.lit(None))
-        changed = newest_beside_stored(votes.lookup(updates), updates, "review_id", RECOUNT_ORDER)
-        recounted = F.col("new").withField("business_id", F.col("old.business_id")).alias("recounted")
-        votes.commit(version, changed.where("old IS NOT NULL").select(recounted).select("recounted.*"))
+def _merge_recounts(votes: KeyedTable, version: int, recounts: DataFrame) -> None:
+    """Commit the recounts that are newer than the stored votes. A review keeps its business."""
+    updates = recounts.withColumn("business_id", F.lit(None))
+    changed = newest_beside_stored(votes.lookup(updates), updates, "review_id", RECOUNT_ORDER)
+    recounted = F.col("new").withField("business_id", F.col("old.business_id")).alias("recounted")
+    votes.commit(version, changed.where("old IS NOT NULL").select(recounted).select("recounted.*"))
 
 
-def _set_aside_unknown_recounts(unknown: KeyedTable, recounts: DataFrame, reviews: DataFrame) -> None:
+def _set_aside_unknown_recounts(unknown: KeyedTable, recounts: DataFrame, votes: KeyedTable) -> None:
+    """Merging never adds a review, so one pass sorts out the recounts of all pending deliveries."""
     for version, pending in deliveries_after(recounts, unknown.version(), 1):
-        known = matching(reviews, pending, ["review_id"]).select("review_id", F.lit(True).alias("is_known"))
+        known = votes.lookup(pending).select("review_id", F.lit(True).alias("is_known"))
         recounted = checkpoint(pending.groupBy("review_id").count().join(known, "review_id", "left"))
         rows = join_group_summary(pending.distinct(), recounted, ["review_id"], "count", spread_by="update_id")
         unknown.commit(version, rows.where("is_known IS NULL"))
 
 
 def _catch_up_percentiles(percentiles: KeyedTable, listings: KeyedTable) -> None:
+    """Bring the percentiles to the version of the listings, however far a stop has left them behind."""
     changes = open_listing_changes(listings, since=percentiles.version())
     touched = matching(percentiles.read().where(F.col("p") == MEDIAN_AND_P95[0]), changes, AREA)
     keys = ["kind", *AREA]

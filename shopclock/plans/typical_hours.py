@@ -32,19 +32,13 @@ def time_percentiles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_area = time_histogram(read_open_listings(spark, data_dir), AREA)
     # One shuffle by place serves both the ranking and the pairing of openings with closings.
     per_place = roll_up_places(per_area, WEEKDAYS, within=["kind", "time"]).repartition(*place)
-    weeks = (
-        rank_histogram(per_place, ["kind", *place], "time", WEEKDAYS)
-        .groupBy(*place)
-        .agg(
-            *(
-                F.array(*(_of_kind(kind, F.get(day, i)) for day in WEEKDAYS)).alias(f"{kind}_{name}")
-                for kind in OPENING_AND_CLOSING
-                for i, name in enumerate(("p50", "p95"))
-            )
-        )
+    ranked = rank_histogram(per_place, ["kind", *place], "time", WEEKDAYS)
+    times = (
+        schedule.padded(_of_kind(kind, F.get("times", i))).alias(f"{kind}_{name}")
+        for kind in OPENING_AND_CLOSING
+        for i, name in enumerate(("p50", "p95"))
     )
-    times = (schedule.padded(F.get(time, "day")).alias(time) for time in weeks.columns[len(place) :])
-    return by_day(weeks, F.lit(list(WEEKDAYS))).select(*place, "weekday", *times)
+    return weekday_rows(ranked, "times").groupBy(*place, "weekday").agg(*times)
 
 
 def state_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +46,12 @@ def state_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The figures are exact. Times have so few values that counting them is cheaper than a quantile sketch.
     """
-    in_minutes = time_histogram(read_open_listings(spark, data_dir), ["state"]).withColumn(
-        "time", schedule.minutes(F.col("time"))
-    )
     keys = ["state", "weekday", "kind"]
-    histogram = weekday_rows(in_minutes, "ranked").where("time IS NOT NULL AND ranked > 0")
+    histogram = (
+        weekday_rows(time_histogram(read_open_listings(spark, data_dir), ["state"]), "ranked")
+        .where("time IS NOT NULL AND ranked > 0")
+        .withColumn("time", schedule.minutes(F.col("time")))
+    )
     return rank_histogram(histogram, keys, "time", ["ranked"]).select(
         *keys,
         F.col("ranked_total").alias("time_count"),

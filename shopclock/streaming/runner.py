@@ -14,7 +14,8 @@ def run_stream(
     as ``"1 minute"``, it keeps looking for more until the query is stopped.
 
     Progress and state are kept in ``<table_path>_checkpoint``. After a stop Spark repeats the
-    unfinished batch under the same number, so ``store`` must be safe to repeat.
+    unfinished batch under the same number, so ``store`` must be safe to repeat. Reading a batch is what
+    advances the streaming state, so ``store`` must read all of it even if it has nothing left to write.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
