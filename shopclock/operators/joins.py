@@ -53,10 +53,10 @@ def assign_slices(
 ) -> DataFrame:
     """Give each row a slice of its group, by a hash of ``spread_by``. Small groups have only slice 0."""
     crowded = (
-        summary.select(*keys, slice_count(summary, size).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
+        summary.where(slice_count(summary, size) > 1)
+        .orderBy(F.desc(size), *keys)
         .limit(MAX_SLICED_GROUPS)
+        .select(*keys, slice_count(summary, size).alias("_slices"))
     )
     return (
         join_null_safe(rows, F.broadcast(crowded), keys, "left")

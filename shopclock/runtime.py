@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shopclock.sinks.folders import remove_folder, remove_folder_on_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -75,14 +77,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, for loops whose steps join a result with itself.
+    """Like :func:`checkpoint`, but as a Parquet table, which lasts until the application ends.
 
-    A plain checkpoint keeps the optimizer's size estimate. Each such join squares it, until planning
-    is all arithmetic on huge numbers. A table has a true size.
+    A plain checkpoint keeps the optimizer's size estimate. A table has a true size, so Spark can tell
+    whether it is small enough to broadcast, and readers fetch only the columns that they need.
     """
-    path = new_run_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return LoopState().advance(rows)
+
+
+class LoopState:
+    """The state of a loop, as a table in the shared folder. Only the latest step is kept."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the new state. They may derive from the old state, which can't be read afterwards."""
+        spark = rows.sparkSession
+        superseded, self._path = self._path, new_run_folder(spark, "step")
+        rows.write.parquet(self._path)
+        remove_folder_on_exit(spark, self._path)
+        if superseded:
+            remove_folder(spark, superseded)
+        return spark.read.schema(rows.schema).parquet(self._path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new path in the shared folder, for files that nothing reads after the block."""
+    path = new_run_folder(spark, job)
+    try:
+        yield path
+    finally:
+        remove_folder(spark, path)
 
 
 @contextmanager

@@ -25,3 +25,9 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote earlier in this run."""
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
+
+
+def remove_folder_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that the caller has just written removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
