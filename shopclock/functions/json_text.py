@@ -1,5 +1,7 @@
 """Strict reading of JSON lines, built on ``from_json``."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# Names that no line can guess, and so none can forge.
+_END_KEY, _NUMBER_START, _NUMBER_END = (f"~{secrets.token_hex(10)}" for _ in range(3))
+
 # The tokens of JSON text. The captured part of each is what remains of it in an outline.
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _KEY = rf'"(?<!: ?")({_STRING_BODY})"(?=\s*+:)'
@@ -40,17 +45,36 @@ def parse_object(line: Column, struct_type: str) -> Column:
     ``from_json`` ignores whatever follows the first value. The line is therefore read inside an
     envelope, whose last key is reached only if the line holds exactly one value.
     """
-    envelope = F.concat(F.lit('{"envelope":{"line":'), line, F.lit(',"end of line":null}}'))
+    envelope = F.concat(F.lit('{"envelope":{"line":'), line, F.lit(f',"{_END_KEY}":null}}}}'))
 
     def unwrap(parsed: Column) -> Column:
         content = parsed["envelope"]
-        is_intact = F.isnull(parsed["damaged"]) & (F.map_keys(content) == F.lit(["line", "end of line"]))
+        is_intact = F.isnull(parsed["damaged"]) & (F.map_keys(content) == F.lit(["line", _END_KEY]))
         return F.when(is_intact, content["line"])
 
     schema = f"envelope map<string, {struct_type}>, damaged string"
     return once(F.from_json(envelope, schema, _STRICT), unwrap)
 
 
+def may_be_respelled(values: Column) -> Column:
+    """Whether any of an array of values that were read as text may hold a number in other than its own spelling.
+
+    ``from_json`` reads ``1.50`` as ``1.5``, ``1e3`` as ``1000.0`` and ``-0`` as ``0``, inside arrays and objects too.
+    """
+    return F.exists(values, lambda value: F.left(value, F.lit(12)).rlike(r'^(?:\[|\{"|-?\d++\.\d|0\z|"-?Infinity")'))
+
+
+def numbers_as_strings(json: Column) -> Column:
+    """Valid JSON with each number wrapped in a string, which keeps its spelling until :func:`unwrap_numbers`."""
+    up_to_number = rf'\G((?:{_STRING}|[^"\d-])*+)([-\d][-+.\deE]*+)'
+    return F.regexp_replace(json, up_to_number, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
+
+
+def unwrap_numbers(text: Column) -> Column:
+    """A value of :func:`numbers_as_strings` that was read as text, with its numbers as they were written."""
+    return F.regexp_replace(text, f'"?{_NUMBER_START}|{_NUMBER_END}"?', "")
+
+
 def outline(json: Column) -> Column:
     """Valid JSON with its keys kept and each string or number reduced to a *mark* of its type.
 
@@ -71,7 +95,11 @@ def type_name(mark: Column) -> Column:
 
 def last_entries(parsed_map: Column) -> Column:
     """The entries of a map from ``from_json``, keeping only the last value of a repeated key."""
-    keys, entries = F.map_keys(parsed_map), F.map_entries(parsed_map)
+    return last_of_each_key(F.map_entries(parsed_map), F.map_keys(parsed_map))
+
+
+def last_of_each_key(entries: Column, keys: Column) -> Column:
+    """Of an array of structs with a ``key``, those whose key doesn't come again in ``keys``, the array of all keys."""
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])

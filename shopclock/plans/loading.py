@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA
-from shopclock.functions import utc
+from shopclock.functions import attribute_text, utc
+from shopclock.functions.evaluation import pinned
 from shopclock.runtime import cached, new_run_folder
+from shopclock.sinks.folders import remove_folder_on_exit
 from shopclock.sinks.parquet_tables import replace_table, write_folder
 from shopclock.sources import exports
 from shopclock.sources.json_lines import parse_lines, rejected
@@ -13,15 +15,13 @@ from shopclock.sources.json_lines import parse_lines, rejected
 
 def read_businesses_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ``business.json`` as the reports read it: typed rows with a column per weekday."""
-    path = exports.unpack_export(spark, data_dir, "business", new_run_folder(spark, "export"))
-    businesses = exports.read_businesses(spark, path)
+    businesses = exports.read_businesses(spark, _unpacked(spark, data_dir, "business"))
     return businesses.select(F.col("business_id").alias("id"), "is_open", *AREA, "hours.*")
 
 
 def read_reviews_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ``review.json`` as the reports read it: id, business and cool votes."""
-    path = exports.unpack_export(spark, data_dir, "review", new_run_folder(spark, "export"))
-    return exports.read_reviews(spark, path).withColumnRenamed("review_id", "id")
+    return exports.read_reviews(spark, _unpacked(spark, data_dir, "review")).withColumnRenamed("review_id", "id")
 
 
 def load_business_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,6 +39,25 @@ def load_business_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored.drop("attributes")
 
 
+def load_business_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the attributes on each business's last accepted line into ``business_attributes.parquet``.
+
+    A row has one ``value``, without quotes, and in ``item`` its key if the attribute is a dictionary. Null and
+    ``None`` give no row. An unreadable attribute gets a row of nulls, and goes with its text to
+    ``unreadable_attributes.parquet``. A load replaces both, so loading the same export again changes nothing.
+    """
+    folder = output_dir or new_run_folder(spark, "load_attributes")
+    attributes = exports.latest_attributes(exports.read_archived_lines(spark, data_dir, "business"))
+    entries = F.when(F.col("is_string"), attribute_text.decode(F.col("text")))
+    with cached(attributes.withColumn("entries", pinned(entries))) as decoded:
+        unreadable = decoded.where("entries IS NULL").select("business_id", "attribute", "text")
+        write_folder(unreadable, f"{folder}/unreadable_attributes.parquet")
+        values = decoded.where("entries IS NULL OR size(entries) > 0").select(
+            "business_id", "attribute", F.inline_outer("entries").alias("item", "value")
+        )
+        return replace_table(values, f"{folder}/business_attributes.parquet")
+
+
 def load_review_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last accepted line of each review in ``loaded_reviews.parquet``, partitioned by year.
 
@@ -51,3 +70,11 @@ def load_review_table(spark: SparkSession, data_dir: str, output_dir: str | None
         write_folder(rejected(parsed), f"{folder}/rejected_review_lines.parquet")
         reviews = exports.latest_reviews(parsed).withColumn("review_year", F.year(utc.date_of(F.col("date"))))
         return replace_table(reviews, f"{folder}/loaded_reviews.parquet", partition_by=["review_year"])
+
+
+def _unpacked(spark: SparkSession, data_dir: str, source: str) -> str:
+    """The path of the archived export as files again, which last until the application ends."""
+    folder = new_run_folder(spark, "export")
+    path = exports.unpack_export(spark, data_dir, source, folder)
+    remove_folder_on_exit(spark, folder)
+    return path

@@ -1,6 +1,8 @@
 """The raw export: the JSON-lines files ``business.json`` and ``review.json``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import HOURS_TYPE, WEEKDAYS
@@ -52,6 +54,10 @@ FULL_BUSINESS_FORMAT = RecordFormat(
     strict=("is_open", "hours"),
     required=("business_id",),
 )
+ATTRIBUTES_FORMAT = replace(
+    FULL_BUSINESS_FORMAT,
+    fields={key: FULL_BUSINESS_FORMAT.fields[key] for key in ("business_id", "is_open", "hours", "attributes")},
+)
 FULL_REVIEW_FORMAT = RecordFormat(
     fields={
         "review_id": "string",
@@ -106,6 +112,20 @@ def latest_businesses(parsed: DataFrame) -> DataFrame:
     return _as_listings(latest).withColumn("attributes", attributes)
 
 
+def latest_attributes(lines: DataFrame) -> DataFrame:
+    """From each business's last accepted line, a row per non-null ``attribute`` with its ``text`` and ``is_string``."""
+    outlined = F.from_json(json_text.outline(F.col("line")), "attributes string")["attributes"]
+    parsed = parse_lines(lines.withColumn("marks", F.from_json(outlined, "map<string, string>")), ATTRIBUTES_FORMAT)
+    latest = latest_per_key(accepted(parsed, "line_id", "marks"), ["business_id"], ["line_id"])
+
+    def described(entry: Column, mark: Column) -> Column:
+        is_string = json_text.has_type(mark["value"], "string").alias("is_string")
+        return F.struct(entry["key"].alias("attribute"), entry["value"].alias("text"), is_string)
+
+    entries, marks = (json_text.last_entries(F.col(name)) for name in ("attributes", "marks"))
+    return latest.select("business_id", F.inline_outer(F.zip_with(entries, marks, described))).where("text IS NOT NULL")
+
+
 def latest_reviews(parsed: DataFrame) -> DataFrame:
     """Each review as its last accepted line states it, from numbered lines parsed in the full format."""
     latest = latest_per_key(accepted(parsed, "line_id"), ["review_id"], ["line_id"]).drop("line_id")
@@ -113,21 +133,19 @@ def latest_reviews(parsed: DataFrame) -> DataFrame:
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The table ``<source>_lines``, ready for parsing on all cores.
-
-    A small table of a few files may have only one row group each, and so be read by as few tasks.
-    Parsing costs far more than a shuffle, so such a table is spread first. Larger ones stay in place.
-    """
-    lines, cores = read_table(spark, data_dir, f"{source}_lines"), spark.sparkContext.defaultParallelism
-    if len(lines.inputFiles()) < cores and lines.rdd.getNumPartitions() <= cores:
-        return lines.repartition(cores, "line_id")
-    return lines
+    """The numbered lines of ``<source>.json``, from the table ``<source>_lines``."""
+    return read_table(spark, data_dir, f"{source}_lines")
 
 
 def unpack_export(spark: SparkSession, data_dir: str, source: str, export_dir: str) -> str:
-    """Write the lines archived in the table ``<source>_lines`` back out as ``<source>.json``."""
-    path = f"{export_dir}/{source}.json"
-    read_archived_lines(spark, data_dir, source).select("line").write.text(path)
+    """Write the lines archived in the table ``<source>_lines`` back out as ``<source>.json``.
+
+    Readers drop a byte-order mark at the start of a file, and any line may start a part file. A line
+    that begins with one therefore gets a space in front, so that it is as invalid there as anywhere.
+    """
+    path, line = f"{export_dir}/{source}.json", F.col("line")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
+    read_archived_lines(spark, data_dir, source).select(guarded).write.text(path)
     return path
 
 

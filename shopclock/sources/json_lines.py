@@ -1,5 +1,6 @@
 """Turn lines of JSON into typed records, telling for each bad line what is wrong with it."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ class RecordFormat:
 
     Attributes:
         fields: Spark type by key. A ``string`` field takes any value, as its JSON text if need be.
-            In other fields a value of another type reads as null.
+            In other fields a value of another type reads as null. Structs and maps hold strings.
         strict: Keys where a value of another type rejects the line, in the order they are checked.
         required: Keys where a missing or null value rejects the line.
     """
@@ -34,7 +35,8 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     lines keep their text, so that the result is cheap to cache.
 
     Nearly all lines fit the schema and are parsed once. Only the others are read again, to tell
-    broken JSON from a mistyped value and to save the values that are sound.
+    broken JSON from a mistyped value, to save the values that are sound, and to keep the spelling of
+    numbers in text fields.
     """
     line = F.col("line")
     reading = F.coalesce(_read_well_typed(line, record_format), _read_leniently(line, record_format))
@@ -64,14 +66,19 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def _read_well_typed(line: Column, record_format: RecordFormat) -> Column:
-    parsed = json_text.parse_object(line, _struct_type(record_format.fields))
-    return once(parsed, lambda record: F.when(record.isNotNull(), _reading(record, {})))
+    def keep_if_exact(record: Column) -> Column:
+        texts = F.concat(*(_texts_in(record[key], data_type) for key, data_type in record_format.fields.items()))
+        is_doubtful = F.coalesce(json_text.may_be_respelled(texts), F.lit(False))
+        return F.when(record.isNotNull() & ~is_doubtful, _reading(record, {}))
+
+    return once(json_text.parse_object(line, _struct_type(record_format.fields)), keep_if_exact)
 
 
 def _read_leniently(line: Column, record_format: RecordFormat) -> Column:
     as_text = _struct_type(dict.fromkeys(record_format.fields, "string"))
 
-    def convert(texts: Column, marks: Column) -> Column:
+    def convert(both: Column) -> Column:
+        texts, marks = both[0], both[1]
         values = {
             key: _value_if_typed(texts[key], marks[key], data_type)
             for key, data_type in record_format.fields.items()
@@ -79,11 +86,9 @@ def _read_leniently(line: Column, record_format: RecordFormat) -> Column:
         is_mistyped = {key: F.isnotnull(texts[key]) & F.isnull(values[key]) for key in record_format.strict}
         return _reading(F.struct(*(value.alias(key) for key, value in values.items())), is_mistyped)
 
-    def convert_if_valid(texts: Column) -> Column:
-        outlined = F.from_json(json_text.outline(line), as_text)
-        return F.when(texts.isNotNull(), once(outlined, lambda marks: convert(texts, marks)))
-
-    return once(json_text.parse_object(line, as_text), convert_if_valid)
+    forms = json_text.numbers_as_strings(line), json_text.outline(line)
+    is_valid = json_text.parse_object(line, as_text).isNotNull()
+    return F.when(is_valid, once(F.array(*(F.from_json(form, as_text) for form in forms)), convert))
 
 
 def _reading(record: Column, is_mistyped: Mapping[str, Column]) -> Column:
@@ -98,13 +103,31 @@ def _struct_type(fields: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"{key}: {data_type}" for key, data_type in fields.items()) + ">"
 
 
-def _value_if_typed(text: Column, mark: Column, data_type: str) -> Column:
+def _field_names(struct_type: str) -> list[str]:
+    return re.findall(r"(\w+):", struct_type)
+
+
+def _texts_in(value: Column, data_type: str) -> Column:
+    """The array of all that a field has read as text."""
+    if data_type.startswith("map<"):
+        return F.coalesce(F.map_values(value), F.array())
+    return F.array(value) if data_type == "string" else F.array(*(value[name] for name in _field_names(data_type)))
+
+
+def _value_if_typed(wrapped: Column, mark: Column, data_type: str) -> Column:
+    text = json_text.unwrap_numbers(wrapped)
     if data_type == "string":
         return text
     if data_type == "bigint":
         return F.when(json_text.has_type(mark, "integer"), text.try_cast(data_type))
     if data_type == "double":
         return F.when(json_text.has_type(mark, "integer", "decimal"), text.try_cast(data_type))
-    if data_type.startswith(("struct<", "map<")):
-        return F.when(json_text.has_type(mark, "object"), F.from_json(text, data_type))
-    raise ValueError(f"unsupported field type: {data_type}")
+    if not data_type.startswith(("struct<", "map<")):
+        raise ValueError(f"unsupported field type: {data_type}")
+
+    def unwrap_members(members: Column) -> Column:
+        if data_type.startswith("map<"):
+            return F.transform_values(members, lambda _, member: json_text.unwrap_numbers(member))
+        return F.struct(*(json_text.unwrap_numbers(members[name]).alias(name) for name in _field_names(data_type)))
+
+    return F.when(json_text.has_type(mark, "object"), once(F.from_json(wrapped, data_type), unwrap_members))

@@ -51,7 +51,7 @@ ODD_LINES = [
     *('{"co\\u006Fl":3}', '{"cool"\t:\r 4}', '{"cool":0,"cool":5}', '{"cool":0,"x":{"cool":6}}', '{"cool":-0}'),
 ]
 ODD_VALUES = [
-    *("null", "true", "0", "-7", "1.5", "2.0", '"2"', '""', '"yes"', '"NaN"', "[]", "[1,2]", "{}", '{"a":{"b":1}}'),
+    *("null", "true", "0", "-7", "1.50", "2e0", '"2"', '""', '"yes"', '"NaN"', "[]", "[1,2]", "{}", '{"a":{"b":1}}'),
     *("9223372036854775808", '"{\\"Monday\\":\\"9:0-22:0\\"}"', '{"Monday":5,"sunday":"x","Friday":null}'),
     *('"caf\\u00e9 \\ud83c\\udf19 a\\/b\\n"', '"2021-02-30 10:00:00"', '"2021-03-04"', '"2021-03-04 24:00:00"'),
 ]

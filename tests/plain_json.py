@@ -8,6 +8,21 @@ from shopclock.domain import WEEKDAYS
 from tests.tables import read_rows
 
 
+class WrittenDecimal(float):
+    """A decimal number that remembers how the line spelled it."""
+
+    def __init__(self, spelling: str) -> None:
+        self.spelling = spelling
+
+
+def json_text(value) -> str:
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(member)}" for key, member in value.items()) + "}"
+    return value.spelling if isinstance(value, WrittenDecimal) else json.dumps(value)
+
+
 def is_long(value) -> bool:
     return type(value) is int and -(2**63) <= value < 2**63
 
@@ -27,7 +42,7 @@ def parse(line: str) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(line, parse_constant=refuse)
+        value = json.loads(line, parse_float=WrittenDecimal, parse_constant=refuse)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -49,7 +64,7 @@ def accepted_records(data_dir: str, source: str) -> dict[int, dict]:
 
 def texts(record: dict, *keys: str) -> list[str | None]:
     values = (record.get(key) for key in keys)
-    return [v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":")) for v in values]
+    return [v if v is None or isinstance(v, str) else json_text(v) for v in values]
 
 
 def longs(record: dict, *keys: str) -> list[int | None]:
@@ -57,7 +72,7 @@ def longs(record: dict, *keys: str) -> list[int | None]:
 
 
 def doubles(record: dict, *keys: str) -> list[float | None]:
-    return [float(record[key]) if type(record.get(key)) in (int, float) else None for key in keys]
+    return [float(record[key]) if type(record.get(key)) in (int, WrittenDecimal) else None for key in keys]
 
 
 def is_open(record: dict) -> bool | None:
@@ -78,3 +93,16 @@ def date(record: dict) -> datetime | None:
         return datetime(*map(int, re.findall(r"\d+", text)), tzinfo=timezone.utc)
     except ValueError:
         return None
+
+
+def attribute_entries(value) -> list[tuple]:
+    """An attribute's items and values, found by cutting its text into tokens and looking at their sequence."""
+    if not isinstance(value, str):
+        return [] if value is None else [(None, None)]
+    tokens = re.findall(r"(u?'[^'\\]*'|[A-Za-z0-9]+)|([^ ])", value)
+    shape, scalars = "".join(other or "s" for _, other in tokens), [scalar for scalar, _ in tokens if scalar]
+    if shape not in ("s", "{" + ",".join(["s:s"] * (len(scalars) // 2)) + "}"):
+        return [(None, None)]
+    bare = [scalar.split("'")[1] if "'" in scalar else scalar for scalar in scalars]
+    last = {None: 0} if shape == "s" else {bare[i - 1]: i for i in range(1, len(bare), 2)}
+    return [(item, bare[i]) for item, i in last.items() if scalars[i] != "None"]

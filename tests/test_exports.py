@@ -1,5 +1,6 @@
 """The jobs on the raw export agree with reading it line by line in plain Python."""
 
+import json
 import logging
 from collections import Counter, defaultdict
 
@@ -18,7 +19,7 @@ JSON_TYPES = {
     type(None): "null",
     bool: "boolean",
     int: "integer",
-    float: "decimal",
+    plain.WrittenDecimal: "decimal",
     str: "string",
     list: "array",
     dict: "object",
@@ -69,6 +70,69 @@ def test_all_weekdays_exist_even_if_no_line_names_them(spark, tmp_path):
     assert_rows(read_businesses(spark, str(file)).select("hours.*"), [("9:0-0:0", *[None] * 6)])
 
 
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "12345678901234567890.5", "12E45678", '[1.50,{"a\\"1":2e0}]'])
+def test_numbers_in_text_fields_keep_their_spelling(spark, tmp_path, number):
+    lines = [
+        f'{{"business_id":{number},"hours":{{}}}}',
+        f'{{"business_id":"a","hours":{{"Monday":{number}}}}}',
+        f'{{"business_id":"b","attributes":{{"x":{number}}}}}',
+    ]
+    loading.load_business_table(spark, write_tables(tmp_path, business_lines=numbered(lines)), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/loaded_businesses.parquet")
+    expected = [(number, None, None), ("a", number, None), ("b", None, number)]
+    assert_rows(stored.select("business_id", "hours.monday", "attributes.x"), expected)
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_marked_and_forged_lines_are_rejected_wherever_they_stand(spark, tmp_path, files):
+    # Made up for the test: lines behind a byte-order mark, and one that tries to close the reader's envelope.
+    lines = ['\ufeff{"review_id":"x","cool":1}'] * 12 + ['{"review_id":"x","cool":5},"end of line":null}}']
+    data_dir = write_tables(tmp_path, files, review_lines=numbered(lines))
+    assert_rows(loading.read_reviews_json(spark, data_dir), [])
+    assert export_checks.quarantine_bad_lines(spark, data_dir).count() == len(lines)
+
+
+def test_attributes_are_decoded_or_set_aside(spark, tmp_path):
+    readable = {
+        " u'dry' ": [(None, "dry")],
+        "''": [(None, "")],
+        "u": [(None, "u")],
+        "'None'": [(None, "None")],
+        "' a, b: {c}\n'": [(None, " a, b: {c}\n")],
+        "None": [],
+        " { } ": [],
+        "{'a': True, u'b' : 'x,y:z' ,a:None, None:1, 'c':1, c:''}": [("b", "x,y:z"), ("None", "1"), ("c", "")],
+        "{" + ",".join(["a:1"] * 3000) + "}": [("a", "1")],
+    }
+    unreadable = ["", "two words", "é", "True\n", "'it's'", "'a\\b'", "{a:1,}", "{a:{b:1}}", "{a}", 2, True, [], {"a": "b"}]
+    attributes = {f"key {i}": value for i, value in enumerate([*readable, *unreadable, None])}
+    lines = [
+        '{"business_id":"a","attributes":{"superseded":"1"}}',
+        json.dumps({"business_id": "a", "attributes": attributes}),
+        '{"business_id":"a","is_open":"yes","attributes":{"rejected":"1"}}',
+        '{"business_id":"b","attributes":{"gone":"1"},"attributes":{"x":1,"x":"2","y":"3","y":null}}',
+        '{"business_id":"c","attributes":"{\\"x\\":\\"1\\"}"}',
+    ]
+    expected = [("a", f"key {i}", *entry) for i, entries in enumerate(readable.values()) for entry in entries]
+    set_aside = [("a", key, *plain.texts(attributes, key)) for key in list(attributes)[len(readable) : -1]]
+    expected += [("a", key, None, None) for _, key, _ in set_aside] + [("b", "x", None, "2")]
+    data_dir = write_tables(tmp_path, business_lines=numbered(lines))
+    for _ in range(2):
+        assert_rows(loading.load_business_attributes(spark, data_dir, data_dir), expected)
+        assert_rows(spark.read.parquet(f"{data_dir}/unreadable_attributes.parquet"), set_aside)
+
+
+def test_load_attributes(spark, data_dir):
+    expected = [
+        (*plain.texts(record, "business_id"), attribute, *entry)
+        for record in last_records(data_dir, "business")[0]
+        if isinstance(record.get("attributes"), dict)
+        for attribute, value in record["attributes"].items()
+        for entry in plain.attribute_entries(value)
+    ]
+    assert_rows(loading.load_business_attributes(spark, data_dir), expected)
+
+
 def test_load_businesses(spark, data_dir, tmp_path):
     records, set_aside = last_records(data_dir, "business")
     expected = [
