@@ -20,6 +20,9 @@ MAX_SLICES_PER_PARTITION = 32
 # and holds less than 1 / MAX_SLICED_GROUPS of the rows.
 MAX_SLICED_GROUPS = 10_000
 
+# Bounds the broadcast Bloom filter. It lets 1% of other keys pass at 5 million keys, and most at 50 million.
+FILTER_WORDS = 1 << 20
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null matches null."""
@@ -33,6 +36,23 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def probably_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`matching` and some more, found without shuffling ``rows``.
+
+    The keys of ``others`` each set three bits in one 64-bit word of a Bloom filter, of which the words in
+    use are broadcast. Both sides must have the same key types.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, skipped).cast("int"))
+        for skipped in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+
 def join_group_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, spread_by: str = "business_id"
 ) -> DataFrame:

@@ -56,7 +56,7 @@ def sums_by_weekday(amount: Column | int = 1) -> list[Column]:
     return [F.sum(F.when(applies_on(day), amount).otherwise(0)).alias(day) for day in WEEKDAYS]
 
 
-def one_row_each(values: Mapping[str, Column | str], name: str, value: str) -> Column:
+def one_row_each(values: Mapping[str | int, Column | str], name: str, value: str) -> Column:
     """A generator of one row per entry, with the entry's key in the column ``name``."""
     entries = (F.named_struct(F.lit(name), F.lit(key), F.lit(value), item) for key, item in values.items())
     return F.inline(F.array(*entries))

@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopclock.runtime import cached, shuffle_partitions
+from shopclock.runtime import shuffle_partitions
 
 
 def time_cuts(rows: DataFrame, time: str, count: int) -> list[int]:
@@ -20,18 +20,12 @@ def time_cuts(rows: DataFrame, time: str, count: int) -> list[int]:
     return [] if last is None else sorted({*(cut for cut in cuts[:-1] if cut < last), last})
 
 
-def deliveries_after(updates: DataFrame, merged_until: int | None, count: int) -> Iterator[tuple[int, DataFrame]]:
-    """Split the updates received after ``merged_until`` into up to ``count`` deliveries, oldest first.
-
-    Yields each with the end of its span of ``received_at`` in microseconds, where a later run resumes.
-    A delivery is cached while it is in use. Spark then knows its true size, and looks a small one up
-    in a stored table without shuffling that table.
-    """
-    pending = updates if merged_until is None else updates.where(F.unix_micros("received_at") > merged_until)
-    for cut in time_cuts(pending, "received_at", count):
+def in_deliveries(updates: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Split the updates into up to ``count`` deliveries by ``received_at``, oldest first."""
+    pending = updates
+    for cut in time_cuts(updates, "received_at", count):
         is_due = F.col("received_at") <= F.timestamp_micros(F.lit(cut))
-        with cached(pending.where(is_due)) as delivery:
-            yield cut, delivery
+        yield pending.where(is_due)
         pending = updates.where(~is_due)
 
 

@@ -1,32 +1,35 @@
 """Keep stored tables current as listings change and votes are recounted, and show what changed.
 
-The merging jobs take the updates that their table has not seen yet in ``deliveries`` parts, in order
-of ``received_at``, and commit after each. Run again with the same ``output_dir``, they go on from
-the last commit. The result is the same however the updates are split, repeated or delayed.
+The merging jobs take the files of updates that they have not merged yet, as Spark's file source logs
+them. They split those rows into ``deliveries`` parts in order of ``received_at``, and commit after each. Run
+again with the same ``output_dir``, they go on with the new files, whatever times these hold. The newest
+version wins, so the result is the same however the updates are split, repeated or delayed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, MEDIAN_AND_P95, WEEKDAYS, WEIGHT
-from shopclock.operators.joins import join_group_summary, matching
+from shopclock.operators.joins import join_group_summary, probably_matching
 from shopclock.operators.listings import closed_on, open_listings
-from shopclock.operators.percentiles import one_row_per_percentile, rank_histogram, time_histogram
+from shopclock.operators.percentiles import OPENING_AND_CLOSING, one_row_per_percentile, rank_histogram, time_histogram
 from shopclock.operators.ranking import best_business, latest_per_key
-from shopclock.operators.versions import deliveries_after, newest_beside_stored, validity_periods
-from shopclock.operators.votes import vote_totals
+from shopclock.operators.versions import in_deliveries, validity_periods
 from shopclock.plans.stored_listings import (
     LISTING_COLUMNS,
     LISTING_ORDER,
+    commit_with_replaced,
     first_versions,
-    merge_listing_updates,
     open_listing_changes,
     open_listing_table,
 )
-from shopclock.runtime import checkpoint, new_run_folder
-from shopclock.sinks.keyed_table import START, KeyedTable
+from shopclock.runtime import cached, checkpoint, new_run_folder
+from shopclock.sinks.keyed_table import START, KeyedTable, MergeRule
 from shopclock.sinks.parquet_tables import replace_table
-from shopclock.sources.tables import SCHEMAS, read_table
+from shopclock.sources.tables import SCHEMAS, read_table, stream_table
+from shopclock.streaming.runner import run_stream
 
 DEFAULT_DELIVERIES = 3
 
@@ -41,6 +44,9 @@ _PERCENTILES_SCHEMA = f"""
     {", ".join(f"{day} string" for day in WEEKDAYS)},
     histogram array<struct<time: int, {", ".join(f"{day}: bigint" for day in WEEKDAYS)}>>"""
 
+_VOTES_RULE = MergeRule(["review_id"], best_first="counted_at DESC, update_id DESC")
+_PERCENTILES_RULE = MergeRule(["kind", *AREA, "p"], exists="size(histogram) > 0")
+
 
 def merge_business_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DEFAULT_DELIVERIES
@@ -48,10 +54,13 @@ def merge_business_updates(
     """Merge new, changed and deleted businesses into the table ``listings``, and return those that remain."""
     folder = output_dir or new_run_folder(spark, "merge_listings")
     listings = open_listing_table(spark, data_dir, f"{folder}/listings")
-    updates = read_table(spark, data_dir, "business_updates")
-    for version, delivery in deliveries_after(updates, listings.version(), deliveries):
-        merge_listing_updates(listings, version, delivery)
-    return listings.read().where("NOT is_deleted").select(*LISTING_COLUMNS, "changed_at")
+
+    def merge(updates: DataFrame) -> None:
+        for delivery in in_deliveries(updates, deliveries):
+            _commit_newest(listings, delivery)
+
+    _merge_new_files(data_dir, "business_updates", merge, listings)
+    return listings.read().select(*LISTING_COLUMNS, "changed_at")
 
 
 def merge_vote_updates(
@@ -62,15 +71,21 @@ def merge_vote_updates(
     Recounts of unknown reviews are set aside in the table ``unknown_recounts``.
     """
     folder = output_dir or new_run_folder(spark, "merge_votes")
-    votes = KeyedTable(spark, f"{folder}/review_votes", _VOTES_SCHEMA, ["review_id"])
-    unknown = KeyedTable(spark, f"{folder}/unknown_recounts", SCHEMAS["vote_updates"], ["update_id"])
+    votes = KeyedTable(spark, f"{folder}/review_votes", _VOTES_SCHEMA, _VOTES_RULE)
+    unknown = KeyedTable(spark, f"{folder}/unknown_recounts", SCHEMAS["vote_updates"], MergeRule(["update_id"]))
     starting = read_table(spark, data_dir, "reviews").select("review_id", "business_id", "useful", "funny", "cool")
     votes.commit(START, starting.distinct())
 
-    recounts = read_table(spark, data_dir, "vote_updates")
-    _set_aside_unknown_recounts(unknown, recounts, votes)
-    for version, delivery in deliveries_after(recounts, votes.version(), deliveries):
-        _merge_recounts(votes, version, delivery)
+    def merge(recounts: DataFrame) -> None:
+        # Merging neither adds a review nor changes its business, so one lookup serves all deliveries.
+        known = votes.lookup(recounts).select("review_id", "business_id", F.lit(True).alias("is_known"))
+        recounted = checkpoint(recounts.groupBy("review_id").count().join(known, "review_id", "left"))
+        matched = checkpoint(join_group_summary(recounts.distinct(), recounted, ["review_id"], "count", "update_id"))
+        unknown.commit(unknown.version() + 1, matched.where("is_known IS NULL"))
+        for delivery in in_deliveries(matched.where("is_known"), deliveries):
+            _commit_newest(votes, delivery)
+
+    _merge_new_files(data_dir, "vote_updates", merge, votes, unknown)
     return votes.read().drop("update_id")
 
 
@@ -84,12 +99,15 @@ def refresh_time_percentiles(
     """
     path = f"{output_dir or new_run_folder(spark, 'refresh_percentiles')}/time_percentiles"
     listings = open_listing_table(spark, data_dir, f"{path}_listings")
-    percentiles = KeyedTable(spark, path, _PERCENTILES_SCHEMA, ["kind", *AREA, "p"])
+    percentiles = KeyedTable(spark, path, _PERCENTILES_SCHEMA, _PERCENTILES_RULE)
+
+    def merge(updates: DataFrame) -> None:
+        for delivery in in_deliveries(updates, deliveries):
+            commit_with_replaced(listings, delivery)
+            _catch_up_percentiles(percentiles, listings)
+
     _catch_up_percentiles(percentiles, listings)
-    updates = read_table(spark, data_dir, "business_updates")
-    for version, delivery in deliveries_after(updates, listings.version(), deliveries):
-        merge_listing_updates(listings, version, delivery)
-        _catch_up_percentiles(percentiles, listings)
+    _merge_new_files(data_dir, "business_updates", merge, percentiles, listings)
     return percentiles.read().drop("histogram")
 
 
@@ -108,20 +126,7 @@ def business_hours_history(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def coolest_winner_changes(spark: SparkSession, data_dir: str, closed_day: str = "sunday") -> DataFrame:
-    """The postal areas whose coolest business without Sunday hours differs once all updates are applied.
-
-    Old and new votes travel side by side, so the reviews are read and shuffled only once.
-    """
-    recounts = latest_per_key(read_table(spark, data_dir, "vote_updates"), ["review_id"], RECOUNT_ORDER)
-    copies = F.col("copies")
-    votes = (
-        read_table(spark, data_dir, "reviews")
-        .groupBy("review_id")
-        .agg(F.count("*").alias("copies"), *(F.any_value(same).alias(same) for same in ("business_id", "cool")))
-        .join(recounts.select("review_id", "update_id", F.col("cool").alias("recounted")), "review_id", "left")
-        .withColumns({"old": copies * F.col("cool"), "new": copies * F.nvl2("update_id", "recounted", "cool")})
-    )
-
+    """The postal areas whose coolest business without Sunday hours differs once all updates are applied."""
     old = first_versions(spark, data_dir)
     latest = latest_per_key(read_table(spark, data_dir, "business_updates"), ["business_id"], LISTING_ORDER)
     new = old.join(latest, "business_id", "left_anti").unionByName(latest.select(*old.columns))
@@ -133,37 +138,55 @@ def coolest_winner_changes(spark: SparkSession, data_dir: str, closed_day: str =
         score = F.when(F.col("side") == side, F.nullifzero(f"{side}_count"))
         winners += [best_business(score).alias(f"{side}_business_id"), F.max(score).alias(f"{side}_cool_count")]
     return (
-        competitors.join(vote_totals(votes, ["old", "new"]), "business_id")
+        competitors.join(_old_and_new_totals(spark, data_dir), "business_id")
         .groupBy(*AREA)
         .agg(*winners)
         .where(~F.equal_null("old_business_id", "new_business_id"))
     )
 
 
-def _merge_recounts(votes: KeyedTable, version: int, recounts: DataFrame) -> None:
-    """Commit the recounts that are newer than the stored votes. A review keeps its business."""
-    updates = recounts.withColumn("business_id", F.lit(None))
-    changed = newest_beside_stored(votes.lookup(updates), updates, "review_id", RECOUNT_ORDER)
-    recounted = F.col("new").withField("business_id", F.col("old.business_id")).alias("recounted")
-    votes.commit(version, changed.where("old IS NOT NULL").select(recounted).select("recounted.*"))
+def _old_and_new_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's cool votes before and after the recounts. Of the reviews, only recounted ones are shuffled."""
+    reviews, recounts = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "vote_updates")
+    latest = latest_per_key(recounts, ["review_id"], RECOUNT_ORDER).selectExpr("review_id", "cool AS recounted")
+    corrections = (
+        probably_matching(reviews, recounts, ["review_id"])
+        .groupBy("review_id", "business_id", "cool")
+        .agg(F.count("*").alias("copies"))
+        .join(latest, "review_id")
+        .selectExpr("business_id", "0 AS old", "copies * (greatest(recounted, 0) - greatest(cool, 0)) AS new")
+    )
+    return (
+        reviews.where("cool > 0")
+        .selectExpr("business_id", "cool AS old", "cool AS new")
+        .unionByName(corrections)
+        .groupBy("business_id")
+        .agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count"))
+    )
+
+
+def _merge_new_files(data_dir: str, source: str, merge: Callable[[DataFrame], None], *tables: KeyedTable) -> None:
+    """Call ``merge`` on the rows of files that are new to the tables. After a stop it gets the same files again."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            merge(batch)
+
+    run_stream(stream_table(tables[0].spark, data_dir, source), store, [table.path for table in tables])
 
 
-def _set_aside_unknown_recounts(unknown: KeyedTable, recounts: DataFrame, votes: KeyedTable) -> None:
-    """Merging never adds a review, so one pass sorts out the recounts of all pending deliveries."""
-    for version, pending in deliveries_after(recounts, unknown.version(), 1):
-        known = votes.lookup(pending).select("review_id", F.lit(True).alias("is_known"))
-        recounted = checkpoint(pending.groupBy("review_id").count().join(known, "review_id", "left"))
-        rows = join_group_summary(pending.distinct(), recounted, ["review_id"], "count", spread_by="update_id")
-        unknown.commit(version, rows.where("is_known IS NULL"))
+def _commit_newest(table: KeyedTable, delivery: DataFrame) -> None:
+    """Add each key's newest row of the delivery. Whether the table has a newer one is settled when it is read."""
+    table.commit(table.version() + 1, table.rule.merge(delivery))
 
 
 def _catch_up_percentiles(percentiles: KeyedTable, listings: KeyedTable) -> None:
-    """Bring the percentiles to the version of the listings, however far a stop has left them behind."""
-    changes = open_listing_changes(listings, since=percentiles.version())
-    touched = matching(percentiles.read().where(F.col("p") == MEDIAN_AND_P95[0]), changes, AREA)
-    keys = ["kind", *AREA]
+    """Bring the percentiles to the version of the listings, which a stop may have left one commit ahead."""
+    changes, keys = open_listing_changes(listings, since=percentiles.version()), ["kind", *AREA]
+    touched = changes.select(*AREA, F.explode(F.lit(list(OPENING_AND_CLOSING))).alias("kind"))
     histogram = (
-        touched.select(*keys, F.inline("histogram"))
+        percentiles.lookup(touched.withColumn("p", F.lit(MEDIAN_AND_P95[0])))
+        .select(*keys, F.inline("histogram"))
         .unionByName(time_histogram(changes, AREA, weight=F.col(WEIGHT)))
         .repartition(*keys)
         .groupBy(*keys, "time")
@@ -171,5 +194,4 @@ def _catch_up_percentiles(percentiles: KeyedTable, listings: KeyedTable) -> None
     )
     times_in_use = F.collect_list(F.when(F.greatest(*WEEKDAYS) > 0, F.struct("time", *WEEKDAYS)))
     ranked = rank_histogram(histogram, keys, "time", WEEKDAYS, also=[times_in_use.alias("histogram")])
-    rows = one_row_per_percentile(ranked, [*keys, "histogram"])
-    percentiles.commit(listings.version(), rows, removed=F.size("histogram") == 0)
+    percentiles.commit(listings.version(), one_row_per_percentile(ranked, [*keys, "histogram"]))

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopclock.domain import WEIGHT
 from shopclock.operators.listings import one_row_each, open_listings
 from shopclock.operators.versions import newest_beside_stored
-from shopclock.sinks.keyed_table import START, KeyedTable
+from shopclock.sinks.keyed_table import START, KeyedTable, MergeRule
 from shopclock.sources.tables import read_table
 
 LISTING_COLUMNS = ("business_id", "name", "city", "state", "postal_code", "is_open", "hours")
 
 # Of two versions of a listing, the later by these columns counts.
 LISTING_ORDER = ("changed_at", "update_id")
+LISTING_RULE = MergeRule(["business_id"], best_first="changed_at DESC, update_id DESC", exists="NOT is_deleted")
 
 
 def first_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,24 +27,23 @@ def first_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_listing_table(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
-    """The table at ``path``, filled with the starting listings if it is new.
-
-    A deleted listing stays in it, marked ``is_deleted``, so that a late older version cannot revive it.
-    """
-    starting = first_versions(spark, data_dir)
-    table = KeyedTable(spark, path, starting.schema, ["business_id"])
+    """The table at ``path``, filled with the starting listings if it is new."""
+    starting = first_versions(spark, data_dir).withColumn(WEIGHT, F.lit(1))
+    table = KeyedTable(spark, path, starting.schema, LISTING_RULE)
     table.commit(START, starting)
     return table
 
 
-def merge_listing_updates(table: KeyedTable, version: int, updates: DataFrame) -> None:
-    """Commit the updates that are newer than the stored listings, along with the rows that they replace."""
-    changed = newest_beside_stored(table.lookup(updates), updates, "business_id", LISTING_ORDER)
-    sides = changed.select(one_row_each({"old": "old", "new": "new"}, "side", "listing"))
-    rows = sides.where("listing IS NOT NULL").select("listing.*", "side")
-    table.commit(version, rows, removed=F.col("side") == "old")
+def commit_with_replaced(table: KeyedTable, updates: DataFrame) -> None:
+    """Commit the updates that are newer than the stored listings, along with the rows that they replace.
+
+    Repeating this changes nothing, since the updates are then no longer newer.
+    """
+    changed = newest_beside_stored(table.lookup(updates).drop(WEIGHT), updates, "business_id", LISTING_ORDER)
+    sides = changed.select(one_row_each({-1: "old", 1: "new"}, WEIGHT, "listing"))
+    table.commit(table.version() + 1, sides.where("listing IS NOT NULL").select("listing.*", WEIGHT))
 
 
-def open_listing_changes(table: KeyedTable, since: int | None) -> DataFrame:
+def open_listing_changes(table: KeyedTable, since: int) -> DataFrame:
     """The listings that entered (``weight`` 1) or left (-1) the reports' population after a version."""
-    return open_listings(table.changes_since(since).where("NOT is_deleted"))
+    return open_listings(table.committed_after(since).where("NOT is_deleted"))

@@ -21,6 +21,23 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [found[i].getPath().getParent().getName() for i in range(len(found))]
 
 
+def names_in(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The names of the files and folders in ``parent`` that match a glob pattern."""
+    file_system, location = _resolve(spark, f"{parent}/{pattern}")
+    found = file_system.globStatus(location) or []
+    return [found[i].getPath().getName() for i in range(len(found))]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote earlier in this run."""
     file_system, location = _resolve(spark, path)

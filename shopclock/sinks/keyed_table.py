@@ -1,134 +1,167 @@
 """A Parquet table that is updated by key, in atomic commits that are safe to repeat.
 
-Each commit is a folder ``<version>.changes`` holding only the changed rows, so its cost follows the
-size of the change rather than of the table. A folder counts once Spark has marked it ``_SUCCESS``;
-until then readers see the table as it was. Every few commits the whole table is also written as
-``<version>.snapshot``, which bounds what a reader has to combine. One job writes a table at a time.
+A commit only writes the rows that it is given, as a folder of its own, so its cost follows the change
+and not the table. Readers merge the rows of a key by the table's :class:`MergeRule`. A folder counts once
+Spark has marked it ``_SUCCESS``; until then readers see the table as it was. When folders pile up, the
+latest are merged into one, which reaches back to a large folder only once the changes are a good share of
+its size. One job writes a table at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from shopclock.domain import WEIGHT
-from shopclock.operators.joins import join_null_safe, matching
-from shopclock.operators.ranking import latest_per_key
-from shopclock.sinks.folders import finished_folders, remove_folder
+from shopclock.operators.joins import matching, probably_matching
+from shopclock.sinks.folders import finished_folders, folder_bytes, remove_folder
 from shopclock.sinks.parquet_tables import read_folders, write_folder
 
-# The version of the rows that a table starts with. It precedes every batch number and timestamp.
-START = -(2**63)
+# The version of the rows that a table starts with. Later commits count from 1.
+START = 0
 
-COMMITS_PER_SNAPSHOT = 16
+MAX_FOLDERS = 16
+# A folder is rewritten once the folders after it have this share of its size.
+REWRITE_SHARE = 0.25
+
+# Large folders are clustered by a hash of the key, in small row groups that a lookup can skip.
+BUCKETS = 1 << 16
+ROW_GROUP_BYTES = 2 << 20
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows that were committed for one key become the table's row.
+
+    Attributes:
+        keys: The key columns. Null is a key like any other.
+        best_first: A SQL ordering in which the row to keep comes first; by default that of the latest commit.
+        totals: Instead of keeping one row, ``sum``, ``min`` or ``max`` for each of the other columns.
+        exists: A SQL condition. A merged row that fails it is deleted, but remembered against late arrivals.
+    """
+
+    keys: Sequence[str]
+    best_first: str = "_version DESC"
+    totals: Mapping[str, str] = field(default_factory=dict)
+    exists: str = "true"
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        if self.totals:
+            totals = (F.call_function(how, name).alias(name) for name, how in self.totals.items())
+            return rows.groupBy(*self.keys).agg(*totals)
+        position = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {self.best_first})")
+        return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
 class _Folder(NamedTuple):
-    version: int
-    kind: str
+    """The merged commits ``first`` to ``last``."""
+
+    first: int
+    last: int
 
     @classmethod
     def named(cls, name: str) -> "_Folder":
-        version, kind = name.split(".")
-        return cls(START if version == "start" else int(version), kind)
+        return cls(*map(int, name.split("-")))
 
-    @property
-    def name(self) -> str:
-        return f"{'start' if self.version == START else self.version}.{self.kind}"
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
 
 
 class KeyedTable:
-    """The table at ``path``, with the columns of ``schema`` and one row per ``keys``."""
+    """The table at ``path`` as it was when this object was made, plus the commits made through it."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
+        self, spark: SparkSession, path: str, schema: StructType | str, rule: MergeRule, max_folders: int = MAX_FOLDERS
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
+        self.spark, self.path, self.rule, self._max_folders = spark, path, rule, max_folders
         columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        marked = [StructField(field.name, field.dataType, metadata={"key": field.name in keys}) for field in columns]
-        self._stored_schema = StructType(marked).add(WEIGHT, "integer").add("_version", "long")
-        self._commits_per_snapshot = commits_per_snapshot
-        self._written: list[_Folder] = []
+        self._columns = columns.fieldNames()
+        self._schema = columns.add("_bucket", "integer").add("_version", "long", metadata={"rule": json.dumps(asdict(rule))})
+        self._folders = [_Folder.named(name) for name in finished_folders(spark, path)]
+        self._written: set[_Folder] = set()
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """The table that a job has written at ``path``, with the columns and keys that its files state."""
-        names = finished_folders(spark, path)
-        if not names:
+        """The table that a job has written at ``path``, with the columns and the rule that its files state."""
+        folders = _in_use([_Folder.named(name) for name in finished_folders(spark, path)])
+        if not folders:
             raise FileNotFoundError(f"{path} has no finished commit")
-        *columns, _weight, _version = spark.read.parquet(f"{path}/{max(names, key=_Folder.named)}").schema
-        return cls(spark, path, StructType(columns), [field.name for field in columns if field.metadata.get("key")])
-
-    def version(self) -> int | None:
-        """The version of the last finished commit, or None if there is none."""
-        return max((folder.version for folder in self._folders()), default=None)
+        *columns, _, version = spark.read.parquet(f"{path}/{folders[-1]}").schema
+        return cls(spark, path, StructType(columns), MergeRule(**json.loads(version.metadata["rule"])))
 
-    def has_reached(self, version: int) -> bool:
-        """Whether that version, or a later one, is committed."""
-        current = self.version()
-        return current is not None and current >= version
+    def version(self) -> int:
+        """The version of the last finished commit, or one below ``START`` if there is none."""
+        return max((folder.last for folder in self._folders), default=START - 1)
 
     def read(self) -> DataFrame:
         """The rows as of the last finished commit."""
-        folders = _since_snapshot(self._folders())
-        rows = self._read(folders[:1])
-        if len(folders) > 1:
-            changes = self._read(folders[1:])
-            unchanged = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(latest_per_key(changes, self.keys, ["_version", WEIGHT]))
-        return rows.where(F.col(WEIGHT) > 0).drop(WEIGHT, "_version")
+        folders = _in_use(self._folders)
+        rows = self._read(folders)
+        return (self.rule.merge(rows) if folders[1:] else rows).where(self.rule.exists).select(self._columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        return matching(self.read(), wanted, self.keys)
+        """The rows, deleted ones included, whose keys occur in ``wanted``, which should be cached.
 
-    def changes_since(self, version: int | None) -> DataFrame:
-        """The rows committed after ``version``, with their ``weight``, for a table derived from this one."""
-        commits = [folder for folder in self._folders() if folder.kind == "changes"]
-        return self._read([c for c in commits if version is None or c.version > version]).drop("_version")
+        The scan skips row groups without a wanted bucket, and a filter of bounded size drops other keys
+        before anything is shuffled.
+        """
+        buckets = wanted.agg(F.concat_ws(",", F.collect_set(self._bucket()).cast("array<string>"))).first()[0]
+        near = self._read(_in_use(self._folders)).where(f"_bucket IN ({buckets or -1})")
+        found = self.rule.merge(probably_matching(near, wanted, self.rule.keys))
+        return matching(found, wanted, self.rule.keys).select(self._columns)
+
+    def committed_after(self, version: int) -> DataFrame:
+        """The unmerged rows of later commits, for a derived table that catches up after each commit."""
+        return self._read([_Folder(later, later) for later in range(version + 1, self.version() + 1)]).select(self._columns)
 
-    def commit(self, version: int, rows: DataFrame, removed: Column | None = None) -> None:
-        """Insert or replace ``rows``, except that rows where ``removed`` holds leave the table.
+    def commit(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows``, whose columns match by name; missing ones are null. A version already reached is ignored.
 
-        A key may have one row of each sort, its old and its new one. Columns match by name, and
-        missing ones are null. A version that the table has reached already is ignored.
+        The first commit must have one row per key.
         """
-        if self.has_reached(version):
+        if version <= self.version():
             return
-        weight = F.lit(1) if removed is None else F.when(removed, -1).otherwise(1)
-        self._write(_Folder(version, "changes"), rows, weight)
-        in_use = _since_snapshot(self._folders())
-        if len(in_use) > self._commits_per_snapshot:
-            self._write(_Folder(version, "snapshot"), self.read(), F.lit(1))
-            # Readers that started a moment ago may still need the folders that were in use till now.
-            self._remove_own_folders_before(in_use[0])
-
-    def _folders(self) -> list[_Folder]:
-        return sorted(map(_Folder.named, finished_folders(self.spark, self.path)))
+        self._write(_Folder(version, version), rows, clustered=version == START)
+        if len(in_use := _in_use(self._folders)) > self._max_folders:
+            # Readers that started a moment ago may need the folders that are merged now, so those go next time.
+            for folder in self._written.difference(in_use):
+                remove_folder(self.spark, f"{self.path}/{folder}")
+                self._written.remove(folder)
+                self._folders.remove(folder)
+            self._compact(in_use)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that new readers don't need. A run removes only its own; expire those of earlier runs."""
+        return [f"{self.path}/{folder}" for folder in sorted(set(self._folders).difference(_in_use(self._folders)))]
+
+    def _compact(self, in_use: list[_Folder]) -> None:
+        sizes = [folder_bytes(self.spark, f"{self.path}/{folder}") for folder in in_use]
+        start = next((i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= REWRITE_SHARE * size), -2)
+        merged = self.rule.merge(self._read(in_use[start:]))
+        self._write(_Folder(in_use[start].first, in_use[-1].last), merged, clustered=True)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.rule.keys), F.lit(BUCKETS))
 
     def _read(self, folders: Sequence[_Folder]) -> DataFrame:
-        return read_folders(self.spark, [f"{self.path}/{f.name}" for f in folders], self._stored_schema)
-
-    def _write(self, folder: _Folder, rows: DataFrame, weight: Column) -> None:
-        stamped = rows.withColumns({WEIGHT: weight, "_version": F.lit(folder.version)})
-        write_folder(stamped.to(self._stored_schema), f"{self.path}/{folder.name}")
-        self._written.append(folder)
-
-    def _remove_own_folders_before(self, oldest_kept: _Folder) -> None:
-        while self._written[0] < oldest_kept:
-            remove_folder(self.spark, f"{self.path}/{self._written.pop(0).name}")
-
-
-def _since_snapshot(folders: list[_Folder]) -> list[_Folder]:
-    """The last snapshot, or else the first commit, and the commits after it."""
-    base = max((i for i, folder in enumerate(folders) if folder.kind == "snapshot"), default=0)
-    return folders[base:]
+        return read_folders(self.spark, [f"{self.path}/{folder}" for folder in folders], self._schema)
+
+    def _write(self, folder: _Folder, rows: DataFrame, clustered: bool) -> None:
+        rows = rows.withColumns({"_bucket": self._bucket(), "_version": F.lit(folder.last)}).to(self._schema)
+        if clustered:
+            rows = rows.repartition("_bucket").sortWithinPartitions("_bucket")
+        write_folder(rows, f"{self.path}/{folder}", options={"parquet.block.size": ROW_GROUP_BYTES})
+        self._folders.append(folder)
+        self._written.add(folder)
+
+
+def _in_use(folders: Sequence[_Folder]) -> list[_Folder]:
+    """The folders that no other one includes, oldest first."""
+    kept: list[_Folder] = []
+    for folder in sorted(folders, key=lambda folder: (folder.first, -folder.last)):
+        if not kept or folder.last > kept[-1].last:
+            kept.append(folder)
+    return kept

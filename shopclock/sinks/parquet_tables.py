@@ -1,6 +1,6 @@
 """Plain Parquet tables: written as a whole by each run, or extended by each batch of a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 from shopclock.sinks.folders import finished_folders
 
 
-def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_folder(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
+) -> None:
     """Write ``rows`` in place of earlier or half-written output, and mark the folder as finished.
 
     Both hold whatever the session prefers: no old partition outlives the table, and ``_SUCCESS`` is written.
     """
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    fixed = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    writer = rows.write.mode("overwrite").options(**(options or {}), **fixed)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -10,14 +10,15 @@ from shopclock.operators.open_counts import count_open_at
 from shopclock.operators.percentiles import nearest_rank, one_row_per_percentile
 from shopclock.operators.ranking import finest_first
 from shopclock.plans.reports import open_past_name
-from shopclock.plans.stored_listings import merge_listing_updates, open_listing_changes, open_listing_table
+from shopclock.plans.stored_listings import commit_with_replaced, open_listing_changes, open_listing_table
 from shopclock.runtime import cached, new_run_folder
-from shopclock.sinks.keyed_table import KeyedTable
+from shopclock.sinks.keyed_table import KeyedTable, MergeRule
 from shopclock.sources.tables import stream_table
 from shopclock.streaming.runner import run_stream
 
 _COUNTS = ("business_count", *WEEKDAYS)
 _COUNTS_SCHEMA = "state string, city string, " + ", ".join(f"{count} bigint" for count in _COUNTS)
+_COUNTS_RULE = MergeRule(CITY, totals=dict.fromkeys(_COUNTS, "sum"), exists="business_count > 0")
 
 
 def stream_open_past(
@@ -34,24 +35,19 @@ def stream_open_past(
     """
     path = f"{output_dir or new_run_folder(spark, 'open_past')}/{open_past_name(time)}"
     listings = open_listing_table(spark, data_dir, f"{path}_listings")
-    counts = KeyedTable(spark, path, _COUNTS_SCHEMA, CITY)
+    counts = KeyedTable(spark, path, _COUNTS_SCHEMA, _COUNTS_RULE)
 
     def catch_up_counts() -> None:
         changes = open_listing_changes(listings, since=counts.version())
-        corrected = (
-            counts.lookup(changes)
-            .unionByName(count_open_at(changes, CITY, time, weight=F.col(WEIGHT)))
-            .groupBy(*CITY)
-            .agg(*(F.sum(count).alias(count) for count in _COUNTS))
-        )
-        counts.commit(listings.version(), corrected, removed=F.col("business_count") == 0)
+        counts.commit(listings.version(), count_open_at(changes, CITY, time, weight=F.col(WEIGHT)))
 
-    def store(updates: DataFrame, batch_id: int) -> None:
-        merge_listing_updates(listings, batch_id, updates)
+    def store(updates: DataFrame, _: int) -> None:
+        with cached(updates):
+            commit_with_replaced(listings, updates)
         catch_up_counts()
 
     catch_up_counts()
-    run_stream(stream_table(spark, data_dir, "business_updates"), store, path, interval)
+    run_stream(stream_table(spark, data_dir, "business_updates"), store, [counts.path, listings.path], interval)
     return counts.read().drop("business_count")
 
 
@@ -70,11 +66,11 @@ def stream_opening_percentiles(
     )
     changed_areas = one_row_per_percentile(ranked, AREA)
     folder = output_dir or new_run_folder(spark, "opening_percentiles")
-    table = KeyedTable(spark, f"{folder}/opening_percentiles", changed_areas.schema, [*AREA, "p"])
+    table = KeyedTable(spark, f"{folder}/opening_percentiles", changed_areas.schema, MergeRule([*AREA, "p"]))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             table.commit(batch_id, batch)
 
-    run_stream(changed_areas, store, table.path, interval)
+    run_stream(changed_areas, store, [table.path], interval)
     return table.read()

@@ -1,5 +1,7 @@
 """Streams of reviews. There are no watermarks, because a review counts however late it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from shopclock.operators.listings import closed_on
 from shopclock.operators.ranking import best_per_group
 from shopclock.operators.votes import vote_sum, vote_totals
 from shopclock.plans.inputs import read_open_listings
-from shopclock.runtime import cached, new_run_folder
-from shopclock.sinks.keyed_table import KeyedTable
+from shopclock.runtime import cached, new_run_folder, shuffle_partitions
+from shopclock.sinks.keyed_table import KeyedTable, MergeRule
 from shopclock.sinks.parquet_tables import append_batch, read_batches
 from shopclock.sources.exports import REVIEW_FORMAT
 from shopclock.sources.json_lines import accepted, parse_lines, rejected
@@ -21,21 +23,26 @@ _TOTALS_SCHEMA = "business_id string, cool_reviews bigint, cool_count bigint, la
 _WINNERS_SCHEMA = "state string, city string, postal_code string, business_id string, cool_count bigint"
 _WINDOWS_SCHEMA = "state string, city string, window_start timestamp, review_rows bigint, cool_count bigint"
 
+# A batch commits only what it adds. The tables put that together with the rest when they are read.
+_TOTALS_RULE = MergeRule(["business_id"], totals={"cool_reviews": "sum", "cool_count": "sum", "last_cool_at": "max"})
+_WINNERS_RULE = MergeRule(AREA, best_first="cool_count DESC, business_id")
+_WINDOWS_RULE = MergeRule([*CITY, "window_start"], totals={"review_rows": "sum", "cool_count": "sum"})
+
 
 def stream_review_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Parse arriving review lines into ``ingested_reviews``, and put bad ones in ``review_quarantine``."""
     folder = output_dir or new_run_folder(spark, "review_ingest")
-    path = f"{folder}/ingested_reviews"
+    path, quarantine = f"{folder}/ingested_reviews", f"{folder}/review_quarantine"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            append_batch(rejected(batch), f"{folder}/review_quarantine", batch_id)
+            append_batch(rejected(batch), quarantine, batch_id)
             append_batch(accepted(batch, "line_id"), path, batch_id)
 
     parsed = parse_lines(stream_table(spark, data_dir, "review_lines"), REVIEW_FORMAT)
-    run_stream(parsed, store, path, interval)
+    run_stream(parsed, store, [path, quarantine], interval)
     return read_batches(spark, path, accepted(parsed, "line_id").schema)
 
 
@@ -44,18 +51,11 @@ def stream_cool_totals(
 ) -> DataFrame:
     """Keep each business's cool reviews and votes in the table ``cool_totals``, counting each review once."""
     folder = output_dir or new_run_folder(spark, "cool_totals")
-    totals = KeyedTable(spark, f"{folder}/cool_totals", _TOTALS_SCHEMA, ["business_id"])
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("business_id").agg(
-            F.sum("cool_reviews").alias("cool_reviews"),
-            F.sum("cool_count").alias("cool_count"),
-            F.max("last_cool_at").alias("last_cool_at"),
-        )
+    totals = KeyedTable(spark, f"{folder}/cool_totals", _TOTALS_SCHEMA, _TOTALS_RULE)
 
     def store(new_reviews: DataFrame, batch_id: int) -> None:
-        with cached(summed(new_reviews)) as gains:
-            totals.commit(batch_id, summed(totals.lookup(gains).unionByName(gains)))
+        with cached(_TOTALS_RULE.merge(new_reviews)) as gains:
+            totals.commit(batch_id, gains)
 
     cool = stream_table(spark, data_dir, "reviews").where("cool > 0 AND business_id IS NOT NULL")
     first_seen = _first_arrivals(cool.select("review_id", "business_id", "cool", "date")).select(
@@ -64,7 +64,7 @@ def stream_cool_totals(
         F.col("cool").alias("cool_count"),
         F.col("date").alias("last_cool_at"),
     )
-    run_stream(first_seen, store, totals.path, interval)
+    run_stream(first_seen, store, [totals.path], interval)
     return totals.read()
 
 
@@ -80,16 +80,16 @@ def stream_coolest_closed(
     Running totals only grow, so an area's next winner is its last one or a business that just gained.
     """
     folder = output_dir or new_run_folder(spark, "coolest_closed")
-    winners = KeyedTable(spark, f"{folder}/coolest_closed_{closed_day}", _WINNERS_SCHEMA, AREA)
-    competitors = closed_on(read_open_listings(spark, data_dir), closed_day).select(*AREA, "business_id")
+    winners = KeyedTable(spark, f"{folder}/coolest_closed_{closed_day}", _WINNERS_SCHEMA, _WINNERS_RULE)
+    competitors = _by_business(closed_on(read_open_listings(spark, data_dir), closed_day), AREA)
 
     def store(changed_totals: DataFrame, batch_id: int) -> None:
         with cached(changed_totals):
             challengers = competitors.join(changed_totals, "business_id")
-            contenders = winners.lookup(challengers).unionByName(challengers)
-            winners.commit(batch_id, best_per_group(contenders, AREA, "cool_count"))
+            winners.commit(batch_id, best_per_group(challengers, AREA, "cool_count"))
 
-    run_stream(vote_totals(stream_table(spark, data_dir, "reviews")), store, winners.path, interval)
+    with cached(competitors):
+        run_stream(vote_totals(stream_table(spark, data_dir, "reviews")), store, [winners.path], interval)
     return winners.read()
 
 
@@ -103,22 +103,29 @@ def stream_city_cool_windows(
     listings, and per city and week before it is spread over the overlapping windows.
     """
     folder = output_dir or new_run_folder(spark, "city_windows")
-    windows = KeyedTable(spark, f"{folder}/city_windows_{weeks}w", _WINDOWS_SCHEMA, [*CITY, "window_start"])
-    listings = read_open_listings(spark, data_dir)
+    windows = KeyedTable(spark, f"{folder}/city_windows_{weeks}w", _WINDOWS_SCHEMA, _WINDOWS_RULE)
+    listings = _by_business(read_open_listings(spark, data_dir), CITY)
     sums = [F.sum(amount).alias(amount) for amount in ("review_rows", "cool_count")]
 
     def store(reviews: DataFrame, batch_id: int) -> None:
         week = utc.weekly_windows(F.col("date"))["start"].alias("week")
         per_business = reviews.groupBy("business_id", week).agg(F.count("*").alias("review_rows"), vote_sum())
-        with cached(listings.join(per_business, "business_id").groupBy(*CITY, "week").agg(*sums)) as per_city:
-            gains = per_city.withColumn("window_start", utc.weekly_windows(F.col("week"), weeks)["start"]).drop("week")
-            windows.commit(batch_id, windows.lookup(gains).unionByName(gains).groupBy(*windows.keys).agg(*sums))
+        per_city = listings.join(per_business, "business_id").groupBy(*CITY, "week").agg(*sums)
+        gains = per_city.withColumn("window_start", utc.weekly_windows(F.col("week"), weeks)["start"])
+        windows.commit(batch_id, _WINDOWS_RULE.merge(gains))
 
     dated = stream_table(spark, data_dir, "reviews").where("date IS NOT NULL")
-    run_stream(dated.select("business_id", "date", "cool"), store, windows.path, interval)
+    with cached(listings):
+        run_stream(dated.select("business_id", "date", "cool"), store, [windows.path], interval)
     return windows.read()
 
 
+def _by_business(listings: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The listings' ids and places, laid out so that once they are cached no batch reads or shuffles them again."""
+    placed = listings.select("business_id", *place)
+    return placed.repartition(shuffle_partitions(listings.sparkSession), "business_id").sortWithinPartitions("business_id")
+
+
 def _first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it.
 

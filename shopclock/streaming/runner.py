@@ -1,27 +1,35 @@
 """Run a stream through a function that stores each micro-batch."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shopclock.sinks.folders import make_folder, names_in
+
+_MARKER = "_stream-"
 
 
 def run_stream(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], table_path: str, interval: str | None = None
+    stream: DataFrame, store: Callable[[DataFrame, int], None], tables: Sequence[str], interval: str | None = None
 ) -> None:
-    """Hand each batch of changed rows to ``store``, with the batch's number.
+    """Hand each batch of changed rows to ``store``, with the batch's number, which counts from 1.
 
     Without an ``interval`` this returns once the files that are there now are done; with one, such
     as ``"1 minute"``, it keeps looking for more until the query is stopped.
 
-    Progress and state are kept in ``<table_path>_checkpoint``. After a stop Spark repeats the
-    unfinished batch under the same number, so ``store`` must be safe to repeat. Reading a batch is what
-    advances the streaming state, so ``store`` must read all of it even if it has nothing left to write.
+    ``tables`` are the folders that ``store`` writes to. Which files have been read, and any state, is kept in
+    ``<first table>_checkpoint``. After a stop Spark repeats the unfinished batch under the same number, so
+    ``store`` must be safe to repeat. Reading a batch is what advances the streaming state, so ``store``
+    must read all of it even if it has nothing left to write.
     """
+    checkpoint = f"{tables[0]}_checkpoint"
+    _check_same_stream(stream.sparkSession, checkpoint, tables)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(store)
-        .option("checkpointLocation", f"{table_path}_checkpoint")
+        .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
@@ -29,3 +37,18 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _check_same_stream(spark: SparkSession, checkpoint: str, tables: Sequence[str]) -> None:
+    """Mark a new checkpoint and its tables with one id, and refuse to go on with any that carry another or none.
+
+    Otherwise batch numbers would start over and be ignored, or files would count as stored that are not.
+    """
+    has_begun = bool(names_in(spark, checkpoint, "offsets"))
+    (marker,) = names_in(spark, checkpoint, f"{_MARKER}*") or [_MARKER + uuid.uuid4().hex]
+    for table in tables:
+        found = names_in(spark, table, f"{_MARKER}*")
+        if found != [marker] and (found or has_begun):
+            raise ValueError(f"{table} and {checkpoint} don't belong together; restore both, or use a new output folder")
+    for folder in (checkpoint, *tables):
+        make_folder(spark, f"{folder}/{marker}")

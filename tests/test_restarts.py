@@ -1,6 +1,7 @@
 """Merging and streaming jobs reach the same result however their input is split and wherever they stop."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,8 +25,8 @@ def stop_after_writing(folder_name: str):
     """Make the job inside the block fail just after it has written to a table of that name."""
     write_folder = parquet_tables.write_folder
 
-    def write_then_stop(rows, path, *arguments):
-        write_folder(rows, path, *arguments)
+    def write_then_stop(rows, path, *arguments, **options):
+        write_folder(rows, path, *arguments, **options)
         if f"/{folder_name}/" in path:
             raise RuntimeError("stopped on purpose")
 
@@ -68,10 +69,36 @@ def test_a_stopped_job_resumes(spark, odd_dir, tmp_path, job, growing_table, las
     with stop_after_writing(last_written):
         job(spark, data_dir, output_dir)
     stopped = KeyedTable.existing(spark, f"{output_dir}/{last_written}")
-    assert stopped.read().groupBy(*stopped.keys).count().select("count").distinct().collect() == [(1,)]
+    assert stopped.read().groupBy(*stopped.rule.keys).count().select("count").distinct().collect() == [(1,)]
     assert_equals_sql(job(spark, data_dir, output_dir), job, data_dir)
 
 
+@pytest.mark.parametrize("job", [changes.merge_business_updates, changes.merge_vote_updates, changes.refresh_time_percentiles])
+def test_a_resumed_merge_takes_files_with_equal_and_older_delivery_times(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, businesses=[*map(business, "abc")], reviews=[*map(review, "abc", "abc")])
+    for number, (name, received) in enumerate([("a", 5), ("b", 5), ("c", 1)]):
+        add_file(data_dir, "business_updates", [listing_update(number, name, 1, received, name="new", monday=f"{number}:0-9:0")])
+        recounts = [recount(number, name, 1, received, cool=7), recount(10 + number, "stray", 1, received)]
+        add_file(data_dir, "vote_updates", recounts)
+        resumed = job(spark, data_dir, f"{tmp_path}/out")
+        assert_equals_sql(resumed, job, data_dir)
+
+    assert_rows(resumed, rows_of(job(spark, data_dir)))
+    if job is changes.merge_vote_updates:
+        set_aside = KeyedTable.existing(spark, f"{tmp_path}/out/unknown_recounts")
+        assert_rows(set_aside.read().select("update_id"), [(10,), (11,), (12,)])
+
+
+@pytest.mark.parametrize("restored", ["cool_totals", "cool_totals_checkpoint"])
+def test_a_table_and_its_checkpoint_are_refused_without_each_other(spark, tmp_path, restored):
+    data_dir = write_tables(tmp_path, reviews=[review("1", "a", 2)])
+    reviews.stream_cool_totals(spark, data_dir, f"{tmp_path}/out")
+    shutil.copytree(tmp_path / "out" / restored, tmp_path / "other" / restored)
+    for _ in range(2):
+        with pytest.raises(ValueError, match="don't belong together"):
+            reviews.stream_cool_totals(spark, data_dir, f"{tmp_path}/other")
+
+
 def test_a_stopped_ingest_stores_each_line_once(spark, odd_dir, tmp_path):
     data_dir, later_lines = hold_back_half(odd_dir, tmp_path, "review_lines")
     with stop_after_writing("review_quarantine"):
@@ -133,10 +160,10 @@ def test_late_versions_override_neither_newer_ones_nor_deletions(spark, tmp_path
     merged = changes.merge_business_updates(spark, data_dir, data_dir, deliveries)
 
     assert_rows(merged.select("business_id", "name"), [("renamed", "new"), ("back", "again"), ("same", "old")])
-    commits = set((tmp_path / "listings").iterdir())
+    commits = set((tmp_path / "listings").glob("[0-9]*"))
     assert len(commits) == 1 + min(deliveries, 3)
     assert_rows(changes.merge_business_updates(spark, data_dir, data_dir, deliveries), rows_of(merged))
-    assert set((tmp_path / "listings").iterdir()) == commits
+    assert set((tmp_path / "listings").glob("[0-9]*")) == commits
 
 
 def test_an_emptied_place_loses_its_rows_and_gets_them_back(spark, tmp_path):
