@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME
 from shopclock.functions import schedule, utc
+from shopclock.operators.joins import join_group_summary
 from shopclock.operators.ranking import best_business
 from shopclock.operators.votes import vote_sum, with_votes_or_zero
 from shopclock.plans.inputs import read_open_listings
@@ -60,31 +61,31 @@ def late_vs_early_reviews(spark: SparkSession, data_dir: str, time: str = LATE_T
 def reviews_during_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how many reviews were written while the business was open, or on a day without hours.
 
-    Reviews are counted per business and minute of the week first, so even the most reviewed
-    business brings at most 10,080 rows to the join.
+    Each review travels once, as its business and time of week, and the reviews of a crowded business
+    are spread over tasks by their position in the files, so that even copies of one review spread.
     """
-    written = F.col("date")
-    per_minute = (
-        read_table(spark, data_dir, "reviews")
-        .where("date IS NOT NULL")
-        .withColumns({"day": F.weekday(utc.date_of(written)), "minute": utc.minute_of_day(written)})
-        .groupBy("business_id", "day", "minute")
-        .agg(F.count("*").alias("reviews"))
-    )
+    dated, written = read_table(spark, data_dir, "reviews").where("date IS NOT NULL"), F.col("date")
     weeks = read_open_listings(spark, data_dir).select(
         "business_id",
         *CITY,
         schedule.map_week(schedule.span_of).alias("spans"),
         F.transform(schedule.week(), lambda text: text.isNull()).alias("is_closed"),
     )
-    reviews = F.col("reviews")
+    reviewed = dated.groupBy("business_id").count().join(weeks, "business_id", "left")
+    times = dated.select(
+        "business_id",
+        F.weekday(utc.date_of(written)).alias("day"),
+        utc.minute_of_day(written).alias("minute"),
+        F.col("_metadata.row_index").alias("position"),
+    )
     was_open = schedule.is_open_at(F.get("spans", "day"), schedule.clock_of_minute(F.col("minute")))
     return (
-        weeks.join(per_minute, "business_id")
+        join_group_summary(times, reviewed, ["business_id"], size="count", spread_by="position")
+        .where("spans IS NOT NULL")
         .groupBy(*CITY)
         .agg(
-            F.sum(reviews).alias("review_rows"),
-            F.sum(F.when(was_open, reviews).otherwise(0)).alias("while_open"),
-            F.sum(F.when(F.get("is_closed", "day"), reviews).otherwise(0)).alias("on_closed_day"),
+            F.count("*").alias("review_rows"),
+            F.count_if(was_open).alias("while_open"),
+            F.count_if(F.get("is_closed", "day")).alias("on_closed_day"),
         )
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shopclock.catalog import all_jobs
-from shopclock.plans import hours_and_reviews, leaderboards, loading, open_hours, typical_hours
+from shopclock.plans import changes, hours_and_reviews, leaderboards, loading, open_hours, typical_hours
 
 ANALYSES = [
     job
@@ -30,12 +30,25 @@ def test_analyses_stay_distributed_in_the_jvm_and_skip_review_texts(plan_of, job
     assert not re.findall("Cartesian|NestedLoop|SinglePartition|EvalPython|text:string", plan_of(job))
 
 
-@pytest.mark.parametrize("job", ANALYSES)
+@pytest.mark.parametrize("job", [job for job in ANALYSES if job is not hours_and_reviews.reviews_during_open_hours])
 def test_reviews_are_aggregated_before_any_shuffle_or_join(plan_of, job):
     steps = re.findall(r"Exchange|Join|Aggregate|reviews\.parquet", plan_of(job))
     assert all(steps[i - 1] == "Aggregate" for i, step in enumerate(steps) if step == "reviews.parquet")
 
 
+def test_reviews_travel_once_to_meet_their_hours(plan_of):
+    plan = plan_of(hours_and_reviews.reviews_during_open_hours)
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*)\n.*minute#", plan)
+    assert "_slice" in keys and not re.search(r"Exchange.*minute#", plan)
+
+
+def test_only_recounted_reviews_are_shuffled_for_the_winner_changes(plan_of):
+    plan = plan_of(changes.coolest_winner_changes)
+    assert "GreaterThan(cool,0)" in plan
+    steps = re.findall(r"Exchange|BroadcastHashJoin|Union|reviews\.parquet", plan)
+    assert [steps[i - 1] for i, step in enumerate(steps) if step == "reviews.parquet"] == ["Union", "BroadcastHashJoin"]
+
+
 def test_filters_and_column_choices_reach_the_scans(plan_of):
     plan = plan_of(leaderboards.coolest_per_city)
     assert "GreaterThan(cool,0)" in plan

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shopclock.operators import joins
 from shopclock.plans.changes import merge_vote_updates
+from shopclock.plans.hours_and_reviews import reviews_during_open_hours
 from shopclock.plans.leaderboards import cool_rank_and_share, coolest_ties
 from shopclock.plans.predictions import predict_cool_reviews
 from shopclock.plans.segments import late_night_districts, schedule_clusters
 from shopclock.plans.typical_hours import chain_hours_deviations, latest_openers_per_area
-from tests.tables import business, recount, review, write_tables
+from tests.tables import at, business, recount, review, write_tables
 
 CROWD = 400
 
@@ -51,3 +52,21 @@ def test_no_join_key_holds_the_crowd(spark, crowded_dir, configure, monkeypatch,
     monkeypatch.setattr(joins, "assign_slices", assign_and_measure)
     job(spark, crowded_dir)
     assert max(largest) < CROWD / 10
+
+
+def test_the_largest_groups_are_salted_first(spark, configure, monkeypatch):
+    configure({joins.ROWS_PER_SLICE_SETTING: 1})
+    monkeypatch.setattr(joins, "MAX_SLICES_PER_PARTITION", 1)
+    monkeypatch.setattr(joins, "MAX_SLICED_GROUPS", 3)
+    rows = spark.range(1000).selectExpr("id", "if(id < 100, string(id % 5), 'last by name') AS key")
+    sliced = joins.assign_slices(rows, rows.groupBy("key").count(), ["key"], "count", "id")
+    assert sliced.where("key = 'last by name'").select(joins.SLICE).distinct().count() == 8
+
+
+def test_copies_of_one_review_spread_on_their_way_to_the_hours(spark, tmp_path, configure, monkeypatch):
+    configure({joins.ROWS_PER_SLICE_SETTING: 10})
+    data_dir = write_tables(tmp_path, businesses=[business("a")], reviews=[review("1", "a", date=at(0))] * CROWD)
+    assign_slices, sliced = joins.assign_slices, []
+    monkeypatch.setattr(joins, "assign_slices", lambda *arguments: sliced.append(assign_slices(*arguments)) or sliced[-1])
+    assert reviews_during_open_hours(spark, data_dir).first().review_rows == CROWD
+    assert sliced[0].groupBy(joins.SLICE).count().agg(F.max("count")).first()[0] < CROWD / 10
