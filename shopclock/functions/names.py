@@ -1,14 +1,20 @@
-"""Expressions for names that people typed: cities and category lists."""
+"""Expressions for text that people typed: cities, category lists and the words of reviews."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word is a run of Unicode letters and marks.
+WORD_PATTERN = r"[\p{L}\p{M}]+"
+
+
+def composed(text: Column) -> Column:
+    """The text in Unicode NFC, for which Spark has no function of its own."""
+    return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")(text)
+
 
 def folded(name: Column) -> Column:
     """A spelling-neutral form: Unicode NFC, lower case, single inner spaces and no outer ones."""
-    # Spark has no Unicode normalisation of its own.
-    compose = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.regexp_replace(F.trim(F.lower(compose(name))), " +", " ")
+    return F.regexp_replace(F.trim(F.lower(composed(name))), " +", " ")
 
 
 def category_list(categories: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopclock.runtime import checkpoint_as_table
+from shopclock.runtime import LoopState
 
 MAX_STEPS = 500
 
@@ -24,10 +24,11 @@ def solve(equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], tole
     """
     residual, vector, product = F.col("residual"), F.col("vector"), F.col("product")
     zeros = dict.fromkeys(("solution", "direction", "direction_product"), F.lit(0.0))
-    state = checkpoint_as_table(equations).withColumnRenamed("target", "residual").withColumns(zeros)
+    stored = LoopState()
+    state = stored.advance(equations).withColumnRenamed("target", "residual").withColumns(zeros)
     last_norm, step_size = math.inf, 1.0
     for _ in range(MAX_STEPS):
-        state = checkpoint_as_table(multiply(state.withColumn("vector", residual / F.col("diagonal"))))
+        state = stored.advance(multiply(state.withColumn("vector", residual / F.col("diagonal"))))
         norm, curvature, error_bound = state.agg(
             F.sum(vector * residual), F.sum(vector * product), F.max(F.abs(residual) / F.col("margin"))
         ).first()

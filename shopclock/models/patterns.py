@@ -46,10 +46,8 @@ def _with_clusters(patterns: DataFrame, clusters: int) -> DataFrame:
     if min(count, clusters) < 2:
         return patterns.withColumn("cluster_id", F.lit(0))
     k_means = KMeans(k=min(count, clusters), seed=SEED, weightCol="businesses", predictionCol="cluster_id")
-    if count < 10 * clusters:
-        # Spark's k-means fails if it draws fewer than k starting points, so give it more draws.
-        k_means.setInitSteps(clusters)
-    return k_means.fit(patterns).transform(patterns)
+    # Spark's k-means fails if it draws fewer than k starting points, so it gets a draw for each.
+    return k_means.setInitSteps(clusters).fit(patterns).transform(patterns)
 
 
 def _hour_bits(span: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopclock.domain import LATE_TIME
 from shopclock.functions import schedule, utc
 from shopclock.functions.evaluation import pinned
-from shopclock.functions.names import category_list
+from shopclock.functions.names import WORD_PATTERN, category_list
 from shopclock.models.classifier import classify, magnitude, split_of, trait
 from shopclock.operators.joins import join_group_summary
 from shopclock.runtime import checkpoint
@@ -43,17 +43,19 @@ def predict_closed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_cool_reviews(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
-    """Predict which reviews get a cool vote, from their length, their stars and two track records.
+    """Predict which reviews get a cool vote, from their words, their length, their stars and two track records.
 
     The records, of the author and of the business, count training reviews other than the review
-    itself. Texts are measured as they are read, and never shuffled.
+    itself. A whole text becomes the hashes of its distinct words as it is read, and is never shuffled.
     """
     label = F.col("cool") > 0
     is_recent = F.year(utc.date_of(F.col("date"))) >= first_test_year
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD_PATTERN), 0))
     reviews = checkpoint(
         read_table(spark, data_dir, "reviews")
         .withColumns({"label": label, "split": split_of(label, is_recent), "length": F.octet_length("text")})
-        .select("review_id", "user_id", "business_id", "stars", "length", "label", "split")
+        .withColumn("words", F.transform(words, lambda word: F.hash(word)))
+        .select("review_id", "user_id", "business_id", "stars", "length", "words", "label", "split")
         .distinct()
     )
     examples = reviews
@@ -65,7 +67,8 @@ def predict_cool_reviews(spark: SparkSession, data_dir: str, first_test_year: in
         trait("author", "user_id_record"),
         trait("business", "business_id_record"),
     )
-    return classify(checkpoint(examples).withColumn("traits", traits), "review_id")
+    hashed = F.concat(F.transform(traits, lambda named: F.hash(named)), "words")
+    return classify(checkpoint(examples).withColumn("traits", hashed), "review_id")
 
 
 def _classify_businesses(businesses: DataFrame, label: Column, *further_traits: Column) -> DataFrame:

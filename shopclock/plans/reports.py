@@ -20,7 +20,7 @@ from shopclock.operators.percentiles import (
 )
 from shopclock.operators.votes import most_voted
 from shopclock.plans.inputs import read_open_listings
-from shopclock.runtime import cached, checkpoint, new_run_folder, run_together, runs_on_one_machine
+from shopclock.runtime import cached, checkpoint, new_run_folder, run_together, runs_on_one_machine, scratch_folder
 from shopclock.sinks.csv_reports import CsvReport, write_csv
 from shopclock.sinks.folders import is_on_local_disk
 from shopclock.sinks.parquet_tables import replace_table
@@ -68,15 +68,14 @@ def all_reports_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     ``report`` names the file of each row. Counts come back as text, in the columns of the times.
     """
-    folder = new_run_folder(spark, "all_reports")
-    export_dir = f"{folder}/export"
-    run_together(spark, [partial(unpack_export, spark, data_dir, source, export_dir) for source in SOURCES])
+    with scratch_folder(spark, "export") as export_dir:
+        run_together(spark, [partial(unpack_export, spark, data_dir, source, export_dir) for source in SOURCES])
+        reports = run_reports(spark, export_dir, output_dir or new_run_folder(spark, "all_reports"))
 
     def labelled(name: str, report: CsvReport) -> DataFrame:
         columns = (F.col(c).cast("string") if c in WEEKDAYS else c for c in report.schema.names)
         return report.read(spark).select(F.lit(name).alias("report"), *columns)
 
-    reports = run_reports(spark, export_dir, output_dir or f"{folder}/reports")
     return reduce(_union, (labelled(name, report) for name, report in reports.items()))
 
 

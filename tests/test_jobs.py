@@ -9,6 +9,8 @@ from shopclock import cli, runtime
 from shopclock.catalog import all_jobs
 from shopclock.plans.export_checks import report_input_funnel
 from shopclock.plans.leaderboards import coolest_per_city
+from shopclock.plans.ratings import reviewer_adjusted_coolness
+from shopclock.plans.reports import all_reports_job
 from shopclock.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tables import business, review, write_tables
@@ -68,6 +70,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert runtime.new_run_folder(spark, "job").startswith(folder)
 
 
+@pytest.mark.parametrize("job, needed", [(reviewer_adjusted_coolness, "step"), (all_reports_job, "all_reports")])
+def test_a_job_leaves_only_the_folder_that_its_result_reads(spark, odd_dir, tmp_path, monkeypatch, job, needed):
+    runtime.checkpoint(spark.range(1))
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    result = job(spark, odd_dir)
+    assert [folder.name.split("-")[0] for folder in (tmp_path / "shopclock").iterdir()] == [needed]
+    assert result.collect()
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(runtime, "SHARED_FOLDER_SETTING", "spark.shopclock.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -112,7 +112,7 @@ def area_under_curve(scored: pd.DataFrame) -> float:
         (predictions.predict_late_opening, "sf0.01", 0.8),
         (predictions.predict_late_opening, "sf0.1", 0.8),
         (predictions.predict_closed_businesses, "sf0.1", 0.62),
-        (predictions.predict_cool_reviews, "sf0.1", 0.65),
+        (predictions.predict_cool_reviews, "sf0.1", 0.7),
     ],
 )
 def test_accuracy_on_held_out_rows(spark, sample_root, job, size, least_area):
@@ -135,6 +135,15 @@ def test_every_odd_row_is_scored_once(spark, odd_dir, job, table, key):
     assert scored["probability"].between(0, 1).all()
 
 
+def test_words_alone_tell_the_labels_apart_even_at_the_end_of_a_long_text(spark, tmp_path):
+    def written(number: int) -> dict:
+        text = "so " * 2000 + ("Dreary.", "SUPERB!")[number % 2]
+        return review(str(number), None, number % 2, text=text, date=at(-1 if number < 40 else -999))
+
+    data_dir = write_tables(tmp_path, reviews=[*map(written, range(200))])
+    assert area_under_curve(predictions.predict_cool_reviews(spark, data_dir).where("split = 'test'").toPandas()) == 1
+
+
 def test_labels_and_splits_when_there_is_too_little_to_learn_from(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
