@@ -13,6 +13,7 @@ from shopclock.plans import (
     hours_and_reviews,
     leaderboards,
     loading,
+    neighbours,
     open_hours,
     predictions,
     quality,
@@ -20,6 +21,7 @@ from shopclock.plans import (
     reports,
     segments,
     typical_hours,
+    wording,
 )
 from shopclock.streaming import listings, reviews
 
@@ -27,7 +29,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     *(reports, loading, export_checks, quality, open_hours, typical_hours, leaderboards, hours_and_reviews),
-    *(changes, listings, reviews, estimates, segments, ratings, predictions),
+    *(changes, listings, reviews, estimates, segments, neighbours, wording, ratings, predictions),
 )
 
 

@@ -27,6 +27,13 @@ def position(latitude: Column, longitude: Column) -> Column:
     return F.struct(*((part * EARTH_RADIUS_METRES).alias(axis) for axis, part in zip(AXES, unit, strict=True)))
 
 
+def surface_distance(one: Column, other: Column) -> Column:
+    """The great-circle metres between two structs with ``latitude`` and ``longitude``, by the haversine formula."""
+    north, east = (F.pow(F.sin(F.radians(other[part] - one[part]) / 2), 2) for part in ("latitude", "longitude"))
+    haversine = north + F.cos(F.radians(one["latitude"])) * F.cos(F.radians(other["latitude"])) * east
+    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
 def chord(metres: float) -> float:
     """The straight distance between two places that are ``metres`` apart along the surface."""
     return 2 * EARTH_RADIUS_METRES * math.sin(metres / EARTH_RADIUS_METRES / 2)
@@ -43,6 +50,12 @@ def bounding_box(positions: Column) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
 
+def distance_to_box(point: Column, box: Column) -> Column:
+    """The straight distance from a position to the nearest place in a :func:`bounding_box`."""
+    gaps = (F.greatest(box["low"][axis] - point[axis], point[axis] - box["high"][axis], F.lit(0)) for axis in AXES)
+    return F.sqrt(reduce(add, (F.pow(gap, 2) for gap in gaps)))
+
+
 def boxes_are_within(one: str, other: str, metres: float) -> Column:
     """Whether the boxes in two columns leave room for positions that are at most ``metres`` apart."""
 
