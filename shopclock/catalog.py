@@ -1,8 +1,9 @@
 """The list of jobs, and the SQL that states what each of them returns."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,11 +34,11 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Iterable[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The jobs by name: the public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -47,15 +48,17 @@ def all_jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """A DuckDB query over the six tables that gives the job's result under its default options.
+    """A DuckDB query over the job's tables that gives its result under its default options.
 
     It is written independently of the job, for the tests to compare with. The query is the file
-    ``sql/<job>.sql`` in the job's package, and may use the terms in ``plans/sql/shared_terms.sql``.
-    Estimates and fitted models have none.
+    ``sql/<job>.sql`` in the job's package. Those of the jobs listed here may use the terms in
+    ``plans/sql/shared_terms.sql``. Estimates and fitted models have none.
     """
     package = job.__module__.rpartition(".")[0]
     query = resources.files(package) / "sql" / f"{job.__name__}.sql"
     if not query.is_file():
         return None
+    if job not in all_jobs().values():
+        return query.read_text("utf-8")
     terms = resources.files("shopclock.plans") / "sql" / "shared_terms.sql"
     return f"{terms.read_text('utf-8')}SELECT * FROM (\n{query.read_text('utf-8')})"

@@ -3,9 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from shopclock.catalog import all_jobs
+from shopclock.catalog import Job, all_jobs
 from shopclock.plans.importing import import_export
 from shopclock.plans.reports import run_reports
 from shopclock.runtime import build_session
@@ -16,15 +16,20 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     _add_command(commands, "reports", run_reports)
     _add_command(commands, "import", import_export)
-    for name, job in all_jobs().items():
+    add_jobs(commands, all_jobs())
+    return parser
+
+
+def add_jobs(commands, jobs: Mapping[str, Job]) -> None:
+    """Give a parser's subcommands one for each of the jobs."""
+    for name, job in jobs.items():
         command = _add_command(commands, name, job)
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run a job. Its result is saved if asked for, and otherwise its first rows are shown."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save_path = options.pop("job"), options.pop("save", None)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shopclock").setLevel(logging.INFO)

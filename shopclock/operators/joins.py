@@ -50,7 +50,8 @@ def probably_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def join_group_summary(

@@ -80,7 +80,11 @@ def _inner_cubes(spots: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
     """Per ``cube``, the occupied cubes ``inside`` it, each with one of its listings and a box around all."""
     return (
         spots.groupBy(*keys, _cube(bits).alias("outer"), _cube(max(bits - _BITS_PER_LEVEL, 0)).alias("cube"))
-        .agg(F.min("listing").alias("listing"), geo.bounding_box(F.col("point")).alias("box"), F.count("*").alias("spots"))
+        .agg(
+            F.min("listing").alias("listing"),
+            geo.bounding_box(F.col("point")).alias("box"),
+            F.count("*").alias("spots"),
+        )
         .groupBy(*keys, "outer")
         .agg(F.collect_list(F.struct("cube", "listing", "box", "spots")).alias("inside"))
         .withColumnRenamed("outer", "cube")
@@ -106,7 +110,8 @@ def _look_inside(visits: DataFrame, cubes: DataFrame, keys: Sequence[str]) -> Da
         .where("inside IS NOT NULL")
         .withColumn("best", pinned(F.array_min(F.transform("inside", offer))))
         .withColumn("to_beat", F.least("to_beat", "best.steps"))
-        .select(*keys, "listing", "point", "best", "to_beat", F.explode_outer(F.filter("inside", could_beat)).alias("inner"))
+        .withColumn("inner", F.explode_outer(F.filter("inside", could_beat)))
+        .select(*keys, "listing", "point", "best", "to_beat", "inner")
         .withColumn("to_beat", F.min("to_beat").over(Window.partitionBy("listing.business_id")))
         .withColumn("cube", F.when(could_beat(F.col("inner")), F.col("inner.cube")))
         .where("cube IS NOT NULL OR best.steps = to_beat")

@@ -35,7 +35,7 @@ def most_similar(reviews: DataFrame, businesses: DataFrame, count: int, min_shar
     profiles = checkpoint_as_table(
         links.groupBy("business_id")
         .agg(F.count("*").alias("reviewers"), F.bit_or(bit).alias("mask"))
-        .join(businesses.select("business_id", F.equal_null("is_candidate", F.lit(True)).alias("is_candidate")), "business_id", "left")
+        .join(businesses.selectExpr("business_id", "is_candidate IS TRUE AS is_candidate"), "business_id", "left")
     )
     takes_part = F.isnotnull("is_candidate") & (F.col("reviewers") >= min_shared)
     ordinary = join_group_summary(links.where(bit == 0), users, ["user_id"], size="degree")

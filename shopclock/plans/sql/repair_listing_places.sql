@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ltrim(state, ' ') <> '' AND ltrim(city, ' ') <> '' AND ltrim(postal_code, ' ') <> '', false) AS is_complete
+    SELECT *,
+        (ltrim(state, ' ') <> '' AND ltrim(city, ' ') <> '' AND ltrim(postal_code, ' ') <> '') IS TRUE AS is_complete
     FROM businesses
 ),
 donations AS (

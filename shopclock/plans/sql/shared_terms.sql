@@ -23,7 +23,8 @@ located AS (
 distances AS (
     SELECT a.business_id AS one_id, b.business_id AS other_id,
         2 * 6371000 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ^ 2
-            + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2))) AS metres
+            + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                * sin(radians(b.longitude - a.longitude) / 2) ^ 2))) AS metres
     FROM located a JOIN located b ON b.latitude BETWEEN a.latitude - 0.05 AND a.latitude + 0.05
 ),
 -- Every listing with hours seven times: as first listed, and again with all updates applied.

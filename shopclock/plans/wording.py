@@ -21,7 +21,8 @@ def cool_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reviews = read_table(spark, data_dir, "reviews").where("cool IS NOT NULL")
     texts = reviews.where("text IS NOT NULL").selectExpr("review_id", "cool > 0 AS is_cool", "text")
-    surplus = checkpoint_as_table(reviews.groupBy("review_id").agg((1 - F.count("*")).alias("weight")).where("weight < 0"))
+    rows_per_review = reviews.groupBy("review_id").count()
+    surplus = checkpoint_as_table(rows_per_review.where("count > 1").selectExpr("review_id", "1 - count AS weight"))
     copied = probably_matching(texts, surplus, ["review_id"]).distinct().join(surplus, "review_id")
 
     words = F.regexp_extract_all(F.lower(composed(F.col("text"))), F.lit(WORD_PATTERN), 0)
@@ -30,7 +31,10 @@ def cool_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(copied)
         .select("is_cool", "weight", F.explode(F.array_append(F.array_distinct(words), _ANY_REVIEW)).alias("word"))
         .groupBy("word")
-        .agg(F.expr("sum(if(is_cool, weight, 0)) AS cool_reviews"), F.expr("sum(if(is_cool, 0, weight)) AS other_reviews"))
+        .agg(
+            F.expr("sum(if(is_cool, weight, 0))").alias("cool_reviews"),
+            F.expr("sum(if(is_cool, 0, weight))").alias("other_reviews"),
+        )
     )
     _, all_cool, all_others = counts.where(F.col("word") == _ANY_REVIEW).first() or (None, 0, 0)
     cool, others = F.col("cool_reviews"), F.col("other_reviews")

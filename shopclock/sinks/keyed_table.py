@@ -79,7 +79,8 @@ class KeyedTable:
         self.spark, self.path, self.rule, self._max_folders = spark, path, rule, max_folders
         columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._columns = columns.fieldNames()
-        self._schema = columns.add("_bucket", "integer").add("_version", "long", metadata={"rule": json.dumps(asdict(rule))})
+        stated_rule = {"rule": json.dumps(asdict(rule))}
+        self._schema = columns.add("_bucket", "integer").add("_version", "long", metadata=stated_rule)
         self._folders = [_Folder.named(name) for name in finished_folders(spark, path)]
         self._written: set[_Folder] = set()
 
@@ -115,7 +116,8 @@ class KeyedTable:
 
     def committed_after(self, version: int) -> DataFrame:
         """The unmerged rows of later commits, for a derived table that catches up after each commit."""
-        return self._read([_Folder(later, later) for later in range(version + 1, self.version() + 1)]).select(self._columns)
+        commits = [_Folder(later, later) for later in range(version + 1, self.version() + 1)]
+        return self._read(commits).select(self._columns)
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Add ``rows``, whose columns match by name; missing ones are null. A version already reached is ignored.

@@ -123,7 +123,8 @@ def stream_city_cool_windows(
 def _by_business(listings: DataFrame, place: Sequence[str]) -> DataFrame:
     """The listings' ids and places, laid out so that once they are cached no batch reads or shuffles them again."""
     placed = listings.select("business_id", *place)
-    return placed.repartition(shuffle_partitions(listings.sparkSession), "business_id").sortWithinPartitions("business_id")
+    partitions = shuffle_partitions(listings.sparkSession)
+    return placed.repartition(partitions, "business_id").sortWithinPartitions("business_id")
 
 
 def _first_arrivals(stream: DataFrame) -> DataFrame:

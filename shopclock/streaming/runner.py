@@ -49,6 +49,6 @@ def _check_same_stream(spark: SparkSession, checkpoint: str, tables: Sequence[st
     for table in tables:
         found = names_in(spark, table, f"{_MARKER}*")
         if found != [marker] and (found or has_begun):
-            raise ValueError(f"{table} and {checkpoint} don't belong together; restore both, or use a new output folder")
+            raise ValueError(f"{table} and {checkpoint} don't belong together; restore both, or use a new folder")
     for folder in (checkpoint, *tables):
         make_folder(spark, f"{folder}/{marker}")

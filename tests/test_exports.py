@@ -104,7 +104,8 @@ def test_attributes_are_decoded_or_set_aside(spark, tmp_path):
         "{'a': True, u'b' : 'x,y:z' ,a:None, None:1, 'c':1, c:''}": [("b", "x,y:z"), ("None", "1"), ("c", "")],
         "{" + ",".join(["a:1"] * 3000) + "}": [("a", "1")],
     }
-    unreadable = ["", "two words", "é", "True\n", "'it's'", "'a\\b'", "{a:1,}", "{a:{b:1}}", "{a}", 2, True, [], {"a": "b"}]
+    unreadable = ["", "two words", "é", "True\n", "'it's'", "'a\\b'", "{a:1,}", "{a:{b:1}}", "{a}"]
+    unreadable += [2, True, [], {"a": "b"}]
     attributes = {f"key {i}": value for i, value in enumerate([*readable, *unreadable, None])}
     lines = [
         '{"business_id":"a","attributes":{"superseded":"1"}}',

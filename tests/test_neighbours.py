@@ -16,27 +16,37 @@ def clustered_dir(tmp_path_factory) -> str:
     """Clusters from centimetres to kilometres wide: in a town, across the date line and around a pole."""
     dice, listings = random.Random(0), []
     for number in range(2500):
-        (latitude, longitude), spread = dice.choice([(40, 10), (40, 10), (-5, 180), (90, 0)]), dice.choice([0, 1e-6, 1e-3, 0.05])
+        latitude, longitude = dice.choice([(40, 10), (40, 10), (-5, 180), (90, 0)])
+        spread = dice.choice([0, 1e-6, 1e-3, 0.05])
         place = {
             "latitude": min(latitude + dice.gauss(0, spread), 90),
             "longitude": (longitude + dice.gauss(0, spread) * (1 + 2000 * (latitude == 90)) + 180) % 360 - 180,
             "city": dice.choice([f"City {number}", f"City {number}", " ", None]),
         }
         hours = {"sunday": dice.choice([None, "", "9:0-17:0"])}
-        listings.append(business(f"b{number}", hours=hours, categories=dice.choice(["A", "A, B", "B,C", None]), **place))
+        categories = dice.choice(["A", "A, B", "B,C", None])
+        listings.append(business(f"b{number}", hours=hours, categories=categories, **place))
     return write_tables(tmp_path_factory.mktemp("clustered"), businesses=listings)
 
 
 @pytest.mark.parametrize("job", [repair_listing_places, sunday_alternatives])
 def test_the_nearest_is_exact_and_takes_few_visits_per_level(spark, clustered_dir, monkeypatch, job):
     look_inside, visits = nearest._look_inside, []
-    monkeypatch.setattr(nearest, "_look_inside", lambda rows, *rest: visits.append(rows.count()) or look_inside(rows, *rest))
+
+    def count_and_look(rows, *arguments):
+        visits.append(rows.count())
+        return look_inside(rows, *arguments)
+
+    monkeypatch.setattr(nearest, "_look_inside", count_and_look)
     assert_equals_sql(job(spark, clustered_dir), job, clustered_dir)
     assert max(visits) < 10_000
 
 
 def test_the_reports_read_the_repaired_table_and_a_rerun_replaces_it(spark, tmp_path):
-    listings = [business("donor", latitude=1.0, longitude=1.0), business("blank", city="", latitude=1.001, longitude=1.0)]
+    listings = [
+        business("donor", latitude=1.0, longitude=1.0),
+        business("blank", city="", latitude=1.001, longitude=1.0),
+    ]
     data_dir, output_dir = write_tables(tmp_path, businesses=listings), f"{tmp_path}/out"
     for metres, cities in [(112.0, [("C",)]), (111.0, [("C",), ("",)])]:
         repair_listing_places(spark, data_dir, output_dir, metres)

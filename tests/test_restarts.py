@@ -73,11 +73,14 @@ def test_a_stopped_job_resumes(spark, odd_dir, tmp_path, job, growing_table, las
     assert_equals_sql(job(spark, data_dir, output_dir), job, data_dir)
 
 
-@pytest.mark.parametrize("job", [changes.merge_business_updates, changes.merge_vote_updates, changes.refresh_time_percentiles])
+@pytest.mark.parametrize(
+    "job", [changes.merge_business_updates, changes.merge_vote_updates, changes.refresh_time_percentiles]
+)
 def test_a_resumed_merge_takes_files_with_equal_and_older_delivery_times(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, businesses=[*map(business, "abc")], reviews=[*map(review, "abc", "abc")])
     for number, (name, received) in enumerate([("a", 5), ("b", 5), ("c", 1)]):
-        add_file(data_dir, "business_updates", [listing_update(number, name, 1, received, name="new", monday=f"{number}:0-9:0")])
+        update = listing_update(number, name, 1, received, name="new", monday=f"{number}:0-9:0")
+        add_file(data_dir, "business_updates", [update])
         recounts = [recount(number, name, 1, received, cool=7), recount(10 + number, "stray", 1, received)]
         add_file(data_dir, "vote_updates", recounts)
         resumed = job(spark, data_dir, f"{tmp_path}/out")

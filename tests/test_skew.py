@@ -67,6 +67,11 @@ def test_copies_of_one_review_spread_on_their_way_to_the_hours(spark, tmp_path,
     configure({joins.ROWS_PER_SLICE_SETTING: 10})
     data_dir = write_tables(tmp_path, businesses=[business("a")], reviews=[review("1", "a", date=at(0))] * CROWD)
     assign_slices, sliced = joins.assign_slices, []
-    monkeypatch.setattr(joins, "assign_slices", lambda *arguments: sliced.append(assign_slices(*arguments)) or sliced[-1])
+
+    def assign_and_keep(*arguments):
+        sliced.append(assign_slices(*arguments))
+        return sliced[-1]
+
+    monkeypatch.setattr(joins, "assign_slices", assign_and_keep)
     assert reviews_during_open_hours(spark, data_dir).first().review_rows == CROWD
     assert sliced[0].groupBy(joins.SLICE).count().agg(F.max("count")).first()[0] < CROWD / 10
