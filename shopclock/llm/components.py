@@ -8,7 +8,7 @@ from shopclock.runtime import LoopState
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For ``links`` between nodes ``a`` and ``b``: every linked ``node`` with the smallest node it reaches, its ``root``.
+    """For ``links`` between nodes ``a`` and ``b``: each ``node`` with the smallest one it reaches, its ``root``.
 
     Roots themselves get no row. In each step a node takes its smallest neighbour as its parent. The link
     to the parent moves on to the grandparent, and any other link moves to the parents of its ends (after

@@ -45,7 +45,8 @@ def quality_classifier(spark: SparkSession, data_dir: str, pass_mark: float = 0.
     """Score every document's quality from its text. A fifth of the labels is held out, to measure the scores by."""
     profiled = stored_profiles(read_documents(spark, data_dir))
     ranker = fit_quality_ranker(profiled, read_labels(spark, data_dir).where(~is_held_out_label()))
-    return ranker.score(profiled, pass_mark).select("doc_id", is_held_out_label().alias("held_out"), "score", "predicted")
+    scored = ranker.score(profiled, pass_mark)
+    return scored.select("doc_id", is_held_out_label().alias("held_out"), "score", "predicted")
 
 
 def quality_rules(spark: SparkSession, data_dir: str, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
@@ -111,7 +112,7 @@ def lm_scoring(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
 
 
 def tokenized(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, digests of the ids (in decimal, joined by spaces) and of their text, and ``ids``."""
+    """Per row: ``doc_id``, ``n_tokens``, digests of the ids (decimal, space-joined) and of their text, and ``ids``."""
     return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -72,7 +72,9 @@ def mix_to_weights(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     sizes = checkpoint_as_table(rows.drop("row")).where("tokens > 0")
     leaves = checkpoint_as_table(sizes.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("size")))
     quotas = checkpoint_as_table(
-        leaf_budgets(leaves, mixture).selectExpr("path", "size", "budget div supply AS epochs", "budget % supply AS rest")
+        leaf_budgets(leaves, mixture).selectExpr(
+            "path", "size", "budget div supply AS epochs", "budget % supply AS rest"
+        )
     )
 
     # Whole epochs need no order. Of the last one, find the draw at which the budget is met.
@@ -122,7 +124,7 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
     so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everyone = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    # Children run short in this order. Suppose that just those before a child do: the true rate is the highest of these.
+    # Children run short in this order. Each supposes that just those before it do; the highest such rate is true.
     budget_left = F.col("budget") - (F.sum("capacity").over(so_far) - F.col("capacity"))
     weight_left = F.sum("weight").over(everyone) - F.sum("weight").over(so_far) + F.col("weight")
     # Rounding the running total rather than each share loses no token.

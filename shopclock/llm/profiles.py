@@ -115,7 +115,8 @@ def _in_repeated_window(in_text: np.ndarray, text: np.ndarray) -> np.ndarray:
     hashes, span = in_text.astype(np.uint64), 1
     while span < REPEAT_WINDOW:
         shift = min(span, REPEAT_WINDOW - span)
-        hashes, span = scramble(hashes[:-shift] + np.uint64(span)) * np.uint64(2 * span + 1) + hashes[shift:], span + shift
+        hashes = scramble(hashes[:-shift] + np.uint64(span)) * np.uint64(2 * span + 1) + hashes[shift:]
+        span += shift
     starts = np.flatnonzero(text[: len(hashes)] == text[REPEAT_WINDOW - 1 :])
     starts = starts[np.argsort(hashes[starts])]
     twins = np.flatnonzero(np.diff(hashes[starts]) == 0)

@@ -26,7 +26,8 @@ MAX_STRENGTH = 256
 
 def _features() -> list[Column]:
     per_character = ["n_letters", "n_capitals", "n_digits", "n_symbols", "n_exclamations", "n_words"]
-    per_word = ["n_plain_words", "n_short_words", "n_sentence_ends", "n_distinct_words", "n_echo_words", "n_repeat_words"]
+    per_word = ["n_plain_words", "n_short_words", "n_sentence_ends"]
+    per_word += ["n_distinct_words", "n_echo_words", "n_repeat_words"]
     shares = [
         *(ratio(name, "word_chars") for name in per_character),
         *(ratio(name, "n_words") for name in per_word),

@@ -31,5 +31,9 @@ def domain_of_source() -> Column:
 
 def training_mixture(corpus_multiple: float, max_epochs: int) -> Mixture:
     """Domains by their weights, then languages by theirs, then sources equally."""
-    levels = [Level(domain_of_source(), DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT), Level("source")]
+    levels = [
+        Level(domain_of_source(), DOMAIN_WEIGHTS),
+        Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
+        Level("source"),
+    ]
     return Mixture(levels, corpus_multiple=corpus_multiple, max_epochs=max_epochs)

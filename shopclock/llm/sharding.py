@@ -73,7 +73,8 @@ def assign_shards(
             numbers.alias("numbers"),
         )
     )
-    extent = rows.agg(F.sum("size").alias("bytes"), F.max("size").alias("largest"), *_ranges("numbers", len(values))).first()
+    sizes = F.sum("size").alias("bytes"), F.max("size").alias("largest")
+    extent = rows.agg(*sizes, *_ranges("numbers", len(values))).first()
     shards = math.ceil((extent.bytes or 1) / target_bytes) if shards is None else shards
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards")
@@ -118,6 +119,11 @@ def _ranges(column: str, dimensions: int) -> list[Column]:
     return [F.array(*(end(F.col(column)[i]) for i in range(dimensions))).alias(name) for name, end in ends.items()]
 
 
+def _coordinate(number: Column, low: float | None, high: float | None) -> Column:
+    share = F.coalesce(F.try_divide(number - low, F.lit(high) - low), F.lit(0))
+    return F.floor(share * (2**_COORDINATE_BITS - 1))
+
+
 def _as_points(rows: DataFrame, lows: list[float], highs: list[float], whole_group_bytes: float) -> DataFrame:
     """Give the rows integer ``coordinates`` and a ``tie_break``, and put them all in the root."""
     shared = checkpoint_as_table(
@@ -128,10 +134,7 @@ def _as_points(rows: DataFrame, lows: list[float], highs: list[float], whole_gro
             F.min(F.struct("doc_id", "numbers"))["numbers"].alias("group_numbers"),
         )
     )
-    coordinates = [
-        F.floor(F.coalesce(F.try_divide(F.col("group_numbers")[i] - low, F.lit(high) - low), F.lit(0)) * (2**_COORDINATE_BITS - 1))
-        for i, (low, high) in enumerate(zip(lows, highs))
-    ]
+    coordinates = [_coordinate(F.col("group_numbers")[i], *ends) for i, ends in enumerate(zip(lows, highs))]
     among_copies = F.when(F.col("group_bytes") > whole_group_bytes, F.pmod(F.xxhash64("doc_id"), F.lit(2**_COPY_BITS)))
     tie_break = F.shiftleft(F.pmod("text_hash", F.lit(2**_TEXT_BITS)), _COPY_BITS) + among_copies.otherwise(0)
     return join_group_summary(rows, shared, ["text_hash"], size="copies", spread_by="doc_id").select(
@@ -147,7 +150,8 @@ def _choose_dimensions(points: DataFrame, nodes: dict[int, int], dimensions: int
     if max(nodes.values()) == 1:
         return []
     splits, tie_bits = [], _TEXT_BITS + _COPY_BITS
-    for node in points.groupBy("shard").agg(F.sum("size").alias("bytes"), *_ranges("coordinates", dimensions)).collect():
+    extents = points.groupBy("shard").agg(F.sum("size").alias("bytes"), *_ranges("coordinates", dimensions))
+    for node in extents.collect():
         if (shards := nodes.get(node.shard, 1)) > 1:
             widest = max(range(dimensions), key=lambda i: node.highs[i] - node.lows[i])
             low, high = node.lows[widest] << tie_bits, ((node.highs[widest] + 1) << tie_bits) - 1
@@ -162,7 +166,8 @@ def _find_medians(points: DataFrame, splits: list[_Split]) -> list[_Split]:
         median_bins = (
             _placed(points, searching, "inner")
             .where("place BETWEEN low AND high")
-            .groupBy("shard", "wanted", "below", F.expr(f"(place - low) div ((high - low) div {_BINS} + 1)").alias("bin"))
+            .withColumn("bin", F.expr(f"(place - low) div ((high - low) div {_BINS} + 1)"))
+            .groupBy("shard", "wanted", "below", "bin")
             .agg(F.sum("size").alias("bytes"), F.min("place").alias("low"), F.max("place").alias("high"))
             .withColumn("through", F.col("below") + F.sum("bytes").over(Window.partitionBy("shard").orderBy("bin")))
             .where("through - bytes <= wanted AND wanted < through")

@@ -27,6 +27,7 @@ _COMPONENTS_PER_STEP = 1 << 16
 # Bounds are computed in floating point, so they are loosened by this share of the norms' product.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
+_MATCHES = "query_id long, vec_id long, score long"
 
 
 def quantised(vector: str, scale: int) -> Column:
@@ -63,14 +64,14 @@ def top_k_by_inner_product(
     found = (
         asking.groupBy(*tile)
         .cogroup(offered.groupBy(*tile))
-        .applyInArrow(lambda left, right: _search(left, right, k, segment_lengths), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda left, right: _search(left, right, k, segment_lengths), _MATCHES)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    typed = rows.selectExpr("cast(vec_id AS long) AS vec_id", "cast(vector AS array<long>) AS vector")
     complete = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
     return checkpoint_as_table(complete.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 

@@ -13,8 +13,9 @@ def odd_corpus_dir(tmp_path_factory) -> str:
     good = [prose(dice, dice.randint(30, 600)) + "\nAll rights reserved." * (i % 4 == 0) for i in range(120)]
     good += good[:10] + [f"{text} Thanks." for text in good[10:20]] + [good[20]] * 5 + [prose(dice, 30_000)]
     bad = [junk(dice, dice.randint(60, 300)) for _ in range(40)]
+    languages, sources = ["en", "de", None], ["src0", "src1", "src5", None]
     documents = [
-        (3 * i - 30, text, dice.choice(["en", "de", None]), dice.choice(["src0", "src1", "src5", None]), None if text is None else len(text))
+        (3 * i - 30, text, dice.choice(languages), dice.choice(sources), None if text is None else len(text))
         for i, text in enumerate(good + bad + ODD_TEXTS)
     ]
     labels = [(3 * i - 30, None if i % 11 == 0 else int(i < len(good))) for i in range(len(good + bad))] + [(10**9, 1)]

@@ -27,7 +27,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working and result columns.
-CLASHING_COLUMNS = "row block profile score predicted kept lines dropped text_hash path tokens size shard draw _slice".split()
+CLASHING_COLUMNS = """
+    row block profile score predicted kept lines dropped text_hash path tokens size shard draw _slice""".split()
 
 _FUNCTION_WORDS = "the of and a to in is it on".split()
 _ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -65,7 +66,8 @@ def junk(dice: random.Random, words: int) -> str:
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """A DataFrame of ``(doc_id, text)`` rows, with extra columns whose names clash."""
-    table = pa.table({"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())})
+    ids, texts = [doc_id for doc_id, _ in rows], [text for _, text in rows]
+    table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     for name in CLASHING_COLUMNS:
         table = table.append_column(name, pa.array(["extra"] * len(rows), pa.string()))
     return spark.createDataFrame(table).repartition(partitions)

@@ -47,13 +47,15 @@ def test_any_unicode_special_tokens_and_long_words_equal_the_library(spark, libr
     texts += [*ODD_TEXTS, "".join(dice.choices("aeinrst", k=30_000)), "!" * 5001, "ha" * 777]
     rows = [(dice.choice([None, 1, 2]), text) for text in texts]
     tokenizer = BpeTokenizer(spark, tokenizer_file(TOKENIZER))
-    result = documents(spark, rows).select("doc_id", tokenizer.encode("text"), tokenizer.decode(tokenizer.encode("text")))
+    ids = tokenizer.encode("text")
+    result = documents(spark, rows).select("doc_id", ids, tokenizer.decode(ids))
     assert_rows(result, [(doc_id, *by_library(library, text)) for doc_id, text in rows])
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark, library):
     tokenizer = BpeTokenizer(spark, tokenizer_file(TOKENIZER))
-    ids = spark.createDataFrame([(None,), ([],), ([-1, 320, None, 10**6, 49407],), ([321],)], "ids array<int>").coalesce(1)
+    rows = [(None,), ([],), ([-1, 320, None, 10**6, 49407],), ([321],)]
+    ids = spark.createDataFrame(rows, "ids array<int>").coalesce(1)
     assert_rows(ids.select(tokenizer.decode("ids")), [("",), ("",), ("a</w> <|endoftext|>",), ("b</w>",)])
     broken = spark.range(1).select(tokenizer.encode(F.lit(b"a\xff").cast("string")))
     assert_rows(broken, [(by_library(library, "a�")[0],)])
@@ -68,7 +70,8 @@ def test_exactly_the_wrong_proposals_are_merged_again(library, monkeypatch):
     expected = [by_library(library, word)[0] for word in words]
     assert encoder.encode(words) == expected
     tokens, word = encoder.propose(*encoder._symbols(words))
-    wrong = sum(proposal.tolist() != ids for proposal, ids in zip(np.split(tokens, np.flatnonzero(np.diff(word)) + 1), expected))
+    proposals = np.split(tokens, np.flatnonzero(np.diff(word)) + 1)
+    wrong = sum(proposal.tolist() != ids for proposal, ids in zip(proposals, expected))
     assert 0 < len(merged) == wrong < len(words)
 
 

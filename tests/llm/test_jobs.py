@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from shopclock.catalog import all_jobs
 from shopclock.llm import jobs
+from shopclock.llm.__main__ import main
 
 COLUMNS = {
     jobs.suffix_array_dedup: "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
@@ -21,8 +23,13 @@ COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("job", COLUMNS)
+@pytest.mark.parametrize("job", all_jobs([jobs]).values())
 def test_empty_tables_give_the_columns_and_no_rows(spark, empty_corpus_dir, job):
     result = job(spark, empty_corpus_dir)
     assert result.schema.simpleString() == StructType.fromDDL(COLUMNS[job]).simpleString()
     assert result.collect() == []
+
+
+def test_the_command_line_passes_options_and_saves_the_result(spark, odd_corpus_dir, tmp_path):
+    main(["exact_top_k", odd_corpus_dir, "--k", "2", "--save", f"{tmp_path}/top"])
+    assert {row.rank for row in spark.read.parquet(f"{tmp_path}/top").collect()} == {1, 2}

@@ -26,7 +26,8 @@ PATHS = [["a", "en", "s1"], ["a", "en", "s2"], ["a", None, "s1"], ["b", "en", No
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, supplies, budgets):
-    leaves = spark.createDataFrame([*zip(PATHS, supplies), (["none", "en", "s1"], 999)], "path array<string>, supply long")
+    rows = [*zip(PATHS, supplies), (["none", "en", "s1"], 999)]
+    leaves = spark.createDataFrame(rows, "path array<string>, supply long")
     assert_rows(leaf_budgets(leaves, Mixture(LEVELS, total_tokens=800, max_epochs=2)), zip(PATHS, supplies, budgets))
 
 

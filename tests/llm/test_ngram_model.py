@@ -43,7 +43,8 @@ def test_scores_are_near_those_of_a_model_without_the_filter(spark, order):
     total = sum(count + 1 for ngram, count in counts.items() if len(ngram) == 1) + 1
 
     def log_probability(ngrams: list[tuple]) -> float:
-        stored = {part: float(typical_count(level_of(counts[part]))) for ngram in ngrams for part in (ngram, ngram[:-1])}
+        needed = {*ngrams, *(ngram[:-1] for ngram in ngrams)}
+        stored = {ngram: float(typical_count(level_of(counts[ngram]))) for ngram in needed}
         probability = (stored[ngrams[0]] + 1) / total
         for ngram in ngrams[1:]:
             if context := stored[ngram[:-1]]:
@@ -53,12 +54,14 @@ def test_scores_are_near_those_of_a_model_without_the_filter(spark, order):
 
     docs = documents(spark, list(enumerate(texts)))
     scores = fit_ngram_model(docs.where("doc_id < 30"), order).score(docs).select("doc_id", "score")
-    assert_rows(scores, [(i, sum(map(log_probability, ngrams_by_token(text, order)))) for i, text in enumerate(texts)], 0.03)
+    expected = [sum(map(log_probability, ngrams_by_token(text, order))) for text in texts]
+    assert_rows(scores, enumerate(expected), tolerance=0.03)
 
 
 def test_familiar_word_order_scores_higher(spark):
     model = fit_ngram_model(documents(spark, [(i, f"the cat sat on mat number {i}") for i in range(50)]))
-    usual, scrambled = model.score(documents(spark, [(1, "the cat sat on mat"), (2, "mat on sat cat the")])).sort("doc_id").collect()
+    docs = documents(spark, [(1, "the cat sat on mat"), (2, "mat on sat cat the")])
+    usual, scrambled = model.score(docs).sort("doc_id").collect()
     assert usual.base_score == pytest.approx(scrambled.base_score) and usual.score > scrambled.score + 2
 
 

@@ -9,6 +9,10 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import CLASHING_COLUMNS, words_of
 
 
+def lines_in(rows: dict) -> set[str]:
+    return {line for row in rows.values() for line in (row.text or "").split("\n")}
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus_dir):
     results = [read_documents(spark, odd_corpus_dir)]
     for _, stage in corpus_pipeline.STAGES:
@@ -19,8 +23,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus_d
     labels = read_labels(spark, odd_corpus_dir).dropna().collect()
     assert all((doc_id in good) == (quality == 1) for doc_id, quality in labels if doc_id in raw)
     assert cleaned.keys() == good.keys() and all(row.n_chars == len(row.text) for row in cleaned.values() if row.text)
-    before, after = ({line for row in rows.values() for line in (row.text or "").split("\n")} for rows in (good, cleaned))
-    assert before - after == {"All rights reserved."}
+    assert lines_in(good) - lines_in(cleaned) == {"All rights reserved."}
     assert {row.component_id for row in near_duplicate_groups(results[2]).collect()} == distinct.keys() < cleaned.keys()
     before, after = (sum(len(words_of(row.text)) for row in rows.values()) for rows in (distinct, mixed))
     assert corpus_pipeline.MIXTURE_SHARE * before <= after < before
@@ -31,7 +34,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_corpus_d
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_repeated_rows_null_ids_and_extra_columns(spark, odd_corpus_dir, name, stage):
     docs = read_documents(spark, odd_corpus_dir)
-    docs = docs.union(docs.where("doc_id % 5 = 0")).withColumn("doc_id", F.when(F.col("doc_id") % 7 != 0, F.col("doc_id")))
+    docs = docs.union(docs.where("doc_id % 5 = 0")).withColumn("doc_id", F.expr("if(doc_id % 7 = 0, NULL, doc_id)"))
     docs = docs.withColumns({column: F.lit("extra") for column in [*CLASHING_COLUMNS, "n_dropped", "epoch", "ids"]})
     result = stage(spark, docs, odd_corpus_dir)
     if stage is corpus_pipeline.tokenize:

@@ -28,7 +28,8 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_the_counts_equal_brute_force(spark, corpus_dir):
     result = quality_rules(spark, corpus_dir)
-    assert_rows(result.drop("kept", "quality_probability"), [(i, *plain_counts(text)) for i, text in texts_in(corpus_dir)])
+    expected = [(doc_id, *plain_counts(text)) for doc_id, text in texts_in(corpus_dir)]
+    assert_rows(result.drop("kept", "quality_probability"), expected)
     assert result.where("base_failed AND kept OR kept IS NULL").isEmpty()
 
 
@@ -57,7 +58,8 @@ def test_one_vote_against_is_no_veto_and_null_abstains(spark):
 def test_the_classifier_is_right_on_held_out_documents(spark, corpus_dir):
     scored = quality_classifier(spark, corpus_dir)
     folds = [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, _ in texts_in(corpus_dir)]
-    assert_rows(scored.where("score BETWEEN 0 AND 1 AND predicted = int(score >= 0.3)").select("doc_id", "held_out"), folds)
+    consistent = scored.where("score BETWEEN 0 AND 1 AND predicted = int(score >= 0.3)")
+    assert_rows(consistent.select("doc_id", "held_out"), folds)
     held_out = scored.where("held_out").join(read_labels(spark, corpus_dir), "doc_id")
     assert held_out.selectExpr("avg(int(predicted = quality))").first()[0] > 0.96
 
@@ -88,7 +90,8 @@ def test_odd_rows_are_scored_and_judged_by_their_text(spark, bad_label, junk_pas
     dice = random.Random(0)
     good, bad = prose(dice, 200), junk(dice, 200)
     rows = [(1, good), (1, good), (None, good), (2, bad), (None, bad), *enumerate(ODD_TEXTS, 10)]
-    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (2, bad_label), (None, 0), (99, 0)], "doc_id long, quality int")
+    odd_labels = [(1, 1), (1, 1), (2, 1), (2, bad_label), (None, 0), (99, 0)]
+    labels = spark.createDataFrame(odd_labels, "doc_id long, quality int")
     profiled = with_profile(documents(spark, rows))
     result = fit_label_model(profiled).judge(fit_quality_ranker(profiled, labels).score(profiled)).collect()
 

@@ -31,14 +31,16 @@ def test_the_job_balances_bytes_and_keeps_copies_together(spark, large_sample_di
 
 
 def test_nodes_split_along_their_widest_dimension(spark):
-    grid = spark.range(1600).selectExpr("id AS doc_id", "format_string('%04d', id) AS text", "id % 40 AS x", "id div 40 AS y")
+    columns = "id AS doc_id", "format_string('%04d', id) AS text", "id % 40 AS x", "id div 40 AS y"
+    grid = spark.range(1600).selectExpr(*columns)
     boxes = assign_shards(grid, ["x", "y"], shards=4).join(grid, "doc_id").groupBy("shard")
     corners = boxes.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
     assert_rows(corners, [(0, 0, 19, 0, 19), (1, 0, 19, 20, 39), (2, 20, 39, 0, 19), (3, 20, 39, 20, 39)])
 
 
 def test_a_huge_group_of_copies_and_tied_metadata_still_reach_the_target(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "format_string('%09d', if(id % 2 = 0, 0, id)) AS text", "'en' AS lang")
+    columns = "id AS doc_id", "format_string('%09d', if(id % 2 = 0, 0, id)) AS text", "'en' AS lang"
+    docs = spark.range(3000).selectExpr(*columns)
     sizes = bytes_by_shard(assign_shards(docs, ["lang"], target_bytes=6000).collect())
     assert sizes == pytest.approx(dict.fromkeys(range(5), 6000), abs=20)
 

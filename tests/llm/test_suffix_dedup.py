@@ -40,7 +40,7 @@ def test_the_job_equals_brute_force(spark, corpus_dir):
 @pytest.mark.parametrize("length, crowded_trigger, block_bytes", [(50, 10**6, 10**7), (50, 3, 2000), (13, 40, 5000)])
 def test_patchworks_odd_texts_and_odd_ids(spark, length, crowded_trigger, block_bytes):
     dice = random.Random(length)
-    sources = [prose(dice, 60), "".join(dice.choices("ab", k=400)), "".join(dice.choices("\x00\x00\x00a", k=400)), "xyz" * 99]
+    sources = [prose(dice, 60), *("".join(dice.choices(letters, k=400)) for letters in ("ab", "\0\0\0a")), "xyz" * 99]
 
     def patch() -> str:
         start = dice.randrange(200)

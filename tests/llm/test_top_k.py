@@ -31,11 +31,13 @@ def test_ties_copies_and_odd_vectors_equal_brute_force(spark, count, k, block_co
     rows = [(i, common if i % 3 == 0 else [dice.randint(-9, 9) for _ in range(37)]) for i in range(count)]
     odd = [None, [], [1, None], [0] * 37, [5], [2**62, -(2**62)], [2**62, 2**62], [-(2**62), 3]]
     rows += [*enumerate(odd, start=-20), (None, common), rows[1], (2, [-99])]
-    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumns({"rank": F.lit(0), "score": F.lit("")})
+    clashing = {"rank": F.lit(0), "score": F.lit("")}
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").withColumns(clashing)
     assert_rows(top_k_by_inner_product(vectors, vectors, k, block_components=block_components), brute_force(rows, k))
 
 
 def test_finer_segments_give_tighter_lower_bounds():
     one, other = np.random.default_rng(0).integers(-99, 99, (2, 500, 70))
-    bounds = [np.linalg.norm(segment_statistics(one, n) - segment_statistics(other, n), axis=1) for n in SEGMENT_LENGTHS]
+    offsets = [segment_statistics(one, length) - segment_statistics(other, length) for length in SEGMENT_LENGTHS]
+    bounds = [np.linalg.norm(offset, axis=1) for offset in offsets]
     assert (np.diff([*bounds, np.linalg.norm(one - other, axis=1)], axis=0) > 0).all()
