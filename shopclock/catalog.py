@@ -55,8 +55,7 @@ def equivalent_sql(job: Job) -> str | None:
     ``plans/sql/shared_terms.sql``. Estimates and fitted models have none.
     """
     package = job.__module__.rpartition(".")[0]
-    query = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not query.is_file():
+    if not package or not (query := resources.files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     if job not in all_jobs().values():
         return query.read_text("utf-8")

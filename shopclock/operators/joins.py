@@ -37,11 +37,18 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def probably_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of :func:`matching` and some more, found without shuffling ``rows``.
+    """The rows of :func:`matching` and some more, found without shuffling ``rows``. Key types must be the same."""
+    return _join_bloom_filter(rows, others, keys, "left_semi")
 
-    The keys of ``others`` each set three bits in one 64-bit word of a Bloom filter, of which the words in
-    use are broadcast. Both sides must have the same key types.
-    """
+
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` don't occur in ``others``. They are read twice, so that most are never shuffled."""
+    doubtful = join_null_safe(probably_matching(rows, others, keys), others.select(*keys), keys, "left_anti")
+    return _join_bloom_filter(rows, others, keys, "left_anti").union(doubtful)
+
+
+def _join_bloom_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The keys of ``others`` each set three bits in one 64-bit word, and the words in use are broadcast."""
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     first, second, third = (
@@ -51,7 +58,7 @@ def probably_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def join_group_summary(
