@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shopclock.llm.arrays import Words, flat_bytes, offsets_of, owners, ranges, slices, terminated
 from shopclock.llm.columns import unwrap_rows, utf8_bytes, wrap_rows
 from shopclock.llm.components import connected_components
-from shopclock.operators.joins import join_group_summary, join_null_safe
+from shopclock.operators.joins import join_group_summary, not_matching
 from shopclock.runtime import checkpoint_as_table
 
 HASH_SEED = 42
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     copies = checkpoint_as_table(groups.where("NOT doc_id <=> component_id").select("doc_id", "text_hash"))
     rows = wrap_rows(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    return unwrap_rows(join_null_safe(rows, copies, ["doc_id", "text_hash"], "left_anti"))
+    return unwrap_rows(not_matching(rows, copies, ["doc_id", "text_hash"]))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, points_per_slice: int = POINTS_PER_SLICE) -> DataFrame:

@@ -58,6 +58,11 @@ def test_scores_are_near_those_of_a_model_without_the_filter(spark, order):
     assert_rows(scores, enumerate(expected), tolerance=0.03)
 
 
+def test_the_model_predicts_held_out_texts_better_than_word_counts_do(spark, sample_dir):
+    held_out = lm_scoring(spark, sample_dir).where("held_out")
+    assert held_out.selectExpr("avg(int(score > base_score))").first()[0] > 0.9
+
+
 def test_familiar_word_order_scores_higher(spark):
     model = fit_ngram_model(documents(spark, [(i, f"the cat sat on mat number {i}") for i in range(50)]))
     docs = documents(spark, [(1, "the cat sat on mat"), (2, "mat on sat cat the")])
