@@ -104,11 +104,13 @@ class KeyedTable:
         return (self.rule.merge(rows) if folders[1:] else rows).where(self.rule.exists).select(self._columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows, deleted ones included, whose keys occur in ``wanted``, which should be cached.
+        """The rows, deleted ones included, whose keys occur in ``wanted``, which should be cheap to reread.
 
         The scan skips row groups without a wanted bucket, and a filter of bounded size drops other keys
         before anything is shuffled.
         """
+        if not self._folders:
+            return self.read()
         buckets = wanted.agg(F.concat_ws(",", F.collect_set(self._bucket()).cast("array<string>"))).first()[0]
         near = self._read(_in_use(self._folders)).where(f"_bucket IN ({buckets or -1})")
         found = self.rule.merge(probably_matching(near, wanted, self.rule.keys))

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shopclock.catalog import Job, equivalent_sql
-from shopclock.sources.tables import SCHEMAS
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -32,9 +31,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], tolerance: float =
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
