@@ -27,6 +27,7 @@ WHOLE_GROUP_SHARE = 0.01
 
 # A point's place in a node's order is one long: its coordinate, its text's hash, and its own hash.
 _COORDINATE_BITS, _TEXT_BITS, _COPY_BITS = 16, 26, 20
+# Points are summed into so many bins per node before they meet in one task, however many the node has.
 _BINS = 1024
 
 

@@ -5,13 +5,10 @@ import re
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-import shopclock.llm
-
 SCHEMAS = {
     "documents": pa.schema(
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -83,10 +80,3 @@ def write_corpus(folder: Path, **rows: list[tuple]) -> str:
 def texts_in(data_dir: str) -> list[tuple[int, str | None]]:
     table = pq.read_table(f"{data_dir}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-
-
-def run_equivalent_sql(job, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return pa.table(database.sql((Path(shopclock.llm.__file__).parent / "sql" / f"{job.__name__}.sql").read_text()))

@@ -3,13 +3,13 @@ from pyspark.sql import functions as F
 from shopclock.llm.jobs import line_dedup
 from shopclock.llm.line_dedup import remove_common_lines
 from shopclock.operators.joins import ROWS_PER_SLICE_SETTING
-from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import CLASHING_COLUMNS, documents, run_equivalent_sql
+from tests.compare import assert_equals_sql, assert_rows
+from tests.llm.corpus import CLASHING_COLUMNS, documents
 
 
 def test_the_job_equals_its_sql(spark, corpus_dir, configure):
     configure({ROWS_PER_SLICE_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert_rows(line_dedup(spark, corpus_dir), rows_of(run_equivalent_sql(line_dedup, corpus_dir)))
+    assert_equals_sql(line_dedup(spark, corpus_dir), line_dedup, corpus_dir)
 
 
 def test_keys_thresholds_and_odd_rows(spark):

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from shopclock.llm.jobs import exact_top_k
 from shopclock.llm.top_k import SEGMENT_LENGTHS, segment_statistics, top_k_by_inner_product
-from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import run_equivalent_sql
+from tests.compare import assert_equals_sql, assert_rows
 
 
 def brute_force(rows: list[tuple], k: int) -> list[tuple]:
@@ -21,7 +20,7 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
 
 
 def test_the_job_equals_its_sql(spark, corpus_dir):
-    assert_rows(exact_top_k(spark, corpus_dir), rows_of(run_equivalent_sql(exact_top_k, corpus_dir)))
+    assert_equals_sql(exact_top_k(spark, corpus_dir), exact_top_k, corpus_dir)
 
 
 @pytest.mark.parametrize("count, k, block_components", [(400, 4, 3000), (400, 1, 10**6), (3, 50, 10**6)])
