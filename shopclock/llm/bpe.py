@@ -6,7 +6,7 @@ would be encoded as that pair on its own (Berglund and van der Merwe, "Formalizi
 operations, and only the words with an incompatible pair are merged step by step.
 
 Normalising and splitting into words are left to the tokenizer file's own rules, whose Unicode tables
-must match exactly. They run once per distinct stretch between white space that a task meets.
+must match exactly. They run once per distinct stretch between white space in a batch.
 """
 
 import heapq
@@ -20,17 +20,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopclock.llm.arrays import Words, offsets_of, owners, slices
+from shopclock.llm.arrays import Words, offsets_of, owners, ranges, slices
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-# A task forgets the stretches that it has encoded when it knows more than this.
-MAX_REMEMBERED = 500_000
-_SLICE_BYTES = 2 << 20
+# Repeated stretches are encoded once within so much text, and so many distinct ones at a time.
+_SHARED_BYTES, _STRETCHES_PER_STEP = 32 << 20, 10_000
+# Merging in step takes the square of a word's length. Longer words are merged singly, with a heap.
+_LONGEST_IN_STEP = 64
 _NEVER = np.iinfo(np.int32).max  # the rank of a pair that no rule merges
 
 
@@ -54,25 +55,30 @@ class BpeTokenizer:
         _check_supported(json.loads(content))
         self._content = spark.sparkContext.broadcast(content)
 
-    def encode(self, text: Column | str) -> Column:
-        """The token ids of a whole text, never truncated or padded. Null and blank texts have none.
+    def encode(self, docs: DataFrame, decode_again: bool = False) -> DataFrame:
+        """Per input row: ``doc_id``, the token ``ids`` of its whole ``text``, and on request their ``decoded`` text.
 
-        Special tokens are not added, but are recognised where the text spells them out. Bytes that are
-        not UTF-8 count as U+FFFD.
+        Nothing is truncated or padded, and null and blank texts have no ids. Special tokens are not added,
+        but are recognised where a text spells them out. Bytes that are not UTF-8 count as U+FFFD. Each row
+        is encoded on its own, whatever its id, and other columns are ignored.
         """
         content = self._content
 
-        @F.arrow_udf("array<int>")
-        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = None
-            for texts in batches:
-                encoder = encoder or _TextEncoder(json.loads(content.value))
-                yield pa.concat_arrays([encoder.encode(some) for some in slices(texts, _SLICE_BYTES)])
+            for batch in batches:
+                encoder, done = encoder or _TextEncoder(json.loads(content.value)), 0
+                for ids in encoder.encode(batch["text"]):
+                    result = pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
+                    yield result.append_column("decoded", _spell(ids, encoder.spellings)) if decode_again else result
+                    done += len(ids)
 
-        return bpe_encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary"))
+        texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("text"))
+        schema = f"doc_id {texts.dtypes[0][1]}, ids array<int>"
+        return texts.mapInArrow(encode_batches, f"{schema}, decoded string" if decode_again else schema)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The tokens of ``ids`` as the vocabulary spells them, joined by spaces, as a file without a decoder has it.
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add or replace ``decoded``: the tokens of ``ids`` joined by spaces, as a file without a decoder has it.
 
         Special tokens stay. Null and unknown ids are skipped, and a null array gives the empty text.
         """
@@ -81,11 +87,11 @@ class BpeTokenizer:
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings = None
-            for rows in batches:
+            for ids in batches:
                 spellings = spellings or _spellings(json.loads(content.value))
-                yield pa.concat_arrays([_spell(rows[i : i + 256], spellings) for i in range(0, len(rows), 256)])
+                yield _spell(ids, spellings)
 
-        return bpe_decode(F.coalesce(ids, F.array()).cast("array<int>"))
+        return encoded.withColumn("decoded", bpe_decode(F.coalesce("ids", F.array()).cast("array<int>")))
 
 
 class WordEncoder:
@@ -96,7 +102,7 @@ class WordEncoder:
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in rules], np.int64).reshape(-1, 3).T
         self._ids, self._size = ids, max(ids.values()) + 1
-        self._pairs, self._merged = pd.Index(left * self._size + right), merged.tolist()
+        self._pairs, self._merged = pd.Index(left * self._size + right), merged
         self._rank_of_pair = {pair: rank for rank, pair in enumerate(zip(left.tolist(), right.tolist()))}
 
         # Per token: the rank of the rule that makes it, -1 for single symbols, and that rule's two parts.
@@ -107,19 +113,18 @@ class WordEncoder:
             raise ValueError("each token must be made by one merge, which follows those of its parts")
         self._build_trie(left.tolist(), right.tolist(), self.compatible(left, right, before=ranks).tolist())
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> pa.ListArray:
         """The token ids of each word. Characters that the vocabulary lacks are skipped."""
         symbols, lengths = self._symbols(words)
         tokens, word = self.propose(symbols, lengths)
-        inner = np.flatnonzero(word[1:] == word[:-1])
-        failed = word[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]
+        inner, fails = np.flatnonzero(word[1:] == word[:-1]), np.zeros(len(words), bool)
+        fails[word[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
 
-        proposed, bounds = tokens.tolist(), offsets_of(np.bincount(word, minlength=len(words))).tolist()
-        encoded = [proposed[start:end] for start, end in zip(bounds, bounds[1:])]
-        symbols, bounds = symbols.tolist(), offsets_of(lengths).tolist()
-        for number in np.unique(failed).tolist():
-            encoded[number] = self.merge_exactly(symbols[bounds[number] : bounds[number + 1]])
-        return encoded
+        merged, failed_word = self.merge_exactly(symbols[np.repeat(fails, lengths)], lengths[fails])
+        tokens = np.concatenate([tokens[~fails[word]], merged]).astype(np.int32)
+        word = np.concatenate([word[~fails[word]], np.flatnonzero(fails)[failed_word]])
+        offsets = offsets_of(np.bincount(word, minlength=len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, tokens[np.argsort(word, kind="stable")])
 
     def propose(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cut words, given as their symbols end to end, by greedy longest match. Returns tokens and their words."""
@@ -160,8 +165,34 @@ class WordEncoder:
             left, right = np.where(undo_left, self._right[left], left), np.where(undo_left, right, self._left[right])
         return result
 
-    def merge_exactly(self, symbols: list[int]) -> list[int]:
-        """Apply the rules to one word in the order of their ranks. A heap keeps very long words from taking ages."""
+    def merge_exactly(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the rules to words in the order of their ranks. Returns tokens and their words.
+
+        Words of one length are the rows of a matrix. Each takes its best merge and joins the next shorter ones.
+        """
+        starts, finished = offsets_of(lengths)[:-1], [np.zeros((2, 0), np.int64)]
+        for number in np.flatnonzero(lengths > _LONGEST_IN_STEP):
+            tokens = self._merge_long_word(symbols[starts[number] : starts[number] + lengths[number]].tolist())
+            finished.append([tokens, [number] * len(tokens)])
+
+        longest = min(lengths.max(initial=0), _LONGEST_IN_STEP)
+        word, rows = np.zeros(0, np.int64), np.zeros((0, longest), np.int64)
+        for length in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == length)
+            word = np.append(word, joining)
+            rows = np.vstack([rows, symbols[ranges(starts[joining], lengths[joining])].reshape(-1, length)])
+            ranks = np.full(rows.shape, _NEVER)
+            found = self._pairs.get_indexer((rows[:, :-1] * self._size + rows[:, 1:]).ravel())
+            ranks[:, :-1] = np.where(found < 0, _NEVER, found).reshape(len(rows), length - 1)
+            column, rank = ranks.argmin(axis=1), ranks.min(axis=1)
+            merges = rank < _NEVER
+            finished.append([rows[~merges].ravel(), np.repeat(word[~merges], length)])
+            word, rows, column = word[merges], rows[merges], column[merges]
+            rows = np.where(np.arange(length - 1) < column[:, None], rows[:, :-1], rows[:, 1:])
+            rows[np.arange(len(rows)), column] = self._merged[rank[merges]]
+        return tuple(np.hstack(finished))
+
+    def _merge_long_word(self, symbols: list[int]) -> list[int]:
         rank_of, tokens = self._rank_of_pair.get, [*symbols, None]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 2))
         due = [(rank, i) for i, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
@@ -170,7 +201,7 @@ class WordEncoder:
             rank, i = heapq.heappop(due)
             gone = after[i]
             if rank_of((tokens[i], tokens[gone])) == rank:
-                tokens[i], tokens[gone] = self._merged[rank], None
+                tokens[i], tokens[gone] = int(self._merged[rank]), None
                 after[i], before[after[gone]] = after[gone], i
                 if (rank := rank_of((tokens[before[i]], tokens[i]))) is not None:
                     heapq.heappush(due, (rank, before[i]))
@@ -182,7 +213,7 @@ class WordEncoder:
         """Index the tokens that encode as themselves. A symbol is its own node, and longer prefixes follow."""
         spelled = {symbol: (symbol,) for symbol in np.flatnonzero(self._rank < 0).tolist()}
         node_of, branches = {symbol: symbol for symbol in spelled}, {}
-        for token, first, second, meet in zip(self._merged, left, right, parts_meet):
+        for token, first, second, meet in zip(self._merged.tolist(), left, right, parts_meet):
             if meet and first in spelled and second in spelled:
                 node = node_of[first]
                 for symbol in spelled[second]:
@@ -208,39 +239,40 @@ class _TextEncoder:
     def __init__(self, spec: dict) -> None:
         splitter = _without_vocabulary(spec)
         self._normalise, self._split = splitter.normalizer.normalize_str, splitter.pre_tokenizer.pre_tokenize_str
-        self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._words = WordEncoder(spec["model"])
-        self._remembered: dict[bytes, tuple[int, ...]] = {}
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self._remembered) > MAX_REMEMBERED:
-            self._remembered.clear()
-        stretches = Words.of(texts)
-        coded = stretches.spelled().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._work_out([stretch for stretch in distinct if stretch not in self._remembered])
-        ids = pa.array(map(self._remembered.get, distinct), pa.list_(pa.int32())).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(stretches.per_text)), ids.values)
-
-    def _work_out(self, stretches: list[bytes]) -> None:
-        pieces = [self._pieces(stretch.decode()) for stretch in stretches]
-        ids_of = {special: [special] for special in self._special_ids.values()}
-        words = list(set(chain.from_iterable(pieces)).difference(ids_of))
-        ids_of.update(zip(words, self._words.encode(words)))
-        for stretch, own in zip(stretches, pieces):
-            self._remembered[stretch] = tuple([token for piece in own for token in ids_of[piece]])
-
-    def _pieces(self, stretch: str) -> list[str | int]:
-        """The stretch's normalised words, and between them the ids of special tokens."""
-        pieces = []
-        for part in self._special.split(stretch):
-            if part in self._special_ids:
-                pieces.append(self._special_ids[part])
-            else:
-                pieces += [word for word, _ in self._split(self._normalise(part))]
-        return pieces
+        specials = sorted(spec["added_tokens"], key=lambda token: -len(token["content"]))
+        self._special = re.compile("(" + ("|".join(re.escape(token["content"]) for token in specials) or "(?!)") + ")")
+        # Special tokens travel among the words behind a space, which no word has.
+        self._special_words = [" " + token["content"] for token in specials]
+        self._special_ids = pa.array([[token["id"]] for token in specials], pa.list_(pa.int32()))
+        self._words, self.spellings = WordEncoder(spec["model"]), _spellings(spec)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the texts in their order, a few texts at a time."""
+        for shared in slices(texts, _SHARED_BYTES):
+            spelled, counts = zip(*((words.spelled(), words.per_text) for words in map(Words.of, slices(shared))))
+            coded = pa.concat_arrays(spelled).dictionary_encode()
+            steps = range(0, len(coded.dictionary) + 1, _STRETCHES_PER_STEP)
+            ids = pa.concat_arrays([self._work_out(coded.dictionary.slice(i, _STRETCHES_PER_STEP)) for i in steps])
+            for start, per_text in zip(offsets_of([per_text.sum() for per_text in counts]), counts):
+                yield _joined(ids.take(coded.indices.slice(start, per_text.sum())), per_text)
+
+    def _work_out(self, stretches: pa.Array) -> pa.ListArray:
+        by_stretch = list(map(self._words_in, stretches.cast(pa.string()).to_numpy(zero_copy_only=False)))
+        coded = pa.array(chain(self._special_words, *by_stretch), pa.string()).dictionary_encode()
+        words = coded.dictionary[len(self._special_words) :].to_numpy(zero_copy_only=False).tolist()
+        ids = pa.concat_arrays([self._special_ids, self._words.encode(words)])
+        return _joined(ids.take(coded.indices[len(self._special_words) :]), list(map(len, by_stretch)))
+
+    def _words_in(self, stretch: str) -> list[str]:
+        words = []
+        for number, part in enumerate(self._special.split(stretch)):
+            words += [" " + part] if number % 2 else [word for word, _ in self._split(self._normalise(part))]
+        return words
+
+
+def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Runs of so many consecutive lists, each joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
 
 
 def _without_vocabulary(spec: dict) -> Tokenizer:

@@ -113,10 +113,10 @@ def lm_scoring(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
 
 def tokenized(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, digests of the ids (decimal, space-joined) and of their text, and ``ids``."""
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return tokenizer.encode(docs, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

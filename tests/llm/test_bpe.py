@@ -6,7 +6,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from shopclock.llm.bpe import BpeTokenizer, WordEncoder, tokenizer_file
@@ -47,17 +46,18 @@ def test_any_unicode_special_tokens_and_long_words_equal_the_library(spark, libr
     texts += [*ODD_TEXTS, "".join(dice.choices("aeinrst", k=30_000)), "!" * 5001, "ha" * 777]
     rows = [(dice.choice([None, 1, 2]), text) for text in texts]
     tokenizer = BpeTokenizer(spark, tokenizer_file(TOKENIZER))
-    ids = tokenizer.encode("text")
-    result = documents(spark, rows).select("doc_id", ids, tokenizer.decode(ids))
-    assert_rows(result, [(doc_id, *by_library(library, text)) for doc_id, text in rows])
+    docs, expected = documents(spark, rows), [(doc_id, *by_library(library, text)) for doc_id, text in rows]
+    assert_rows(tokenizer.decode(tokenizer.encode(docs)), expected)
+    assert_rows(tokenizer.encode(docs, decode_again=True), expected)
+    assert_rows(tokenizer.encode(documents(spark, [(1, " ")]), decode_again=True), [(1, [], "")])
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark, library):
     tokenizer = BpeTokenizer(spark, tokenizer_file(TOKENIZER))
     rows = [(None,), ([],), ([-1, 320, None, 10**6, 49407],), ([321],)]
     ids = spark.createDataFrame(rows, "ids array<int>").coalesce(1)
-    assert_rows(ids.select(tokenizer.decode("ids")), [("",), ("",), ("a</w> <|endoftext|>",), ("b</w>",)])
-    broken = spark.range(1).select(tokenizer.encode(F.lit(b"a\xff").cast("string")))
+    assert_rows(tokenizer.decode(ids).drop("ids"), [("",), ("",), ("a</w> <|endoftext|>",), ("b</w>",)])
+    broken = tokenizer.encode(spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text")).select("ids")
     assert_rows(broken, [(by_library(library, "a�")[0],)])
 
 
@@ -65,10 +65,10 @@ def test_exactly_the_wrong_proposals_are_merged_again(library, monkeypatch):
     encoder = WordEncoder(json.loads(Path(tokenizer_file(TOKENIZER)).read_text("utf-8"))["model"])
     dice, merged, merge = random.Random(0), [], encoder.merge_exactly
     words = ["the", "photograph", *("".join(dice.choices("aaeehlnorst", k=dice.randint(1, 12))) for _ in range(5000))]
-    monkeypatch.setattr(encoder, "merge_exactly", lambda symbols: merged.append(symbols) or merge(symbols))
+    monkeypatch.setattr(encoder, "merge_exactly", lambda symbols, sizes: merged.extend(sizes) or merge(symbols, sizes))
 
     expected = [by_library(library, word)[0] for word in words]
-    assert encoder.encode(words) == expected
+    assert encoder.encode(words).to_pylist() == expected
     tokens, word = encoder.propose(*encoder._symbols(words))
     proposals = np.split(tokens, np.flatnonzero(np.diff(word)) + 1)
     wrong = sum(proposal.tolist() != ids for proposal, ids in zip(proposals, expected))
@@ -81,7 +81,7 @@ def test_a_token_that_merging_never_reaches_is_not_proposed():
     library = models.BPE(vocab, merges, end_of_word_suffix="</w>")
     words = ["".join(letters) for length in range(1, 8) for letters in product("abx", repeat=length)]
     encoder = WordEncoder({"vocab": vocab, "merges": merges, "end_of_word_suffix": "</w>"})
-    assert encoder.encode(words) == [[token.id for token in library.tokenize(word)] for word in words]
+    assert encoder.encode(words).to_pylist() == [[token.id for token in library.tokenize(word)] for word in words]
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
