@@ -115,13 +115,10 @@ def _strength(weights: tuple[float, ...]) -> Column:
 def _training_rows(profiled: DataFrame, labels: DataFrame, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     features = _features()
-    sample = (
-        profiled.select("doc_id", F.array(*features).alias("features"))
-        .join(verdicts, "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "features")
-        .limit(most)
-        .toArrow()
-    )
+    labelled = profiled.select("doc_id", F.array(*features).alias("features")).join(verdicts, "doc_id")
+    # A limit alone would gather that many rows from every task. Thinning first leaves up to twice as many in all.
+    draw, thinning = F.xxhash64(F.lit(seed), "doc_id"), max(1, labelled.count() // most)
+    sample = labelled.where(draw % thinning == 0).orderBy(draw, "doc_id", "features").limit(most).toArrow()
     values = sample["features"].combine_chunks().flatten().to_numpy()
     return values.reshape(-1, len(features)), sample["quality"].to_numpy() == 1
 
