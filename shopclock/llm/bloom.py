@@ -10,8 +10,9 @@ import numpy as np
 from shopclock.llm.arrays import scramble
 
 # With these, about one probe in 90 is a false positive.
-BITS_PER_ENTRY = 12
-BITS_PER_PROBE = 5
+BITS_PER_ENTRY = 9.4
+BITS_PER_PROBE = 6
+_SPARE_BYTES = 8
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -24,30 +25,29 @@ def typical_count(levels: np.ndarray) -> np.ndarray:
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The filter for distinct 32-bit ``keys`` with their ``counts``, as 64-bit words. Its size follows its entries."""
+    """The bytes of the filter for distinct 32-bit ``keys`` with their ``counts``. Its size follows its entries."""
     levels = level_of(counts)
-    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    bits = np.zeros(8 * int(levels.sum() * BITS_PER_ENTRY / 8 + _SPARE_BYTES), bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_locate(keys, level, len(words)))
-    return words
+        for positions in _positions(keys, level, len(bits)):
+            bits[positions] = True
+    return np.packbits(bits, bitorder="little")
 
 
-def probe_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def probe_levels(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key, or 0 if the filter lacks it."""
     levels, rising, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
     while len(rising):
         levels[rising] = level
         level += 1
-        word, bits = _locate(keys[rising], level, len(words))
-        rising = rising[words[word] & bits == bits]
+        positions = _positions(keys[rising], level, 8 * len(packed))
+        rising = rising[(packed[positions >> 3] >> (positions.astype(np.uint8) & 7) & 1).all(axis=0)]
     return levels
 
 
-def _locate(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All bits of an entry lie in one word, so that a probe costs one memory access."""
-    hashes = scramble(keys.astype(np.uint64) | np.uint64(level << 32))
-    bits = np.zeros(len(keys), np.uint64)
-    for number in range(BITS_PER_PROBE):
-        bits |= np.uint64(1) << (hashes >> 6 * number & 63)
-    return ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64), bits
+def _positions(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    """The bits of each key's entry for a level, one row per bit, by double hashing."""
+    first, step = scramble(keys.astype(np.uint64) | np.uint64(level << 32)).view(np.uint32).reshape(-1, 2).T
+    hashes = first + np.arange(BITS_PER_PROBE, dtype=np.uint32)[:, None] * step
+    return hashes * np.int64(size) >> 32

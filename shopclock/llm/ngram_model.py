@@ -28,6 +28,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 MAX_ORDER_WEIGHT, HALF_WEIGHT_COUNT = 0.5, 20
 
 _MIN_BUCKETS = 32
+_LARGE_COUNT = 255
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 # A filter errs anyway, so within its bucket an n-gram needs only the lower half of its hash.
 _WORDS, _NGRAMS = Parcels(keys=np.uint64, counts=np.uint32), Parcels(keys=np.uint32, counts=np.uint32)
@@ -86,7 +87,8 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BY
     layout = _Layout(order, max(blocks_needed(docs, block_bytes), _MIN_BUCKETS))
     counts = ids_and_bytes(docs).mapInArrow(lambda batches: layout.count(batches, block_bytes), _WORDS.schema)
     part_schema = "address int, content binary, tokens long, words long"
-    parts = checkpoint_as_table(counts.groupBy("address").applyInArrow(lambda mail: layout.build_part(mail), part_schema))
+    built = counts.groupBy("address").applyInArrow(lambda mail: layout.build_part(mail), part_schema)
+    parts = checkpoint_as_table(built)
     totals = parts.agg(F.sum("tokens"), F.sum("words"), F.sum(F.octet_length("content"))).first()
     return NgramModel(parts, layout, *(total or 0 for total in totals))
 
@@ -97,7 +99,8 @@ class _Tokens:
     def __init__(self, texts: pa.Array, order: int) -> None:
         words = Words.of(texts, lower_case=True)
         coded = words.spelled().dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         rows = [np.insert(distinct[coded.indices.to_numpy()], offsets_of(words.per_text)[1:], _END)]
         while len(rows) < order:
             rows.append(scramble(np.roll(rows[-1], 1)) ^ rows[0])
@@ -134,20 +137,33 @@ class _Layout:
         keys, key = np.unique(keys, return_inverse=True)
         counts = np.bincount(key, counts)
         if address < self.buckets:
-            content = np.concatenate([keys, counts.astype(np.uint64)])
-            part = {"content": content.tobytes(), "tokens": int(counts.sum()), "words": len(keys)}
+            part = {"content": _pack_word_counts(keys, counts), "tokens": int(counts.sum()), "words": len(keys)}
         else:
             part = {"content": build_filter(keys, counts).tobytes()}
         return pa.Table.from_pylist([{"address": address, **part}], _PART)
 
     def look_up(self, address: int, content: bytes | None, keys: bytes) -> bytes:
-        """The answer to a parcel of probes: a count for each word, or a level for each n-gram. A part may be missing."""
-        stored = np.frombuffer(content or bytes(16), np.uint64)
+        """The answer to a parcel of probes: a count per word, or a level per n-gram. The part may be missing."""
         if address >= self.buckets:
-            return probe_levels(stored, np.frombuffer(keys, np.uint32)).tobytes()
-        (words, counts), wanted = stored.reshape(2, -1), np.frombuffer(keys, np.uint64)
-        position = np.searchsorted(words[:-1], wanted)
-        return (counts[position] * (words[position] == wanted)).tobytes()
+            return probe_levels(np.frombuffer(content or bytes(1), np.uint8), np.frombuffer(keys, np.uint32)).tobytes()
+        return _find_word_counts(content, np.frombuffer(keys, np.uint64)).tobytes() if content else bytes(len(keys))
+
+
+def _pack_word_counts(words: np.ndarray, counts: np.ndarray) -> bytes:
+    """The number of words, their sorted hashes, the few counts that exceed a byte, and a byte for each count."""
+    wide = np.concatenate([np.array([len(words)], np.uint64), words, counts[counts >= _LARGE_COUNT].astype(np.uint64)])
+    return wide.tobytes() + np.minimum(counts, _LARGE_COUNT).astype(np.uint8).tobytes()
+
+
+def _find_word_counts(content: bytes, wanted: np.ndarray) -> np.ndarray:
+    size = int(np.frombuffer(content, np.uint64, 1)[0])
+    wide, small = np.split(np.frombuffer(content, np.uint8), [-size])
+    _, words, large = np.split(wide.view(np.uint64), [1, 1 + size])
+    position = np.searchsorted(words[:-1], wanted)
+    counts = small[position].astype(np.uint64)
+    is_large = counts == _LARGE_COUNT
+    counts[is_large] = large[np.searchsorted(np.flatnonzero(small == _LARGE_COUNT), position[is_large])]
+    return counts * (words[position] == wanted)
 
 
 class _Inquiry:
@@ -162,7 +178,8 @@ class _Inquiry:
     def probes(self, sender: int) -> pa.Table:
         words = self._ngrams[self._is_word]
         for_words = _WORD_PROBES.pack(sender, self._layout.word_address(words), words)
-        return pa.concat_tables([for_words, _NGRAM_PROBES.pack(sender, self._layout.filter_address(self._ngrams), self._ngrams)])
+        for_ngrams = _NGRAM_PROBES.pack(sender, self._layout.filter_address(self._ngrams), self._ngrams)
+        return pa.concat_tables([for_words, for_ngrams])
 
     def read(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each token's exact count, and the levels of its n-grams. Sorted by part, answers are sorted by hash."""
@@ -197,8 +214,9 @@ class _Scorer:
         return self._score(block["doc_id"], _Inquiry(block["text"].combine_chunks(), self.layout), answers)
 
     def _answer(self, probes: pa.Table, parts: Mapping[int, bytes]) -> pa.Table:
-        found = [self.layout.look_up(row["address"], parts.get(row["address"]), row["keys"]) for row in probes.to_pylist()]
-        return pa.table({"address": probes["sender"], "sender": probes["address"], "found": pa.array(found, pa.binary())})
+        asked = zip(probes["address"].to_pylist(), probes["keys"].to_pylist())
+        found = pa.array([self.layout.look_up(part, parts.get(part), keys) for part, keys in asked], pa.binary())
+        return pa.table({"address": probes["sender"], "sender": probes["address"], "found": found})
 
     def _score(self, doc_ids: pa.Array, inquiry: _Inquiry, answers: pa.Table) -> pa.Table:
         tokens, (counts, levels) = inquiry.tokens, inquiry.read(answers)
