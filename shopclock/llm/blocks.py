@@ -6,9 +6,11 @@ hash values, a *bucket*, as one row of packed arrays, a *parcel*. Spark shuffles
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ class Parcels:
         order = np.argsort(addresses, kind="stable")
         starts = run_starts(addresses[order])
         offsets = np.append(starts, len(order))
-        parcels = {"address": addresses[order[starts]].astype(np.int32), "sender": np.full(len(starts), sender, np.int32)}
+        senders = np.full(len(starts), sender, np.int32)
+        parcels = {"address": addresses[order[starts]].astype(np.int32), "sender": senders}
         for (name, kind), values in zip(self.fields.items(), fields, strict=True):
             parcels[name] = cut_bytes(values[order].astype(kind, copy=False).view(np.uint8), offsets * kind.itemsize)
         return pa.table(parcels)
@@ -67,3 +70,18 @@ class Parcels:
             data, offsets = flat_bytes(parcels[name])
             fields.append(data.view(kind))
         return np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // kind.itemsize), *fields
+
+
+class TextParcels(Parcels):
+    """Parcels whose first field is text. It is sent entropy-coded, which Spark's default shuffle codec doesn't do."""
+
+    def pack(self, sender: int, addresses: np.ndarray, *fields: np.ndarray) -> pa.Table:
+        return self._recode(super().pack(sender, addresses, *fields), zstandard.ZstdCompressor().compress)
+
+    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, ...]:
+        return super().unpack(self._recode(parcels, zstandard.ZstdDecompressor().decompress))
+
+    def _recode(self, parcels: pa.Table, convert: Callable[[bytes], bytes]) -> pa.Table:
+        name = next(iter(self.fields))
+        converted = pa.array(map(convert, parcels[name].to_pylist()), pa.binary())
+        return parcels.set_column(parcels.schema.get_field_index(name), name, converted)

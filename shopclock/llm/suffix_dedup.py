@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from shopclock.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, ranges, scramble
-from shopclock.llm.blocks import BLOCK_BYTES, Parcels, blocks_needed, bucket_of, in_blocks
+from shopclock.llm.blocks import BLOCK_BYTES, Parcels, TextParcels, blocks_needed, bucket_of, in_blocks
 from shopclock.runtime import shuffle_partitions
 
 # The suffixes behind a trigger with more occurrences are dealt out one by one, by all their bytes.
@@ -138,7 +138,7 @@ class _Steps:
     @property
     def phrase_parcels(self) -> Parcels:
         context = f"S{_reach(self.length) + self.length + 2}"
-        return Parcels(contexts=context, doc_ids=np.int64, triggers=np.uint32, lanes=np.uint8)
+        return TextParcels(contexts=context, doc_ids=np.int64, triggers=np.uint32, lanes=np.uint8)
 
     @property
     def match_parcels(self) -> Parcels:
@@ -154,7 +154,8 @@ class _Steps:
         _, trigger = np.unique(keys, return_inverse=True)
         total = np.bincount(trigger, counts)[trigger]
         again = total > 1
-        return _REPEATED.pack(mail["address"][0].as_py(), blocks[again], keys[again], total[again] > self.crowded_trigger)
+        fields = keys[again], total[again] > self.crowded_trigger
+        return _REPEATED.pack(mail["address"][0].as_py(), blocks[again], *fields)
 
     def send_phrases(self, block: pa.Table, mail: pa.Table) -> pa.Table:
         """Send the phrases with a repeated trigger. Of those with equal contexts, the first speaks for all."""
@@ -247,7 +248,7 @@ def _corpus_order(contexts: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
 
 
 def _dictionary_ranks(dictionary: np.ndarray, length: int) -> np.ndarray:
-    """The inverse suffix array of the dictionary, by phrase and bytes before the trigger. Equal suffixes share a rank."""
+    """The dictionary's inverse suffix array, by phrase and bytes before the trigger. Equal suffixes share a rank."""
     reach = _reach(length)
     entry, lead = _suffixes(dictionary[:, -2], dictionary[:, -1])
     # No suffix is a prefix of another, so the padding never decides a comparison.
