@@ -17,7 +17,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopclock.llm.arrays import Words, flat_bytes, offsets_of, owners, ranges, scramble, slices
+from shopclock.llm.arrays import (
+    SLICE_BYTES,
+    Words,
+    flat_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    scramble,
+    slices,
+)
 from shopclock.llm.blocks import BLOCK_BYTES, Parcels, blocks_needed, bucket_of, ids_and_bytes, in_blocks
 from shopclock.llm.bloom import build_filter, probe_levels, typical_count
 from shopclock.runtime import checkpoint_as_table, shuffle_partitions
@@ -124,12 +134,15 @@ class _Layout:
 
     def count(self, batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch["text"], block_bytes):
-                tokens = _Tokens(texts, self.order)
-                words, counts = np.unique(tokens.hashes[0], return_counts=True)
-                yield from _WORDS.pack(0, self.word_address(words), words, counts).to_batches()
-                ngrams, counts = np.unique(tokens.hashes[tokens.exists], return_counts=True)
-                yield from _NGRAMS.pack(0, self.filter_address(ngrams), ngrams, counts).to_batches()
+            for block in slices(batch["text"], block_bytes):
+                yield from self._count_block(block).to_batches()
+
+    def _count_block(self, block: pa.Array) -> pa.Table:
+        pieces = [_Tokens(texts, self.order) for texts in slices(block)]
+        words, word_counts = _tally([tokens.hashes[0] for tokens in pieces])
+        ngrams, counts = _tally([tokens.hashes[tokens.exists] for tokens in pieces])
+        of_words = _WORDS.pack(0, self.word_address(words), words, word_counts)
+        return pa.concat_tables([of_words, _NGRAMS.pack(0, self.filter_address(ngrams), ngrams, counts)])
 
     def build_part(self, mail: pa.Table) -> pa.Table:
         address = mail["address"][0].as_py()
@@ -149,6 +162,15 @@ class _Layout:
         return _find_word_counts(content, np.frombuffer(keys, np.uint64)).tobytes() if content else bytes(len(keys))
 
 
+def _tally(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in all pieces and their counts, without the copies that ``np.unique`` would make."""
+    hashes = np.concatenate(pieces)
+    pieces.clear()
+    hashes.sort()
+    starts = run_starts(hashes)
+    return hashes[starts], np.diff(starts, append=len(hashes))
+
+
 def _pack_word_counts(words: np.ndarray, counts: np.ndarray) -> bytes:
     """The number of words, their sorted hashes, the few counts that exceed a byte, and a byte for each count."""
     wide = np.concatenate([np.array([len(words)], np.uint64), words, counts[counts >= _LARGE_COUNT].astype(np.uint64)])
@@ -198,7 +220,7 @@ class _Scorer:
     def score_at_hand(self, batches: Iterator[pa.RecordBatch], parts: Mapping[int, bytes]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], BLOCK_BYTES // 2):
+            for texts in slices(batch["text"], 2 * SLICE_BYTES):
                 inquiry = _Inquiry(texts, self.layout)
                 answers = self._answer(inquiry.probes(0), parts)
                 yield from self._score(batch["doc_id"].slice(done, len(texts)), inquiry, answers).to_batches()
