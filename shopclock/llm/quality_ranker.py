@@ -78,8 +78,9 @@ def fit_quality_ranker(
         return QualityRanker((0.0,) * features.shape[1], -1.0, 0.0)
 
     random, pairs = np.random.default_rng(seed), PAIRS_PER_ROW * len(features)
-    winners, losers = random.choice(features[is_good], pairs), random.choice(features[~is_good], pairs)
-    weights = tuple(fit_preferences(winners - losers).tolist())
+    differences = random.choice(features[is_good], pairs)
+    differences -= random.choice(features[~is_good], pairs)
+    weights = tuple(fit_preferences(differences).tolist())
 
     thresholds, shares = _quantiles(profiled, weights)
     if reject_share is None:
@@ -93,7 +94,7 @@ def fit_preferences(differences: np.ndarray, ridge: float = RIDGE) -> np.ndarray
     """The weights with the least logistic loss, given the winner's features minus the loser's for each pair."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).mean() + ridge / 2 * weights @ weights
+        return np.logaddexp(0, differences @ -weights).mean() + ridge / 2 * weights @ weights
 
     weights, before = np.zeros(differences.shape[1]), math.inf
     while (now := loss(weights)) < before - 1e-12:
