@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopclock.domain import AREA, CITY, LATE_TIME
 from shopclock.functions import schedule, utc
-from shopclock.operators.joins import join_group_summary
+from shopclock.operators.joins import SLICE, assign_slices, copy_to_slices
 from shopclock.operators.ranking import best_business
 from shopclock.operators.votes import vote_sum, with_votes_or_zero
 from shopclock.plans.inputs import read_open_listings
@@ -64,14 +64,15 @@ def reviews_during_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Each review travels once, as its business and time of week, and the reviews of a crowded business
     are spread over tasks by their position in the files, so that even copies of one review spread.
     """
-    dated, written = read_table(spark, data_dir, "reviews").where("date IS NOT NULL"), F.col("date")
+    written = F.col("date")
+    dated = read_table(spark, data_dir, "reviews").where("date IS NOT NULL AND business_id IS NOT NULL")
     weeks = read_open_listings(spark, data_dir).select(
         "business_id",
         *CITY,
         schedule.map_week(schedule.span_of).alias("spans"),
         F.transform(schedule.week(), lambda text: text.isNull()).alias("is_closed"),
     )
-    reviewed = dated.groupBy("business_id").count().join(weeks, "business_id", "left")
+    sizes = dated.groupBy("business_id").count()
     times = dated.select(
         "business_id",
         F.weekday(utc.date_of(written)).alias("day"),
@@ -80,8 +81,8 @@ def reviews_during_open_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     was_open = schedule.is_open_at(F.get("spans", "day"), schedule.clock_of_minute(F.col("minute")))
     return (
-        join_group_summary(times, reviewed, ["business_id"], size="count", spread_by="position")
-        .where("spans IS NOT NULL")
+        assign_slices(times, sizes, ["business_id"], size="count", spread_by="position")
+        .join(copy_to_slices(weeks.join(sizes, "business_id"), "count"), ["business_id", SLICE])
         .groupBy(*CITY)
         .agg(
             F.count("*").alias("review_rows"),

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopclock.operators import joins
+from shopclock.plans import hours_and_reviews
 from shopclock.plans.changes import merge_vote_updates
-from shopclock.plans.hours_and_reviews import reviews_during_open_hours
 from shopclock.plans.leaderboards import cool_rank_and_share, coolest_ties
 from shopclock.plans.predictions import predict_cool_reviews
 from shopclock.plans.segments import late_night_districts, schedule_clusters
@@ -72,6 +72,6 @@ def test_copies_of_one_review_spread_on_their_way_to_the_hours(spark, tmp_path,
         sliced.append(assign_slices(*arguments))
         return sliced[-1]
 
-    monkeypatch.setattr(joins, "assign_slices", assign_and_keep)
-    assert reviews_during_open_hours(spark, data_dir).first().review_rows == CROWD
+    monkeypatch.setattr(hours_and_reviews, "assign_slices", assign_and_keep)
+    assert hours_and_reviews.reviews_during_open_hours(spark, data_dir).first().review_rows == CROWD
     assert sliced[0].groupBy(joins.SLICE).count().agg(F.max("count")).first()[0] < CROWD / 10
