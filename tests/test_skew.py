@@ -68,8 +68,8 @@ def test_copies_of_one_review_spread_on_their_way_to_the_hours(spark, tmp_path,
     data_dir = write_tables(tmp_path, businesses=[business("a")], reviews=[review("1", "a", date=at(0))] * CROWD)
     assign_slices, sliced = joins.assign_slices, []
 
-    def assign_and_keep(*arguments):
-        sliced.append(assign_slices(*arguments))
+    def assign_and_keep(*arguments, **options):
+        sliced.append(assign_slices(*arguments, **options))
         return sliced[-1]
 
     monkeypatch.setattr(hours_and_reviews, "assign_slices", assign_and_keep)
