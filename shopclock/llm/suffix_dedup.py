@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from shopclock.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, ranges, scramble
+from shopclock.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, ranges, run_starts, scramble
 from shopclock.llm.blocks import BLOCK_BYTES, Parcels, TextParcels, blocks_needed, bucket_of, in_blocks
 from shopclock.runtime import shuffle_partitions
 
@@ -37,6 +37,7 @@ SHORTEST_MATCH, LONGEST_MATCH = 12, 500
 
 _GRAM = 4  # bytes under the rolling hash
 _LANES = 16  # a bucket is sorted in so many independent parts, to keep its arrays small
+_PHRASES_PER_STEP = 1 << 15
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _CENSUS = Parcels(keys=np.uint32, counts=np.uint32)
 _REPEATED = Parcels(keys=np.uint32, crowded=np.bool_)
@@ -78,7 +79,7 @@ class _Phrases(NamedTuple):
     doc_id: np.ndarray
     route: np.ndarray  # a hash that is equal wherever such suffixes match
 
-    def take(self, which: np.ndarray) -> "_Phrases":
+    def take(self, which: np.ndarray | slice) -> "_Phrases":
         return _Phrases(*(field[which] for field in self))
 
 
@@ -94,11 +95,12 @@ class _ParsedBlock:
 
         width = length - self.reach
         trigger = _find_triggers(self.data, width)
-        row = owners(np.diff(np.searchsorted(trigger, self.offsets)))
-        least = np.maximum(trigger + length - self.offsets[row + 1], 0)
-        most = np.minimum(np.diff(trigger, prepend=-1) - 1, np.minimum(trigger - self.offsets[row], self.reach))
-        ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        self.phrases = _Phrases(trigger, least, most, ids[row], self._hash(trigger, width)).take(least <= most)
+        per_row = np.diff(np.searchsorted(trigger, self.offsets))
+        least = np.maximum(trigger + length - np.repeat(self.offsets[1:], per_row), 0).astype(np.int16)
+        most = np.minimum(trigger - np.repeat(self.offsets[:-1], per_row), self.reach)
+        most = np.minimum(np.diff(trigger, prepend=-1) - 1, most).astype(np.int16)
+        ids = np.repeat(self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy(), per_row)
+        self.phrases = _Phrases(trigger, least, most, ids, self._hash(trigger, width)).take(least <= most)
 
     def single_suffixes(self, phrases: _Phrases) -> _Phrases:
         """The phrases' suffixes one by one, each routed by all its bytes."""
@@ -115,15 +117,27 @@ class _ParsedBlock:
         return _as_strings(np.hstack([around, least.astype(np.uint8), most.astype(np.uint8)]))
 
     def first_alike(self, phrases: _Phrases) -> np.ndarray:
-        """For each of the phrases, the first one among them that has the same context."""
-        _, first, kind = np.unique(self.contexts(phrases), return_index=True, return_inverse=True)
-        return first[kind]
+        """For each of the phrases, the first one among them that has the same context.
+
+        In a run of one character every byte is a trigger, so contexts are spelled out a few at a time, in
+        the order of their routes. Only the distinct ones of an unfinished route go on to the next step.
+        """
+        first, order = np.zeros(len(phrases.route), np.int64), np.argsort(phrases.route, kind="stable")
+        carried = order[:0]
+        for step in _steps(len(order)):
+            members = np.append(carried, order[step])
+            kind = _numbered_by_first_use(self.contexts(phrases.take(members)))
+            distinct = members[run_starts(np.maximum.accumulate(kind))]
+            first[members] = distinct[kind]
+            carried = distinct[phrases.route[distinct] == phrases.route[members[-1]]]
+        return first
 
     def _hash(self, starts: np.ndarray, width: int) -> np.ndarray:
         eights = _overlapping(self._padded[self.reach :], np.uint64)
         hashes = np.zeros(len(starts), np.uint64)
-        for offset in [*range(0, width - 8, 8), width - 8]:
-            hashes = scramble(hashes ^ eights[starts + offset])
+        for step in _steps(len(starts)):
+            for offset in [*range(0, width - 8, 8), width - 8]:
+                hashes[step] = scramble(hashes[step] ^ eights[starts[step] + offset])
         return hashes
 
 
@@ -193,10 +207,12 @@ class _Steps:
         # A phrase for which an earlier one spoke matches that one, or in the same document whatever that one does.
         routes, counts = np.unique(parsed.phrases.route, return_counts=True)
         phrases = parsed.phrases.take(_is_in(parsed.phrases.route, routes[counts > 1]))
-        first = phrases.take(parsed.first_alike(phrases))
-        phrase, lead = _suffixes(phrases.least, phrases.most)
-        follows = (phrases.doc_id > first.doc_id)[phrase]
-        matched[phrases.trigger[phrase] - lead] = follows | matched[first.trigger[phrase] - lead]
+        first_alike = parsed.first_alike(phrases)
+        for step in _steps(len(first_alike)):
+            some, first = phrases.take(step), phrases.take(first_alike[step])
+            phrase, lead = _suffixes(some.least, some.most)
+            follows = (some.doc_id > first.doc_id)[phrase]
+            matched[some.trigger[phrase] - lead] = follows | matched[first.trigger[phrase] - lead]
         return _without_matches(parsed, matched)
 
     def _among(self, phrases: _Phrases, census_keys: np.ndarray) -> np.ndarray:
@@ -209,6 +225,10 @@ def _reach(length: int) -> int:
     return length - (length + _GRAM + 1) // 2
 
 
+def _steps(phrases: int) -> list[slice]:
+    return [slice(start, start + _PHRASES_PER_STEP) for start in range(0, phrases, _PHRASES_PER_STEP)]
+
+
 def _find_triggers(data: np.ndarray, width: int) -> np.ndarray:
     """Where those windows of ``width`` bytes start whose smallest rolling hash is their first or their last."""
     found, grams, step = [np.zeros(0, np.int64)], width - _GRAM + 1, 1 << 16
@@ -288,6 +308,11 @@ def _suffixes(least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return owners(counts), ranges(least, counts)
 
 
+def _numbered_by_first_use(strings: np.ndarray) -> np.ndarray:
+    values = cut_bytes(strings.view(np.uint8), np.arange(len(strings) + 1) * strings.itemsize)
+    return values.dictionary_encode().indices.to_numpy()
+
+
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)
 

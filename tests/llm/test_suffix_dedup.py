@@ -1,9 +1,11 @@
 import math
 import random
 import re
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopclock.llm import suffix_dedup
@@ -60,6 +62,25 @@ def test_a_passage_deep_in_a_long_text_is_found_and_matches_never_span_documents
     assert_rows(kept, [(2, b"<>"), (3, long_text[:30].encode()), (4, long_text[30:60].encode())])
 
 
+def test_long_runs_in_which_every_byte_is_a_trigger_equal_brute_force(spark):
+    dice = random.Random(0)
+
+    def runs() -> str:
+        return "".join(dice.choice(["=", "ab"]) * dice.choice([30, 49, 50, 9000]) + prose(dice, 2) for _ in range(60))
+
+    rows = [(doc_id // 2, runs()) for doc_id in range(10)]
+    assert_rows(remove_repeated_passages(documents(spark, rows)), brute_force(rows, 50))
+
+
+def test_comparing_the_phrases_of_a_long_run_takes_less_memory_than_their_contexts():
+    parsed = suffix_dedup._ParsedBlock(pa.table({"doc_id": [1], "text": [b"=" * 10**6], "block": [0]}), 50)
+    tracemalloc.start()
+    first = parsed.first_alike(parsed.phrases)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert not first.any() and peak < 40 * len(first)
+
+
 @pytest.mark.parametrize("length", [12, 13, 50, 51, 500])
 def test_every_string_of_the_match_length_holds_a_trigger(length):
     data, reach = np.random.default_rng(0).integers(0, 256, 150_000, np.uint8), suffix_dedup._reach(length)
