@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shopclock.llm.arrays import (
     SLICE_BYTES,
     Words,
+    cut_bytes,
     flat_bytes,
     offsets_of,
     owners,
@@ -188,6 +189,10 @@ def _find_word_counts(content: bytes, wanted: np.ndarray) -> np.ndarray:
     return counts * (words[position] == wanted)
 
 
+def _replies(probes: pa.Table, found: pa.Array) -> pa.Table:
+    return pa.table({"address": probes["sender"], "sender": probes["address"], "found": found})
+
+
 class _Inquiry:
     """What some texts need to know from the model: each of their distinct words and n-grams, asked for once."""
 
@@ -230,7 +235,14 @@ class _Scorer:
         return _Inquiry(block["text"].combine_chunks(), self.layout).probes(block["block"][0].as_py())
 
     def answer_probes(self, probes: pa.Table, part: pa.Table) -> pa.Table:
-        return self._answer(probes, {row["address"]: row["content"] for row in part.to_pylist()})
+        """Answer all blocks in one lookup. The larger the corpus, the more parcels there are, and the smaller each."""
+        found = pa.array([], pa.binary())
+        if len(probes):
+            keys, offsets = flat_bytes(probes["keys"])
+            content = part["content"][0].as_py() if len(part) else None
+            answers = self.layout.look_up(probes["address"][0].as_py(), content, keys.tobytes())
+            found = cut_bytes(np.frombuffer(answers, np.uint8), offsets // (len(keys) // len(answers)))
+        return _replies(probes, found)
 
     def score_answered(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         return self._score(block["doc_id"], _Inquiry(block["text"].combine_chunks(), self.layout), answers)
@@ -238,7 +250,7 @@ class _Scorer:
     def _answer(self, probes: pa.Table, parts: Mapping[int, bytes]) -> pa.Table:
         asked = zip(probes["address"].to_pylist(), probes["keys"].to_pylist())
         found = pa.array([self.layout.look_up(part, parts.get(part), keys) for part, keys in asked], pa.binary())
-        return pa.table({"address": probes["sender"], "sender": probes["address"], "found": found})
+        return _replies(probes, found)
 
     def _score(self, doc_ids: pa.Array, inquiry: _Inquiry, answers: pa.Table) -> pa.Table:
         tokens, (counts, levels) = inquiry.tokens, inquiry.read(answers)
