@@ -16,13 +16,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopclock.llm.arrays import Words, flat_bytes, offsets_of, owners, ranges, slices, terminated
 from shopclock.llm.columns import unwrap_rows, utf8_bytes, wrap_rows
 from shopclock.llm.components import connected_components
-from shopclock.operators.joins import join_group_summary, not_matching
+from shopclock.operators.joins import join_group_summary, matching, not_matching, probably_matching
 from shopclock.runtime import checkpoint_as_table
 
 HASH_SEED = 42
@@ -32,6 +32,9 @@ POINTS_PER_SLICE = 1024
 # Cell sizes only steer that cut, so they are estimated, from about so many points per slice.
 _SAMPLED_PER_SLICE = 32
 
+# The text's hash tells apart rows that share an id, or have none.
+_ROW = ["doc_id", "text_hash"]
+
 _SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
@@ -62,6 +65,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in ``max_distance`` bits at most. Texts without words have the
     fingerprint 0 and link like any other. Rows are linked by text alone, so repeated rows get the same
     answer. A null id is never a group's smallest; a group with no other ids has a null ``component_id``.
+    The further column ``root``, the group's smallest fingerprint, names a group even where ids don't.
     Other columns are ignored. Equal fingerprints are merged first, so copies cost the search nothing.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
@@ -76,16 +80,34 @@ def near_duplicate_groups(
         rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
     )
     named = join_group_summary(rooted, groups, ["root"], size="members", spread_by="fingerprint")
-    named = checkpoint_as_table(named.select("fingerprint", "copies", "component_id"))
+    named = checkpoint_as_table(named.select("fingerprint", "copies", "component_id", "root"))
     return join_group_summary(rows, named, ["fingerprint"], size="copies", spread_by="doc_id").drop("copies")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have the smallest id of their group. Rows that tie on it all stay."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = checkpoint_as_table(groups.where("NOT doc_id <=> component_id").select("doc_id", "text_hash"))
+    """Exactly one row of each group, unchanged: the one with the smallest id.
+
+    Where rows tie on that id, as repeated rows and groups without any id do, hashes of the text and
+    then of the whole row pick one. Null and blank texts form one group.
+    """
+    groups = checkpoint_as_table(near_duplicate_groups(docs, shingle_words, max_distance).drop("fingerprint"))
+    is_first = F.equal_null("doc_id", "component_id")
+    tie_winners = checkpoint_as_table(
+        groups.where(is_first)
+        .groupBy("root", "doc_id")
+        .agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("tied"))
+        .where("tied > 1")
+    )
     rows = wrap_rows(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    return unwrap_rows(not_matching(rows, copies, ["doc_id", "text_hash"]))
+    if tie_winners.isEmpty():
+        return unwrap_rows(not_matching(rows, groups.where(~is_first), _ROW))
+
+    tied = matching(groups.where(is_first).distinct(), tie_winners, ["root"])
+    undisputed = not_matching(rows, groups.where(~is_first).unionByName(tied), _ROW)
+    # Each task forwards one row per id and text, so a row that is repeated very often crowds none.
+    place = F.row_number().over(Window.partitionBy(*_ROW).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    unrepeated = probably_matching(rows, tie_winners, _ROW).withColumn("place", place).where("place = 1").drop("place")
+    return unwrap_rows(undisputed.unionByName(matching(unrepeated, tie_winners, _ROW)))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, points_per_slice: int = POINTS_PER_SLICE) -> DataFrame:

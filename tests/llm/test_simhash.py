@@ -69,8 +69,19 @@ def test_components_of_a_long_path_and_a_crowded_star(spark, configure):
 
 
 def test_the_smallest_id_of_each_group_stays(spark):
-    kept = [(1, "a b c d e"), (1, "a b c d e"), (2, "quite another text"), (3, None), (None, "has no id")]
+    kept = [(1, "a b c d e"), (2, "quite another text"), (3, None), (None, "has no id")]
     docs = documents(spark, [*kept, (2, "A  b\nC d e"), (None, "a b c d e"), (4, ""), (5, " ")])
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert_rows(result.select("doc_id", "text"), kept)
+
+
+def test_one_row_of_a_group_stays_where_several_tie_on_its_smallest_id(spark):
+    rows = [(1, "a b c d e")] * 50 + [(1, "A b c d e"), (2, "a b c d e"), (1, "the same id again"), (7, "alone")]
+    rows += [(None, "has no id"), (None, "HAS no id"), (None, "nor has this one"), (3, None), (3, None), (3, "")]
+    docs = spark.createDataFrame([(*row, {"n": n}) for n, row in enumerate(rows)], ["doc_id", "text", "place"])
+    kept, again = (sorted(drop_near_duplicates(docs.repartition(count)).collect(), key=str) for count in (1, 5))
+    assert kept == again and all(rows[row.place["n"]] == row[:2] for row in kept)
+    expected = [(1, "a b c d e"), (1, "the same id again"), (3, ""), (7, "alone")]
+    expected += [(None, "has no id"), (None, "nor has this one")]
+    assert sorted(((row.doc_id, ascii_lower(row.text)) for row in kept), key=str) == expected
