@@ -6,7 +6,7 @@ would be encoded as that pair on its own (Berglund and van der Merwe, "Formalizi
 operations, and only the words with an incompatible pair are merged step by step.
 
 Normalising and splitting into words are left to the tokenizer file's own rules, whose Unicode tables
-must match exactly. They run once per distinct stretch between white space in a batch.
+must match exactly. They run once per distinct *stretch* in a batch: a piece of text that ends before white space.
 """
 
 import heapq
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopclock.llm.arrays import Words, offsets_of, owners, ranges, slices
+from shopclock.llm.arrays import Words, cut_bytes, flat_bytes, offsets_of, owners, ranges, slices
+from shopclock.llm.columns import WHITE_SPACE
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
@@ -33,6 +34,8 @@ _SHARED_BYTES, _STRETCHES_PER_STEP = 32 << 20, 10_000
 # Merging in step takes the square of a word's length. Longer words are merged singly, with a heap.
 _LONGEST_IN_STEP = 64
 _NEVER = np.iinfo(np.int32).max  # the rank of a pair that no rule merges
+# The bytes with which a white-space character can end in UTF-8. There is none beyond U+3000.
+_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,7 +47,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class BpeTokenizer:
-    """Column functions for a ``tokenizers`` JSON file of byte-level BPE with word ends, which drops white space.
+    """Encodes and decodes by a ``tokenizers`` JSON file of byte-level BPE.
+
+    It takes two kinds: those that mark word ends and drop white space, and *lossless* ones, which keep
+    white space in their tokens and decode to the very text that was encoded.
 
     The file is read where the application starts and is broadcast; its size doesn't depend on the corpus.
     """
@@ -70,7 +76,7 @@ class BpeTokenizer:
                 encoder, done = encoder or _TextEncoder(json.loads(content.value)), 0
                 for ids in encoder.encode(batch["text"]):
                     result = pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "ids": ids})
-                    yield result.append_column("decoded", _spell(ids, encoder.spellings)) if decode_again else result
+                    yield result.append_column("decoded", encoder.decode(ids)) if decode_again else result
                     done += len(ids)
 
         texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("text"))
@@ -78,18 +84,19 @@ class BpeTokenizer:
         return texts.mapInArrow(encode_batches, f"{schema}, decoded string" if decode_again else schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """Add or replace ``decoded``: the tokens of ``ids`` joined by spaces, as a file without a decoder has it.
+        """Add or replace ``decoded``: the text of ``ids``. A file without a decoder joins tokens by spaces.
 
-        Special tokens stay. Null and unknown ids are skipped, and a null array gives the empty text.
+        Special tokens stay. Null and unknown ids are skipped, and a null array gives the empty text. Where
+        ids spell only a part of a character, it becomes U+FFFD.
         """
         content = self._content
 
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = None
+            decoder = None
             for ids in batches:
-                spellings = spellings or _spellings(json.loads(content.value))
-                yield _spell(ids, spellings)
+                decoder = decoder or _TextDecoder(json.loads(content.value))
+                yield decoder.decode(ids)
 
         return encoded.withColumn("decoded", bpe_decode(F.coalesce("ids", F.array()).cast("array<int>")))
 
@@ -98,7 +105,7 @@ class WordEncoder:
     """The merge rules of a BPE model as arrays, and the encoding of many words at once."""
 
     def __init__(self, model: dict) -> None:
-        ids, self._word_end = model["vocab"], model["end_of_word_suffix"]
+        ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in rules], np.int64).reshape(-1, 3).T
         self._ids, self._size = ids, max(ids.values()) + 1
@@ -234,22 +241,24 @@ class WordEncoder:
 
 
 class _TextEncoder:
-    """Encodes texts, working out each distinct stretch between ASCII white space once."""
+    """Encodes texts, working out each distinct stretch once."""
 
     def __init__(self, spec: dict) -> None:
         splitter = _without_vocabulary(spec)
-        self._normalise, self._split = splitter.normalizer.normalize_str, splitter.pre_tokenizer.pre_tokenize_str
+        self._stretches = _stretches_with_space if spec["decoder"] else _stretches_without_space
+        self._normalise = splitter.normalizer.normalize_str if spec["normalizer"] else str
+        self._split = splitter.pre_tokenizer.pre_tokenize_str
         specials = sorted(spec["added_tokens"], key=lambda token: -len(token["content"]))
         self._special = re.compile("(" + ("|".join(re.escape(token["content"]) for token in specials) or "(?!)") + ")")
         # Special tokens travel among the words behind a space, which no word has.
         self._special_words = [" " + token["content"] for token in specials]
         self._special_ids = pa.array([[token["id"]] for token in specials], pa.list_(pa.int32()))
-        self._words, self.spellings = WordEncoder(spec["model"]), _spellings(spec)
+        self._words, self.decode = WordEncoder(spec["model"]), _TextDecoder(spec).decode
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts in their order, a few texts at a time."""
         for shared in slices(texts, _SHARED_BYTES):
-            spelled, counts = zip(*((words.spelled(), words.per_text) for words in map(Words.of, slices(shared))))
+            spelled, counts = zip(*map(self._stretches, slices(shared)))
             coded = pa.concat_arrays(spelled).dictionary_encode()
             steps = range(0, len(coded.dictionary) + 1, _STRETCHES_PER_STEP)
             ids = pa.concat_arrays([self._work_out(coded.dictionary.slice(i, _STRETCHES_PER_STEP)) for i in steps])
@@ -270,6 +279,52 @@ class _TextEncoder:
         return words
 
 
+class _TextDecoder:
+    """Spells out rows of token ids."""
+
+    def __init__(self, spec: dict) -> None:
+        self._is_lossless = bool(spec["decoder"])
+        byte_of = _byte_alphabet()
+        spelling = {
+            number: bytes(map(byte_of.get, token)) if self._is_lossless else token.encode()
+            for token, number in spec["model"]["vocab"].items()
+        }
+        spelling.update((token["id"], token["content"].encode()) for token in spec["added_tokens"])
+        # The null at the end stands for every unknown id.
+        self._spellings = pa.array(map(spelling.get, range(max(spelling) + 2)), pa.binary())
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        tokens = self._spellings.take(np.minimum(ids.view(np.uint32), len(self._spellings) - 1))
+        offsets = offsets_of(pc.list_value_length(rows).to_numpy())
+        offsets -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), offsets)
+        known = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.drop_null())
+        if not self._is_lossless:
+            return pc.binary_join(known, b" ").cast(pa.string())
+        return pa.array([text.decode(errors="replace") for text in pc.binary_join(known, b"").to_pylist()], pa.string())
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """The byte that each character in a token stands for: visible ones themselves, the others in turn from U+0100."""
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    others = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(code): byte for code, byte in enumerate(others, 0x100)}
+
+
+def _stretches_without_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What lies between ASCII white space, and how many such stretches each text has."""
+    words = Words.of(texts)
+    return words.spelled(), words.per_text
+
+
+def _stretches_with_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The whole texts, cut where white space is sure to begin, and how many such stretches each has."""
+    data, offsets = flat_bytes(texts)
+    begins = np.isin(data[1:], list(WHITE_SPACE.encode())) & ~np.isin(data[:-1], _SPACE_ENDINGS)
+    cuts = np.union1d(offsets, np.flatnonzero(begins) + 1)
+    return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets))
+
+
 def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     """Runs of so many consecutive lists, each joined into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
@@ -281,28 +336,18 @@ def _without_vocabulary(spec: dict) -> Tokenizer:
 
 
 def _check_supported(spec: dict) -> None:
-    model = spec["model"]
+    """Refuse files for which encoding a text stretch by stretch, or decoding it, might differ from the library."""
+    model, splitting = spec["model"], spec["pre_tokenizer"]
     unused = ["dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"]
-    if model["type"] != "BPE" or not model.get("end_of_word_suffix") or any(model.get(option) for option in unused):
-        raise ValueError(f"the model must be BPE with an end_of_word_suffix, and without {', '.join(unused)}")
-    if spec["decoder"] or not spec["normalizer"] or not spec["pre_tokenizer"]:
-        raise ValueError("the tokenizer must have a normalizer and a pre-tokenizer, and no decoder")
-    if any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "normalized")):
+    if model["type"] != "BPE" or not splitting or any(model.get(option) for option in unused):
+        raise ValueError(f"the model must be BPE with a pre-tokenizer, and without {', '.join(unused)}")
+    flags = ["single_word", "normalized", *(["lstrip", "rstrip"] if spec["decoder"] else [])]
+    if any(token[flag] for token in spec["added_tokens"] for flag in flags):
         raise ValueError("added tokens must match as they are written")
-    if [word for word, _ in _without_vocabulary(spec).pre_tokenizer.pre_tokenize_str(" a\tb\n")] != ["a", "b"]:
-        raise ValueError("the pre-tokenizer must split at white space and drop it")
-
-
-def _spellings(spec: dict) -> pa.Array:
-    """Tokens by id, with a null at the end that stands for every unknown id."""
-    spelling = {number: token for token, number in spec["model"]["vocab"].items()}
-    spelling.update((token["id"], token["content"]) for token in spec["added_tokens"])
-    return pa.array(map(spelling.get, range(max(spelling) + 2)), pa.string())
-
-
-def _spell(rows: pa.ListArray, spellings: pa.Array) -> pa.Array:
-    ids = rows.flatten().fill_null(-1).to_numpy()
-    tokens = spellings.take(np.minimum(ids.view(np.uint32), len(spellings) - 1))
-    offsets = offsets_of(pc.list_value_length(rows).to_numpy())
-    offsets -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), offsets)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.drop_null()), " ")
+    if spec["decoder"]:
+        changes_text = spec["normalizer"] or model.get("end_of_word_suffix") or splitting.get("add_prefix_space")
+        is_byte_level = spec["decoder"]["type"] == splitting["type"] == "ByteLevel" and splitting.get("use_regex", True)
+        if changes_text or not is_byte_level:
+            raise ValueError("a tokenizer with a decoder must be ByteLevel throughout, and leave the text as it is")
+    elif [word for word, _ in _without_vocabulary(spec).pre_tokenizer.pre_tokenize_str(" a\tb\n")] != ["a", "b"]:
+        raise ValueError("a tokenizer without a decoder must split at white space and drop it")

@@ -14,6 +14,8 @@ from shopclock.llm.recipe import TOKENIZER
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, texts_in
 
+LOSSLESS = "byte_bpe_50k.json"
+
 
 @pytest.fixture(scope="module")
 def library() -> Tokenizer:
@@ -34,8 +36,9 @@ def test_the_job_equals_the_tokenizers_library(spark, corpus_dir, library):
     assert_rows(bpe_round_trip(spark, corpus_dir), expected)
 
 
-def test_any_unicode_special_tokens_and_long_words_equal_the_library(spark, library):
-    dice = random.Random(0)
+@pytest.mark.parametrize("name", [TOKENIZER, LOSSLESS])
+def test_any_unicode_special_tokens_and_long_words_equal_the_library(spark, name):
+    dice, library = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
     fragments = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "Σ", "́", " ", "\xa0", "7"]
 
     def fragment() -> str:
@@ -45,11 +48,28 @@ def test_any_unicode_special_tokens_and_long_words_equal_the_library(spark, libr
     texts = ["".join(fragment() for _ in range(40)) for _ in range(400)]
     texts += [*ODD_TEXTS, "".join(dice.choices("aeinrst", k=30_000)), "!" * 5001, "ha" * 777]
     rows = [(dice.choice([None, 1, 2]), text) for text in texts]
-    tokenizer = BpeTokenizer(spark, tokenizer_file(TOKENIZER))
+    tokenizer = BpeTokenizer(spark, tokenizer_file(name))
     docs, expected = documents(spark, rows), [(doc_id, *by_library(library, text)) for doc_id, text in rows]
     assert_rows(tokenizer.decode(tokenizer.encode(docs)), expected)
     assert_rows(tokenizer.encode(docs, decode_again=True), expected)
-    assert_rows(tokenizer.encode(documents(spark, [(1, " ")]), decode_again=True), [(1, [], "")])
+    blank = "" if name == LOSSLESS else " "
+    assert_rows(tokenizer.encode(documents(spark, [(1, blank)]), decode_again=True), [(1, [], "")])
+
+
+def test_a_lossless_tokenizer_gives_every_text_back_whatever_its_white_space(spark, corpus_dir):
+    dice, library = random.Random(0), Tokenizer.from_file(tokenizer_file(LOSSLESS))
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    fragments = [*spaces, *" \n" * 12, *"aя7!\u180e\u200b" * 2, "'s", "word", "<|endoftext|>"]
+    rows = texts_in(corpus_dir) + [(None, "".join(dice.choices(fragments, k=30))) for _ in range(2000)]
+    result = BpeTokenizer(spark, tokenizer_file(LOSSLESS)).encode(documents(spark, rows), decode_again=True)
+    assert_rows(result, [(doc_id, by_library(library, text)[0], text or "") for doc_id, text in rows])
+
+
+def test_ids_that_spell_parts_of_characters_decode_as_in_the_library(spark):
+    dice, library = random.Random(0), Tokenizer.from_file(tokenizer_file(LOSSLESS))
+    rows = [(dice.choices(range(300), k=12),) for _ in range(500)]
+    decoded = BpeTokenizer(spark, tokenizer_file(LOSSLESS)).decode(spark.createDataFrame(rows, "ids array<int>"))
+    assert_rows(decoded, [(ids, library.decode(ids)) for (ids,) in rows])
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark, library):
@@ -84,6 +104,17 @@ def test_a_token_that_merging_never_reaches_is_not_proposed():
     assert encoder.encode(words).to_pylist() == [[token.id for token in library.tokenize(word)] for word in words]
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
-    with pytest.raises(ValueError, match="end_of_word_suffix"):
-        BpeTokenizer(spark, tokenizer_file("byte_bpe_50k.json"))
+@pytest.mark.parametrize(
+    "change, complaint",
+    [
+        ({"model": {"type": "Unigram"}}, "must be BPE"),
+        ({"normalizer": {"type": "Lowercase"}}, "leave the text as it is"),
+        ({"decoder": {"type": "Metaspace"}}, "ByteLevel throughout"),
+        ({"decoder": None}, "split at white space"),
+    ],
+)
+def test_another_kind_of_tokenizer_is_refused(spark, tmp_path, change, complaint):
+    spec = json.loads(Path(tokenizer_file(LOSSLESS)).read_text("utf-8"))
+    (tmp_path / "changed.json").write_text(json.dumps(spec | change))
+    with pytest.raises(ValueError, match=complaint):
+        BpeTokenizer(spark, str(tmp_path / "changed.json"))
