@@ -41,10 +41,15 @@ def probably_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -
     return _join_bloom_filter(rows, others, keys, "left_semi")
 
 
+def surely_not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that :func:`probably_matching` leaves out, also found without shuffling them."""
+    return _join_bloom_filter(rows, others, keys, "left_anti")
+
+
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` don't occur in ``others``. They are read twice, so that most are never shuffled."""
     doubtful = join_null_safe(probably_matching(rows, others, keys), others.select(*keys), keys, "left_anti")
-    return _join_bloom_filter(rows, others, keys, "left_anti").union(doubtful)
+    return surely_not_matching(rows, others, keys).union(doubtful)
 
 
 def _join_bloom_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
