@@ -12,32 +12,73 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopclock.llm.arrays import cut_bytes, flat_bytes, run_starts
 from shopclock.llm.columns import utf8_bytes
+from shopclock.operators.joins import probably_matching, surely_not_matching
+from shopclock.runtime import checkpoint_as_table, shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
 
+# Rows equal in id and text are dealt out one by one if together they fill more than this share of a block.
+_CROWDED_SHARE = 1 / 16
+_COPIES_PER_RUN = 10_000
+
 
 def blocks_needed(docs: DataFrame, block_bytes: int) -> int:
     """How many blocks of ``block_bytes`` the documents fill. Each counts with its id, so empty ones add up too."""
-    total = docs.agg(F.sum(F.octet_length(utf8_bytes()).cast("long") + 8)).first()[0]
-    return math.ceil((total or 1) / block_bytes)
+    return _blocks_filled(docs, _row_bytes(), block_bytes)
 
 
 def ids_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8_bytes().alias("text"))
 
 
-def in_blocks(docs: DataFrame, count: int) -> GroupedData:
-    """``doc_id``, binary ``text`` and ``block``, grouped by block. Copies of a text spread like other documents.
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
+    """``doc_id``, binary ``text`` and ``block``, grouped by block, and the number of blocks.
+
+    Copies of a text spread like other documents, even where they share their id or have none. All uses
+    of the result within one query read the same shuffle, so the texts move once.
+    """
+    rows = ids_and_bytes(docs).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    sizes = checkpoint_as_table(
+        rows.groupBy("row_hash").agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("copies"))
+    )
+    count = max(_blocks_filled(sizes, F.col("bytes"), block_bytes), shuffle_partitions(docs.sparkSession))
+    crowded = sizes.where((F.col("copies") > 1) & (F.col("bytes") > int(_CROWDED_SHARE * block_bytes)))
+    if not crowded.isEmpty():
+        numbered = _numbered_copies(probably_matching(rows, crowded, ["row_hash"]))
+        spread = numbered.withColumn("row_hash", F.xxhash64("row_hash", "copy")).drop("copy")
+        rows = surely_not_matching(rows, crowded, ["row_hash"]).unionByName(spread)
+    block = F.pmod("row_hash", F.lit(count)).cast("int").alias("block")
+    return rows.select("doc_id", "text", block).groupBy("block"), count
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(utf8_bytes()).cast("long") + 8
+
+
+def _blocks_filled(rows: DataFrame, size: Column, block_bytes: int) -> int:
+    return math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / block_bytes)
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0.
 
-    All uses of the result within one query read the same shuffle, so the texts move once.
+    They are counted and then written out again in runs. So no task gets them all, and unlike random
+    salts the numbers are the same when a lost task is repeated.
     """
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return ids_and_bytes(docs).withColumn("block", block).groupBy("block")
+    last = F.col("count") - 1
+    runs = (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first")
+    )
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN - 1, last))
+    return runs.select(*rows.columns, F.explode(numbers).alias("copy"))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from shopclock.llm.arrays import (
 )
 from shopclock.llm.blocks import BLOCK_BYTES, Parcels, blocks_needed, bucket_of, ids_and_bytes, in_blocks
 from shopclock.llm.bloom import build_filter, probe_levels, typical_count
-from shopclock.runtime import checkpoint_as_table, shuffle_partitions
+from shopclock.runtime import checkpoint_as_table
 
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -74,7 +74,7 @@ class NgramModel:
             shared = docs.sparkSession.sparkContext.broadcast(parts)
             return ids_and_bytes(docs).mapInArrow(lambda batches: scorer.score_at_hand(batches, shared.value), _SCORES)
 
-        blocks = in_blocks(docs, max(blocks_needed(docs, block_bytes), shuffle_partitions(docs.sparkSession)))
+        blocks, _ = in_blocks(docs, block_bytes)
         probes = blocks.applyInArrow(lambda block: scorer.send_probes(block), _WORD_PROBES.schema)
         answers = (
             probes.groupBy("address")

@@ -27,8 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from shopclock.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, ranges, run_starts, scramble
-from shopclock.llm.blocks import BLOCK_BYTES, Parcels, TextParcels, blocks_needed, bucket_of, in_blocks
-from shopclock.runtime import shuffle_partitions
+from shopclock.llm.blocks import BLOCK_BYTES, Parcels, TextParcels, bucket_of, in_blocks
 
 # The suffixes behind a trigger with more occurrences are dealt out one by one, by all their bytes.
 CROWDED_TRIGGER = 20_000
@@ -58,8 +57,8 @@ def remove_repeated_passages(
     """
     if not SHORTEST_MATCH <= min_length <= LONGEST_MATCH:
         raise ValueError(f"min_length must be {SHORTEST_MATCH} to {LONGEST_MATCH}")
-    count = max(blocks_needed(docs, block_bytes), shuffle_partitions(docs.sparkSession))
-    blocks, steps = in_blocks(docs, count), _Steps(min_length, count, crowded_trigger)
+    blocks, count = in_blocks(docs, block_bytes)
+    steps = _Steps(min_length, count, crowded_trigger)
 
     census = blocks.applyInArrow(lambda block: steps.count_triggers(block), _CENSUS.schema)
     repeated = census.groupBy("address").applyInArrow(lambda mail: steps.repeated_triggers(mail), _REPEATED.schema)
