@@ -79,9 +79,11 @@ def mix_to_weights(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
 
     # Whole epochs need no order. Of the last one, find the draw at which the budget is met.
     draw = F.xxhash64(F.lit(mixture.seed), "epochs", "doc_id", "tokens")
-    shuffled = join_group_summary(sizes, quotas, ["path"], "size", "doc_id").where("rest > 0").withColumn("draw", draw)
+    # Rows that share a draw would be sorted by one task, however many they are.
+    units = sizes.groupBy("path", "doc_id", "tokens").agg(F.sum("tokens").alias("joint_tokens"))
+    shuffled = join_group_summary(units, quotas, ["path"], "size", "doc_id").where("rest > 0").withColumn("draw", draw)
     last_draws = (
-        total_before(shuffled, "path", "draw", F.col("tokens"))
+        total_before(shuffled, "path", "draw", F.col("joint_tokens"))
         .where("before < rest")
         .groupBy("path")
         .agg(F.max("draw").alias("last_draw"))

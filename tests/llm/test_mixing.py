@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shopclock.llm import mixing
 from shopclock.llm.jobs import source_mixture
 from shopclock.llm.mixing import Level, Mixture, leaf_budgets, mix_to_weights
 from shopclock.llm.recipe import DOMAIN_WEIGHTS
@@ -63,6 +64,15 @@ def test_a_small_corpus_is_drawn_whole_with_its_odd_rows_and_columns(spark):
     assert_rows(drawn.select("doc_id", "text", "tokens", "epoch"), expected)
 
 
+def test_repeated_rows_are_ordered_as_one_and_each_count_against_the_budget(spark, monkeypatch):
+    total_before, ordered = mixing.total_before, []
+    monkeypatch.setattr(mixing, "total_before", lambda rows, *rest: ordered.append(rows) or total_before(rows, *rest))
+    docs = spark.range(3000).selectExpr("nullif(id % 30, 0) AS doc_id", "'s' AS source")
+    drawn = mix_to_weights(docs, Mixture([Level("source")], total_tokens=2001), F.lit(2))
+    assert_rows(drawn.groupBy("doc_id").count().select("count"), [(100,)] * 11)
+    assert ordered[0].count() == 30
+
+
 def test_the_job_meets_its_size_and_weights_without_python(spark, large_sample_dir):
     drawn = source_mixture(spark, large_sample_dir)
     size = 1.5 * sum(len(words_of(text)) for _, text in texts_in(large_sample_dir))
