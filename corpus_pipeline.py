@@ -5,6 +5,8 @@ works on everything that the stage before it kept, and all but the last return t
 given, extra ones included. Null and empty texts pass any stage without error, and no rows give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from shopclock.llm.recipe import TOKENIZER, is_held_out_label, training_mixture
 from shopclock.llm.simhash import drop_near_duplicates
 from shopclock.llm.tables import read_documents, read_labels
 from shopclock.runtime import LoopState
+from shopclock.sinks.folders import finished_folders
 
 # The mixture takes this share of the cleaned tokens, in one epoch, so that it brings no duplicates back.
 MIXTURE_SHARE = 0.8
@@ -71,3 +74,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table, and go on after the last one that ``output_dir`` has finished.
+
+    Each attempt at a stage writes a new folder in ``output_dir/<stage>``, so nothing is ever overwritten or
+    removed. Changes to the input are not noticed: give each version of a corpus its own ``output_dir``.
+    """
+
+    def result_of(count: int) -> DataFrame:
+        if count == 0:
+            return read_documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
+        attempt = min(finished_folders(spark, f"{output_dir}/{name}"), default=None)
+        if attempt is None:
+            attempt = uuid.uuid4().hex
+            stage(spark, result_of(count - 1), sf_dir).write.parquet(f"{output_dir}/{name}/{attempt}")
+        return spark.read.parquet(f"{output_dir}/{name}/{attempt}")
+
+    return result_of(len(STAGES))

@@ -44,5 +44,20 @@ def test_a_stage_takes_repeated_rows_null_ids_and_extra_columns(spark, odd_corpu
         assert {value for row in result.collect() for value in row[5:]} == {"extra"}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, odd_corpus_dir, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.select(F.raise_error("stopped").cast("long").alias("doc_id"))
+
+    def run_with(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_resumably(spark, odd_corpus_dir, str(tmp_path))
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with(lambda spark, docs, sf_dir: docs.where("doc_id BETWEEN 0 AND 6"), failing)
+    (tmp_path / "second" / "0-half-written").mkdir(parents=True)
+    assert_rows(run_with(failing, lambda spark, docs, sf_dir: docs.select("doc_id")), [(0,), (3,), (6,)])
+    assert_rows(run_with(failing, failing), [(0,), (3,), (6,)])
+
+
 def test_no_documents_give_no_rows(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
