@@ -8,8 +8,13 @@ WORD_PATTERN = r"[\p{L}\p{M}]+"
 
 
 def composed(text: Column) -> Column:
-    """The text in Unicode NFC, for which Spark has no function of its own."""
-    return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")(text)
+    """The text in Unicode NFC, by the ICU library that ships with Spark, so that no text passes through Python.
+
+    Spark treats Java calls as nondeterministic: select the result as a column before joining on it or aggregating it.
+    """
+    normalized = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    # ASCII is in NFC already, and ICU takes no null.
+    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)
 
 
 def folded(name: Column) -> Column:
