@@ -68,3 +68,39 @@ def test_reviewers_of_nearly_everything_count_without_being_followed(spark, tmp_
     monkeypatch.setattr(overlap, "_through_reviewers", lambda rows: followed.append(follow(rows)) or followed[0])
     assert_equals_sql(similar_businesses(spark, data_dir), similar_businesses, data_dir)
     assert followed[0].count() < 10 * len(ids)
+
+
+def shuffled_bytes(plan) -> int:
+    """What the shuffles of a finished physical plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    written = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return written + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_shuffles_grow_with_the_reviews_and_not_with_their_pairs(spark):
+    def shuffled(size: int) -> int:
+        businesses = spark.range(size).selectExpr("md5(string(id)) AS business_id", "true AS is_candidate")
+        users = spark.range(overlap.PROLIFIC_REVIEWERS + 2).selectExpr("string(id) AS user_id")
+        result = overlap.most_similar(businesses.crossJoin(users), businesses, count=5, min_shared=2)
+        assert len(result.collect()) == 5 * size
+        return shuffled_bytes(result._jdf.queryExecution().executedPlan())
+
+    assert shuffled(1200) < 5 * shuffled(300)
+
+
+@pytest.mark.parametrize("min_blocks, pairs_per_task", [(1, 10**9), (1, 2000), (200, 10**9)])
+def test_similar_businesses_are_exact_however_they_are_tiled(spark, tmp_path, monkeypatch, min_blocks, pairs_per_task):
+    dice, ids = random.Random(1), [f"b{number}" for number in range(400)]
+    links = [(f"user{user}", dice.choice(ids)) for user in range(300) for _ in range(1500 // (user + 2))]
+    links += [(f"user{user}", ids[0]) for user in range(0, 400, 2)]
+    data_dir = write_tables(
+        tmp_path,
+        businesses=[business(name, is_open=dice.choice([1, 1, 0, None])) for name in ids[:-20]],
+        reviews=[review(str(number), name, user_id=user) for number, (user, name) in enumerate(links)],
+    )
+    monkeypatch.setattr(overlap, "MIN_BLOCKS", min_blocks)
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", pairs_per_task)
+    assert_equals_sql(similar_businesses(spark, data_dir), similar_businesses, data_dir)
