sunday_alternatives: shuffle only what the search still needs

Symptom: sunday_alternatives wrote 294 MB of shuffle and read 289 MB for a 9 MB table of 120,000 businesses.
Evidence: Each of the five search levels summed up and shuffled all 142,282 candidate rows again; the last wrote 38 MB to yield 3 rows. Rows also carried positions and boxes that were derivable or never read.
Fix: A level passes on only the candidates in cubes that are still visited, through a join salted for crowded cubes, and only the rows and columns that the next step reads. Only the bounded lists of crowded cubes are forced into a broadcast.
Effect: at 1 GB of input CPU 657 -> 695 s, shuffle 3.20 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.67 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 152 -> 118 MB; at 6 GB of input CPU 3894 -> 2939 s, shuffle 24.34 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.54 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 219 -> 268 MB; with hot keys, at 1 GB of input CPU 772 -> 574 s, shuffle 3.17 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.67 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 152 -> 118 MB.

@@ -3,7 +3,8 @@
 The candidates are summed up in nested cubes. Every seeker starts at the few large cubes within its reach
 and looks at the smaller cubes inside. One candidate of each gives a distance to beat, and the search goes
 on only into cubes whose other candidates could beat it. A seeker next to a city centre therefore
-visits a few cubes per level, not the centre's listings.
+visits a few cubes per level, not the centre's listings. Only the candidates in those cubes go on to the
+next level, so a level costs less the fewer seekers are still looking.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopclock.functions import geo
 from shopclock.functions.evaluation import pinned
-from shopclock.operators.joins import join_group_summary, join_null_safe
+from shopclock.operators.joins import join_group_summary, join_null_safe, slice_count
 from shopclock.runtime import checkpoint_as_table
 
 # Positions are whole numbers of steps. Candidates within about a step of each other tie.
@@ -41,58 +42,98 @@ def nearest_within(
     reach = math.ceil(min(metres, math.pi * geo.EARTH_RADIUS_METRES) * STEPS_PER_METRE) + _SLACK_STEPS
     bits = (2 * reach).bit_length()
     offered = _located(candidates, keys, carry)
-    spots = checkpoint_as_table(offered.groupBy(*keys, "point").agg(F.min("listing").alias("listing")))
-    corners = (_cube(bits, offsets) for offsets in product((-reach, reach), repeat=3))
-    visits = _located(seekers, keys).withColumns(
-        {"cube": F.explode(F.array_distinct(F.array(*corners))), "to_beat": F.lit(reach).cast("long")}
+    corners = (_cube("point", bits, offsets) for offsets in product((-reach, reach), repeat=3))
+    visits = _located(seekers, keys).select(
+        *keys,
+        "listing",
+        F.explode(F.array_distinct(F.array(*corners))).alias("cube"),
+        F.lit(reach).cast("long").alias("to_beat"),
     )
 
     found = []
-    while not found or not visits.isEmpty():
-        outcome = checkpoint_as_table(_look_inside(visits, _inner_cubes(spots, keys, bits), keys))
-        found.append(outcome.where(F.col("best.distance_m") <= metres).select("listing.business_id", "best"))
-        visits, bits = outcome.where("cube IS NOT NULL").drop("best"), max(bits - _BITS_PER_LEVEL, 0)
+    while True:
+        inner_bits = max(bits - _BITS_PER_LEVEL, 0)
+        occupied = checkpoint_as_table(_occupied_cubes(offered, keys, inner_bits))
+        cubes = _inner_cubes(occupied, keys, bits - inner_bits)
+        outcome = checkpoint_as_table(_look_inside(visits, cubes, keys, inner_bits))
+        found.append(outcome.where(F.col("best.distance_m") <= metres).select("business_id", "best"))
+        visits, bits = outcome.where("visit IS NOT NULL").select("visit.*", "to_beat"), inner_bits
+        if visits.isEmpty():
+            break
+        offered = checkpoint_as_table(_in_visited_cubes(offered, occupied, visits, keys, bits))
     nearest = reduce(DataFrame.union, found).groupBy("business_id").agg(F.min("best").alias("best"))
     return nearest.select("business_id", "best.nearest", "best.distance_m")
 
 
 def _located(listings: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    position = geo.position(latitude, longitude)
-    return listings.where(geo.is_located(latitude, longitude)).select(
-        *keys,
-        F.struct("business_id", "latitude", "longitude", *carry).alias("listing"),
-        F.struct(*(_in_steps(position[axis]).alias(axis) for axis in geo.AXES)).alias("point"),
+    return (
+        listings.where(geo.is_located(F.col("latitude"), F.col("longitude")))
+        .select(*keys, F.struct("business_id", "latitude", "longitude", *carry).alias("listing"))
+        .withColumn("point", _point())
     )
 
 
+def _point() -> Column:
+    """The position of ``listing`` in steps. It is computed again after a shuffle rather than sent through it."""
+    position = geo.position(F.col("listing.latitude"), F.col("listing.longitude"))
+    return F.struct(*(_in_steps(position[axis]).alias(axis) for axis in geo.AXES))
+
+
 def _in_steps(metres: Column) -> Column:
     return F.rint(metres * STEPS_PER_METRE).cast("long")
 
 
-def _cube(bits: int, offsets: Sequence[int] = (0, 0, 0)) -> Column:
-    """The cube of ``2 ** bits`` steps that holds ``point``, moved by ``offsets``."""
-    moved = {axis: F.col("point")[axis] + offset for axis, offset in zip(geo.AXES, offsets, strict=True)}
+def _cube(position: str, bits: int, offsets: Sequence[int] = (0, 0, 0)) -> Column:
+    """The cube of ``2 ** bits`` units that holds the column ``position``, moved by ``offsets``."""
+    moved = {axis: F.col(position)[axis] + offset for axis, offset in zip(geo.AXES, offsets, strict=True)}
     return F.struct(*(F.shiftright(value, bits).alias(axis) for axis, value in moved.items()))
 
 
-def _inner_cubes(spots: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
-    """Per ``cube``, the occupied cubes ``inside`` it, each with one of its listings and a box around all."""
+def _occupied_cubes(offered: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    """Per ``cube``, its number of ``candidates``, one ``listing`` of them, and a ``box`` around all.
+
+    Candidates that all stand on one point get no box, since none of them can beat that listing.
+    """
     return (
-        spots.groupBy(*keys, _cube(bits).alias("outer"), _cube(max(bits - _BITS_PER_LEVEL, 0)).alias("cube"))
+        offered.groupBy(*keys, _cube("point", bits).alias("cube"))
         .agg(
+            F.count("*").alias("candidates"),
             F.min("listing").alias("listing"),
             geo.bounding_box(F.col("point")).alias("box"),
-            F.count("*").alias("spots"),
         )
-        .groupBy(*keys, "outer")
-        .agg(F.collect_list(F.struct("cube", "listing", "box", "spots")).alias("inside"))
-        .withColumnRenamed("outer", "cube")
+        .withColumn("box", F.when(F.col("box.low") != F.col("box.high"), F.col("box")))
+    )
+
+
+def _inner_cubes(occupied: DataFrame, keys: Sequence[str], more_bits: int) -> DataFrame:
+    """Per ``cube`` that is ``2 ** more_bits`` times as wide, the ``occupied`` ones ``inside`` it."""
+    inside = F.collect_list(F.struct("listing", "box")).alias("inside")
+    return occupied.withColumn("cube", _cube("cube", more_bits)).groupBy(*keys, "cube").agg(inside)
+
+
+def _in_visited_cubes(
+    offered: DataFrame, occupied: DataFrame, visits: DataFrame, keys: Sequence[str], bits: int
+) -> DataFrame:
+    """The candidates in those of the ``occupied`` cubes that ``visits`` go to."""
+    place = [*keys, "cube"]
+    # A crowded cube must be listed even if nobody visits it, or all its candidates would go to one task.
+    crowded = occupied.where(slice_count(occupied, "candidates") > 1).select(*place, "candidates")
+    summary = (
+        visits.select(*place, F.lit(True).alias("is_visited"))
+        .unionByName(crowded, allowMissingColumns=True)
+        .groupBy(*place)
+        .agg(F.bool_or("is_visited").alias("is_visited"), F.max("candidates").alias("candidates"))
+    )
+    placed = offered.withColumn("cube", _cube("point", bits))
+    return (
+        join_group_summary(placed, summary, place, size="candidates", spread_by="listing")
+        .where("is_visited")
+        .select(*keys, "listing", _point().alias("point"))
     )
 
 
-def _look_inside(visits: DataFrame, cubes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The visits of the next level, and in rows with or without a next ``cube`` the ``best`` candidates seen."""
+def _look_inside(visits: DataFrame, cubes: DataFrame, keys: Sequence[str], inner_bits: int) -> DataFrame:
+    """Each ``visit`` of the next level, and in rows with or without one the ``best`` candidates seen."""
     seeker, point = F.col("listing"), F.col("point")
 
     def offer(inner: Column) -> Column:
@@ -100,20 +141,33 @@ def _look_inside(visits: DataFrame, cubes: DataFrame, keys: Sequence[str]) -> Da
         named = inner["listing"].alias("nearest"), distance.alias("distance_m")
         return F.struct(_in_steps(distance).alias("steps"), *named)
 
+    def is_near_enough(gap: Column) -> Column:
+        return gap <= F.col("to_beat") + _SLACK_STEPS
+
     def could_beat(inner: Column) -> Column:
-        return (inner["spots"] > 1) & (geo.distance_to_box(point, inner["box"]) <= F.col("to_beat") + _SLACK_STEPS)
+        return F.isnotnull(inner["box"]) & is_near_enough(geo.distance_to_box(point, inner["box"]))
 
     place = [*keys, "cube"]
     visited = join_null_safe(visits.groupBy(*place).agg(F.count("*").alias("visitors")), cubes, place, "left")
+    goes_on = F.isnotnull("inner")
+    visit = F.struct(*keys, "listing", _cube("inner.box.low", inner_bits).alias("cube"))
     return (
         join_group_summary(visits, visited, place, size="visitors", spread_by="listing")
         .where("inside IS NOT NULL")
+        .withColumn("point", _point())
         .withColumn("best", pinned(F.array_min(F.transform("inside", offer))))
         .withColumn("to_beat", F.least("to_beat", "best.steps"))
         .withColumn("inner", F.explode_outer(F.filter("inside", could_beat)))
-        .select(*keys, "listing", "point", "best", "to_beat", "inner")
-        .withColumn("to_beat", F.min("to_beat").over(Window.partitionBy("listing.business_id")))
-        .withColumn("cube", F.when(could_beat(F.col("inner")), F.col("inner.cube")))
-        .where("cube IS NOT NULL OR best.steps = to_beat")
-        .drop("inner")
+        .where(goes_on | (F.col("best.steps") == F.col("to_beat")))
+        .select(
+            "listing.business_id",
+            "best",
+            "to_beat",
+            F.when(goes_on, visit).alias("visit"),
+            F.when(goes_on, geo.distance_to_box(point, F.col("inner.box"))).alias("gap"),
+        )
+        .withColumn("to_beat", F.min("to_beat").over(Window.partitionBy("business_id")))
+        .withColumn("visit", F.when(is_near_enough(F.col("gap")), F.col("visit")))
+        .where("visit IS NOT NULL OR best.steps = to_beat")
+        .drop("gap")
     )

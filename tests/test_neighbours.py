@@ -1,10 +1,13 @@
 """Nearest and most similar businesses, where listings crowd together and a few people review everything."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopclock.operators import nearest, overlap
+from shopclock.functions import geo
+from shopclock.operators import joins, nearest, overlap
 from shopclock.plans.neighbours import repair_listing_places, similar_businesses, sunday_alternatives
 from shopclock.plans.reports import open_past_report
 from tests.compare import assert_equals_sql, assert_rows
@@ -42,6 +45,59 @@ def test_the_nearest_is_exact_and_takes_few_visits_per_level(spark, clustered_di
     assert max(visits) < 10_000
 
 
+def test_the_nearest_among_null_keys_repeated_ids_and_rows_without_a_place(spark):
+    def listings(*rows):
+        schema = "business_id string, kind string, latitude double"
+        return spark.createDataFrame(list(rows), schema).withColumn("longitude", F.lit(0.0))
+
+    def search(seekers, candidates):
+        found = nearest.nearest_within(seekers, candidates, 5000, keys=["kind"])
+        return found.selectExpr("business_id", "nearest.business_id AS nearest_id", "distance_m")
+
+    nowhere = [("nowhere", "A", latitude) for latitude in (None, 0.0, 91.0, math.nan)]
+    seekers = listings(
+        *nowhere,
+        *[("copied", "A", 1.0)] * 2,
+        *[("moved", "A", latitude) for latitude in (1.01, 1.0035)],
+        ("no kind", None, 1.0),
+        ("no match", "", 1.0),
+        (None, "A", 1.002),
+    )
+    candidates = listings(
+        *nowhere,
+        *[("a", "A", latitude) for latitude in (1.002, 1.003)],
+        *[(name, "A", 1.001) for name in "cbb"],
+        ("d", None, 1.003),
+        ("e", None, 1.002),
+    )
+    degrees = [("copied", "b", 0.001), ("moved", "a", 0.0005), ("no kind", "e", 0.002), (None, "a", 0)]
+    expected = [(one, other, math.radians(apart) * geo.EARTH_RADIUS_METRES) for one, other, apart in degrees]
+    assert_rows(search(seekers, candidates), expected, tolerance=1e-9)
+    assert_rows(search(seekers, listings()), [])
+    assert_rows(search(listings(), candidates), [])
+
+
+@pytest.mark.parametrize("crowd_latitude, alternative", [(1.001, "crowd0"), (2.0, "b")], ids=["visited", "unvisited"])
+def test_a_crowd_of_candidates_is_spread_over_tasks(
+    spark, tmp_path, configure, monkeypatch, crowd_latitude, alternative
+):
+    configure({joins.ROWS_PER_SLICE_SETTING: 10})
+    latitudes = {"a": 1.003, "b": 1.002, **{f"crowd{number}": crowd_latitude for number in range(400)}}
+    alike = {"longitude": 0.0, "categories": "A"}
+    listings = [business(name, hours={"sunday": ""}, latitude=north, **alike) for name, north in latitudes.items()]
+    data_dir = write_tables(tmp_path, businesses=[business("closed", latitude=1.0, **alike), *listings])
+    assign_slices, slices = joins.assign_slices, []
+
+    def assign_and_measure(rows, summary, keys, *arguments):
+        sliced = assign_slices(rows, summary, keys, *arguments)
+        slices.extend(row["count"] for row in sliced.groupBy(*keys, joins.SLICE).count().collect())
+        return sliced
+
+    monkeypatch.setattr(joins, "assign_slices", assign_and_measure)
+    assert_rows(sunday_alternatives(spark, data_dir).drop("distance_m"), [("closed", alternative)])
+    assert max(slices) < 40
+
+
 def test_the_reports_read_the_repaired_table_and_a_rerun_replaces_it(spark, tmp_path):
     listings = [
         business("donor", latitude=1.0, longitude=1.0),
@@ -80,6 +136,27 @@ def shuffled_bytes(plan) -> int:
     return written + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
 
 
+def test_a_deeper_search_does_not_shuffle_distant_candidates_again(spark, monkeypatch):
+    store, written = nearest.checkpoint_as_table, []
+
+    def measure_and_store(rows):
+        rows.collect()
+        written.append(shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return store(rows)
+
+    def listings(count: int, latitude: str):
+        return spark.range(count).selectExpr("md5(string(id)) business_id", f"{latitude} latitude", "0D longitude")
+
+    def shuffled(degrees_apart: float) -> int:
+        written.clear()
+        candidates = listings(2, f"1D + (id - 0.5) * {degrees_apart}D").union(listings(20_000, "10D + id / 1000"))
+        assert nearest.nearest_within(listings(1, "1D"), candidates, 5000).count() == 1
+        return sum(written)
+
+    monkeypatch.setattr(nearest, "checkpoint_as_table", measure_and_store)
+    assert shuffled(degrees_apart=0.00001) < 1.1 * shuffled(degrees_apart=0.003)
+
+
 def test_shuffles_grow_with_the_reviews_and_not_with_their_pairs(spark):
     def shuffled(size: int) -> int:
         businesses = spark.range(size).selectExpr("md5(string(id)) AS business_id", "true AS is_candidate")
